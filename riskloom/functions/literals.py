@@ -1,0 +1,12 @@
+"""Constants that are too long to send to the JVM element by element."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+
+def literal_array(values: list, array_type: ArrayType | str) -> Column:
+    """A constant array of numbers, texts or dicts. It travels as one string, which the optimizer folds."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)

@@ -1,0 +1,95 @@
+"""A trained model: its trees as plain arrays, their storage, and their evaluation on a DataFrame."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskloom.sources.files import Location
+
+
+class Tree(NamedTuple):
+    """One entry per node, the root first. A row goes left where its `feature` is at most the `threshold`.
+
+    A leaf is its own left and right child. Its `value` is added to the log-odds of default.
+    """
+
+    feature: list[int]
+    threshold: list[float]
+    left: list[int]
+    right: list[int]
+    value: list[float]
+
+    def split_features(self) -> list[int]:
+        return [feature for node, feature in enumerate(self.feature) if self.left[node] != node]
+
+
+@dataclass
+class Model:
+    """A binary boosted-tree model.
+
+    Attributes:
+        inputs: The columns that the trees' feature numbers stand for.
+        base_margin: The log-odds before any tree.
+        valid_auc: The held-out AUC after each round that was tried. Early stopping keeps fewer trees than that.
+    """
+
+    inputs: list[str]
+    base_margin: float
+    trees: list[Tree] = field(default_factory=list)
+    valid_auc: list[float | None] = field(default_factory=list)
+
+    def split_counts(self) -> dict[str, int]:
+        """How often the trees split on each input."""
+        counts = dict.fromkeys(self.inputs, 0)
+        for tree in self.trees:
+            for feature in tree.split_features():
+                counts[self.inputs[feature]] += 1
+        return counts
+
+    def save(self, file: Location) -> None:
+        file.write_text(json.dumps(vars(self)))
+
+    @classmethod
+    def load(cls, file: Location) -> "Model":
+        saved = json.loads(file.read_text())
+        return cls(**{**saved, "trees": [Tree(*tree) for tree in saved["trees"]]})
+
+
+def tree_sums(features: Column, groups: Sequence[Sequence[Tree]]) -> Column:
+    """An array with, for each group of trees, the sum of the leaves that a row's features lead to."""
+    # Bare arrays and a local function travel by value, so executors need not have this package.
+    forests = [[tuple(map(np.array, tree)) for tree in trees] for trees in groups]
+
+    @F.arrow_udf("array<double>")
+    def evaluate_trees(batch: pa.Array) -> pa.Array:
+        cells = batch.values.to_numpy(zero_copy_only=False)
+        row_starts = batch.offsets.to_numpy()[:-1].astype(np.int64)
+        sums = np.zeros((len(batch), len(forests)))
+        for at, forest in enumerate(forests):
+            for feature, threshold, left, right, value in forest:
+                nodes = np.zeros(len(batch), dtype=np.int64)
+                while (left[nodes] != nodes).any():
+                    goes_left = cells[row_starts + feature[nodes]] <= threshold[nodes]
+                    nodes = np.where(goes_left, left[nodes], right[nodes])
+                sums[:, at] += value[nodes]
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(forests), sums.ravel())
+
+    return evaluate_trees(features)
+
+
+def probability(margin: Column) -> Column:
+    """Log-odds as a probability."""
+    return 1 / (1 + F.exp(-margin))
+
+
+def predictions(features: Column, models: Sequence[Model]) -> Column:
+    """An array with each model's default probability."""
+    bases = F.array(*(F.lit(model.base_margin) for model in models))
+    sums = tree_sums(features, [model.trees for model in models])
+    return F.zip_with(sums, bases, lambda total, base: probability(base + total))
