@@ -13,8 +13,8 @@ from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_equal, clean, drop_equal
 from riskloom.operators.columns import numeric_columns, prefix_columns, require_columns, stack, text_columns
 from riskloom.operators.joins import CategoryLookup
-from riskloom.operators.rowwise import null_count, with_row_statistics
-from riskloom.runtime import concurrently
+from riskloom.operators.rowwise import Family, null_count, with_row_statistics
+from riskloom.runtime import concurrently, on_all_cores
 from riskloom.sources.catalog import Sources
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, TARGET
@@ -42,6 +42,8 @@ SEGMENTS = ("name_contract_type", "name_education_type", "name_income_type", "oc
 MEDIAN_MEASURES = ("amt_income_total", "amt_credit", "amt_annuity")
 MEDIANS = {f"{measure}_median_by_{segment}": (segment, measure) for segment in SEGMENTS for measure in MEDIAN_MEASURES}
 
+_SCORE_FAMILY = Family(OUTSIDE_SCORES, ("mean", "min", "max", "std"))
+_FLAG_STATISTICS = ("mean", "std", "skew", "kurt")
 # For each divisor, the columns that are set against it.
 _RATIOS = {
     "days_birth": (
@@ -112,21 +114,17 @@ def matrix_name(input_column: str) -> str:
 
 def with_score_statistics(applicants: DataFrame) -> DataFrame:
     """Add `ext_mean`, `ext_min`, `ext_max` and `ext_std` of the outside scores."""
-    return with_row_statistics(applicants, "ext", OUTSIDE_SCORES, ("mean", "min", "max", "std"))
+    return with_row_statistics(applicants, {"ext": _SCORE_FAMILY})
 
 
-def with_derived_columns(applicants: DataFrame) -> DataFrame:
-    """Add every feature that depends on the applicant's own row alone."""
-    families = {
-        "doc": matching(applicants.columns, ["flag_doc"]),
-        "live": matching(applicants.columns, ["flag_"], exclude=["flag_doc", "_flag_"]),
-    }
+def _with_derived_columns(applicants: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add every feature that depends on the applicant's own inputs alone."""
+    # Flags for the documents given, and flags for contact details and possessions.
+    flags = {"doc": matching(inputs, ["flag_doc"]), "live": matching(inputs, ["flag_"], exclude=["flag_doc", "_flag_"])}
     numbers = numeric_inputs(applicants)
-    frame = with_score_statistics(applicants)
-    for family, flags in families.items():
-        frame = with_row_statistics(frame, family, [f for f in flags if f in numbers], ("mean", "std", "skew", "kurt"))
-    gaps = {f"{family}_nulls": null_count(names) for family, names in {"ext": OUTSIDE_SCORES, **families}.items()}
-    return frame.withColumns(gaps | _formulas())
+    families = {name: Family([c for c in flags[name] if c in numbers], _FLAG_STATISTICS) for name in flags}
+    gaps = {f"{name}_nulls": null_count(columns) for name, columns in {"ext": OUTSIDE_SCORES, **flags}.items()}
+    return with_row_statistics(applicants, {"ext": _SCORE_FAMILY, **families}).withColumns(gaps | _formulas())
 
 
 def _formulas() -> dict[str, Column]:
@@ -165,7 +163,7 @@ class ApplicantEncoders:
             ],
         )
         inputs = {name: data_type for name, data_type in applicants.dtypes if name not in _NOT_INPUTS}
-        return cls(inputs, CategoryLookup(codes.unionByName(encoding.as_figures(medians, "median_value"))), fill)
+        return cls(inputs, CategoryLookup(codes.unionByName(encoding.as_figures(medians))), fill)
 
     def save(self, folder: str) -> None:
         """Store the encoders in a new folder."""
@@ -197,9 +195,9 @@ class ApplicantEncoders:
         """`block` with the text columns still in place. Fails if an input column is missing."""
         require_columns(applicants.columns, [APPLICANT, *self.inputs], "The batch of applicants")
         labels = [name for name in (APPLICANT, TARGET) if name in applicants.columns]
-        frame = with_derived_columns(applicants.selectExpr(*map(quoted, [*labels, *self.inputs])))
+        frame = on_all_cores(applicants.selectExpr(*map(quoted, [*labels, *self.inputs])), APPLICANT)
         frame = encoding.factorize(self.lookup.attach(frame, MEDIANS, APPLICANT), self.lookup, CODED, APPLICANT)
-        return self.fill_gaps(frame).drop(*_DERIVED_FROM_ONLY)
+        return self.fill_gaps(_with_derived_columns(frame, list(self.inputs))).drop(*_DERIVED_FROM_ONLY)
 
     def fill_gaps(self, applicants: DataFrame) -> DataFrame:
         """Impute `ext_std` by its fitted mean."""

@@ -10,6 +10,7 @@ from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_below, clean
 from riskloom.operators.columns import text_columns
 from riskloom.operators.joins import CategoryLookup, attach
+from riskloom.operators.skew import cluster
 from riskloom.operators.slices import EVERY_ROW, Slicing, features_of
 from riskloom.runtime import concurrently
 from riskloom.sources.catalog import Sources
@@ -98,12 +99,11 @@ def status_rollup(credits: DataFrame, profiles: DataFrame) -> DataFrame:
     return SLICING.wide(attach(credits, CREDIT, [profiles]), features_of("{measure}_{statistic}", ["all"], _ROLLUP))
 
 
-def measured(credits: DataFrame) -> DataFrame:
-    """Cleaned credits with their derived measures and the mean annuity of their type."""
-    means = encoding.fit_means(credits, ["credit_type"], ["amt_annuity"])
-    rows = CategoryLookup(encoding.as_figures(means, "mean_value")).attach(
-        clean(credits, RULES), {"credit_type_amt_annuity": ("credit_type", "amt_annuity")}, CREDIT
-    )
+def measured(credits: DataFrame, reports: DataFrame) -> DataFrame:
+    """Cleaned credits with the per-credit summary of their reports, derived measures and their type's mean annuity."""
+    means = CategoryLookup(encoding.as_figures(encoding.fit_means(credits, ["credit_type"], ["amt_annuity"])))
+    rows = cluster(attach(clean(credits, RULES), CREDIT, [reports]), APPLICANT, CREDIT, keys_from=credits)
+    rows = means.attach(rows, {"credit_type_amt_annuity": ("credit_type", "amt_annuity")}, CREDIT)
     differences = {name: difference(*operands) for name, operands in _DIFFERENCES.items()}
     return rows.withColumns(differences | {name: ratio(*operands) for name, operands in _RATIOS.items()})
 
@@ -115,11 +115,10 @@ def indicators(credits: DataFrame) -> list[encoding.Indicator]:
 
 def block(sources: Sources) -> HistoryBlock:
     credits, monthly = map(sources.read, TABLES)
-    rows, profiles, categories = concurrently(
-        sources.spark, [lambda: measured(credits), lambda: status_profiles(monthly), lambda: indicators(credits)]
-    )
+    jobs = [lambda: measured(credits, status_profiles(monthly)), lambda: indicators(credits)]
+    rows, categories = concurrently(sources.spark, jobs)
     features = [
         *features_of("bureau_{measure}_{statistic}", ["all"], {**SPEC, **_ROLLUP, **shares(categories)}),
         *features_of("bureau_{slice}_{measure}_{statistic}", _PARTS, SPEC),
     ]
-    return HistoryBlock(encoding.one_hot(attach(rows, CREDIT, [profiles]), categories), SLICING, features)
+    return HistoryBlock(encoding.one_hot(rows, categories), SLICING, features)

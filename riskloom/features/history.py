@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.names import feature_names
 from riskloom.operators.encoding import Indicator
+from riskloom.operators.packed import PackedTable
 from riskloom.operators.slices import Feature, Slicing, Spec
 
 # The statistics that a measure gets unless its block says otherwise.
@@ -31,8 +32,12 @@ class HistoryBlock:
         key = self.slicing.key
         return replace(self, rows=self.rows.join(applicants.select(key), key, "left_semi"))
 
-    def per_applicant(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    def packed(self, wanted: Callable[[str], bool] | None = None) -> PackedTable:
         """One row per applicant in the history, with every feature or only those whose name is `wanted`."""
         names = feature_names(feature.name for feature in self.features)
         features = [feature._replace(name=name) for feature, name in zip(self.features, names)]
-        return self.slicing.wide(self.rows, [feature for feature in features if not wanted or wanted(feature.name)])
+        return self.slicing.packed(self.rows, [feature for feature in features if not wanted or wanted(feature.name)])
+
+    def per_applicant(self) -> DataFrame:
+        """One row per applicant in the history, and a column per feature."""
+        return self.packed().unpack()

@@ -37,6 +37,12 @@ def name_key(name: str) -> str:
     return clean_name(name).casefold()
 
 
+def not_listed(names: Iterable[str], drop_list: Iterable[str]) -> list[str]:
+    """The names that are not on the drop list, which may spell them in any case and with special characters."""
+    dropped = set(map(name_key, drop_list))
+    return [name for name in names if name_key(name) not in dropped]
+
+
 def feature_names(raw_names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Clean the names and number those that would collide with an earlier or a `taken` one.
 

@@ -1,0 +1,68 @@
+"""Picking, before each boosting pass, the inputs of a very wide table that are worth handing to the tree learner.
+
+Most of a fit goes into binning every cell it is given. One scan can score all inputs against the current residuals
+of all fold models for a small part of that (iterated screening: Fan and Lv, "Sure Independence Screening", 2008).
+"""
+
+import random
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.operators.packed import FEATURES
+
+_SUMS = ("residual", "weight", "residual_x", "weight_x", "weight_xx", "gap_residual", "gap_weight")
+# Added to every variance, so that an input with a handful of values cannot look strong.
+_SMOOTHING = 1.0
+
+
+def promising_inputs(
+    examples: DataFrame, models: Mapping[int, tuple[Column, Column]], count: int, seed: int
+) -> dict[int, list[int]]:
+    """For each model, the places of `count` inputs in the array `features`.
+
+    A model is given by its rows' residual and weight, both 0 for the rows it may not see. Half of its inputs are
+    those that explain the residuals best. The rest are drawn at random, so inputs that only matter together with
+    others get their turn.
+    """
+    sums = _sum_per_input(examples, models).groupBy("model", "input").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    # The loss that a slope on the known values would remove, plus that of a step between known and missing.
+    slope = f"""pow(residual_x - residual * try_divide(weight_x, weight), 2)
+        / (greatest(weight_xx - weight_x * try_divide(weight_x, weight), 0) + {_SMOOTHING})"""
+    step = f"""pow(residual, 2) / (weight + {_SMOOTHING}) + pow(gap_residual, 2) / (gap_weight + {_SMOOTHING})
+        - pow(residual + gap_residual, 2) / (weight + gap_weight + {_SMOOTHING})"""
+    ranking = sums.groupBy("model").agg(F.expr(f"sort_array(collect_list((-zeroifnull({slope}) - ({step}), input))).input"))
+    chosen = {}
+    for model, inputs in ranking.collect():
+        best, others = inputs[: (count + 1) // 2], inputs[(count + 1) // 2 :]
+        chosen[model] = sorted(best + random.Random(hash((seed, model))).sample(sorted(others), count - len(best)))
+    return chosen
+
+
+def _sum_per_input(examples: DataFrame, models: Mapping[int, tuple[Column, Column]]) -> DataFrame:
+    """Per partition, model and input: the weighted sums behind the scores, with x the input's asinh."""
+    keys, names = np.array(list(models), dtype=np.int32), ["model", "input", *_SUMS]
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            cells, residual, weight = (c.flatten().to_numpy(False).reshape(len(batch), -1) for c in batch.columns)
+            known = np.isfinite(cells)
+            # Amounts have long tails, and asinh keeps a few huge ones from deciding a score.
+            x, known, gap = np.arcsinh(np.where(known, cells, 0)), known.astype(cells.dtype), ~known
+            products = (known, known, x, x, x * x, gap, gap)
+            factors = (residual, weight, residual, weight, weight, residual, weight)
+            sums = np.array([factor.T @ product for factor, product in zip(factors, products)], dtype=np.float64)
+            total = sums if total is None else total + sums
+        if total is not None:
+            inputs = np.arange(total.shape[2], dtype=np.int32)
+            columns = [np.repeat(keys, len(inputs)), np.tile(inputs, len(keys)), *total.reshape(len(total), -1)]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    residuals, weights = (F.array(*columns).cast("array<float>") for columns in zip(*models.values()))
+    schema = f"model int, input int, {', '.join(f'{name} double' for name in _SUMS)}"
+    rows = examples.select(FEATURES, residuals.alias("residuals"), weights.alias("weights"))
+    return rows.mapInArrow(sum_partition, schema)

@@ -24,6 +24,8 @@ class Settings:
         patience: Stop after this many trees without a better held-out AUC. None grows all `max_rounds`.
         trees_per_pass: Trees grown side by side from the same gradients, sharing their passes over the data. 1 is
             classic boosting. Keep `trees_per_pass * learning_rate` below 1, or a pass overshoots.
+        inputs_per_pass: A table with more inputs than this is screened before every pass, and the trees choose
+            among the most promising and a random draw of the rest.
     """
 
     learning_rate: float
@@ -39,6 +41,7 @@ class Settings:
     max_rounds: int = 20_000
     patience: int | None = 200
     trees_per_pass: int = 10
+    inputs_per_pass: int = 512
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.trees_per_pass, self.depth, 1 if self.patience is None else self.patience) < 1:
@@ -87,6 +90,7 @@ QUICK = replace(
     max_bins=32,
     max_rounds=20,
     patience=None,
+    inputs_per_pass=100,
 )
 
 

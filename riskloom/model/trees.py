@@ -7,16 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import gather
+from riskloom.operators.packed import FEATURES
 from riskloom.sources.files import Location
 
 
 class Tree(NamedTuple):
-    """One entry per node, the root first. A row goes left where its `feature` is at most the `threshold`.
+    """One entry per node, the root first. A row goes right where its `feature` is above the `threshold`.
 
-    A leaf is its own left and right child. Its `value` is added to the log-odds of default.
+    A missing value goes left. A leaf is its own left and right child. Its `value` is added to the log-odds of default.
     """
 
     feature: list[int]
@@ -61,26 +63,29 @@ class Model:
         return cls(**{**saved, "trees": [Tree(*tree) for tree in saved["trees"]]})
 
 
-def tree_sums(features: Column, groups: Sequence[Sequence[Tree]]) -> Column:
-    """An array with, for each group of trees, the sum of the leaves that a row's features lead to."""
+def with_tree_sums(rows: DataFrame, groups: Sequence[Sequence[Tree]], output: str) -> DataFrame:
+    """Replace `features` by an array with, for each group of trees, the sum of the leaves that they lead to."""
+    # Only the features that the trees use are sent to Python.
+    used = np.unique([0, *(feature for trees in groups for tree in trees for feature in tree.feature)])
     # Bare arrays and a local function travel by value, so executors need not have this package.
-    forests = [[tuple(map(np.array, tree)) for tree in trees] for trees in groups]
+    forests = [[(used.searchsorted(tree.feature), *map(np.array, tree[1:])) for tree in trees] for trees in groups]
 
     @F.arrow_udf("array<double>")
     def evaluate_trees(batch: pa.Array) -> pa.Array:
-        cells = batch.values.to_numpy(zero_copy_only=False)
-        row_starts = batch.offsets.to_numpy()[:-1].astype(np.int64)
+        cells = batch.flatten().to_numpy(zero_copy_only=False)
+        row_starts = np.arange(len(batch)) * len(used)
         sums = np.zeros((len(batch), len(forests)))
         for at, forest in enumerate(forests):
             for feature, threshold, left, right, value in forest:
                 nodes = np.zeros(len(batch), dtype=np.int64)
                 while (left[nodes] != nodes).any():
-                    goes_left = cells[row_starts + feature[nodes]] <= threshold[nodes]
-                    nodes = np.where(goes_left, left[nodes], right[nodes])
+                    goes_right = cells[row_starts + feature[nodes]] > threshold[nodes]
+                    nodes = np.where(goes_right, right[nodes], left[nodes])
                 sums[:, at] += value[nodes]
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(forests), sums.ravel())
 
-    return evaluate_trees(features)
+    narrowed = rows.withColumn(FEATURES, gather(FEATURES, used.tolist()))
+    return narrowed.withColumn(output, evaluate_trees(FEATURES)).drop(FEATURES)
 
 
 def probability(margin: Column) -> Column:
@@ -88,8 +93,8 @@ def probability(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def predictions(features: Column, models: Sequence[Model]) -> Column:
-    """An array with each model's default probability."""
+def with_predictions(rows: DataFrame, models: Sequence[Model], output: str) -> DataFrame:
+    """Replace `features` by an array with each model's default probability."""
     bases = F.array(*(F.lit(model.base_margin) for model in models))
-    sums = tree_sums(features, [model.trees for model in models])
-    return F.zip_with(sums, bases, lambda total, base: probability(base + total))
+    sums = with_tree_sums(rows, [model.trees for model in models], output)
+    return sums.withColumn(output, F.zip_with(output, bases, lambda total, base: probability(base + total)))

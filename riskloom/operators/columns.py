@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from riskloom.functions.names import feature_names, matching, name_key, quoted
+from riskloom.functions.names import matching, not_listed, quoted
 
 SPLIT, LABELLED, UNLABELLED = "split", "train", "test"
 
@@ -48,17 +48,10 @@ def prefix_columns(frame: DataFrame, prefix: str, other_than: Collection[str] =
     return frame.toDF(*(name if name in other_than else prefix + name for name in frame.columns))
 
 
-def clean_columns(frame: DataFrame) -> DataFrame:
-    """Remove special characters from all names, keeping them distinct."""
-    names = feature_names(frame.columns)
-    return frame if names == frame.columns else frame.toDF(*names)
-
-
 def prune_columns(frame: DataFrame, drop_list: Iterable[str], keep: Collection[str] = ()) -> DataFrame:
-    """Drop the listed columns, whatever the case of their names. Unknown names are ignored."""
-    unwanted = set(map(name_key, drop_list))
-    dropped = [name for name in frame.columns if name_key(name) in unwanted and name not in keep]
-    return frame.drop(*dropped) if dropped else frame
+    """Drop the listed columns, other than those to `keep`. Unknown names are ignored."""
+    kept = {*keep, *not_listed(frame.columns, drop_list)}
+    return frame.selectExpr(*(quoted(name) for name in frame.columns if name in kept))
 
 
 def narrow_to_float(frame: DataFrame, other_than: Collection[str] = ()) -> DataFrame:

@@ -110,9 +110,9 @@ def fit_medians(frame: DataFrame, columns: Sequence[str], measures: Sequence[str
     )
 
 
-def as_figures(fitted: DataFrame, figure: str) -> DataFrame:
+def as_figures(fitted: DataFrame) -> DataFrame:
     """Fitted means or medians as lookup figures."""
-    return fitted.select(*CATEGORY, "measure", F.col(figure).alias("figure"))
+    return fitted.select(*CATEGORY, "measure", F.col(fitted.columns[-1]).alias("figure"))
 
 
 def fit_indicators(frame: DataFrame, columns: Sequence[str], null_category: bool = False) -> list[Indicator]:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import quoted
-from riskloom.runtime import checkpoint, parallelism
+from riskloom.operators.skew import SALT, with_salt
+from riskloom.runtime import checkpoint
 
-SALT = "_salt"
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
 _FIGURE_BYTES = 64
@@ -21,11 +21,6 @@ def attach(spine: DataFrame, key: str, sides: Iterable[DataFrame]) -> DataFrame:
     return spine
 
 
-def with_salt(frame: DataFrame, row_id: str) -> DataFrame:
-    """Add a number that spreads the rows of one value over all tasks, and is the same when a task is retried."""
-    return frame.withColumn(SALT, F.pmod(F.xxhash64(row_id), F.lit(parallelism(frame.sparkSession))))
-
-
 def join_salted(
     frame: DataFrame, side: DataFrame, on: Sequence[str], row_id: str, keys_from: DataFrame | None = None
 ) -> DataFrame:

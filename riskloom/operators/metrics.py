@@ -7,11 +7,12 @@ rows that lack either are left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.ranking import FOLD
+from riskloom.runtime import checkpoint
 
 SCORE, LABEL = "score", "label"
 METRICS = ("auc", "average_precision")
@@ -28,10 +29,20 @@ def with_pooled_fold(scored: DataFrame) -> DataFrame:
     return scored.withColumn(FOLD, F.explode(F.array(FOLD, F.lit(POOLED))))
 
 
-def _thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    rows = scored.dropna(subset=[SCORE, LABEL]).select(*by, LABEL, (-F.col(SCORE).cast("double")).alias("_descent"))
-    counts = running_totals(rows, by, "_descent", {"pos": F.col(LABEL), "neg": 1 - F.col(LABEL)})
-    return counts.withColumn("threshold", 0.0 - F.col("_descent"))
+def _classes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    known = scored.where(f"{SCORE} IS NOT NULL AND {LABEL} IS NOT NULL")
+    return known.selectExpr(*by, f"-double({SCORE}) AS _descent", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
+
+
+def _thresholds(classes: DataFrame, by: Sequence[str], **more_amounts: Column) -> DataFrame:
+    counts = running_totals(classes, by, "_descent", {"pos": F.col("pos"), "neg": F.col("neg"), **more_amounts})
+    return counts.selectExpr("*", "0D - _descent AS threshold")
+
+
+def _numbered_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """With `step_through`, which counts the distinct scores from the top."""
+    steps = _classes(scored, by).groupBy(*by, "_descent").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return _thresholds(checkpoint(steps), by, step=F.lit(1))
 
 
 def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +52,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     precision-recall curve, null without positives.
     """
     return (
-        _thresholds(scored, by)
+        _thresholds(_classes(scored, by), by)
         .groupBy(*by)
         .agg(
             F.expr("sum(pos + neg) AS row_count"),
@@ -56,15 +67,15 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _curve_points(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     """The confusion counts at every `point`. Point 0, where nothing is flagged yet, comes out of the first step."""
-    here = "struct(step AS point, threshold, pos_through AS hits, neg_through AS false_alarms)"
+    here = "struct(step_through AS point, threshold, pos_through AS hits, neg_through AS false_alarms)"
     origin = "struct(0L AS point, double(NULL) AS threshold, 0L AS hits, 0L AS false_alarms)"
-    points = F.expr(f"inline(if(step = 1, array({origin}, {here}), array({here})))")
+    points = F.expr(f"inline(if(step_through = 1, array({origin}, {here}), array({here})))")
     return thresholds.select(*by, "pos_total", "neg_total", points)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, every `point` of the curve with its `threshold`, `fpr` and `tpr`, and the curve's `auc`."""
-    thresholds = _thresholds(scored, by)
+    thresholds = _numbered_thresholds(scored, by)
     rates = [F.expr("try_divide(false_alarms, neg_total) AS fpr"), F.expr("try_divide(hits, pos_total) AS tpr")]
     points = _curve_points(thresholds, by).select(*by, "point", "threshold", *rates)
     return points.join(thresholds.groupBy(*by).agg(F.expr(f"{_AUC} AS auc")), list(by), "left")
@@ -74,7 +85,8 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     """Per group, every `point` of the curve with its `threshold`, `precision` and `recall`."""
     precision = F.expr("coalesce(try_divide(hits, hits + false_alarms), 1D) AS precision")
     recall = F.expr("try_divide(hits, pos_total) AS recall")
-    return _curve_points(_thresholds(scored, by), by).select(*by, "point", "threshold", precision, recall)
+    points = _curve_points(_numbered_thresholds(scored, by), by)
+    return points.select(*by, "point", "threshold", precision, recall)
 
 
 def fold_summary(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -91,7 +103,7 @@ def fold_summary(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def risk_deciles(scored: DataFrame) -> DataFrame:
     """Default rate and captured defaults per `decile` of the mean rank. Ties share a decile, and 10 is riskiest."""
-    ranked = _thresholds(scored, []).selectExpr(
+    ranked = _thresholds(_classes(scored, []), []).selectExpr(
         "*",
         "pos_total + neg_total AS n",
         "2 * (pos_total + neg_total - pos_through - neg_through) + pos + neg + 1 AS twice_rank",

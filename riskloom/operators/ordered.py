@@ -10,18 +10,12 @@ from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskloom.functions.literals import literal_array
-from riskloom.runtime import parallelism
-
-# A table is cut into at most this many ranges, which bounds the sample, the cuts and the broadcast summaries.
-_MAX_RANGES = 32_768
-_RANGES_PER_TASK = 4
-_MIN_RANGE_ROWS = 500
-_SAMPLES_PER_RANGE = 16
+from riskloom.functions.arrays import literal_array
+from riskloom.operators.skew import SAMPLES_PER_PORTION, is_among, sample_portions
 
 _PLACE, _RANGE, _IS_CUT = "_place", "_range", "_is_cut"
 
@@ -39,30 +33,19 @@ class _Ranges:
         self._place = F.struct(self._group.alias("_group"), *order)
         places = frame.select(self._group.alias("_group"), *order)
         self._place_type = places.schema
-        self.cuts = self._sample_cuts(places)
-
-    @staticmethod
-    def _sample_cuts(places: DataFrame) -> list[Row]:
-        row_count = places.count()
-        if row_count <= _MIN_RANGE_ROWS:
-            return []
-        range_count = min(_RANGES_PER_TASK * parallelism(places.sparkSession), _MAX_RANGES)
-        range_rows = max(row_count / range_count, _MIN_RANGE_ROWS)
-        sample = sorted(places.sample(_SAMPLES_PER_RANGE / range_rows, seed=0).collect())
-        groups = (list(group) for _, group in groupby(sample, key=itemgetter(0)))
-        return sorted({cut for group in groups for cut in group[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]})
+        groups = (list(group) for _, group in groupby(sorted(sample_portions(places)), key=itemgetter(0)))
+        self.cuts = sorted({cut for group in groups for cut in group[SAMPLES_PER_PORTION::SAMPLES_PER_PORTION]})
 
     def label(self, frame: DataFrame) -> DataFrame:
-        """Add each row's range, which rises with its order, and whether its group is cut at all."""
-        cut_groups = ", ".join(f"{group}L" for group in sorted({cut[0] for cut in self.cuts}))
-        is_cut = F.expr(f"{_PLACE}._group IN ({cut_groups})") if self.cuts else F.lit(False)
+        """Add whether a row's group is cut at all and, if so, its range, which rises with its order."""
         frame = frame.withColumns({_PLACE: self._place, _RANGE: F.lit(0)})
         # A binary search over the cuts, unrolled into one projection per level.
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = [cut.asDict() for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)]]
             pivot = F.get(literal_array(pivots, ArrayType(self._place_type)), _RANGE)
             frame = frame.withColumn(_RANGE, F.col(_RANGE) * 2 + F.when(pivot <= F.col(_PLACE), 1).otherwise(0))
-        return frame.withColumn(_IS_CUT, is_cut).drop(_PLACE)
+        is_cut = is_among(f"{_PLACE}._group", {cut[0] for cut in self.cuts})
+        return frame.withColumns({_IS_CUT: is_cut, _RANGE: F.when(is_cut, F.col(_RANGE)).otherwise(-1)}).drop(_PLACE)
 
     def within(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, _RANGE)
@@ -124,38 +107,31 @@ def running_totals(
     """Sum non-null amounts per group and distinct value of `order`, and accumulate them as that value ascends.
 
     Each amount gives three columns: `<name>` at the value, `<name>_through` up to and including it, and
-    `<name>_total` for the group. `step` numbers the group's result rows from 1. Ties are added up before the
-    shuffle, so a value that most rows share costs no more than any other.
+    `<name>_total` for the group. Ties are added up before the shuffle, so a value that most rows share costs no
+    more than any other. `frame` is read several times, so checkpoint it first if it is costly.
 
     With `spread` columns, a value's result row is repeated for each combination of them that it occurs with.
     """
     ranges = _Ranges(frame, keys, [order])
-    # The labels pass through as aggregates, so that the windows and the summaries read one and the same shuffle.
-    labels = [F.max(name).alias(name) for name in (_RANGE, _IS_CUT)]
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    steps = ranges.label(frame).groupBy(*keys, order, *spread).agg(*labels, *sums)
-
+    labelled = ranges.label(frame)
     within, across = ranges.within().orderBy(order), ranges.across()
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    local = {"step": F.row_number().over(within).cast("long")}
-    carried = {"_steps_before": F.sum("step").over(across) - F.col("step")}
-    mended = {"step": F.col("step") + F.zeroifnull("_steps_before")}
+
+    local, carried, mended = {}, {}, {}
     for name in amounts:
-        through, total = f"{name}_through", f"{name}_total"
-        local[through] = F.sum(name).over(within)
-        local[total] = F.sum(name).over(within.rowsBetween(*everything))
+        through, total, amount = f"{name}_through", f"{name}_total", F.sum(name)
+        local |= {through: amount.over(within), total: amount.over(within.rowsBetween(*everything))}
         if spread:
-            local[name] = F.sum(name).over(within.rangeBetween(Window.currentRow, Window.currentRow))
-        carried[f"_{name}_before"] = F.sum(name).over(across) - F.col(name)
-        carried[f"_{total}"] = F.sum(name).over(across.rowsBetween(*everything))
-        mended[through] = F.col(through) + F.zeroifnull(f"_{name}_before")
-        mended[total] = F.coalesce(f"_{total}", total)
+            local[name] = amount.over(within.rangeBetween(Window.currentRow, Window.currentRow))
+        carried[f"_{name}_before"] = amount.over(across) - F.col(name)
+        carried[f"_{total}"] = amount.over(across.rowsBetween(*everything))
+        mended |= {through: F.col(through) + F.zeroifnull(f"_{name}_before"), total: F.coalesce(f"_{total}", total)}
 
-    totals = steps.withColumns(local)
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    totals = labelled.groupBy(*keys, _RANGE, order, *spread).agg(*sums).withColumns(local)
     if ranges.cuts:
-        summaries = ranges.summarise(steps, [F.count("*").alias("step"), *(F.sum(a).alias(a) for a in amounts)])
-        totals = ranges.carry(totals, summaries, carried).withColumns(mended)
-    return totals.drop(*carried, _RANGE, _IS_CUT)
+        totals = ranges.carry(totals, ranges.summarise(labelled, sums), carried).withColumns(mended)
+    return totals.drop(*carried, _RANGE)
 
 
 def first_rows(

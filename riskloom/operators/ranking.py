@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import SALT, with_salt
 from riskloom.operators.ordered import number_rows, running_totals
+from riskloom.operators.skew import SALT, with_salt
 
 PCT_RANK, FOLD = "pct_rank", "fold"
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import literal_array
+from riskloom.functions.arrays import literal_array
 from riskloom.operators.encoding import CATEGORY, Indicator, category_values
 
 

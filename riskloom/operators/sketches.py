@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import literal_array
+from riskloom.functions.arrays import literal_array
 from riskloom.operators.ranking import PCT_RANK
 
 # 2^14 registers give a standard error of 0.8%.

@@ -1,10 +1,13 @@
 """Statistics of an entity's history over named, possibly overlapping slices of its rows.
 
-Each row is tagged with the slices it lies in, and one aggregate runs per entity and slice. Compared with one
-conditional aggregate per output column, the plan is as many times smaller as there are slices, and a row pays only
-for the slices it is in. All statistics combine on the map side, so an entity with most of the rows is no burden.
+A block has hundreds of figures: statistics times measures times slices. One aggregate for each would be a plan too
+wide for whole-stage code generation, in which every row pays for every slice. Instead a row is repeated for just the
+slices that it lies in, and its measures are dealt into lanes of a few each. One narrow aggregate per entity, slice
+and lane then does all the work, two to three times faster. All statistics combine on the map side, so an entity with
+most of the rows is no burden.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -12,7 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import literal_array, read_each
 from riskloom.functions.names import quoted
+from riskloom.operators.packed import FEATURES, PackedTable
 
 SLICE, MEASURE, ROW_COUNT = "slice", "measure", "row_count"
 EVERY_ROW = "true"
@@ -34,10 +39,11 @@ _AGGREGATES = {
     "first": "min_by({value}, if({value} IS NULL, NULL, {order}))",
     "last": "max_by({value}, if({value} IS NULL, NULL, {order}))",
 }
-_COUNTS = ("size", "count", "nunique")
-_ZERO_WITHOUT_VALUES = (*_COUNTS, "sum")
-# Up to this many features, conditional aggregates win, because they need no second shuffle to pivot.
-_MAX_CONDITIONAL_AGGREGATES = 64
+_ZERO_WITHOUT_VALUES = ("size", "count", "nunique", "sum")
+
+_SLICE_NO, _LANE, _MEMBERSHIP = "_slice_no", "_lane", "_membership"
+# How many measures of each kind a lane holds. Together their buffers stay below Spark's limit of 100 fields.
+_LANE_WIDTHS = {"distinct": 4, "general": 4, "additive": 12}
 
 
 class Feature(NamedTuple):
@@ -66,16 +72,56 @@ def _figure(measure: str, statistic: str) -> str:
     return quoted(f"{measure}_{statistic}")
 
 
+def _doubles(terms: Iterable[str]) -> str:
+    return f"array({', '.join(f'double({term})' for term in terms)})"
+
+
+class _Lanes:
+    """A spec's measures dealt into lanes. A slot is a column that holds a different measure in each lane.
+
+    Attributes:
+        count: The number of lanes.
+        slots: Each slot's measures, by lane.
+        spec: The statistics that each slot needs.
+    """
+
+    def __init__(self, spec: Spec, count: int | None = None):
+        kinds: dict[str, list[str]] = {}
+        for measure, statistics in spec.items():
+            kinds.setdefault(self._kind(statistics), []).append(measure)
+        self.count = count or max(math.ceil(len(measures) / _LANE_WIDTHS[kind]) for kind, measures in kinds.items())
+        runs = [kind[at : at + self.count] for kind in kinds.values() for at in range(0, len(kind), self.count)]
+        self.slots = {f"_slot{at}": measures for at, measures in enumerate(runs)}
+        self.spec = {slot: sorted({s for m in measures for s in spec[m]}) for slot, measures in self.slots.items()}
+
+    @staticmethod
+    def _kind(statistics: Sequence[str]) -> str:
+        if "nunique" in statistics:
+            return "distinct"
+        return "additive" if {"size", "count", "sum", "mean"}.issuperset(statistics) else "general"
+
+    def pack(self) -> list[Column]:
+        """Each slot as an array over the lanes."""
+        return [F.expr(_doubles(map(quoted, measures))).alias(slot) for slot, measures in self.slots.items()]
+
+    def repeat(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
+
+    def deal(self, packed: DataFrame) -> DataFrame:
+        """Each packed row once per lane, with that lane's measures in the slots."""
+        return self.repeat(packed).withColumns({slot: F.get(slot, _LANE) for slot in self.slots})
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How a history is cut up.
 
     Attributes:
-        key: The entity column.
-        slices: A SQL condition for each slice's name.
+        key: The entity column. Rows without an entity are left out.
+        slices: A SQL condition for each slice's name; at most 63.
         order: The column that `first` and `last` go by. It must tell an entity's rows apart.
         keep_empty: Whether a slice without rows counts as one without values, for an entity that has any row.
-            Otherwise it has no summary row, and is null throughout in a wide table.
+            Otherwise it has no result row, and is null throughout where slices lie side by side.
     """
 
     key: str
@@ -85,66 +131,69 @@ class Slicing:
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Each row once for every `slice` that it lies in."""
-        return rows.withColumn(SLICE, F.explode(self._names_where(self._conditions()))).where(F.isnotnull(SLICE))
+        return self._named(self._per_slice(rows.withColumn(_MEMBERSHIP, self._membership())))
 
     def summarise(self, rows: DataFrame, spec: Spec) -> DataFrame:
-        """One row per entity and `slice`, with `row_count` and a column `<measure>_<statistic>` for each figure."""
-        pairs = _pairs(spec)
-        # Spark plans one distinct count well. For several it would copy every wide row once per measure.
-        distinct = [pair for pair in pairs if pair[1] == "nunique"]
-        apart = distinct if len(distinct) > 1 else []
-
-        aggregates = [self._slice_aggregate(*pair) for pair in pairs if pair not in apart]
-        summary = self.tag(rows).groupBy(self.key, SLICE).agg(F.count("*").alias(ROW_COUNT), *aggregates)
-        zeros = [_figure(*pair) for pair in apart]
-        if apart:
-            counts = self._distinct_counts(rows, [measure for measure, _ in apart])
-            summary = summary.join(counts, [self.key, SLICE], "left")
-        if self.keep_empty:
-            summary = summary.unionByName(self._empty_slices(rows), allowMissingColumns=True)
-            zeros = [ROW_COUNT, *(_figure(*pair) for pair in pairs if pair[1] in _ZERO_WITHOUT_VALUES)]
-        columns = [quoted(self.key), SLICE, ROW_COUNT, *(_figure(*pair) for pair in pairs)]
-        return summary.selectExpr(*(f"coalesce({c}, 0) AS {c}" if c in zeros else c for c in columns))
+        """One row per entity and `slice`, with `row_count` and a column `<measure>_<statistic>` for a few figures."""
+        lanes = _Lanes(spec, count=1)
+        slots = {measure: slot for slot, (measure,) in lanes.slots.items()}
+        figures = (f"{_figure(slots[m], s)} AS {_figure(m, s)}" for m, s in _pairs(spec))
+        return self._named(self._summarise(rows, lanes)).selectExpr(self.key, SLICE, ROW_COUNT, *figures)
 
     def long(self, rows: DataFrame, measures: Sequence[str], statistics: Sequence[str]) -> DataFrame:
         """One row per entity, `slice` and `measure`, with `row_count` and a column `value_<statistic>` each."""
-        summary = self.summarise(rows, dict.fromkeys(measures, statistics))
-        arrays = [f"array({', '.join(_figure(m, s) for m in measures)}) AS value_{s}" for s in statistics]
-        names = F.posexplode(F.lit(list(measures))).alias("_at", MEASURE)
-        values = [f"value_{s}[_at] AS value_{s}" for s in statistics]
-        packed = summary.selectExpr(quoted(self.key), SLICE, ROW_COUNT, *arrays)
-        return packed.select("*", names).selectExpr(quoted(self.key), SLICE, MEASURE, ROW_COUNT, *values)
+        lanes = _Lanes(dict.fromkeys(measures, statistics))
+        slots = F.explode(F.sequence(F.lit(0), F.lit(len(lanes.slots) - 1)))
+        measure = F.get(literal_array(list(measures), "array<string>"), F.col("_at") * lanes.count + F.col(_LANE))
+
+        def of_slot(statistic: str) -> str:
+            cases = " ".join(f"WHEN {at} THEN {_figure(slot, statistic)}" for at, slot in enumerate(lanes.slots))
+            return f"CASE _at {cases} END AS value_{statistic}"
 
-    def wide(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-        """One row per entity, with a column for each feature: bigint for counts and double for the rest."""
-        if len(features) <= _MAX_CONDITIONAL_AGGREGATES:
-            return rows.groupBy(self.key).agg(*map(self.aggregate, features))
-        spec: dict[str, list[str]] = {}
-        for measure, statistic in dict.fromkeys((feature.measure, feature.statistic) for feature in features):
-            spec.setdefault(measure, []).append(statistic)
-        slots = {pair: at for at, pair in enumerate(_pairs(spec))}
-        arrays = {name: f"_slice_{at}" for at, name in enumerate(self.slices)}
-
-        def cell(feature: Feature) -> str:
-            figure = f"get({arrays[feature.slice]}, {slots[feature.measure, feature.statistic]})"
-            if self.keep_empty and feature.statistic in _ZERO_WITHOUT_VALUES:
-                figure = f"coalesce({figure}, 0D)"
-            if feature.statistic in _COUNTS:
-                figure = f"bigint({figure})"
-            return f"{figure} AS {quoted(feature.name)}"
-
-        # A slice's figures move as one array, so the pivot has one aggregate per slice rather than per column.
-        figures = F.expr(f"CAST(array({', '.join(_figure(*pair) for pair in slots)}) AS array<double>)")
-        pivot = [F.first(F.when(F.col(SLICE) == name, F.col("_figures")), True).alias(arrays[name]) for name in arrays]
         return (
+            self._named(self._summarise(rows, lanes))
+            .withColumn("_at", slots)
+            .withColumn(MEASURE, measure)
+            .where(F.isnotnull(MEASURE))
+            .selectExpr(self.key, SLICE, MEASURE, ROW_COUNT, *map(of_slot, statistics))
+        )
+
+    def packed(self, rows: DataFrame, features: Sequence[Feature]) -> PackedTable:
+        """One row per entity with any number of features, packed. Only the measures that they need are computed."""
+        spec: dict[str, list[str]] = {}
+        for feature in features:
+            spec.setdefault(feature.measure, []).append(feature.statistic)
+        lanes = _Lanes(spec)
+        pairs, slices = _pairs(lanes.spec), list(self.slices)
+        homes = {m: (slot, lane) for slot, measures in lanes.slots.items() for lane, m in enumerate(measures)}
+
+        def address(feature: Feature) -> dict:
+            slot, lane = homes[feature.measure]
+            return {
+                "cell": slices.index(feature.slice) * lanes.count + lane,
+                "at": pairs.index((slot, feature.statistic)),
+                "if_empty": 0 if self.keep_empty and feature.statistic in _ZERO_WITHOUT_VALUES else None,
+            }
+
+        # An entity has one cell per slice and lane at most, however many rows it has.
+        cell = f"({_SLICE_NO} * {lanes.count} + {_LANE}, {_doubles(_figure(*pair) for pair in pairs)})"
+        pivot = (
             replace(self, keep_empty=False)
-            .summarise(rows, spec)
-            .select(self.key, SLICE, figures.alias("_figures"))
+            ._summarise(rows, lanes)
+            .selectExpr(self.key, f"{cell} AS cell")
             .repartition(self.key)
             .groupBy(self.key)
-            .agg(*pivot)
-            .selectExpr(quoted(self.key), *map(cell, features))
+            .agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
         )
+        cells = F.expr(f"transform(sequence(0, {len(slices) * lanes.count - 1}), cell -> try_element_at(cells, cell))")
+        addresses = literal_array(list(map(address, features)), "array<struct<cell: int, at: int, if_empty: double>>")
+        figures = read_each("grid", addresses, lambda grid, to: F.coalesce(grid[to.cell][to.at], to.if_empty))
+        frame = pivot.withColumn("grid", cells).select(self.key, figures.alias(FEATURES))
+        return PackedTable(frame, [feature.name for feature in features])
+
+    def wide(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+        """One row per entity and a column per feature, in a single shuffle. Meant for up to a few dozen features."""
+        return rows.where(F.isnotnull(self.key)).groupBy(self.key).agg(*map(self.aggregate, features))
 
     def aggregate(self, feature: Feature) -> Column:
         """The feature as one conditional aggregate over all of an entity's rows, for a batch or a stream."""
@@ -155,42 +204,53 @@ class Slicing:
             formula = f"if(count_if({condition}) > 0, {formula}, NULL)"
         return F.expr(f"{formula} AS {quoted(feature.name)}")
 
-    def _slice_aggregate(self, measure: str, statistic: str) -> Column:
-        return F.expr(f"{self._formula(statistic, f'double({quoted(measure)})')} AS {_figure(measure, statistic)}")
-
     def _formula(self, statistic: str, value: str, row: str = "1") -> str:
         if self.order is None and statistic in ("first", "last"):
             raise ValueError(f"The statistic {statistic} needs an order column")
-        return _AGGREGATES[statistic].format(value=value, row=row, order=quoted(self.order or ""))
+        return _AGGREGATES[statistic].format(value=value, row=row, order=self.order)
+
+    def _summarise(self, rows: DataFrame, lanes: _Lanes) -> DataFrame:
+        """`row_count` and the slots' figures per entity, slice number and lane."""
+        identity = [self.key, self.order] if self.order else [self.key]
+        keyed = rows.where(F.isnotnull(self.key))
+        members = keyed.select(*identity, self._membership().alias(_MEMBERSHIP), *lanes.pack())
+        group, pairs = [self.key, _SLICE_NO, _LANE], _pairs(lanes.spec)
+        # Spark plans one distinct count well. For several it would copy every row once more for each.
+        distinct = [pair for pair in pairs if pair[1] == "nunique"]
+        apart = distinct if len(distinct) > 1 else []
 
-    def _conditions(self) -> list[Column]:
-        return [F.expr(f"coalesce({condition}, false)") for condition in self.slices.values()]
+        aggregates = [f"count(1) AS {ROW_COUNT}"]
+        aggregates += [f"{self._formula(s, slot)} AS {_figure(slot, s)}" for slot, s in pairs if (slot, s) not in apart]
+        summary = lanes.deal(self._per_slice(members)).groupBy(group).agg(*map(F.expr, aggregates))
+        if apart:
+            counts = self._distinct_counts(lanes.deal(members), [slot for slot, _ in apart])
+            summary = summary.join(counts, group, "left")
+        if self.keep_empty:
+            absent = members.groupBy(self.key).agg(F.expr(f"~bit_or({_MEMBERSHIP}) AS {_MEMBERSHIP}"))
+            summary = summary.unionByName(lanes.repeat(self._per_slice(absent)), allowMissingColumns=True)
+        zeros = [ROW_COUNT, *(f"{slot}_{s}" for slot, s in pairs if s in _ZERO_WITHOUT_VALUES)]
+        return summary.withColumns({name: F.zeroifnull(name) for name in zeros})
 
-    def _names_where(self, conditions: Iterable[Column]) -> Column:
-        """An array with each slice's name where its condition holds, and null where it does not."""
-        return F.array(*(F.when(condition, name) for name, condition in zip(self.slices, conditions)))
+    def _distinct_counts(self, dealt: DataFrame, slots: Sequence[str]) -> DataFrame:
+        """Exact distinct counts. A value is shuffled once, by its own hash, however many slices it occurs in."""
+        distinct = (
+            dealt.select(self.key, _LANE, _MEMBERSHIP, F.posexplode(F.array(*slots)).alias("_at", "_value"))
+            .where(F.isnotnull("_value"))
+            .groupBy(self.key, _LANE, "_at", "_value")
+            .agg(F.bit_or(_MEMBERSHIP).alias(_MEMBERSHIP))
+        )
+        counts = [F.expr(f"count_if(_at = {at}) AS {_figure(slot, 'nunique')}") for at, slot in enumerate(slots)]
+        return self._per_slice(distinct).groupBy(self.key, _SLICE_NO, _LANE).agg(*counts)
 
     def _membership(self) -> Column:
         """The slices that a row lies in, one bit each."""
-        return sum(F.shiftleft(condition.cast("long"), bit) for bit, condition in enumerate(self._conditions()))
+        return F.expr(" | ".join(f"if({holds}, {1 << bit}L, 0L)" for bit, holds in enumerate(self.slices.values())))
 
-    def _slices_with_bit(self, frame: DataFrame, state: int) -> DataFrame:
-        """One row for each slice whose bit in the column `_slices` has the given state."""
-        names = self._names_where(F.getbit("_slices", F.lit(bit)) == state for bit in range(len(self.slices)))
-        return frame.withColumn(SLICE, F.explode(names)).dropna(subset=SLICE).drop("_slices")
+    def _per_slice(self, members: DataFrame) -> DataFrame:
+        """Each row once for every bit set in its membership."""
+        repeated = members.withColumn(_SLICE_NO, F.expr(f"explode(sequence(0, {len(self.slices) - 1}))"))
+        return repeated.where(f"getbit({_MEMBERSHIP}, {_SLICE_NO}) = 1").drop(_MEMBERSHIP)
 
-    def _empty_slices(self, rows: DataFrame) -> DataFrame:
-        return self._slices_with_bit(rows.groupBy(self.key).agg(F.bit_or(self._membership()).alias("_slices")), 0)
-
-    def _distinct_counts(self, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-        """Exact distinct counts. A value is shuffled once, by its own hash, however many slices it occurs in."""
-        values = F.posexplode(F.expr(f"array({', '.join(f'double({quoted(m)})' for m in measures)})"))
-        distinct = (
-            rows.select(self.key, self._membership().alias("_slices"), *map(quoted, measures))
-            .select(self.key, "_slices", values.alias("_at", "_value"))
-            .dropna(subset="_value")
-            .groupBy(self.key, "_at", "_value")
-            .agg(F.bit_or("_slices").alias("_slices"))
-        )
-        counts = [F.expr(f"count_if(_at = {at}) AS {_figure(m, 'nunique')}") for at, m in enumerate(measures)]
-        return self._slices_with_bit(distinct, 1).groupBy(self.key, SLICE).agg(*counts)
+    def _named(self, frame: DataFrame) -> DataFrame:
+        names = literal_array(list(self.slices), "array<string>")
+        return frame.withColumn(SLICE, F.get(names, _SLICE_NO)).drop(_SLICE_NO)

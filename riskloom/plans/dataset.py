@@ -5,15 +5,17 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import __version__
 from riskloom.features import applicants, balances, credits, cross_table, instalments, prior, recent_loans
 from riskloom.features.history import HistoryBlock
+from riskloom.functions.names import not_listed
 from riskloom.operators import encoding
-from riskloom.operators.columns import LABELLED, SPLIT, UNLABELLED, narrow_to_float, prune_columns, split_by_label
-from riskloom.operators.joins import CategoryLookup, attach
+from riskloom.operators.columns import LABELLED, SPLIT, UNLABELLED, split_by_label, stack
+from riskloom.operators.joins import CategoryLookup
+from riskloom.operators.packed import PackedTable
 from riskloom.runtime import checkpoint, concurrently
 from riskloom.sources.catalog import Sources
 from riskloom.sources.files import Location
@@ -35,28 +37,36 @@ HISTORY_BLOCKS = {
 }
 # This block joins after the cross-table ratios, and so gets none.
 _RECENT_LOANS = {"recent_loans": BlockSource(["inst_records"], recent_loans.block)}
+# A dictionary for each of thousands of columns doubles the time to write and saves little space.
+_WIDE_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The written feature matrix: id, `target`, float features and `split`. `version` identifies its content."""
+    """The written feature matrix: the id, `target` and float features of every applicant.
 
-    matrix: DataFrame
-    version: str
+    Attributes:
+        packed: All applicants, in the form that training reads.
+        labelled: The applicants with a target, a column per feature.
+        unlabelled: The others, with the same columns.
+        version: A fingerprint of the content.
+    """
 
-    @property
-    def labelled(self) -> DataFrame:
-        return self.matrix.where(F.col(SPLIT) == LABELLED).drop(SPLIT)
+    packed: PackedTable
+    labelled: DataFrame
+    unlabelled: DataFrame
+    version: str
 
-    @property
-    def unlabelled(self) -> DataFrame:
-        return self.matrix.where(F.col(SPLIT) == UNLABELLED).drop(SPLIT)
+    def select(self, *columns: Column | str) -> DataFrame:
+        """Some columns of all applicants, after their id and `split`."""
+        split = split_by_label(TARGET).alias(SPLIT)
+        return stack(table.select(APPLICANT, split, *columns) for table in (self.labelled, self.unlabelled))
 
 
 def build_dataset(
     sources: Sources, output: str, drop_list: Iterable[str] = (), row_limit: int | None = None
 ) -> Dataset:
-    """Write every block to `<output>/blocks`, and the matrix to `<output>/matrix`, split into train and test.
+    """Write the feature matrix to `<output>/train` and `<output>/test`, by way of `blocks` and `packed`.
 
     Each table is labelled with a fingerprint of its inputs. A run after a stop, or after one source has changed,
     builds only what is missing or out of date.
@@ -68,58 +78,73 @@ def build_dataset(
     """
     spark, drop_list = sources.spark, sorted(drop_list)
     concurrently(spark, [partial(sources.read, table) for table in REQUIRED_TABLES + OUTCOME_TABLES])
-    population = applicants.cleaned(sources, row_limit=row_limit)
-    if row_limit is not None:
-        population = checkpoint(population)
+    blocks = _block_steps(sources, row_limit)
+    version = fingerprint([step.version for step in blocks], drop_list)
 
-    def applicant_block() -> DataFrame:
-        return applicants.ApplicantEncoders.fit(population).matrix_block(population)
+    def run(step: _Step) -> PackedTable:
+        table = StoredTable(spark, f"{output}/{step.folder}")
+        return PackedTable.from_frame(table.reuse_or_build(step.version, lambda: step.build().to_frame()))
 
-    def history_block(source: BlockSource) -> DataFrame:
-        block = source.define(sources)
-        return (block if row_limit is None else block.restricted_to(population)).per_applicant()
+    def assemble() -> PackedTable:
+        spine, *histories, recent = concurrently(spark, [partial(run, step) for step in blocks])
+        joined = spine.attach(APPLICANT, histories)
+        complete = joined.with_ratios(cross_table.matrix_ratios(joined.names)).attach(APPLICANT, [recent])
+        return complete.select(not_listed(complete.names, drop_list)).narrow()
 
-    def version(*tables: str) -> str:
-        scope = () if row_limit is None else APPLICATION_TABLES
-        return fingerprint(__version__, row_limit, sources.versions(*tables, *scope))
+    packed = run(_Step("packed", version, assemble))
+    splits = {LABELLED: packed.where(F.isnotnull(TARGET)), UNLABELLED: packed.where(F.isnull(TARGET))}
+    tables = {split: StoredTable(spark, f"{output}/{split}", options=_WIDE_PARQUET) for split in splits}
+    writes = [partial(tables[split].reuse_or_build, version, rows.unpack) for split, rows in splits.items()]
+    return Dataset(packed, *concurrently(spark, writes), version)
 
-    plans = {"application": (version(*APPLICATION_TABLES), applicant_block)}
-    for name, source in (HISTORY_BLOCKS | _RECENT_LOANS).items():
-        plans[name] = (version(*source.tables), partial(history_block, source))
 
-    def matrix() -> DataFrame:
-        jobs = [partial(StoredTable(spark, f"{output}/blocks/{name}").reuse_or_build, *plans[name]) for name in plans]
-        spine, *histories, recent = concurrently(spark, jobs)
-        return _assemble(spine, histories, recent, drop_list)
+class _Step(NamedTuple):
+    folder: str
+    version: str
+    build: Callable[[], PackedTable]
 
-    label = fingerprint([label for label, _ in plans.values()], drop_list)
-    return Dataset(StoredTable(spark, f"{output}/matrix").reuse_or_build(label, matrix, partition_by=[SPLIT]), label)
 
+def _block_steps(sources: Sources, row_limit: int | None) -> list[_Step]:
+    """The applicant block, the five history blocks and the recent-loan block."""
+    population = applicants.cleaned(sources, row_limit=row_limit)
+    if row_limit is not None:
+        population = checkpoint(population)
+
+    def applicant_block() -> PackedTable:
+        block = applicants.ApplicantEncoders.fit(population).matrix_block(population)
+        return PackedTable.pack(block, (APPLICANT, TARGET))
+
+    def history_block(source: BlockSource) -> PackedTable:
+        block = source.define(sources)
+        return (block if row_limit is None else block.restricted_to(population)).packed()
+
+    def step(name: str, tables: Sequence[str], build: Callable[[], PackedTable]) -> _Step:
+        read = [*tables, *(() if row_limit is None else APPLICATION_TABLES)]
+        return _Step(f"blocks/{name}", fingerprint(__version__, row_limit, sources.versions(*read)), build)
 
-def _assemble(spine: DataFrame, histories: Sequence[DataFrame], recent: DataFrame, drop_list: list[str]) -> DataFrame:
-    joined = attach(spine, APPLICANT, histories)
-    complete = attach(cross_table.with_ratios(joined, cross_table.matrix_ratios(joined.columns)), APPLICANT, [recent])
-    labels = (APPLICANT, TARGET)
-    features = narrow_to_float(prune_columns(complete, drop_list, keep=labels), other_than=labels)
-    return features.select("*", split_by_label(TARGET).alias(SPLIT))
+    histories = HISTORY_BLOCKS | _RECENT_LOANS
+    return [
+        step("application", APPLICATION_TABLES, applicant_block),
+        *(step(name, source.tables, partial(history_block, source)) for name, source in histories.items()),
+    ]
 
 
 def cross_table_block(sources: Sources) -> DataFrame:
-    """The cross-table ratios alone. Of the other blocks, only the columns that they divide are computed."""
+    """The cross-table ratios alone. Of the other blocks, only the features that they divide are computed."""
 
-    def own_values() -> DataFrame:
+    def own_values() -> PackedTable:
         population = applicants.cleaned(sources)
         medians = encoding.fit_medians(population, applicants.SEGMENTS, applicants.MEDIAN_MEASURES)
-        lookup = CategoryLookup(encoding.as_figures(medians, "median_value"))
+        lookup = CategoryLookup(encoding.as_figures(medians))
         return cross_table.own_values(lookup.attach(population, applicants.MEDIANS, APPLICANT))
 
-    def family_members(table: str) -> DataFrame:
-        return HISTORY_BLOCKS[table].define(sources).per_applicant(cross_table.in_a_family)
+    def family_members(table: str) -> PackedTable:
+        return HISTORY_BLOCKS[table].define(sources).packed(cross_table.in_a_family)
 
     jobs = [own_values, *(partial(family_members, table) for table in ("credit_history", "prior_apps", "cc_balance"))]
     spine, *histories = concurrently(sources.spark, jobs)
-    joined = attach(spine, APPLICANT, [*cross_table.trend_inputs(sources), *histories])
-    return cross_table.with_ratios(joined, cross_table.matrix_ratios(joined.columns), keep=[APPLICANT])
+    joined = spine.attach(APPLICANT, [*cross_table.trend_inputs(sources), *histories])
+    return joined.ratios(cross_table.matrix_ratios(joined.names)).unpack()
 
 
 def write_drop_list(spark: SparkSession, path: str, names: Iterable[str]) -> None:

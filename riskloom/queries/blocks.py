@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import applicants, balances, credits, instalments, prior, recent_loans
-from riskloom.operators.joins import attach
 from riskloom.operators.slices import MEASURE, ROW_COUNT, SLICE
 from riskloom.plans.dataset import cross_table_block
 from riskloom.queries import written
 from riskloom.sources.catalog import Sources
-from riskloom.sources.schemas import APPLICANT, CREDIT, TARGET
+from riskloom.sources.schemas import APPLICANT, TARGET
 
 _APPLICANT_OVERVIEW = (
     "age_years",
@@ -61,7 +60,7 @@ def credit_status_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def external_credit_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each applicant's outside credits: all, active, closed and recently opened."""
     history, monthly = map(Sources(spark, folder).read, credits.TABLES)
-    rows = attach(credits.measured(history), CREDIT, [credits.report_spans(monthly)])
+    rows = credits.measured(history, credits.report_spans(monthly))
     return credits.SLICING.long(rows, list(credits.SPEC), ("min", "max", "mean", "sum", "std", "first")).drop(ROW_COUNT)
 
 
@@ -73,13 +72,13 @@ def prior_application_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def pos_balance_features(spark: SparkSession, folder: str) -> DataFrame:
     """Arrears and remaining instalments of shop and cash loans, per applicant and age bucket and in total."""
-    rows = balances.measured_months(Sources(spark, folder).read("pos_balance"))
+    rows = balances.measured_months(balances.by_applicant(Sources(spark, folder).read("pos_balance")))
     return balances.SLICING.summarise(rows, balances.LOAN_SPEC).withColumnRenamed(ROW_COUNT, "pos_count")
 
 
 def card_features(spark: SparkSession, folder: str) -> DataFrame:
     """Card balances, drawings, payments and arrears, per applicant and age bucket and in total."""
-    rows = balances.measured_cards(Sources(spark, folder).read("cc_balance"))
+    rows = balances.card_block(Sources(spark, folder)).rows
     statistics = ("min", "max", "mean", "sum", "std", "first")
     return balances.SLICING.long(rows, list(balances.CARD_SPEC), statistics).withColumnRenamed(ROW_COUNT, "cc_count")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features import applicants, balances, credits, prior
 from riskloom.features.applicants import ApplicantEncoders
-from riskloom.functions.literals import literal_array
+from riskloom.functions.arrays import literal_array
 from riskloom.functions.names import quoted
 from riskloom.operators import encoding
 from riskloom.operators.columns import prefix_columns, stack, text_columns

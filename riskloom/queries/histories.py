@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.features import applicants, balances, credits, cross_table, instalments, prior, recent_loans
 from riskloom.functions.arithmetic import nan_to_null, ratio, smoothed_ratio
 from riskloom.functions.periods import lookbacks
-from riskloom.operators.columns import prefix_columns
 from riskloom.operators.joins import attach
+from riskloom.operators.packed import PackedTable
 from riskloom.operators.slices import EVERY_ROW, Slicing, features_of
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, LOAN, ROW_NO
@@ -89,16 +89,16 @@ def family_ratios(spark: SparkSession, folder: str) -> DataFrame:
         ),
         balances.SLICING.wide(sources.read("cc_balance"), features_of("cc_{measure}_{statistic}", ["total"], card_spec)),
     ]
-    joined = attach(cross_table.own_values(applicants.cleaned(sources)), APPLICANT, histories)
-    ratios = cross_table.family_ratios(joined.columns, template="{column}_perc")
-    return cross_table.with_ratios(joined, ratios, keep=[APPLICANT])
+    own = cross_table.own_values(applicants.cleaned(sources))
+    joined = own.attach(APPLICANT, [PackedTable.pack(history, [APPLICANT]) for history in histories])
+    return joined.ratios(cross_table.family_ratios(joined.names, template="{column}_perc")).unpack()
 
 
 def trend_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Whether an applicant's conduct is changing: nine short-period figures over their longer-period ones."""
     sources = Sources(spark, folder)
-    joined = attach(applicants.cleaned(sources).select(APPLICANT), APPLICANT, cross_table.trend_inputs(sources))
-    return cross_table.with_ratios(joined, cross_table.TRENDS, keep=[APPLICANT])
+    spine = PackedTable.pack(applicants.cleaned(sources).select(APPLICANT), [APPLICANT])
+    return spine.attach(APPLICANT, cross_table.trend_inputs(sources)).ratios(cross_table.TRENDS).unpack()
 
 
 def ratios_with_infinity(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(frame: DataFrame, row_id: str) -> DataFrame:
+    """Spread a scan over the cores ahead of costly per-row work, but only if it has too few splits to fill them."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(row_id) if frame.rdd.getNumPartitions() < cores else frame
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

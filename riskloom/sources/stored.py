@@ -8,7 +8,7 @@ A table has one writer at a time.
 import hashlib
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,14 +39,17 @@ def fingerprint(*inputs: object) -> str:
 class StoredTable:
     """The table in the folder `path`. With a `key` it takes upserts, without one appends.
 
+    `options` go to the Parquet writer.
+
     A write may carry a label, such as a delivery's name or a batch number. Appending or upserting under a label
     that the table already has does nothing, which is what makes replays harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), options: Mapping[str, str] | None = None):
         self._spark = spark
         self._location = Location(spark, path)
         self._key = list(key)
+        self._write_options = options or {}
 
     def exists(self) -> bool:
         return bool(self._finished())
@@ -69,13 +72,13 @@ class StoredTable:
         changes = self._latest_per_key(live[1:])
         return self._scan(live[:1]).join(changes, self._key, "left_anti").select(changes.columns).union(changes)
 
-    def replace(self, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, frame: DataFrame, label: str | None = None) -> DataFrame:
         """Make `frame` the whole table, and return it as read back."""
-        return self._write(frame, _WHOLE, label, partition_by)
+        return self._write(frame, _WHOLE, label)
 
-    def reuse_or_build(self, label: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    def reuse_or_build(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if it is current under `label`; otherwise replace it by what `build` returns."""
-        return self.read() if self.is_current(label) else self.replace(build(), label, partition_by)
+        return self.read() if self.is_current(label) else self.replace(build(), label)
 
     def append(self, frame: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as read back."""
@@ -129,12 +132,12 @@ class StoredTable:
         earlier = [write for write in self._finished() if write.label == label] if label else []
         return self._scan(earlier) if earlier else self._write(frame, _CHANGES, label)
 
-    def _write(self, frame: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(self, frame: DataFrame, kind: str, label: str | None) -> DataFrame:
         number = max((write.number for write in self._writes("*")), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"A label may hold ASCII letters, digits, '_', '.' and '-' only: {label!r}")
         folder = self._location / name
-        frame.write.partitionBy(*partition_by).parquet(folder.path)
+        frame.write.options(**self._write_options).parquet(folder.path)
         (folder / _MARKER).write_text(frame.schema.json())
         return self._spark.read.schema(frame.schema).parquet(folder.path)

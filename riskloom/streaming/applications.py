@@ -43,7 +43,7 @@ def _stored_knowledge(sources: Sources, folder: str) -> list[DataFrame]:
 def enrichment(applications: DataFrame, sources: Sources, folder: str) -> StreamJob:
     """Append a feature row for each arriving application to `<folder>/features`."""
     incomes, *histories = _stored_knowledge(sources, folder)
-    medians = CategoryLookup(encoding.as_figures(incomes, "median_value"))
+    medians = CategoryLookup(encoding.as_figures(incomes))
     table = StoredTable(sources.spark, f"{folder}/features")
 
     def enrich(batch: DataFrame, label: str) -> None:
