@@ -110,7 +110,8 @@ def measured(credits: DataFrame, reports: DataFrame) -> DataFrame:
 
 def indicators(credits: DataFrame) -> list[encoding.Indicator]:
     """Indicators of every text column but the currency, with null as a category."""
-    return encoding.fit_indicators(credits, text_columns(credits, other_than=["credit_currency"]), null_category=True)
+    columns = text_columns(credits, other_than=["credit_currency"])
+    return encoding.fit_indicators(credits, columns, taken=SPEC, null_category=True)
 
 
 def block(sources: Sources) -> HistoryBlock:

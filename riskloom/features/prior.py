@@ -86,7 +86,7 @@ def measured(sources: Sources) -> DataFrame:
 def block(sources: Sources) -> HistoryBlock:
     raw = sources.read("prior_apps")
     rows, categories = concurrently(
-        sources.spark, [lambda: measured(sources), lambda: encoding.fit_indicators(raw, text_columns(raw))]
+        sources.spark, [lambda: measured(sources), lambda: encoding.fit_indicators(raw, text_columns(raw), taken=SPEC)]
     )
     template = "{slice}_{measure}_{statistic}"
     features = features_of(template, SLICING.slices, SPEC) + features_of(template, ["prev"], shares(categories))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.model.examples import BEYOND_FLOATS
 from riskloom.operators.packed import FEATURES
 
 _SUMS = ("residual", "weight", "residual_x", "weight_x", "weight_xx", "gap_residual", "gap_weight")
@@ -34,7 +35,8 @@ def promising_inputs(
         / (greatest(weight_xx - weight_x * try_divide(weight_x, weight), 0) + {_SMOOTHING})"""
     step = f"""pow(residual, 2) / (weight + {_SMOOTHING}) + pow(gap_residual, 2) / (gap_weight + {_SMOOTHING})
         - pow(residual + gap_residual, 2) / (weight + gap_weight + {_SMOOTHING})"""
-    ranking = sums.groupBy("model").agg(F.expr(f"sort_array(collect_list((-zeroifnull({slope}) - ({step}), input))).input"))
+    scores = sums.selectExpr("model", "input", f"zeroifnull({slope}) + {step} AS score")
+    ranking = scores.groupBy("model").agg(F.expr("sort_array(collect_list((-score, input))).input"))
     chosen = {}
     for model, inputs in ranking.collect():
         best, others = inputs[: (count + 1) // 2], inputs[(count + 1) // 2 :]
@@ -50,19 +52,19 @@ def _sum_per_input(examples: DataFrame, models: Mapping[int, tuple[Column, Colum
         total = None
         for batch in batches:
             cells, residual, weight = (c.flatten().to_numpy(False).reshape(len(batch), -1) for c in batch.columns)
-            known = np.isfinite(cells)
+            known = np.abs(cells) < BEYOND_FLOATS
             # Amounts have long tails, and asinh keeps a few huge ones from deciding a score.
             x, known, gap = np.arcsinh(np.where(known, cells, 0)), known.astype(cells.dtype), ~known
             products = (known, known, x, x, x * x, gap, gap)
             factors = (residual, weight, residual, weight, weight, residual, weight)
-            sums = np.array([factor.T @ product for factor, product in zip(factors, products)], dtype=np.float64)
+            sums = np.array([factor.T @ product for factor, product in zip(factors, products)])
             total = sums if total is None else total + sums
         if total is not None:
             inputs = np.arange(total.shape[2], dtype=np.int32)
             columns = [np.repeat(keys, len(inputs)), np.tile(inputs, len(keys)), *total.reshape(len(total), -1)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    residuals, weights = (F.array(*columns).cast("array<float>") for columns in zip(*models.values()))
+    residuals, weights = (F.array(*columns) for columns in zip(*models.values()))
     schema = f"model int, input int, {', '.join(f'{name} double' for name in _SUMS)}"
     rows = examples.select(FEATURES, residuals.alias("residuals"), weights.alias("weights"))
     return rows.mapInArrow(sum_partition, schema)

@@ -115,11 +115,13 @@ def as_figures(fitted: DataFrame) -> DataFrame:
     return fitted.select(*CATEGORY, "measure", F.col(fitted.columns[-1]).alias("figure"))
 
 
-def fit_indicators(frame: DataFrame, columns: Sequence[str], null_category: bool = False) -> list[Indicator]:
+def fit_indicators(
+    frame: DataFrame, columns: Sequence[str], taken: Iterable[str] = (), null_category: bool = False
+) -> list[Indicator]:
     """The indicators of the values that occur in the frame; see `indicators_for`."""
     if not columns:
         return []
-    return indicators_for(category_values(frame, columns).distinct(), columns, frame.columns, null_category)
+    return indicators_for(category_values(frame, columns).distinct(), columns, [*frame.columns, *taken], null_category)
 
 
 def indicators_for(

@@ -69,7 +69,7 @@ def _binned_counts(frame: DataFrame, scores: Sequence[str], label: str, gap: flo
         .select(label, F.inline(F.array(*entries)))
         .where(F.isnotnull("score"))
         .groupBy("score_name", "bin")
-        .agg(F.sum(label).alias("pos"), F.sum(1 - F.col(label)).alias("neg"), F.expr("min(score) < max(score) AS mixed"))
+        .agg(F.sum(label).alias("pos"), F.expr(f"sum(1 - {label}) AS neg"), F.expr("min(score) < max(score) AS mixed"))
     )
     whole = Window.partitionBy("score_name")
     return bins.select(
@@ -80,7 +80,7 @@ def _binned_counts(frame: DataFrame, scores: Sequence[str], label: str, gap: flo
 
 
 def approx_auc(frame: DataFrame, scores: Sequence[str], label: str, width: float = 0.01) -> DataFrame:
-    """Per `score_name` with rows: `auc`, midway between limits that enclose the exact AUC and are `width` apart at most.
+    """Per `score_name` with rows: `auc`, midway between limits on the exact AUC that are at most `width` apart.
 
     Only pairs within a bin of mixed scores are undecided. They count as lost in `auc_low` and as won in `auc_high`.
     """

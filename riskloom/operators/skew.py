@@ -18,13 +18,17 @@ _MIN_PORTION_ROWS = 500
 _MAX_PORTIONS = 32_768
 
 
+def _portion_count(frame: DataFrame) -> int:
+    return min(_PORTIONS_PER_TASK * parallelism(frame.sparkSession), _MAX_PORTIONS)
+
+
 def sample_portions(frame: DataFrame) -> list[Row]:
     """About `SAMPLES_PER_PORTION` rows for every portion of a narrow frame; none if it fits into one."""
     row_count = frame.count()
     if row_count <= _MIN_PORTION_ROWS:
         return []
-    portions = min(_PORTIONS_PER_TASK * parallelism(frame.sparkSession), _MAX_PORTIONS)
-    return frame.sample(SAMPLES_PER_PORTION / max(row_count / portions, _MIN_PORTION_ROWS), seed=0).collect()
+    portion = max(row_count / _portion_count(frame), _MIN_PORTION_ROWS)
+    return frame.sample(SAMPLES_PER_PORTION / portion, seed=0).collect()
 
 
 def is_among(number: str, values: Iterable[int]) -> Column:
@@ -35,7 +39,7 @@ def is_among(number: str, values: Iterable[int]) -> Column:
 
 def with_salt(frame: DataFrame, row_id: str) -> DataFrame:
     """Add a number that spreads the rows of one value over all tasks, and is the same when a task is retried."""
-    return frame.withColumn(SALT, F.pmod(F.xxhash64(row_id), F.lit(_PORTIONS_PER_TASK * parallelism(frame.sparkSession))))
+    return frame.withColumn(SALT, F.pmod(F.xxhash64(row_id), F.lit(_portion_count(frame))))
 
 
 def cluster(frame: DataFrame, key: str, row_id: str, keys_from: DataFrame | None = None) -> DataFrame:

@@ -93,7 +93,7 @@ def build_dataset(
 
     packed = run(_Step("packed", version, assemble))
     splits = {LABELLED: packed.where(F.isnotnull(TARGET)), UNLABELLED: packed.where(F.isnull(TARGET))}
-    tables = {split: StoredTable(spark, f"{output}/{split}", options=_WIDE_PARQUET) for split in splits}
+    tables = {split: StoredTable(spark, f"{output}/{split}", **_WIDE_PARQUET) for split in splits}
     writes = [partial(tables[split].reuse_or_build, version, rows.unpack) for split, rows in splits.items()]
     return Dataset(packed, *concurrently(spark, writes), version)
 

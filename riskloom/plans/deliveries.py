@@ -1,6 +1,6 @@
 """Taking in deliveries: whole source files, corrections to credits, and new payments. All are safe to repeat."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -12,9 +12,9 @@ from riskloom.operators.joins import rows_with_keys
 from riskloom.operators.ordered import first_rows
 from riskloom.operators.slices import Feature
 from riskloom.runtime import concurrently
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.catalog import Sources
 from riskloom.sources.csv_lines import BAD, GOOD, parse_lines
-from riskloom.sources.schemas import APPLICANT, CREDIT, REQUIRED_TABLES, ROW_NO, SCHEMAS
+from riskloom.sources.schemas import APPLICANT, CREDIT, OUTCOME_TABLES, REQUIRED_TABLES, ROW_NO, SCHEMAS
 from riskloom.sources.stored import StoredTable
 
 CREDIT_COLUMNS = SCHEMAS["credit_history"].names
@@ -30,15 +30,15 @@ _REPAYMENT_FEATURES = [
 ]
 
 
-def load_csv_sources(
-    spark: SparkSession, folder: str, output: str, tables: Sequence[str] = REQUIRED_TABLES, multiline: bool = False
-) -> dict[str, DataFrame]:
-    """Replace the typed table `<output>/<table>` by `<folder>/<table>.csv`, and return the tables as read back.
+def load_csv_sources(spark: SparkSession, folder: str, output: str, multiline: bool = False) -> dict[str, DataFrame]:
+    """Replace each typed table `<output>/<table>` by its source in `folder`, and return the tables as read back.
 
-    All headers are checked before anything is written. `output` can then serve as a source folder.
+    Outcome tables are loaded if present. All headers are checked before anything is written. `output` can then
+    serve as a source folder.
     """
-    readers = [partial(read_csv, spark, f"{folder}/{table}.csv", SCHEMAS[table], multiline) for table in tables]
-    frames = concurrently(spark, readers)
+    sources = Sources(spark, folder, multiline)
+    tables = [*REQUIRED_TABLES, *filter(sources.has, OUTCOME_TABLES)]
+    frames = concurrently(spark, [partial(sources.read, table) for table in tables])
     writers = [partial(StoredTable(spark, f"{output}/{table}").replace, frame) for table, frame in zip(tables, frames)]
     return dict(zip(tables, concurrently(spark, writers)))
 

@@ -4,14 +4,29 @@ A query that writes does so in a new folder under `spark.checkpoint.dir`. To cho
 behind it. Where SQL can state a query's result, `sql/<query>.sql` does, in DuckDB's dialect, and tests compare the two.
 """
 
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import scratch_path
 from riskloom.sources.stored import StoredTable
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, by name: the public functions of this package's modules."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def expected_sql() -> dict[str, str]:
     """The SQL statement of each query's result, by the query's name."""
     statements = sorted(files(__name__).joinpath("sql").iterdir(), key=lambda file: file.name)

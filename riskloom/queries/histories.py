@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features import applicants, balances, credits, cross_table, instalments, prior, recent_loans
+from riskloom.features import applicants, cross_table, instalments, prior, recent_loans
 from riskloom.functions.arithmetic import nan_to_null, ratio, smoothed_ratio
 from riskloom.functions.periods import lookbacks
 from riskloom.operators.joins import attach
@@ -79,18 +79,17 @@ def family_ratios(spark: SparkSession, folder: str) -> DataFrame:
     prior_spec = dict.fromkeys(["amt_annuity", "amt_goods_price", "amt_credit", "annuity_credit_perc"], level)
     prior_spec["hour_appr_process_start"] = ("mean", "sum")
     credit_spec = dict.fromkeys(["amt_annuity", "amt_credit_sum", "amt_credit_sum_debt"], level)
-    card_spec = {"amt_credit_limit_actual": level}
-    histories = [
-        prior.SLICING.wide(
-            prior.cleaned(sources.read("prior_apps")), features_of("prev_{measure}_{statistic}", ["prev"], prior_spec)
-        ),
-        credits.SLICING.wide(
-            sources.read("credit_history"), features_of("bureau_{measure}_{statistic}", ["all"], credit_spec)
-        ),
-        balances.SLICING.wide(sources.read("cc_balance"), features_of("cc_{measure}_{statistic}", ["total"], card_spec)),
+    histories = {
+        "prev": (prior.cleaned(sources.read("prior_apps")), prior_spec),
+        "bureau": (sources.read("credit_history"), credit_spec),
+        "cc": (sources.read("cc_balance"), {"amt_credit_limit_actual": level}),
+    }
+    whole = Slicing(APPLICANT, dict.fromkeys(histories, EVERY_ROW))
+    aggregates = [
+        PackedTable.pack(whole.wide(rows, features_of("{slice}_{measure}_{statistic}", [name], spec)), [APPLICANT])
+        for name, (rows, spec) in histories.items()
     ]
-    own = cross_table.own_values(applicants.cleaned(sources))
-    joined = own.attach(APPLICANT, [PackedTable.pack(history, [APPLICANT]) for history in histories])
+    joined = cross_table.own_values(applicants.cleaned(sources)).attach(APPLICANT, aggregates)
     return joined.ratios(cross_table.family_ratios(joined.names, template="{column}_perc")).unpack()
 
 

@@ -115,6 +115,7 @@ def score_file_export(spark: SparkSession, folder: str) -> DataFrame:
             lambda: ranking.percentile_rank(sources.read("test_main"), APPLICANT, MAIN_SCORE),
         ],
     )
-    path = score_file.write_score_file(ranks.withColumn(TARGET, F.col(PCT_RANK)), scratch_path(spark, "scores"), auc, SEED)
+    scores = ranks.withColumnRenamed(PCT_RANK, TARGET)
+    path = score_file.write_score_file(scores, scratch_path(spark, "scores"), auc, SEED)
     about = {"auc_tag": F.lit(score_file.auc_tag(auc)), "output_name": F.lit(path.rpartition("/")[2])}
     return score_file.read_score_file(spark, path).withColumns(about)

@@ -8,6 +8,7 @@ from riskloom.operators.columns import require_columns
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import OUTCOME_TABLES, SCHEMAS
+from riskloom.sources.stored import StoredTable
 
 # Names under which the outcome tables are also delivered. The third has the digit zero.
 _OUTCOME_FILES = {"inst_outcomes": "INS_TARGET.csv", "cc_outcomes": "CC_TARGET.csv", "pos_outcomes": "P0S_TARGET.csv"}
@@ -16,15 +17,20 @@ _OUTCOME_FILES = {"inst_outcomes": "INS_TARGET.csv", "cc_outcomes": "CC_TARGET.c
 class Sources:
     """The tables in `folder`, each a file or a folder of files named `<table>.parquet` or `<table>.csv`.
 
+    A stored table named `<table>`, as a CSV load writes it, serves too. `multiline` is passed to `read_csv`.
     Keyword arguments give single tables a path of their own, as in `Sources(spark, folder, test_main=path)`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **paths: str):
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool = False, **paths: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
+        self._multiline = multiline
         self._paths = paths
         self._frames: dict[str, DataFrame] = {}
 
+    def has(self, table: str) -> bool:
+        return self._locate(table) is not None
+
     def read(self, table: str) -> DataFrame:
         """The table with lower-case names and its declared types. Undeclared columns are kept.
 
@@ -51,7 +57,7 @@ class Sources:
         if table in self._paths:
             paths = [self._paths[table]]
         else:
-            names = (f"{table}.parquet", f"{table}.csv", _OUTCOME_FILES.get(table))
+            names = (f"{table}.parquet", f"{table}.csv", _OUTCOME_FILES.get(table), table)
             paths = [f"{self._folder}/{name}" for name in names if name]
         return next(filter(Location.exists, (Location(self.spark, path) for path in paths)), None)
 
@@ -63,12 +69,14 @@ class Sources:
 
     def _load(self, table: str) -> DataFrame:
         schema = SCHEMAS.get(table, StructType())
-        if table in OUTCOME_TABLES and self._locate(table) is None:
+        if table in OUTCOME_TABLES and not self.has(table):
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         path = self._require(table).path
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, schema)
-        return _conform(self.spark.read.parquet(path), schema, path)
+            return read_csv(self.spark, path, schema, self._multiline)
+        stored = StoredTable(self.spark, path)
+        is_stored = not path.endswith(".parquet") and stored.exists()
+        return _conform(stored.read() if is_stored else self.spark.read.parquet(path), schema, path)
 
 
 def _conform(frame: DataFrame, schema: StructType, path: str) -> DataFrame:

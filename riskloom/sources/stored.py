@@ -7,8 +7,9 @@ A table has one writer at a time.
 
 import hashlib
 import json
+import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_schema.json"
 _WHOLE, _CHANGES = "whole", "changes"
 _WRITE_NAME = re.compile(rf"(\d{{8}})-({_WHOLE}|{_CHANGES})(?:-([\w.-]+))?", re.ASCII)
@@ -45,11 +48,11 @@ class StoredTable:
     that the table already has does nothing, which is what makes replays harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), **options: str):
         self._spark = spark
         self._location = Location(spark, path)
         self._key = list(key)
-        self._write_options = options or {}
+        self._write_options = options
 
     def exists(self) -> bool:
         return bool(self._finished())
@@ -140,4 +143,5 @@ class StoredTable:
         folder = self._location / name
         frame.write.options(**self._write_options).parquet(folder.path)
         (folder / _MARKER).write_text(frame.schema.json())
+        _log.info("Wrote %s", folder.path)
         return self._spark.read.schema(frame.schema).parquet(folder.path)

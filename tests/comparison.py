@@ -1,10 +1,11 @@
-"""Comparing a Spark result with a SQL statement of it, run by DuckDB."""
+"""Independent ways to work out what a Spark result should be: SQL run by DuckDB, and brute force."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 
@@ -34,5 +35,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert ours.equals(theirs), f"values differ in {field.name}"
 
 
+def rows(frame: DataFrame, *order: str) -> list[tuple]:
+    """A small result as tuples, ordered by the given columns or else by its first."""
+    return [tuple(row) for row in frame.orderBy(*order or frame.columns[:1]).collect()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(sql, folder))
+
+
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float:
+    """The share of (positive, negative) pairs that the score orders rightly, by trying every pair."""
+    labels, scores = np.asarray(labels, dtype=float), np.asarray(scores, dtype=float)
+    positives, negatives = (scores[(labels == label) & ~np.isnan(scores)] for label in (1, 0))
+    return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
