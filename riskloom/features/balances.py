@@ -9,7 +9,7 @@ from riskloom.functions.periods import age_buckets
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_below, clean
 from riskloom.operators.columns import text_columns
-from riskloom.operators.skew import cluster
+from riskloom.operators.skew import cluster_if_scattered
 from riskloom.operators.slices import EVERY_ROW, Feature, Slicing, Spec, features_of
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, LOAN, ROW_NO, SCHEMAS
@@ -59,7 +59,7 @@ CARD_SPEC = {
 
 def by_applicant(statements: DataFrame) -> DataFrame:
     """Statements brought together by applicant, as the blocks' wide aggregates want them."""
-    return cluster(statements, APPLICANT, ROW_NO)
+    return cluster_if_scattered(statements, APPLICANT, ROW_NO)
 
 
 def measured_months(statements: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ def literal_array(values: list, array_type: ArrayType | str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), array_type)
 
 
-def read_each(array: str, addresses: Column, read: Callable[[Column, Column], Column]) -> Column:
-    """`read(array, address)` for every address, as an array."""
+def read_each(column: str, addresses: Column, read: Callable[[Column, Column], Column]) -> Column:
+    """`read(column, address)` for every address, as an array. The column holds arrays or maps."""
     # Naming the column twice keeps the optimizer from moving its definition into the lambda, to run per address.
-    return F.when(F.size(array) >= 0, F.transform(addresses, lambda address: read(F.col(array), address)))
+    return F.when(F.size(column) >= 0, F.transform(addresses, lambda address: read(F.col(column), address)))
 
 
 def gather(array: str, places: Sequence[int]) -> Column:

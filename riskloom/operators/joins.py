@@ -1,4 +1,4 @@
-"""Left joins that widen a table without adding or losing a row."""
+"""Joins that never multiply a row, broadcast only what was measured, and hold up when one key dominates."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import quoted
-from riskloom.operators.skew import SALT, with_salt
+from riskloom.operators.skew import SALT, Salting
 from riskloom.runtime import checkpoint
 
 BROADCAST_BYTES = 32 << 20
@@ -22,16 +22,18 @@ def attach(spine: DataFrame, key: str, sides: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_salted(
-    frame: DataFrame, side: DataFrame, on: Sequence[str], row_id: str, keys_from: DataFrame | None = None
+    frame: DataFrame, side: DataFrame, on: Sequence[str], how: str, row_id: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join a side that is unique on the keys and too large to broadcast, although a key may hold most rows.
+    """Join a side that is unique on the keys but of any size, although one key may hold most of the frame's rows.
 
-    A side row is copied only for the salts that its key occurs with, so rare keys are not multiplied.
-    `keys_from` is a cheaper frame with the same rows, from which to learn those.
+    Only large keys are split, and only their side rows copied. `keys_from` is a cheaper frame with the same keys, in
+    which to look for them. The frame's columns stay first.
     """
-    salts = with_salt(frame if keys_from is None else keys_from, row_id).select(*on, SALT).distinct()
-    joined = with_salt(frame, row_id).join(salts.join(side, list(on)), [*on, SALT], "left")
-    return joined.selectExpr(*map(quoted, dict.fromkeys([*frame.columns, *side.columns])))
+    # Salts follow from a hash of the keys, which depends on their types.
+    side = side.withColumns({key: F.col(quoted(key)).cast(frame.schema[key].dataType) for key in on})
+    salting = Salting(frame if keys_from is None else keys_from, on)
+    joined = salting.split(frame, row_id).join(salting.copy(side), [*on, SALT], how).drop(SALT)
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*frame.columns, *joined.columns])))
 
 
 def rows_with_keys(
@@ -41,7 +43,7 @@ def rows_with_keys(
     keys = checkpoint(wanted.select(key).distinct())
     if keys.count() * _ROW_OVERHEAD_BYTES <= broadcast_bytes:
         return frame.join(F.broadcast(keys), key, "left_semi").selectExpr(*map(quoted, frame.columns))
-    return join_salted(frame, keys.withColumn("_wanted", F.lit(True)), [key], row_id).where("_wanted").drop("_wanted")
+    return join_salted(frame, keys, [key], "left_semi", row_id)
 
 
 class CategoryLookup:
@@ -79,5 +81,5 @@ class CategoryLookup:
             if self._is_small:
                 result = result.join(F.broadcast(side), column, "left")
             else:
-                result = join_salted(result, side, [column], row_id, keys_from=frame)
+                result = join_salted(result, side, [column], "left", row_id, keys_from=frame)
         return result.selectExpr(*map(quoted, [*frame.columns, *outputs]))

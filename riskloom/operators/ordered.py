@@ -101,16 +101,12 @@ def number_rows(
     return numbered.drop("_preceding", *carried, _RANGE, _IS_CUT)
 
 
-def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column], spread: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(frame: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column]) -> DataFrame:
     """Sum non-null amounts per group and distinct value of `order`, and accumulate them as that value ascends.
 
     Each amount gives three columns: `<name>` at the value, `<name>_through` up to and including it, and
     `<name>_total` for the group. Ties are added up before the shuffle, so a value that most rows share costs no
     more than any other. `frame` is read several times, so checkpoint it first if it is costly.
-
-    With `spread` columns, a value's result row is repeated for each combination of them that it occurs with.
     """
     ranges = _Ranges(frame, keys, [order])
     labelled = ranges.label(frame)
@@ -121,14 +117,12 @@ def running_totals(
     for name in amounts:
         through, total, amount = f"{name}_through", f"{name}_total", F.sum(name)
         local |= {through: amount.over(within), total: amount.over(within.rowsBetween(*everything))}
-        if spread:
-            local[name] = amount.over(within.rangeBetween(Window.currentRow, Window.currentRow))
         carried[f"_{name}_before"] = amount.over(across) - F.col(name)
         carried[f"_{total}"] = amount.over(across.rowsBetween(*everything))
         mended |= {through: F.col(through) + F.zeroifnull(f"_{name}_before"), total: F.coalesce(f"_{total}", total)}
 
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    totals = labelled.groupBy(*keys, _RANGE, order, *spread).agg(*sums).withColumns(local)
+    totals = labelled.groupBy(*keys, _RANGE, order).agg(*sums).withColumns(local)
     if ranges.cuts:
         totals = ranges.carry(totals, ranges.summarise(labelled, sums), carried).withColumns(mended)
     return totals.drop(*carried, _RANGE)

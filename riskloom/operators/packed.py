@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import gather
+from riskloom.functions.arrays import gather, literal_array, read_each
 from riskloom.functions.names import quoted
 from riskloom.operators.columns import numeric_columns, require_columns
 from riskloom.operators.joins import attach
@@ -81,16 +81,18 @@ class PackedTable:
         names = [name for table in (self, *sides) for name in table.names]
         return PackedTable(joined.withColumn(FEATURES, F.concat(FEATURES, *arrays)).drop(*parts), names)
 
+    def ratios(self, ratios: Sequence[Ratio]) -> "PackedTable":
+        """Only the ratios, which are null for a zero divisor."""
+        return self._with(self._quotients(ratios), [ratio.name for ratio in ratios])
+
     def with_ratios(self, ratios: Sequence[Ratio]) -> "PackedTable":
-        """Append the ratios, which are null for a zero divisor."""
-        tops = gather(FEATURES, self.places(ratio.numerator for ratio in ratios))
-        bottoms = gather(FEATURES, self.places(ratio.denominator for ratio in ratios))
-        features = F.concat(FEATURES, F.zip_with(tops, bottoms, F.try_divide))
-        return self._with(features, [*self.names, *(ratio.name for ratio in ratios)])
+        """The features, then the ratios."""
+        return self._with(F.concat(FEATURES, self._quotients(ratios)), [*self.names, *(r.name for r in ratios)])
 
-    def ratios(self, ratios: Sequence[Ratio]) -> "PackedTable":
-        """The ratios alone."""
-        return self.with_ratios(ratios).select(ratio.name for ratio in ratios)
+    def _quotients(self, ratios: Sequence[Ratio]) -> Column:
+        pairs = zip(self.places(r.numerator for r in ratios), self.places(r.denominator for r in ratios))
+        addresses = literal_array([{"top": a, "bottom": b} for a, b in pairs], "array<struct<top: int, bottom: int>>")
+        return read_each(FEATURES, addresses, lambda features, at: F.try_divide(features[at.top], features[at.bottom]))
 
     def _with(self, features: Column, names: list[str]) -> "PackedTable":
         return PackedTable(self.frame.withColumn(FEATURES, features), names)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import join_salted
 from riskloom.operators.ordered import number_rows, running_totals
-from riskloom.operators.skew import SALT, with_salt
 
 PCT_RANK, FOLD = "pct_rank", "fold"
 
@@ -17,11 +17,9 @@ def percentile_rank(frame: DataFrame, row_id: str, score: str, by: Sequence[str]
     Rows are ranked within each combination of the non-null `by` columns. A null score has a null rank. Ranks are
     worked out per distinct score and joined back with a salt, so a score that most rows share stays spread out.
     """
-    salted = with_salt(frame, row_id)
-    counts = running_totals(salted.where(F.isnotnull(score)), by, score, {"n": F.lit(1)}, spread=[SALT])
-    on = [*by, score, SALT]
-    ranks = counts.select(*on, F.expr("(n_through - (n - 1) / 2) / n_total").alias(PCT_RANK))
-    return salted.join(ranks, on, "left").select(*frame.columns, PCT_RANK)
+    counts = running_totals(frame.where(F.isnotnull(score)), by, score, {"n": F.lit(1)})
+    ranks = counts.selectExpr(*by, score, f"(n_through - (n - 1) / 2) / n_total AS {PCT_RANK}")
+    return join_salted(frame, ranks, [*by, score], "left", row_id)
 
 
 def rank_blend(scores: DataFrame, row_id: str, score: str, scorer: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Finding the groups that are too large for one task, and spreading their rows."""
 
+import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import quoted
 from riskloom.runtime import parallelism
 
 SALT = "_salt"
@@ -17,6 +19,9 @@ _MIN_PORTION_ROWS = 500
 # This bounds the sample, and with it all that is derived from it and broadcast.
 _MAX_PORTIONS = 32_768
 
+_NEIGHBOURS = 2000
+_ROWS_PER_KEY_IF_SORTED = 4
+
 
 def _portion_count(frame: DataFrame) -> int:
     return min(_PORTIONS_PER_TASK * parallelism(frame.sparkSession), _MAX_PORTIONS)
@@ -37,19 +42,42 @@ def is_among(number: str, values: Iterable[int]) -> Column:
     return F.expr(f"{number} IN ({listed})" if listed else "false")
 
 
-def with_salt(frame: DataFrame, row_id: str) -> DataFrame:
-    """Add a number that spreads the rows of one value over all tasks, and is the same when a task is retried."""
-    return frame.withColumn(SALT, F.pmod(F.xxhash64(row_id), F.lit(_portion_count(frame))))
+class Salting:
+    """How many ways to split each key of a frame: once per portion that it fills, so most keys are not split at all.
+
+    The sample only sets these numbers. Whatever they are, salted joins and aggregates give the same rows.
+    """
+
+    def __init__(self, frame: DataFrame, keys: Sequence[str]):
+        hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+        sample = Counter(row[0] for row in sample_portions(frame.selectExpr(hashed))).most_common()
+        ways = {key: math.ceil(count / SAMPLES_PER_PORTION) for key, count in sample if count > SAMPLES_PER_PORTION}
+        self._ways = F.lit(1)
+        if ways:
+            listed = ", ".join(f"{key}L, {count}" for key, count in ways.items())
+            self._ways = F.when(is_among(hashed, ways), F.expr(f"map({listed})[{hashed}]")).otherwise(1)
+
+    def split(self, frame: DataFrame, row_id: str) -> DataFrame:
+        """Give each row one of its key's salts. It is a hash of the row's id, and so the same in a retried task."""
+        return frame.withColumn(SALT, F.pmod(F.xxhash64(row_id), self._ways).cast("int"))
+
+    def copy(self, side: DataFrame) -> DataFrame:
+        """Repeat each row for all salts of its key."""
+        return side.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
 
 def cluster(frame: DataFrame, key: str, row_id: str, keys_from: DataFrame | None = None) -> DataFrame:
-    """Bring each key's rows into one task, except that keys with more than a portion are spread over all.
+    """Bring each key's rows into one task, or into one per portion if they are many.
 
     This pays ahead of an aggregate whose partial results are much wider than its input rows. Where a key's rows are
     scattered, as in a history stored by month, those results would otherwise be shuffled once per row.
     `keys_from` is a cheaper frame with the same keys, in which to look for the large ones.
     """
-    hashed = f"xxhash64({key})"
-    sample = Counter(row[0] for row in sample_portions((frame if keys_from is None else keys_from).selectExpr(hashed)))
-    is_large = is_among(hashed, (group for group, count in sample.items() if count > SAMPLES_PER_PORTION))
-    return with_salt(frame, row_id).repartition(key, F.when(is_large, F.col(SALT))).drop(SALT)
+    salting = Salting(frame if keys_from is None else keys_from, [key])
+    return salting.split(frame, row_id).repartition(key, SALT).drop(SALT)
+
+
+def cluster_if_scattered(table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """`cluster`, unless a look at some adjacent rows shows that the table is stored by key already."""
+    neighbours = table.select(key).take(_NEIGHBOURS)
+    return table if len(neighbours) >= _ROWS_PER_KEY_IF_SORTED * len(set(neighbours)) else cluster(table, key, row_id)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import literal_array, read_each
+from riskloom.functions.arrays import gather, literal_array, read_each
 from riskloom.functions.names import quoted
 from riskloom.operators.packed import FEATURES, PackedTable
 
@@ -83,6 +83,7 @@ class _Lanes:
         count: The number of lanes.
         slots: Each slot's measures, by lane.
         spec: The statistics that each slot needs.
+        homes: Each measure's slot and lane.
     """
 
     def __init__(self, spec: Spec, count: int | None = None):
@@ -93,6 +94,7 @@ class _Lanes:
         runs = [kind[at : at + self.count] for kind in kinds.values() for at in range(0, len(kind), self.count)]
         self.slots = {f"_slot{at}": measures for at, measures in enumerate(runs)}
         self.spec = {slot: sorted({s for m in measures for s in spec[m]}) for slot, measures in self.slots.items()}
+        self.homes = {m: (slot, lane) for slot, measures in self.slots.items() for lane, m in enumerate(measures)}
 
     @staticmethod
     def _kind(statistics: Sequence[str]) -> str:
@@ -165,30 +167,29 @@ class Slicing:
             spec.setdefault(feature.measure, []).append(feature.statistic)
         lanes = _Lanes(spec)
         pairs, slices = _pairs(lanes.spec), list(self.slices)
-        homes = {m: (slot, lane) for slot, measures in lanes.slots.items() for lane, m in enumerate(measures)}
 
-        def address(feature: Feature) -> dict:
-            slot, lane = homes[feature.measure]
-            return {
-                "cell": slices.index(feature.slice) * lanes.count + lane,
-                "at": pairs.index((slot, feature.statistic)),
-                "if_empty": 0 if self.keep_empty and feature.statistic in _ZERO_WITHOUT_VALUES else None,
-            }
-
-        # An entity has one cell per slice and lane at most, however many rows it has.
+        # A cell holds the figures of one slice and lane, so an entity has only so many, however many rows it has.
         cell = f"({_SLICE_NO} * {lanes.count} + {_LANE}, {_doubles(_figure(*pair) for pair in pairs)})"
-        pivot = (
+        blanks = [0 if self.keep_empty and statistic in _ZERO_WITHOUT_VALUES else None for _, statistic in pairs]
+        if_empty = literal_array(blanks, "array<double>")
+        cell_numbers = F.sequence(F.lit(0), F.lit(len(slices) * lanes.count - 1))
+        grid = read_each("cells", cell_numbers, lambda cells, at: F.coalesce(F.try_element_at(cells, at), if_empty))
+
+        def place(feature: Feature) -> int:
+            slot, lane = lanes.homes[feature.measure]
+            cell_number = slices.index(feature.slice) * lanes.count + lane
+            return cell_number * len(pairs) + pairs.index((slot, feature.statistic))
+
+        frame = (
             replace(self, keep_empty=False)
             ._summarise(rows, lanes)
             .selectExpr(self.key, f"{cell} AS cell")
             .repartition(self.key)
             .groupBy(self.key)
             .agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
+            .select(self.key, F.flatten(grid).alias("grid"))
+            .select(self.key, gather("grid", list(map(place, features))).alias(FEATURES))
         )
-        cells = F.expr(f"transform(sequence(0, {len(slices) * lanes.count - 1}), cell -> try_element_at(cells, cell))")
-        addresses = literal_array(list(map(address, features)), "array<struct<cell: int, at: int, if_empty: double>>")
-        figures = read_each("grid", addresses, lambda grid, to: F.coalesce(grid[to.cell][to.at], to.if_empty))
-        frame = pivot.withColumn("grid", cells).select(self.key, figures.alias(FEATURES))
         return PackedTable(frame, [feature.name for feature in features])
 
     def wide(self, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:

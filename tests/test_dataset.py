@@ -110,7 +110,8 @@ def test_matrix_columns_hold_the_block_statistics(spark, sample_folder, matrix,
     compared = [feature for feature in features if feature.measure in measures and feature.name != DROPPED]
     assert len(compared) == count
     for name, part, measure, statistic in compared:
-        np.testing.assert_allclose(matrix[name], expected[f"value_{statistic}", part, measure], 1e-6, 1e-6, err_msg=name)
+        figure = expected[f"value_{statistic}", part, measure]
+        np.testing.assert_allclose(matrix[name], figure, 1e-6, 1e-6, err_msg=name)
 
 
 def test_matrix_columns_hold_shares_rollups_and_recent_loans(matrix, stated):
