@@ -1,5 +1,7 @@
 """Outside-credit block: the credits that an applicant has or had at other lenders, and their monthly reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,13 +86,16 @@ def report_spans(monthly: DataFrame) -> DataFrame:
     return _PER_CREDIT.wide(_with_age(monthly), _SPAN)
 
 
-def status_profiles(monthly: DataFrame, codes: CategoryLookup | None = None) -> DataFrame:
+def status_profiles(monthly: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:
     """Per credit: `report_spans`, and the maximum, mean and spread of its status codes in each age bucket.
 
-    Statuses are coded by first appearance, not by severity, unless `codes` says otherwise.
+    Statuses are coded by first appearance, which says nothing of their severity. To code by that, list them in order.
     """
-    codes = codes or CategoryLookup(encoding.fit_codes(monthly, ["status"], [ROW_NO]))
-    coded = encoding.factorize(_with_age(monthly), codes, ["status"], ROW_NO)
+    if statuses is None:
+        codes = encoding.fit_codes(monthly, ["status"], [ROW_NO])
+    else:
+        codes = encoding.listed_codes(monthly.sparkSession, "status", statuses)
+    coded = encoding.factorize(_with_age(monthly), CategoryLookup(codes), ["status"], ROW_NO)
     return _PER_CREDIT.wide(coded, _STATUS + _SPAN)
 
 

@@ -7,13 +7,13 @@ from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import clean_text, feature_names, quoted
 from riskloom.operators.joins import CategoryLookup
 from riskloom.operators.ordered import number_rows, running_totals
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, small_frame
 
 CATEGORY = ("column_name", "value")
 SORTED_CODE, FIRST_SEEN_CODE = "sorted_code", "first_seen_code"
@@ -65,6 +65,12 @@ def fit_codes(frame: DataFrame, columns: Sequence[str], order: Sequence[str]) ->
     return vocabulary(category_values(frame, columns, order), order).unpivot(CATEGORY, codes, "measure", "figure")
 
 
+def listed_codes(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """Lookup figures that code a column's values by their place in a list, in place of fitted ones."""
+    figures = [(column, value, FIRST_SEEN_CODE, float(code)) for code, value in enumerate(values)]
+    return small_frame(spark, figures, "column_name string, value string, measure string, figure double")
+
+
 def factorize(frame: DataFrame, codes: CategoryLookup, columns: Sequence[str], row_id: str) -> DataFrame:
     """Add `<column>_code`, the first-seen code, which is -1 for a null or unseen value."""
     outputs = {f"{column}_code": (column, FIRST_SEEN_CODE) for column in columns}

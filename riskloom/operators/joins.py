@@ -11,7 +11,7 @@ from riskloom.runtime import checkpoint
 
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
-_FIGURE_BYTES = 64
+_MAP_ENTRY_BYTES = 64
 
 
 def attach(spine: DataFrame, key: str, sides: Iterable[DataFrame]) -> DataFrame:
@@ -32,18 +32,33 @@ def join_salted(
     # Salts follow from a hash of the keys, which depends on their types.
     side = side.withColumns({key: F.col(quoted(key)).cast(frame.schema[key].dataType) for key in on})
     salting = Salting(frame if keys_from is None else keys_from, on)
-    joined = salting.split(frame, row_id).join(salting.copy(side), [*on, SALT], how).drop(SALT)
-    return joined.selectExpr(*map(quoted, dict.fromkeys([*frame.columns, *joined.columns])))
+    return _columns_first(frame, salting.split(frame, row_id).join(salting.copy(side), [*on, SALT], how).drop(SALT))
 
 
-def rows_with_keys(
-    frame: DataFrame, wanted: DataFrame, key: str, row_id: str, broadcast_bytes: int = BROADCAST_BYTES
+def join_by_size(
+    frame: DataFrame, side: DataFrame, on: Sequence[str], how: str, row_id: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """The rows whose numeric key occurs in `wanted`. Few keys are broadcast; many are joined with a salt."""
-    keys = checkpoint(wanted.select(key).distinct())
-    if keys.count() * _ROW_OVERHEAD_BYTES <= broadcast_bytes:
-        return frame.join(F.broadcast(keys), key, "left_semi").selectExpr(*map(quoted, frame.columns))
-    return join_salted(frame, keys, [key], "left_semi", row_id)
+    """Compute and measure the side, then broadcast it if it is small enough, and `join_salted` if not."""
+    side = checkpoint(side)
+    if _size_in_bytes(side) > broadcast_bytes:
+        return join_salted(frame, side, on, how, row_id)
+    return _columns_first(frame, frame.join(F.broadcast(side), list(on), how))
+
+
+def rows_with_keys(frame: DataFrame, wanted: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The rows whose key occurs in `wanted`."""
+    return join_by_size(frame, wanted.select(key).distinct(), [key], "left_semi", row_id)
+
+
+def _columns_first(frame: DataFrame, joined: DataFrame) -> DataFrame:
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*frame.columns, *joined.columns])))
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """What a table of numbers, text and maps of figures takes up in a join's hash table."""
+    variable = {"string": "zeroifnull(octet_length({}))", "map": f"size({{}}) * {_MAP_ENTRY_BYTES}"}
+    cells = (variable.get(field.dataType.typeName(), "8").format(quoted(field.name)) for field in table.schema)
+    return table.selectExpr(f"zeroifnull(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(cells)}))").first()[0]
 
 
 class CategoryLookup:
@@ -57,8 +72,7 @@ class CategoryLookup:
     def __init__(self, figures: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "figure")))
         self._table = checkpoint(figures.groupBy("column_name", "value").agg(by_measure.alias("_figures")))
-        row_bytes = F.octet_length("value") + F.size("_figures") * _FIGURE_BYTES + _ROW_OVERHEAD_BYTES
-        self._is_small = (self._table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
+        self._is_small = _size_in_bytes(self._table) <= broadcast_bytes
 
     def figures(self) -> DataFrame:
         """The figures as they were given, without computing them again."""

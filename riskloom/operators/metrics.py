@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import join_by_size
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.ranking import FOLD
 from riskloom.runtime import checkpoint
@@ -78,7 +79,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     thresholds = _numbered_thresholds(scored, by)
     rates = [F.expr("try_divide(false_alarms, neg_total) AS fpr"), F.expr("try_divide(hits, pos_total) AS tpr")]
     points = _curve_points(thresholds, by).select(*by, "point", "threshold", *rates)
-    return points.join(thresholds.groupBy(*by).agg(F.expr(f"{_AUC} AS auc")), list(by), "left")
+    return join_by_size(points, thresholds.groupBy(*by).agg(F.expr(f"{_AUC} AS auc")), by, "left", "point")
 
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

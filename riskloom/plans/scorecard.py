@@ -31,7 +31,7 @@ class Scorecard:
         population = applicants.cleaned(sources, ["train_main"])
         encoders = ApplicantEncoders.fit(population)
         encoders.save(f"{folder}/encoders")
-        with TrainingSet(checkpoint(encoders.matrix_block(population)), fold_count, seed) as data:
+        with TrainingSet(encoders.matrix_block(population), fold_count, seed) as data:
             return cls(encoders, FoldModels.train(data, preset, folder=f"{folder}/models"))
 
     @classmethod

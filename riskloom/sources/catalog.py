@@ -43,6 +43,8 @@ class Sources:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its files, present and future."""
         location = self._require(table)
+        if location.path.endswith(".csv") or StoredTable(self.spark, location.path).exists():
+            raise ValueError(f"Only plain Parquet files can be streamed, not {location.path}")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,9 +1,13 @@
 """Paths on whichever file system the session reaches: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from riskloom.runtime import scratch_path
+
 
 class Location:
     """A file or folder. PySpark has no file API of its own, so this goes through Hadoop's."""
@@ -14,6 +18,16 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Location"]:
+        """A new, uniquely named path in the shared folder, removed again when the block ends."""
+        location = cls(spark, scratch_path(spark, "temporary"))
+        try:
+            yield location
+        finally:
+            location._file_system.delete(location._hadoop_path, True)
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 

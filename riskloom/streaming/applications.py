@@ -48,7 +48,9 @@ def enrichment(applications: DataFrame, sources: Sources, folder: str) -> Stream
 
     def enrich(batch: DataFrame, label: str) -> None:
         rows = medians.attach(batch, {"occupation_income": ("occupation_type", "amt_income_total")}, APPLICANT)
-        features = attach(applicants.with_score_statistics(rows), APPLICANT, histories).select(
+        # A left join cannot broadcast its left side, so the histories are first cut down to the batch's applicants.
+        known = [history.join(batch, APPLICANT, "left_semi") for history in histories]
+        features = attach(applicants.with_score_statistics(rows), APPLICANT, known).select(
             APPLICANT,
             ratio("amt_annuity", "amt_credit").alias("annuity_rate"),
             "ext_mean",

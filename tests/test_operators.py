@@ -73,10 +73,12 @@ def test_too_many_indicators_fail_rather_than_being_cut_off(spark):
 
 
 @BOTH_JOINS
-def test_rows_with_keys(spark, limit):
-    frame = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    wanted = small_frame(spark, [(0,), (0,), (4,), (-1,)], "key bigint")
-    assert rows(joins.rows_with_keys(frame, wanted, "key", "id", limit)) == rows(frame.where("key IN (0, 4)"))
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_joins_on_dominant_keys_equal_plain_ones(spark, limit, how):
+    frame = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    side = small_frame(spark, [(0, "large"), (4, "small"), (-1, "unused"), (None, "null")], "key int, note string")
+    result = joins.join_by_size(frame, side, ["key"], how, "id", limit)
+    assert rows(result) == rows(frame.join(side, "key", how).select(result.columns))
 
 
 def test_packed_tables_join_divide_and_unpack(spark):
