@@ -1,0 +1,74 @@
+"""Growing the trees of one boosting pass with MLlib's distributed tree learner.
+
+Least squares on the response (y - p) / p(1 - p) with the weight p(1 - p) is a Newton step on the logistic loss
+(Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000). So a pass is an ordinary weighted
+`RandomForestRegressor` fit, which grows all its trees in the same few jobs.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
+
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from riskloom.model.settings import Settings
+from riskloom.model.trees import Tree
+from riskloom.sources.files import Location
+
+# MLlib wants a child's least share of the weight to be below one half.
+_MAX_LEAF_SHARE = 0.499
+# The fields that are needed of a saved forest. impurityStats starts with the sums of weight and weighted label.
+_SAVED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+
+
+def grow_trees(problem: DataFrame, total_weight: float, settings: Settings, count: int, seed: int) -> list[Tree]:
+    """Fit `count` regularised trees to rows of `features`, `label` and `weight`."""
+    learner = RandomForestRegressor(
+        weightCol="weight",
+        numTrees=count,
+        maxDepth=settings.depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=str(float(settings.column_share)),
+        bootstrap=False,
+        subsamplingRate=settings.row_share,
+        minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, _MAX_LEAF_SHARE),
+        seed=seed,
+    )
+    return [_regularise(nodes, settings) for nodes in _nodes_per_tree(problem.sparkSession, learner.fit(problem))]
+
+
+def _nodes_per_tree(spark: SparkSession, forest: RandomForestRegressionModel) -> list[list[Row]]:
+    """PySpark shows a forest's nodes only in its saved form."""
+    with Location.temporary(spark) as folder:
+        forest.save(folder.path)
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder.path}/data").select("treeID", "nodeData.*")
+        nodes = sorted(saved.collect(), key=attrgetter("treeID", "id"))
+    return [list(tree) for _, tree in groupby(nodes, key=attrgetter("treeID"))]
+
+
+def _regularise(nodes: Sequence[Row], settings: Settings) -> Tree:
+    """Apply what MLlib has no setting for: penalties and the learning rate on leaves, and the least gain of a split."""
+    weights, gradients = zip(*(node.impurityStats[:2] for node in nodes))
+    shrunk = [math.copysign(max(abs(gradient) - settings.l1, 0), gradient) for gradient in gradients]
+    steps = [gradient / (weight + settings.l2) if gradient else 0.0 for gradient, weight in zip(shrunk, weights)]
+
+    def is_worth_splitting(node: Row) -> bool:
+        children = (node.leftChild, node.rightChild)
+        if node.leftChild < 0 or min(weights[child] for child in children) < settings.min_leaf_weight:
+            return False
+        gain = sum(shrunk[child] * steps[child] for child in children) - shrunk[node.id] * steps[node.id]
+        return gain > settings.min_split_gain
+
+    # A breadth-first walk: the list grows by the children of every split that stays.
+    kept, entries = [nodes[0]], []
+    for at, node in enumerate(kept):
+        if is_worth_splitting(node):
+            feature, (threshold,) = node.split
+            entries.append((feature, threshold, len(kept), len(kept) + 1, 0.0))
+            kept += [nodes[node.leftChild], nodes[node.rightChild]]
+        else:
+            entries.append((0, 0.0, at, at, settings.learning_rate * steps[node.id]))
+    return Tree(*map(list, zip(*entries)))

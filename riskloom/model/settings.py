@@ -40,8 +40,8 @@ class Settings:
     max_bins: int = 255
     max_rounds: int = 20_000
     patience: int | None = 200
-    trees_per_pass: int = 10
-    inputs_per_pass: int = 512
+    trees_per_pass: int = 25
+    inputs_per_pass: int = 256
 
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.trees_per_pass, self.depth, 1 if self.patience is None else self.patience) < 1:
@@ -90,6 +90,7 @@ QUICK = replace(
     max_bins=32,
     max_rounds=20,
     patience=None,
+    trees_per_pass=10,
     inputs_per_pass=100,
 )
 

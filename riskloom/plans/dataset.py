@@ -1,5 +1,6 @@
 """The feature build: from the source tables to one wide row per applicant."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -37,8 +38,9 @@ HISTORY_BLOCKS = {
 }
 # This block joins after the cross-table ratios, and so gets none.
 _RECENT_LOANS = {"recent_loans": BlockSource(["inst_records"], recent_loans.block)}
-# A dictionary for each of thousands of columns doubles the time to write and saves little space.
+# On thousands of numeric features, dictionaries double the time to write and save little space.
 _WIDE_PARQUET = {"parquet.enable.dictionary": "false"}
+_MIN_CELLS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def build_dataset(
     version = fingerprint([step.version for step in blocks], drop_list)
 
     def run(step: _Step) -> PackedTable:
-        table = StoredTable(spark, f"{output}/{step.folder}")
+        table = StoredTable(spark, f"{output}/{step.folder}", **_WIDE_PARQUET)
         return PackedTable.from_frame(table.reuse_or_build(step.version, lambda: step.build().to_frame()))
 
     def assemble() -> PackedTable:
@@ -92,12 +94,21 @@ def build_dataset(
         return complete.select(not_listed(complete.names, drop_list)).narrow()
 
     packed = run(_Step("packed", version, assemble))
-    splits = {LABELLED: packed.where(F.isnotnull(TARGET)), UNLABELLED: packed.where(F.isnull(TARGET))}
-    tables = {split: StoredTable(spark, f"{output}/{split}", **_WIDE_PARQUET) for split in splits}
-    writes = [partial(tables[split].reuse_or_build, version, rows.unpack) for split, rows in splits.items()]
+
+    def publish(split: str, belongs: Column) -> DataFrame:
+        table = StoredTable(spark, f"{output}/{split}", **_WIDE_PARQUET)
+        return table.reuse_or_build(version, lambda: _in_large_files(packed.where(belongs)).unpack())
+
+    writes = [partial(publish, LABELLED, F.isnotnull(TARGET)), partial(publish, UNLABELLED, F.isnull(TARGET))]
     return Dataset(packed, *concurrently(spark, writes), version)
 
 
+def _in_large_files(table: PackedTable) -> PackedTable:
+    """Every task and file has a fixed cost per column, so thinly filled partitions are merged."""
+    files = math.ceil(table.frame.count() * len(table.names) / _MIN_CELLS_PER_FILE)
+    return PackedTable(table.frame.coalesce(max(files, 1)), table.names)
+
+
 class _Step(NamedTuple):
     folder: str
     version: str

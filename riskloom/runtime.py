@@ -25,6 +25,11 @@ _SESSION_SETTINGS = {
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Blocks and boosting passes repeat the same stages, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a Python call site for every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_CONCURRENT_JOBS = 16
 _folder_lock = threading.Lock()

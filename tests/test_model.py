@@ -1,7 +1,9 @@
 """Training is judged by held-out accuracy on a planted signal, and by figures that can be worked out by hand."""
 
 import math
+from copy import copy
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -68,8 +70,19 @@ def test_a_planted_signal_is_found(data, trial):
     assert importance["constant"] == importance["absent"] == 0
 
 
-def test_noise_does_not_leak_through_screening_or_folds(data):
-    assert run_trial(data, replace(QUICK, inputs_per_pass=6), NOISE).auc == pytest.approx(0.5, abs=0.035)
+def test_shuffled_targets_cannot_be_predicted(spark, table):
+    shuffled = table.assign(target=np.random.default_rng(12).permutation(table.target))
+    with TrainingSet(spark.createDataFrame(pa.Table.from_pandas(shuffled)), fold_count=3) as data:
+        assert run_trial(data, replace(QUICK, inputs_per_pass=6)).auc == pytest.approx(0.5, abs=0.035)
+
+
+def test_held_out_labels_reach_neither_screening_nor_trees(data):
+    flipped = copy(data)
+    flipped.folds = data.folds.selectExpr("sk_id_curr", "fold", "if(fold = 2, 1 - target, target) AS target")
+    settings = replace(QUICK, inputs_per_pass=6)
+    before, after = (dict(boosting.boost(each, settings, [1, 2], NOISE)) for each in (data, flipped))
+    assert before[2] == after[2]
+    assert before[1] != after[1]
 
 
 def test_screening_keeps_the_signal(data):
@@ -110,13 +123,16 @@ def test_a_stopped_model_is_the_one_of_its_best_round(data, frame):
     assert pairwise_auc(held_out.target, held_out.prediction) == pytest.approx(max(model.valid_auc))
 
 
-def test_training_resumes_with_the_missing_folds_and_ends_the_same(spark, data, trial, tmp_path):
+def test_training_takes_up_after_the_last_pass_and_ends_the_same(spark, data, trial, tmp_path, monkeypatch):
+    with stopped_before("rounds-11-20"):
+        FoldModels.train(data, QUICK, folder=tmp_path)
+    fits = Mock(wraps=boosting.grow_trees)
+    monkeypatch.setattr(boosting, "grow_trees", fits)
     with stopped_before("fold-2"):
         FoldModels.train(data, QUICK, folder=tmp_path)
     assert not FoldModels.are_stored(spark, tmp_path)
-    written = (tmp_path / "fold-1.json").stat().st_mtime_ns
     resumed = FoldModels.train(data, QUICK, folder=tmp_path)
-    assert (tmp_path / "fold-1.json").stat().st_mtime_ns == written
+    assert len(fits.mock_calls) == len(data.fold_numbers)
     assert resumed == FoldModels.load(spark, tmp_path)
     assert resumed.mean_importance() == trial.models.mean_importance()
 
