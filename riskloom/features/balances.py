@@ -9,7 +9,6 @@ from riskloom.functions.periods import age_buckets
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_below, clean
 from riskloom.operators.columns import text_columns
-from riskloom.operators.skew import cluster_if_scattered
 from riskloom.operators.slices import EVERY_ROW, Feature, Slicing, Spec, features_of
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, LOAN, ROW_NO, SCHEMAS
@@ -57,11 +56,6 @@ CARD_SPEC = {
 }
 
 
-def by_applicant(statements: DataFrame) -> DataFrame:
-    """Statements brought together by applicant, as the blocks' wide aggregates want them."""
-    return cluster_if_scattered(statements, APPLICANT, ROW_NO)
-
-
 def measured_months(statements: DataFrame) -> DataFrame:
     """Statements with `months_balance` as an age, and `sk_dpd_diff`: the days past due on small debts alone."""
     return statements.withColumns(
@@ -88,8 +82,8 @@ def loan_features(spec: Spec = LOAN_SPEC) -> list[Feature]:
 def loan_block(sources: Sources) -> HistoryBlock:
     statements = sources.read("pos_balance")
     statuses = encoding.fit_indicators(statements, text_columns(statements), null_category=True)
-    rows = encoding.one_hot(measured_months(by_applicant(statements)), statuses)
-    return HistoryBlock(rows, SLICING, loan_features({**LOAN_SPEC, **shares(statuses)}))
+    rows = encoding.one_hot(measured_months(statements), statuses)
+    return HistoryBlock(statements, rows, SLICING, loan_features({**LOAN_SPEC, **shares(statuses)}))
 
 
 def card_block(sources: Sources) -> HistoryBlock:
@@ -98,4 +92,5 @@ def card_block(sources: Sources) -> HistoryBlock:
         *features_of("cc_total_{measure}_{statistic}", ["total"], CARD_SPEC),
         Feature("cc_count", "total", "months_balance", "size"),
     ]
-    return HistoryBlock(measured_cards(by_applicant(sources.read("cc_balance"))), SLICING, features)
+    statements = sources.read("cc_balance")
+    return HistoryBlock(statements, measured_cards(statements), SLICING, features)

@@ -12,7 +12,6 @@ from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_below, clean
 from riskloom.operators.columns import text_columns
 from riskloom.operators.joins import CategoryLookup, attach
-from riskloom.operators.skew import cluster
 from riskloom.operators.slices import EVERY_ROW, Slicing, features_of
 from riskloom.runtime import concurrently
 from riskloom.sources.catalog import Sources
@@ -107,7 +106,7 @@ def status_rollup(credits: DataFrame, profiles: DataFrame) -> DataFrame:
 def measured(credits: DataFrame, reports: DataFrame) -> DataFrame:
     """Cleaned credits with the per-credit summary of their reports, derived measures and their type's mean annuity."""
     means = CategoryLookup(encoding.as_figures(encoding.fit_means(credits, ["credit_type"], ["amt_annuity"])))
-    rows = cluster(attach(clean(credits, RULES), CREDIT, [reports]), APPLICANT, CREDIT, keys_from=credits)
+    rows = attach(clean(credits, RULES), CREDIT, [reports])
     rows = means.attach(rows, {"credit_type_amt_annuity": ("credit_type", "amt_annuity")}, CREDIT)
     differences = {name: difference(*operands) for name, operands in _DIFFERENCES.items()}
     return rows.withColumns(differences | {name: ratio(*operands) for name, operands in _RATIOS.items()})
@@ -127,4 +126,4 @@ def block(sources: Sources) -> HistoryBlock:
         *features_of("bureau_{measure}_{statistic}", ["all"], {**SPEC, **_ROLLUP, **shares(categories)}),
         *features_of("bureau_{slice}_{measure}_{statistic}", _PARTS, SPEC),
     ]
-    return HistoryBlock(encoding.one_hot(rows, categories), SLICING, features)
+    return HistoryBlock(credits, encoding.one_hot(rows, categories), SLICING, features)

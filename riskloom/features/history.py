@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.names import feature_names
 from riskloom.operators.encoding import Indicator
 from riskloom.operators.packed import PackedTable
+from riskloom.operators.skew import per_key
 from riskloom.operators.slices import Feature, Slicing, Spec
 
 # The statistics that a measure gets unless its block says otherwise.
@@ -21,11 +23,15 @@ def shares(indicators: Iterable[Indicator]) -> Spec:
 
 @dataclass(frozen=True)
 class HistoryBlock:
-    """A history's rows with all their measures, and the columns that the feature matrix takes from them."""
+    """A history's rows with all their measures, and the columns that the feature matrix takes from them.
 
+    `source` is the table that the rows derive from, which tells more cheaply than they do who has very many.
+    """
+
+    source: DataFrame
     rows: DataFrame
     slicing: Slicing
-    features: Sequence[Feature]
+    features: Sequence[Feature] = ()
 
     def restricted_to(self, applicants: DataFrame) -> "HistoryBlock":
         """The block for these applicants only. Its encodings stay those of the whole history."""
@@ -36,8 +42,17 @@ class HistoryBlock:
         """One row per applicant in the history, with every feature or only those whose name is `wanted`."""
         names = feature_names(feature.name for feature in self.features)
         features = [feature._replace(name=name) for feature, name in zip(self.features, names)]
-        return self.slicing.packed(self.rows, [feature for feature in features if not wanted or wanted(feature.name)])
+        chosen = [feature for feature in features if not wanted or wanted(feature.name)]
+        frame = self._per_applicant(lambda rows: self.slicing.packed(rows, chosen).frame)
+        return PackedTable(frame, [feature.name for feature in chosen])
+
+    def long(self, measures: Iterable[str], statistics: Sequence[str]) -> DataFrame:
+        """One row per applicant, slice and measure, with the same statistics of every measure."""
+        return self._per_applicant(partial(self.slicing.long, measures=list(measures), statistics=statistics))
 
-    def per_applicant(self) -> DataFrame:
+    def wide(self) -> DataFrame:
         """One row per applicant in the history, and a column per feature."""
         return self.packed().unpack()
+
+    def _per_applicant(self, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return per_key(self.rows, self.slicing.key, aggregate, keys_from=self.source)

@@ -98,4 +98,4 @@ def block(sources: Sources) -> HistoryBlock:
     payments = sources.read("inst_records")
     categories = encoding.fit_indicators(payments, text_columns(payments), null_category=True)
     rows = encoding.one_hot(measured(with_changes(payments)), categories)
-    return HistoryBlock(rows, SLICING, matrix_features({**SPEC, **shares(categories)}))
+    return HistoryBlock(payments, rows, SLICING, matrix_features({**SPEC, **shares(categories)}))

@@ -13,7 +13,6 @@ from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_equal, clean
 from riskloom.operators.columns import stack, text_columns
 from riskloom.operators.joins import CategoryLookup, attach
-from riskloom.operators.skew import cluster_if_scattered
 from riskloom.operators.slices import EVERY_ROW, Slicing, features_of
 from riskloom.runtime import concurrently
 from riskloom.sources.catalog import Sources
@@ -80,8 +79,7 @@ def mean_encodings(sources: Sources) -> DataFrame:
 def measured(sources: Sources) -> DataFrame:
     """Cleaned prior applications with their mean encodings. Outcomes are joined only to fit those."""
     means = CategoryLookup(encoding.as_figures(mean_encodings(sources)))
-    applications = cluster_if_scattered(sources.read("prior_apps"), APPLICANT, LOAN)
-    return cleaned(means.attach(applications, _ENCODINGS, LOAN))
+    return cleaned(means.attach(sources.read("prior_apps"), _ENCODINGS, LOAN))
 
 
 def block(sources: Sources) -> HistoryBlock:
@@ -91,4 +89,4 @@ def block(sources: Sources) -> HistoryBlock:
     )
     template = "{slice}_{measure}_{statistic}"
     features = features_of(template, SLICING.slices, SPEC) + features_of(template, ["prev"], shares(categories))
-    return HistoryBlock(encoding.one_hot(rows, categories), SLICING, features)
+    return HistoryBlock(raw, encoding.one_hot(rows, categories), SLICING, features)

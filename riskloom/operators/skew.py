@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,9 +19,6 @@ _MIN_PORTION_ROWS = 500
 # This bounds the sample, and with it all that is derived from it and broadcast.
 _MAX_PORTIONS = 32_768
 
-_NEIGHBOURS = 2000
-_ROWS_PER_KEY_IF_SORTED = 4
-
 
 def _portion_count(frame: DataFrame) -> int:
     return min(_PORTIONS_PER_TASK * parallelism(frame.sparkSession), _MAX_PORTIONS)
@@ -52,10 +49,11 @@ class Salting:
         hashed = f"xxhash64({', '.join(map(quoted, keys))})"
         sample = Counter(row[0] for row in sample_portions(frame.selectExpr(hashed))).most_common()
         ways = {key: math.ceil(count / SAMPLES_PER_PORTION) for key, count in sample if count > SAMPLES_PER_PORTION}
+        self.is_large = is_among(hashed, ways)
         self._ways = F.lit(1)
         if ways:
             listed = ", ".join(f"{key}L, {count}" for key, count in ways.items())
-            self._ways = F.when(is_among(hashed, ways), F.expr(f"map({listed})[{hashed}]")).otherwise(1)
+            self._ways = F.when(self.is_large, F.expr(f"map({listed})[{hashed}]")).otherwise(1)
 
     def split(self, frame: DataFrame, row_id: str) -> DataFrame:
         """Give each row one of its key's salts. It is a hash of the row's id, and so the same in a retried task."""
@@ -66,18 +64,15 @@ class Salting:
         return side.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
 
-def cluster(frame: DataFrame, key: str, row_id: str, keys_from: DataFrame | None = None) -> DataFrame:
-    """Bring each key's rows into one task, or into one per portion if they are many.
+def per_key(
+    frame: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """`aggregate(frame)`, for an aggregation by key whose partial results are far wider than its input rows.
 
-    This pays ahead of an aggregate whose partial results are much wider than its input rows. Where a key's rows are
-    scattered, as in a history stored by month, those results would otherwise be shuffled once per row.
+    Small keys have too few rows to gain from combining before a shuffle. Their rows are shuffled once, and every
+    step then runs in place. Large keys are not moved until they have been combined, so no task gets one whole.
     `keys_from` is a cheaper frame with the same keys, in which to look for the large ones.
     """
     salting = Salting(frame if keys_from is None else keys_from, [key])
-    return salting.split(frame, row_id).repartition(key, SALT).drop(SALT)
-
-
-def cluster_if_scattered(table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """`cluster`, unless a look at some adjacent rows shows that the table is stored by key already."""
-    neighbours = table.select(key).take(_NEIGHBOURS)
-    return table if len(neighbours) >= _ROWS_PER_KEY_IF_SORTED * len(set(neighbours)) else cluster(table, key, row_id)
+    small, large = frame.where(~salting.is_large).repartition(key), frame.where(salting.is_large)
+    return aggregate(small).unionByName(aggregate(large))

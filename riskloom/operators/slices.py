@@ -138,8 +138,7 @@ class Slicing:
     def summarise(self, rows: DataFrame, spec: Spec) -> DataFrame:
         """One row per entity and `slice`, with `row_count` and a column `<measure>_<statistic>` for a few figures."""
         lanes = _Lanes(spec, count=1)
-        slots = {measure: slot for slot, (measure,) in lanes.slots.items()}
-        figures = (f"{_figure(slots[m], s)} AS {_figure(m, s)}" for m, s in _pairs(spec))
+        figures = (f"{_figure(lanes.homes[m][0], s)} AS {_figure(m, s)}" for m, s in _pairs(spec))
         return self._named(self._summarise(rows, lanes)).selectExpr(self.key, SLICE, ROW_COUNT, *figures)
 
     def long(self, rows: DataFrame, measures: Sequence[str], statistics: Sequence[str]) -> DataFrame:

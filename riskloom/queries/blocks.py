@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import applicants, balances, credits, instalments, prior, recent_loans
+from riskloom.features.history import HistoryBlock
 from riskloom.operators.slices import MEASURE, ROW_COUNT, SLICE
 from riskloom.plans.dataset import cross_table_block
 from riskloom.queries import written
@@ -60,41 +61,40 @@ def credit_status_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def external_credit_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each applicant's outside credits: all, active, closed and recently opened."""
     history, monthly = map(Sources(spark, folder).read, credits.TABLES)
-    rows = credits.measured(history, credits.report_spans(monthly))
-    return credits.SLICING.long(rows, list(credits.SPEC), ("min", "max", "mean", "sum", "std", "first")).drop(ROW_COUNT)
+    block = HistoryBlock(history, credits.measured(history, credits.report_spans(monthly)), credits.SLICING)
+    return block.long(credits.SPEC, ("min", "max", "mean", "sum", "std", "first")).drop(ROW_COUNT)
 
 
 def prior_application_features(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each applicant's earlier applications: all, approved, refused and recent."""
-    rows = prior.measured(Sources(spark, folder))
-    return prior.SLICING.long(rows, list(prior.SPEC), ("max", "mean", "sum", "std", "first")).drop(ROW_COUNT)
+    sources = Sources(spark, folder)
+    block = HistoryBlock(sources.read("prior_apps"), prior.measured(sources), prior.SLICING)
+    return block.long(prior.SPEC, ("max", "mean", "sum", "std", "first")).drop(ROW_COUNT)
 
 
 def pos_balance_features(spark: SparkSession, folder: str) -> DataFrame:
     """Arrears and remaining instalments of shop and cash loans, per applicant and age bucket and in total."""
-    rows = balances.measured_months(balances.by_applicant(Sources(spark, folder).read("pos_balance")))
+    rows = balances.measured_months(Sources(spark, folder).read("pos_balance"))
     return balances.SLICING.summarise(rows, balances.LOAN_SPEC).withColumnRenamed(ROW_COUNT, "pos_count")
 
 
 def card_features(spark: SparkSession, folder: str) -> DataFrame:
     """Card balances, drawings, payments and arrears, per applicant and age bucket and in total."""
-    rows = balances.card_block(Sources(spark, folder)).rows
-    statistics = ("min", "max", "mean", "sum", "std", "first")
-    return balances.SLICING.long(rows, list(balances.CARD_SPEC), statistics).withColumnRenamed(ROW_COUNT, "cc_count")
+    block, statistics = balances.card_block(Sources(spark, folder)), ("min", "max", "mean", "sum", "std", "first")
+    return block.long(balances.CARD_SPEC, statistics).withColumnRenamed(ROW_COUNT, "cc_count")
 
 
 def instalment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Lateness, shortfalls and payment changes over all, recent and the last few of an applicant's instalments."""
-    rows = instalments.measured(instalments.with_changes(Sources(spark, folder).read("inst_records")))
     statistics = ("nunique", "min", "max", "mean", "sum", "std", "first", "last")
-    figures = instalments.SLICING.long(rows, [*instalments.SPEC, *instalments.CHANGE_SPEC], statistics)
+    figures = instalments.block(Sources(spark, folder)).long(instalments.SPEC | instalments.CHANGE_SPEC, statistics)
     return figures.where((F.col(SLICE) == "all") | ~F.col(MEASURE).isin(*instalments.CHANGE_SPEC))
 
 
 def recent_loan_features(spark: SparkSession, folder: str) -> DataFrame:
     """Repayment behaviour on each of an applicant's three most recent loans."""
-    rows = recent_loans.measured(Sources(spark, folder).read("inst_records"))
-    figures = recent_loans.SLICING.long(rows, list(recent_loans.SPEC), ("nunique", "min", "max", "mean", "sum", "var"))
+    block = recent_loans.block(Sources(spark, folder))
+    figures = block.long(recent_loans.SPEC, ("nunique", "min", "max", "mean", "sum", "var"))
     return figures.withColumn(SLICE, F.col(SLICE).cast("int")).withColumnRenamed(SLICE, "loan_rank")
 
 

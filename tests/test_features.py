@@ -33,6 +33,6 @@ def test_every_credit_weighs_the_same_in_the_rollup(spark):
 
 def test_a_block_on_its_own_has_a_column_per_feature(spark, awkward_folder):
     sources = Sources(spark, awkward_folder)
-    block = balances.loan_block(sources).per_applicant()
+    block = balances.loan_block(sources).wide()
     counts = sources.read("pos_balance").groupBy("sk_id_curr").count()
     assert rows(block.select("sk_id_curr", "pos_count")) == rows(counts)

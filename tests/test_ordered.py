@@ -1,4 +1,4 @@
-"""Windows over groups that are cut into ranges give what one window over the whole group would."""
+"""Splitting large groups changes no result, and leaves no task with much of them."""
 
 from itertools import groupby
 from random import Random
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import ordered
-from riskloom.operators.skew import cluster
+from riskloom.operators.skew import SALT, Salting, per_key
 from riskloom.runtime import small_frame
 from tests.comparison import rows
 
@@ -67,15 +67,21 @@ def test_no_window_gets_a_large_part_of_the_rows(frame):
     assert labelled.groupBy("team", "_range").count().agg(F.max("count")).first()[0] < ROW_COUNT / 8
 
 
-def test_clustering_gathers_small_keys_and_spreads_large_ones(spark, events):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    frame = small_frame(session, events, "id bigint, team string, day double, amount int")
-    placed = cluster(frame, "team", "id").select("team", F.spark_partition_id().alias("task")).toPandas()
-    tasks = placed.groupby("team").task.nunique()
-    assert len(placed) == ROW_COUNT
-    assert tasks.pop("large") > 4
-    assert tasks.max() == 1
+def test_only_small_keys_are_shuffled_before_they_are_aggregated(frame):
+    parts = []
+
+    def totals(part):
+        parts.append(part)
+        return part.groupBy("team").sum("amount")
+
+    assert rows(per_key(frame, "team", totals)) == rows(frame.groupBy("team").sum("amount"))
+    assert rows(parts[1].select("team").distinct()) == [(None,), ("large",)]
+
+
+def test_salts_cut_large_keys_into_portions_and_copy_only_those(frame):
+    salting, teams = Salting(frame, ["team"]), frame.select("team").distinct()
+    assert salting.split(frame, "id").groupBy("team", SALT).count().agg(F.max("count")).first()[0] < ROW_COUNT / 8
+    assert rows(salting.copy(teams).where(F.col(SALT) == 1).select("team")) == [(None,), ("large",)]
 
 
 def test_first_rows_are_thinned_out_before_the_shuffle(spark, capsys):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from riskloom.features import balances
 from riskloom.queries import all_queries
+from riskloom.sources.catalog import Sources
 
 QUERIES = all_queries()
 
@@ -37,8 +39,8 @@ def test_scans_are_pruned_and_filtered(plan):
     assert "IsNotNull(target)" in explained
 
 
-def test_the_ordered_history_is_shuffled_once_for_both_of_its_aggregates(spark, sample_folder, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    QUERIES["instalment_features"](session, sample_folder).explain()
-    assert re.search(r"ReusedExchange.*hashpartitioning\(sk_id_curr#\d+L, _range", capsys.readouterr().out)
+def test_a_block_shuffles_the_rows_of_ordinary_applicants_once(spark, sample_folder, capsys):
+    balances.card_block(Sources(spark, sample_folder)).packed().frame.explain()
+    ordinary, very_large, _ = capsys.readouterr().out.split("FileScan")
+    assert ordinary.count("Exchange") == 1
+    assert very_large.rindex("partial_") > very_large.rindex("Exchange")
