@@ -14,6 +14,8 @@ from riskloom.operators.slices import Feature, Slicing, Spec
 
 # The statistics that a measure gets unless its block says otherwise.
 USUAL = ("max", "mean", "sum", "std")
+# Up to this many features, one plain aggregate for each is the cheapest plan.
+_FEW_FEATURES = 24
 
 
 def shares(indicators: Iterable[Indicator]) -> Spec:
@@ -43,6 +45,8 @@ class HistoryBlock:
         names = feature_names(feature.name for feature in self.features)
         features = [feature._replace(name=name) for feature, name in zip(self.features, names)]
         chosen = [feature for feature in features if not wanted or wanted(feature.name)]
+        if len(chosen) <= _FEW_FEATURES:
+            return PackedTable.pack(self.slicing.wide(self.rows, chosen), [self.slicing.key])
         frame = self._per_applicant(lambda rows: self.slicing.packed(rows, chosen).frame)
         return PackedTable(frame, [feature.name for feature in chosen])
 

@@ -78,14 +78,14 @@ PRESETS = (
     replace(_CAUTIOUS, learning_rate=0.02, row_share=0.9673965, max_leaves=34),
 )
 
-# Few, bold steps: a usable model in two passes, for exploration and for comparing feature sets.
+# Few, bold steps, and leaves small enough for a trial run: a usable model in two passes, for exploration.
 QUICK = replace(
     _CAUTIOUS,
     learning_rate=0.08,
     column_share=0.3,
     row_share=0.8,
     max_leaves=16,
-    min_leaf_weight=4.0,
+    min_leaf_weight=2.0,
     l1=0.0,
     max_bins=32,
     max_rounds=20,

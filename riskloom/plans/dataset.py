@@ -1,7 +1,7 @@
 """The feature build: from the source tables to one wide row per applicant."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -79,8 +79,9 @@ def build_dataset(
             are still fitted on all their rows.
     """
     spark, drop_list = sources.spark, sorted(drop_list)
-    concurrently(spark, [partial(sources.read, table) for table in REQUIRED_TABLES + OUTCOME_TABLES])
-    blocks = _block_steps(sources, row_limit)
+    tables = REQUIRED_TABLES + OUTCOME_TABLES
+    versions = dict(zip(tables, concurrently(spark, [partial(sources.refresh, table) for table in tables])))
+    blocks = _block_steps(sources, versions, row_limit)
     version = fingerprint([step.version for step in blocks], drop_list)
 
     def run(step: _Step) -> PackedTable:
@@ -115,7 +116,7 @@ class _Step(NamedTuple):
     build: Callable[[], PackedTable]
 
 
-def _block_steps(sources: Sources, row_limit: int | None) -> list[_Step]:
+def _block_steps(sources: Sources, versions: Mapping[str, object], row_limit: int | None) -> list[_Step]:
     """The applicant block, the five history blocks and the recent-loan block."""
     population = applicants.cleaned(sources, row_limit=row_limit)
     if row_limit is not None:
@@ -131,7 +132,7 @@ def _block_steps(sources: Sources, row_limit: int | None) -> list[_Step]:
 
     def step(name: str, tables: Sequence[str], build: Callable[[], PackedTable]) -> _Step:
         read = [*tables, *(() if row_limit is None else APPLICATION_TABLES)]
-        return _Step(f"blocks/{name}", fingerprint(__version__, row_limit, sources.versions(*read)), build)
+        return _Step(f"blocks/{name}", fingerprint(__version__, row_limit, [versions[table] for table in read]), build)
 
     histories = HISTORY_BLOCKS | _RECENT_LOANS
     return [

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.columns import require_columns
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import Location
-from riskloom.sources.schemas import OUTCOME_TABLES, SCHEMAS
+from riskloom.sources.schemas import OUTCOME_TABLES, SCHEMAS, schema_for
 from riskloom.sources.stored import StoredTable
 
 # Names under which the outcome tables are also delivered. The third has the digit zero.
 _OUTCOME_FILES = {"inst_outcomes": "INS_TARGET.csv", "cc_outcomes": "CC_TARGET.csv", "pos_outcomes": "P0S_TARGET.csv"}
+# A stream works off a backlog in batches of this size, so that a stop loses little.
+_BATCH_BYTES = 256 << 30
 
 
 class Sources:
@@ -45,15 +46,17 @@ class Sources:
         location = self._require(table)
         if location.path.endswith(".csv") or StoredTable(self.spark, location.path).exists():
             raise ValueError(f"Only plain Parquet files can be streamed, not {location.path}")
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**limit)
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         return reader.parquet(location.path if location.is_folder() else f"{location.path[:-1]}[{location.path[-1]}]")
 
-    def versions(self, *tables: str) -> list[tuple | None]:
-        """Values that change whenever one of the tables does."""
-        return [location and (location.path, *location.version()) for location in map(self._locate, tables)]
+    def refresh(self, table: str) -> tuple | None:
+        """Open and check the table anew, and return a value that changes whenever its content does."""
+        location = self._locate(table)
+        version = location and (location.path, *location.version())
+        self._frames[table] = self._load(table)
+        return version
 
     def _locate(self, table: str) -> Location | None:
         if table in self._paths:
@@ -85,6 +88,6 @@ def _conform(frame: DataFrame, schema: StructType, path: str) -> DataFrame:
     names = [name.lower() for name in frame.columns]
     if names != frame.columns:
         frame = frame.toDF(*names)
-    require_columns(names, schema.names, path)
+    schema = schema_for(names, schema, path)
     casts = {f.name: F.col(f.name).cast(f.dataType) for f in schema if frame.schema[f.name].dataType != f.dataType}
     return frame.withColumns(casts) if casts else frame

@@ -9,10 +9,9 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 from riskloom.functions.arithmetic import nan_to_null
 from riskloom.functions.names import quoted
 from riskloom.functions.text import MISSING_TOKENS
-from riskloom.operators.columns import require_columns
 from riskloom.operators.ordered import number_rows
 from riskloom.runtime import checkpoint
-from riskloom.sources.schemas import ROW_NO
+from riskloom.sources.schemas import ROW_NO, schema_for
 
 # Quotes are doubled inside a quoted field, and spaces belong to the field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -34,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     """
     raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
     header = [name.lower() for name in raw.columns]
-    require_columns(header, [name for name in schema.names if name != ROW_NO], path)
+    schema = schema_for([*header, ROW_NO], schema, path)
     text = raw.toDF(*header)
     if ROW_NO in schema.names and ROW_NO not in header:
         text = _number_lines(text)

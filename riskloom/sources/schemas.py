@@ -1,7 +1,11 @@
 """The declared columns of every source table."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from riskloom.operators.columns import require_columns
+
 APPLICANT = "sk_id_curr"
 CREDIT = "sk_id_bureau"
 LOAN = "sk_id_prev"
@@ -81,6 +85,15 @@ HISTORY_TABLES = ("credit_history", "credit_history_monthly", "prior_apps", "pos
 REQUIRED_TABLES = APPLICATION_TABLES + HISTORY_TABLES
 OUTCOME_TABLES = ("inst_outcomes", "cc_outcomes", "pos_outcomes")
 
+# No feature names these. They only count towards the statistics over whatever flags an application has.
+_OPTIONAL_COLUMNS = ("flag_home_phone", "flag_email")
+
+
+def schema_for(present: Collection[str], declared: StructType, path: str) -> StructType:
+    """The declared columns that a source has. Fails if it lacks a required one."""
+    require_columns(present, [name for name in declared.names if name not in _OPTIONAL_COLUMNS], path)
+    return StructType([field for field in declared if field.name in present])
+
 
 def id_columns(table: str) -> list[str]:
     """The applicant, credit and loan ids that a table has."""

@@ -155,9 +155,10 @@ def test_ranking_and_reports(output, matrix):
 
 
 def test_a_changed_source_rebuilds_only_its_block(spark, job, output):
-    cards = job[0] / "cc_balance.csv"
+    sources, cards = Sources(spark, job[0]), job[0] / "cc_balance.csv"
+    assert sources.read("cc_balance").count() > 0
     cards.write_text(cards.read_text().splitlines()[0] + "\n")
     before = written(output)
-    dataset = build_dataset(Sources(spark, job[0]), output)
+    dataset = build_dataset(sources, output)
     assert {path.parts[-3] for path in written(output) - before} == {"cc_balance", "packed", "train", "test"}
     assert dataset.select("cc_count").dropna().count() == 0

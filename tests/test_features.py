@@ -1,8 +1,9 @@
 """Small histories whose features are worked out by hand."""
 
-from riskloom.features import balances, credits, instalments, recent_loans
+from riskloom.features import applicants, balances, credits, instalments, recent_loans
 from riskloom.runtime import small_frame
 from riskloom.sources.catalog import Sources
+from tests import tables
 from tests.comparison import rows
 
 PAYMENTS = "row_no bigint, sk_id_curr bigint, sk_id_prev bigint, days_instalment double, amt_payment double"
@@ -36,3 +37,14 @@ def test_a_block_on_its_own_has_a_column_per_feature(spark, awkward_folder):
     block = balances.loan_block(sources).wide()
     counts = sources.read("pos_balance").groupBy("sk_id_curr").count()
     assert rows(block.select("sk_id_curr", "pos_count")) == rows(counts)
+
+
+def test_the_applicant_block_follows_the_columns_that_are_delivered(spark, tmp_path):
+    table = tables.awkward()["train_main"].drop_columns("flag_home_phone")
+    for name, value in {"FLAG_PHONE": 1, "WEEKDAY": "Monday", "floors.max": 3.0}.items():
+        table = table.append_column(name, [[value] * len(table)])
+    population = applicants.cleaned(Sources(spark, tables.write({"train_main": table}, tmp_path)), ["train_main"])
+    block = applicants.ApplicantEncoders.fit(population).matrix_block(population, null_category=True).toPandas()
+    assert block["application_floors.max"].eq(3).all()
+    assert block.application_weekday_Monday.eq(1).all() and block.application_weekday_nan.eq(0).all()
+    assert block.application_live_mean.gt(0).all()
