@@ -1,7 +1,7 @@
 """Source folders, CSV files, stored tables and the shared folder."""
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -115,7 +115,17 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert list(tmp_path.glob("*/rdd-*/part-*"))
 
 
+def session_without_shared_folder(master):
+    return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
-        runtime.shared_folder(cluster)
+        runtime.shared_folder(session_without_shared_folder("yarn"))
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    session = session_without_shared_folder("local[2]")
+    folder = runtime.shared_folder(session)
+    assert Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
