@@ -7,6 +7,9 @@ Spark counts every n-gram of every text. Two rules, the same at every size, boun
 - An n-gram is stored if it has at least `min_gram_share` of the counts of its order. The mass of the others goes to
   their context's interpolation weight, so probabilities still sum to one. An order has at most `1 / min_gram_share`.
 
+By default, n-grams seen once are not stored either. The model judges the texts that it was counted on, and a garbled
+text would otherwise predict itself.
+
 Each order is stored as sorted arrays of 64-bit hashes beside their values, and looked up by binary search.
 """
 
@@ -127,7 +130,11 @@ class KneserNeyModel:
 
 
 def fit_kneser_ney(
-    texts: DataFrame, order: int = ORDER, min_word_share: float = MIN_WORD_SHARE, min_gram_share: float = MIN_GRAM_SHARE
+    texts: DataFrame,
+    order: int = ORDER,
+    min_word_share: float = MIN_WORD_SHARE,
+    min_gram_share: float = MIN_GRAM_SHARE,
+    min_count: int = 2,
 ) -> KneserNeyModel:
     """Count the column `text`. Without any text, the model is uniform."""
     if order < 1 or order * (_FIRST_WORD + int(1 / min_word_share)).bit_length() > 63:
@@ -141,7 +148,7 @@ def fit_kneser_ney(
     counts = _counted(texts, lambda words: vocabulary.grams(words, words.hashes(), order))
     levels = []
     for length in range(order, 0, -1):
-        levels.append(_level(counts, vocabulary.bits, min_gram_share))
+        levels.append(_level(counts, vocabulary.bits, min_gram_share, min_count))
         if length > 1:
             counts = _continuations(counts, length - 1, vocabulary.bits)
     return KneserNeyModel(vocabulary, *zip(*reversed(levels)))
@@ -185,10 +192,10 @@ def _continuations(counts: DataFrame, length: int, bits: int) -> DataFrame:
     return checkpoint(shortened.groupBy("key").agg(F.sum("count").alias("count")))
 
 
-def _level(counts: DataFrame, bits: int, min_gram_share: float) -> tuple[SortedHashArray, SortedHashArray]:
+def _level(counts: DataFrame, bits: int, min_share: float, min_count: int) -> tuple[SortedHashArray, SortedHashArray]:
     count = F.col("count")
-    total, *seen = counts.agg(F.zeroifnull(F.sum(count)), *(F.count_if(count == times) for times in range(1, 5))).first()
-    is_stored = count >= min_gram_share * total
+    total, *seen = counts.agg(F.sum(count), *(F.count_if(count == times) for times in range(1, 5))).first()
+    is_stored = count >= max(min_share * (total or 0), min_count)
     contexts = counts.groupBy(F.shiftright("key", bits).alias("key")).agg(F.sum(count).alias("count"))
     # A context has at least the count of each of its n-grams, so the same bar keeps all contexts that are needed.
     (gram_keys, gram_counts), (context_keys, context_counts) = (

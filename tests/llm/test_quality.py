@@ -62,7 +62,7 @@ def test_discounts_follow_the_formula_or_fall_back():
 
 def test_kneser_ney_equals_the_textbook_model(spark):
     texts = [corpus.prose(seed, 80) for seed in range(30)] + ["", "lo"]
-    model = fit_kneser_ney(corpus.documents(spark, texts), min_word_share=0.002)
+    model = fit_kneser_ney(corpus.documents(spark, texts), min_word_share=0.002, min_count=1)
     size, bits = model.vocabulary.size, model.vocabulary.bits
 
     def trigrams(text):
@@ -107,7 +107,8 @@ def test_classifier_is_accurate_on_held_out_rows_and_never_sees_their_labels(spa
     for label in held_out:
         label["quality"] = 1 - label["quality"]
     anonymous = corpus.table(list(texts.values()), doc_id=texts)
-    again = queries.quality_scores(spark, corpus.write(tmp_path, documents=anonymous, labels=pa.Table.from_pylist(labels)))
+    folder = corpus.write(tmp_path, documents=anonymous, labels=pa.Table.from_pylist(labels))
+    again = queries.quality_scores(spark, folder)
     assert {row.doc_id: row.score for row in again.collect()} == pytest.approx({at: rows[at].score for at in rows})
 
 
