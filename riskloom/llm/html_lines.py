@@ -18,7 +18,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCKS - {"br"},
@@ -149,7 +149,7 @@ class _LineParser(HTMLParser):
         # Inside an article, a header holds its title.
         is_page_header = (tag == "header" or "header" in names) and not block.in_article
         is_named = tag not in ("html", "body") and not names.isdisjoint(_FURNITURE_WORDS)
-        block.is_furniture = tag in _FURNITURE or tag == "form" or role in _FURNITURE_ROLES or is_page_header or is_named
+        block.is_furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or is_page_header or is_named
         self.elements.append(block)
         self._block = block
 

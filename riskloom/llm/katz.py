@@ -3,9 +3,9 @@
     P(w | h) = d(c) * c / c(h)                            if h w was seen c times
              = backoff(h) * P(w | h less its first word)  if not
 
-d(c) is the Good-Turing discount. backoff(h) is the mass that the discounts free in h, over the mass that the lower order
-gives to the words never seen after h, so every distribution sums to exactly one. What the unigrams free belongs to the
-unknown word. Nothing is pruned. Tokens are the words, with A-Z lowered, and one end per text.
+d(c) is the Good-Turing discount. backoff(h) is the mass that the discounts free in h, over the mass that the lower
+order gives to the words never seen after h, so every distribution sums to exactly one. What the unigrams free belongs
+to the unknown word. Nothing is pruned. Tokens are the words, with A-Z lowered, and one end per text.
 
 To score, every token travels to the shard of its n-gram. If that was not seen, the token collects the backoff weight
 there and travels on, one word shorter, to the table below.
@@ -145,7 +145,8 @@ class KatzModel:
             return tokens
         level, below = self.levels[order - 1], self.levels[order - 2].partitioning if order > 1 else None
         step = partial(_back_off, level, below, self.tokens + self.vocabulary + 1)
-        return self._evaluate(level.partitioning.exchange.receive(tokens, step, PARCELS, self.tables[order - 1]), order - 1)
+        passed_on = level.partitioning.exchange.receive(tokens, step, PARCELS, self.tables[order - 1])
+        return self._evaluate(passed_on, order - 1)
 
 
 def _counted(
@@ -176,7 +177,8 @@ def _attach_lower(partitioning: Partitioning, below: _Level, inbox: Inbox) -> It
     shard = _Shard(below, inbox)
     for counts in summed(inbox.read(_GRAMS), "gram"):
         _, lower, _ = shard.look_up(suffixes_of(counts["gram"], partitioning.order))
-        yield partitioning.exchange.pack(counts.append_column("lower", [lower]), partitioning.shards(counts["gram"]), _GRAMS)
+        shards = partitioning.shards(counts["gram"])
+        yield partitioning.exchange.pack(counts.append_column("lower", [lower]), shards, _GRAMS)
 
 
 def _store(order: int, hot_from: float, inbox: Inbox) -> Iterator[pa.RecordBatch]:

@@ -143,7 +143,7 @@ def _solve_tilts(sizes: DataFrame, sources: DataFrame, max_copies: int, per_sour
     share = F.try_divide("target", F.col("source_size") * max_copies)
     # The tilt that would be right if every word lay in a document of the same size.
     guess = F.log((max_copies - 1) * share / (1 - share)) * F.col("source_size") / F.col("squares")
-    start = F.when(F.col("weight") == 0, -math.inf).when(share.isNull(), 0.0).when(share >= 1, math.inf).otherwise(guess)
+    start = F.when(F.col("weight") == 0, -math.inf).when(share.isNull(), 0.0).when(share < 1, guess).otherwise(math.inf)
     state = sources.select(
         "source_no",
         "target",
@@ -161,7 +161,8 @@ def _solve_tilts(sizes: DataFrame, sources: DataFrame, max_copies: int, per_sour
         )
         gradient = F.col("gradient")
         settled = F.abs(gradient) <= _TOLERANCE * (F.col("target") + 1)
-        low, high = F.when(gradient < 0, tilt).otherwise(F.col("low")), F.when(gradient > 0, tilt).otherwise(F.col("high"))
+        low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
+        high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
         newton = tilt - F.try_divide(gradient, "curvature")
         fallback = F.when(F.abs(low + high) < math.inf, (low + high) / 2).otherwise(2 * tilt)
         step = F.when(settled, tilt).when((low < newton) & (newton < high), newton).otherwise(fallback)

@@ -77,7 +77,8 @@ class QualityModel:
         examples = measured.join(known.distinct(), "doc_id").select("label", "statistics")
         width = len(STATISTICS) + 1
         moments = np.zeros((2, width * width))
-        for label, cell, total in examples.mapInArrow(_moments, _MOMENTS).groupBy("label", "cell").sum("total").collect():
+        totals = examples.mapInArrow(_moments, _MOMENTS).groupBy("label", "cell").sum("total")
+        for label, cell, total in totals.collect():
             moments[label, cell] = total
         moments = moments.reshape(2, width, width)
 

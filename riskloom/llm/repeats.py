@@ -123,9 +123,9 @@ class _SuffixSort:
             yield self.buckets.pack(spans, np.repeat(self.buckets.shard_of(_hashes(spans[:1])), len(spans)), _SPANS)
 
     def sort_bucket(self, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        spans = []
+        spans, boundaries = [], self.splitters[max(inbox.shard - 1, 0) : inbox.shard + 1]
         for segments in gathered(inbox.read(_SEGMENTS), math.inf):
-            bucket = _Bucket(segments, self.window, self.lead, self.splitters[max(inbox.shard - 1, 0) : inbox.shard + 1])
+            bucket = _Bucket(segments, self.window, self.lead, boundaries)
             for windows in gathered(bucket.compare(), _PORTION_BYTES):
                 digests = np.frombuffer(utf8(windows["digest"])[0], np.uint64)[::2]
                 yield self.results.pack(windows, self.results.shard_of(digests), _WINDOWS)
@@ -151,7 +151,8 @@ class _Bucket:
         self._rows = rows = np.flatnonzero((matched_after >= lead) | at_boundary)
         self._anchors, self._at_boundary = anchors[rows], at_boundary[rows]
         self._positions = (segments["start"].to_numpy() + before)[rows]
-        self._backwards = SortedStrings(strings_at(self._data[::-1], len(self._data) - self._anchors, window - lead + 1))
+        reversed_prefixes = strings_at(self._data[::-1], len(self._data) - self._anchors, window - lead + 1)
+        self._backwards = SortedStrings(reversed_prefixes)
         everything = np.where(self._at_boundary, window, 0)
         self._most_before = np.minimum(before[rows], np.maximum(self._backwards.longest_matches(), everything))
         self._least_before = window - np.minimum(after[rows], np.maximum(matched_after[rows], everything))
@@ -212,7 +213,9 @@ def _sort_keys(data: np.ndarray, anchors: np.ndarray, lead: int, segments: pa.Ta
     return keys.view(f"S{lead + 8}")[:, 0]
 
 
-def _sample_keys(batches: Iterator[pa.RecordBatch], window: int, lead: int, per_byte: float) -> Iterator[pa.RecordBatch]:
+def _sample_keys(
+    batches: Iterator[pa.RecordBatch], window: int, lead: int, per_byte: float
+) -> Iterator[pa.RecordBatch]:
     """Draw segments by their number of windows, so that the sample's size does not depend on what the texts hold."""
     random = np.random.default_rng(0)
     for batch in in_portions(batches):

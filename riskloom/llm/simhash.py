@@ -45,22 +45,22 @@ def fingerprint(texts: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row per row of `documents`: `doc_id`, `fingerprint` and `component_id`, the smallest id that it reaches.
 
     Texts without words share the fingerprint zero, and link like any other. Repeated rows get the same result. A null
     id names a component only if no member has another. An empty table gives no rows.
     """
-    grouped = _grouped(documents, shingle_words, max_distance, tile_size)
+    grouped = _grouped(documents, shingle_words, max_distance)
     return grouped.select("identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component, that with the smallest id, with its columns unchanged."""
-    return one_row_each(documents, _grouped(documents, shingle_words, max_distance, tile_size).where("identity = leader"))
+    return one_row_each(documents, _grouped(documents, shingle_words, max_distance).where("identity = leader"))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -99,13 +99,13 @@ def within_budget(differences: np.ndarray, starts: np.ndarray, max_distance: int
     return alive
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `identity` and `fingerprint`, with the identity of its component's `leader`."""
     texts = spread(documents.select(identity(), text()))
     rows = checkpoint(texts.select("identity", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     precedence = F.struct(F.isnull("identity.doc_id"), "identity")
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    roots = connected_components(hamming_links(distinct, max_distance, tile_size)).toDF("fingerprint", "root")
+    roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     # The joins below meet hot keys. Spark splits those only if both sides come straight from a shuffle.
     members = checkpoint(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))
     leaders = checkpoint(members.groupBy("root").agg(F.min("first")["identity"].alias("leader")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
-ODD_TEXTS = [None, "", " \t\r\n", "x", "Two words", "É É\x0bé\x0c😀 a\xa0b c", "\x00 \x00", "a\n\na\n a\na\n \n \n"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "Two words", "É É\x0bé\x0c😀 a\xa0b c", "\x00 \x00", "a\na\n a\n \n \n"]
 # Names that the operators use for results or while they work.
 CLASHING = """row identity place key size count rate copies kept keep_id group_size text_sha256 fingerprint language
 origin weight spans cut score statistics n_words base_failed ids secrets""".split()

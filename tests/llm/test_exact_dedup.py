@@ -18,7 +18,7 @@ def test_query_matches_its_sql_without_running_python(spark, corpus_folder, caps
 
 def test_frequent_digests_are_found_with_exact_counts_and_winners(spark):
     digest = F.expr("CASE WHEN id % 3 = 1 THEN 'third' WHEN id % 10 = 2 THEN 'tenth' ELSE string(id) END")
-    digests = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(5).alias("n_chars"), digest.alias("text_sha256"))
+    digests = spark.range(30_000).select("id", F.lit(5), digest).toDF("doc_id", "n_chars", "text_sha256")
     assert sorted(map(tuple, heavy_groups(digests, 20).collect())) == [("tenth", 2, 5, 2000), ("third", 1, 5, 10_000)]
 
 
@@ -38,4 +38,5 @@ def test_repeated_rows_and_null_ids(spark):
     documents = corpus.documents(spark, ["a", "a", "a", "b"], doc_id=[7, 7, None, None])
     found = [(row.doc_id, row.keep_id, row.group_size, row.kept) for row in exact_duplicates(documents).collect()]
     assert sorted(found, key=str) == [(7, 7, 3, True), (7, 7, 3, True), (None, 7, 3, False), (None, None, 1, True)]
-    assert sorted((row.text, row.doc_id) for row in drop_exact_duplicates(documents).collect()) == [("a", 7), ("b", None)]
+    kept = drop_exact_duplicates(documents).select("text", "doc_id")
+    assert sorted(kept.collect()) == [("a", 7), ("b", None)]

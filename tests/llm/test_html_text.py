@@ -17,8 +17,8 @@ CHATTER = f"<p>{corpus.prose(4, 300)}</p>"
 
 
 def extracted(spark, pages):
-    rows = small_frame(spark, ((at, page, "clash") for at, page in enumerate(pages)), "doc_id int, html string, text string")
-    return [row.text for row in extract_main_text(rows).orderBy("doc_id").collect()]
+    rows = small_frame(spark, enumerate(pages), "page_id int, html string").selectExpr("*", "'clash' AS text")
+    return [row.text for row in extract_main_text(rows).orderBy("page_id").collect()]
 
 
 def test_query_returns_the_article_of_every_sample_page(spark, sample_folder):

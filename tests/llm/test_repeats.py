@@ -45,17 +45,22 @@ def test_lengths_around_the_window_overlaps_and_document_ends(spark):
     assert_equals_brute_force(spark, texts + corpus.ODD_TEXTS, 200)
 
 
-@pytest.mark.parametrize(("window", "options"), [(200, {"bucket_bytes": 3000}), (40, {"bucket_bytes": 9000, "fan_out": 4})])
+@pytest.mark.parametrize(
+    ("window", "options"), [(200, {"bucket_bytes": 3000}), (40, {"bucket_bytes": 9000, "fan_out": 4})]
+)
 def test_passages_that_fill_many_buckets_are_matched_across_boundaries(spark, window, options):
     draw = random.Random(window)
     common, sides = corpus.prose(0, 99)[: window * 3 // 4], [corpus.prose(seed, 25) for seed in range(1, 150)]
-    texts = [draw.choice(sides)[draw.randrange(99) :] + common + draw.choice(sides)[: draw.randrange(99)] for _ in range(300)]
+    texts = [
+        draw.choice(sides)[draw.randrange(99) :] + common + draw.choice(sides)[: draw.randrange(99)] for _ in range(300)
+    ]
     assert_equals_brute_force(spark, texts + texts[:1] * 100, window, **options)
 
 
 def test_few_letters_give_many_chance_repeats(spark):
     draw = random.Random(0)
-    assert_equals_brute_force(spark, ["".join(draw.choices("a\0", [8, 1], k=draw.randrange(400))) for _ in range(80)], 48)
+    texts = ["".join(draw.choices("a\0", [8, 1], k=draw.randrange(400))) for _ in range(80)]
+    assert_equals_brute_force(spark, texts, 48)
 
 
 def test_rows_that_share_an_id_or_lack_one_keep_their_own_spans(spark):

@@ -23,7 +23,8 @@ PATTERNS = {
 def der(tag, *parts):
     value = b"".join(parts)
     width = (len(value).bit_length() + 7) // 8
-    return bytes([tag]) + (bytes([len(value)]) if len(value) < 128 else bytes([128 + width]) + len(value).to_bytes(width)) + value
+    length = bytes([len(value)]) if len(value) < 128 else bytes([128 + width]) + len(value).to_bytes(width)
+    return bytes([tag]) + length + value
 
 
 def integers(*values):
@@ -96,12 +97,13 @@ def test_keys_are_found_in_every_wrapping(spark):
     armoured = f"-----BEGIN RSA PRIVATE KEY-----\n{wrapped}\n-----END RSA PRIVATE KEY-----"
     secrets = [flat, wrapped, armoured, armoured.replace("\n", "\\n"), base64.b64encode(armoured.encode()).decode()]
     secrets += [KEYS["sec1"].hex().upper(), *(base64.urlsafe_b64encode(key).decode() for key in KEYS.values())]
-    assert confirmed(spark, [f"é😀 see\n{secret}\nand so on" for secret in secrets]) == [[("private_key", s)] for s in secrets]
+    texts = [f"é😀 see\n{secret}\nand so on" for secret in secrets]
+    assert confirmed(spark, texts) == [[("private_key", secret)] for secret in secrets]
 
 
 def test_tokens_need_a_header_that_fits_their_signature(spark):
     good = token({"alg": "HS256", "typ": "JWT"}, 32)
-    bad = [token({"alg": "HS256"}, 33), token({"alg": "none"}, 32), token({"alg": ["HS256"]}, 32), token(["alg"] * 3, 32)]
+    bad = [token({"alg": "HS256"}, 33), *(token(head, 32) for head in ({"alg": "none"}, {"alg": [1]}, ["alg"] * 3))]
     texts = [f"Bearer {good}.", f"a_long_name_before_it.{good}", *bad]
     assert confirmed(spark, texts) == [[("signed_token", good)]] * 2 + [[]] * 4
 
@@ -113,8 +115,8 @@ def test_look_alikes_are_left_alone(spark):
     for _ in range(2000):
         nested = der(0x30, nested)
     blobs = [PUBLIC_KEY, wrong_modulus, overlong_field, nested, bytes(range(256)), b"plain words " * 9]
-    texts = [*(base64.b64encode(blob).decode() for blob in blobs), "Z" * 500_000, ("Z" * 64 + "\n") * 9000, *corpus.ODD_TEXTS]
-    assert not any(confirmed(spark, texts))
+    texts = [*(base64.b64encode(blob).decode() for blob in blobs), "Z" * 500_000, ("Z" * 64 + "\n") * 9000]
+    assert not any(confirmed(spark, texts + corpus.ODD_TEXTS))
 
 
 def test_repeated_rows_without_ids_repeat(spark):

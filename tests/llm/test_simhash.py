@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from riskloom.llm import queries
-from riskloom.llm.components import connected_components
+from riskloom.llm.components import EDGES, connected_components
 from riskloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates, within_budget
 from riskloom.runtime import small_frame
 from tests.llm import corpus
@@ -61,7 +61,7 @@ def test_every_near_pair_has_a_chain_within_budget_and_most_far_pairs_have_none(
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(1000, 1400), 400)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300))]
-    found = connected_components(small_frame(spark, ((max(edge), min(edge)) for edge in edges), "node long, parent long"))
+    found = connected_components(small_frame(spark, ((max(edge), min(edge)) for edge in edges), EDGES))
     assert dict(found.collect()) == dict.fromkeys(range(1001, 1400), 1000) | dict.fromkeys([*range(1, 300), 999], 0)
 
 
