@@ -1,3 +1,3 @@
 """Credit-risk features, boosted-tree scoring and ranking metrics on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,12 +7,14 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from riskloom.features.options import FeatureOptions
 from riskloom.model.settings import FOLD_COUNT, PRESETS, QUICK, SEED
 from riskloom.plans.dataset import build_dataset, read_drop_list
 from riskloom.plans.deliveries import load_csv_sources
+from riskloom.plans.matrix_reports import drop_list_report, matrix_profile
 from riskloom.plans.studies import derive_drop_list
 from riskloom.plans.training import score_risk
-from riskloom.queries import all_queries
+from riskloom.queries import all_queries, written
 from riskloom.runtime import build_session
 from riskloom.sources.catalog import Sources
 
@@ -40,9 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("sources", help="folder of source tables, as CSV or Parquet")
     folders.add_argument("output", help="folder for the results; use the same one again to resume")
+    line_breaks = "whether quoted CSV text holds line breaks; by default a scan finds out"
+    folders.add_argument("--multiline", action=argparse.BooleanOptionalAction, help=line_breaks)
     build = argparse.ArgumentParser(add_help=False)
     build.add_argument("--drop-list", metavar="FILE", help="text file of matrix columns to leave out, one per line")
     build.add_argument("--row-limit", type=int, help="trial run on this many rows of each application table")
+    build.add_argument("--on-zero", choices=("null", "inf"), default="null", help="a ratio with a zero divisor")
+    build.add_argument("--max-indicators", type=int, help="fail if a table's categories hold more values than this")
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--preset", choices=_PRESETS, default="0")
     model.add_argument("--max-rounds", type=int, help="the most trees per model, instead of the preset's")
@@ -52,11 +58,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("score", _score, folders, build, model)
     command("build", _build, folders, build)
+    command("profile", _profile, folders, build)
     prune = command("prune", _prune, folders, build, model)
     prune.add_argument("new_drop_list", help="text file to create")
     prune.add_argument("--steps", type=int, default=3)
     prune.add_argument("--per-step", type=int, default=200, help="features to remove at each step")
-    command("load", _load, folders).add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+    command("load", _load, folders)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("sources", help="folder of source tables")
@@ -77,25 +84,38 @@ def _training(arguments: argparse.Namespace) -> dict:
 
 def _scope(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     drop_list = read_drop_list(spark, arguments.drop_list) if arguments.drop_list else ()
-    return {"drop_list": drop_list, "row_limit": arguments.row_limit}
+    return {
+        "sources": Sources(spark, arguments.sources, arguments.multiline),
+        "output": arguments.output,
+        "drop_list": drop_list,
+        "row_limit": arguments.row_limit,
+        "options": FeatureOptions(arguments.on_zero, max_indicators=arguments.max_indicators),
+    }
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the feature matrix, cross-validate, and publish the risk ranking with its reports."""
-    run = score_risk(spark, arguments.sources, arguments.output, **_training(arguments), **_scope(spark, arguments))
+    run = score_risk(**_training(arguments), **_scope(spark, arguments))
     run.metrics.orderBy("fold").select("fold", "row_count", "auc", "average_precision").show()
     print(f"Risk ranking: {run.score_file}")
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build the feature matrix."""
-    dataset = build_dataset(Sources(spark, arguments.sources), arguments.output, **_scope(spark, arguments))
-    print(f"{len(dataset.packed.names)} features for {dataset.packed.frame.count()} applicants in {arguments.output}")
+    dataset = build_dataset(**_scope(spark, arguments))
+    print(f"{len(dataset.columns)} features for {dataset.table.count()} applicants in {arguments.output}")
+
+
+def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build the feature matrix, and report what each column holds and what each drop list entry did."""
+    dataset = build_dataset(**_scope(spark, arguments))
+    for name, report in {"profile": matrix_profile, "drop_list_report": drop_list_report}.items():
+        print(f"{arguments.output}/{name}: {written(report(dataset), name, arguments.output).count()} rows")
 
 
 def _prune(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Derive a drop list from the matrix features that the models use least."""
-    dataset = build_dataset(Sources(spark, arguments.sources), arguments.output, **_scope(spark, arguments))
+    dataset = build_dataset(**_scope(spark, arguments))
     report = derive_drop_list(
         dataset.packed, arguments.new_drop_list, arguments.steps, arguments.per_step, **_training(arguments)
     )

@@ -3,11 +3,14 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.arithmetic import as_double, days_to_years, product, ratio, smoothed_ratio
+from riskloom.features.catalogue import APPLICANTS, PREFIX, MatrixColumn
+from riskloom.features.options import FeatureOptions
+from riskloom.functions.arithmetic import OnZero, as_double, days_to_years, product, ratio, smoothed_ratio
 from riskloom.functions.names import matching, quoted
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_equal, clean, drop_equal
@@ -19,7 +22,6 @@ from riskloom.sources.catalog import Sources
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, TARGET
 
-PREFIX = "application_"
 # The day offset that source systems write for "never".
 NEVER = 365243
 
@@ -117,23 +119,24 @@ def with_score_statistics(applicants: DataFrame) -> DataFrame:
     return with_row_statistics(applicants, {"ext": _SCORE_FAMILY})
 
 
-def _with_derived_columns(applicants: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def _with_derived_columns(applicants: DataFrame, inputs: Sequence[str], on_zero: OnZero) -> DataFrame:
     """Add every feature that depends on the applicant's own inputs alone."""
     # Flags for the documents given, and flags for contact details and possessions.
     flags = {"doc": matching(inputs, ["flag_doc"]), "live": matching(inputs, ["flag_"], exclude=["flag_doc", "_flag_"])}
     numbers = numeric_inputs(applicants)
     families = {name: Family([c for c in flags[name] if c in numbers], _FLAG_STATISTICS) for name in flags}
     gaps = {f"{name}_nulls": null_count(columns) for name, columns in {"ext": OUTSIDE_SCORES, **flags}.items()}
-    return with_row_statistics(applicants, {"ext": _SCORE_FAMILY, **families}).withColumns(gaps | _formulas())
+    return with_row_statistics(applicants, {"ext": _SCORE_FAMILY, **families}).withColumns(gaps | _formulas(on_zero))
 
 
-def _formulas() -> dict[str, Column]:
+def _formulas(on_zero: OnZero) -> dict[str, Column]:
+    over, over1 = partial(ratio, on_zero=on_zero), partial(smoothed_ratio, on_zero=on_zero)
     return {
         "age_years": days_to_years("days_birth"),
-        "car_to_birth": ratio("own_car_age", as_double("days_birth") * 365),
-        "amt_credit_over1_cnt_children": smoothed_ratio("amt_credit", "cnt_children"),
-        **{f"ext_mean_over1_{divisor}": smoothed_ratio("ext_mean", divisor) for divisor in _SCORE_DIVISORS},
-        **{f"{top}_over_{bottom}": ratio(top, bottom) for bottom, tops in _RATIOS.items() for top in tops},
+        "car_to_birth": over("own_car_age", as_double("days_birth") * 365),
+        "amt_credit_over1_cnt_children": over1("amt_credit", "cnt_children"),
+        **{f"ext_mean_over1_{divisor}": over1("ext_mean", divisor) for divisor in _SCORE_DIVISORS},
+        **{f"{top}_over_{bottom}": over(top, bottom) for bottom, tops in _RATIOS.items() for top in tops},
         **{f"{left}_times_{right}": product(left, right) for left, rights in _PRODUCTS.items() for right in rights},
     }
 
@@ -185,19 +188,27 @@ class ApplicantEncoders:
 
     def matrix_block(self, applicants: DataFrame, null_category: bool = False) -> DataFrame:
         """`block` with an indicator for each value of the uncoded text columns, and the features prefixed."""
-        encoded = self.encode(applicants)
-        texts = text_columns(encoded)
+        return self.described_block(applicants, FeatureOptions(), null_category)[0]
+
+    def described_block(
+        self, applicants: DataFrame, options: FeatureOptions, null_category: bool = False
+    ) -> tuple[DataFrame, list[MatrixColumn]]:
+        """`matrix_block`, and what each of its features stands for."""
+        encoded = self.encode(applicants, options.on_zero)
+        texts, values = text_columns(encoded), self.lookup.values()
         uncoded = [name for name in texts if name not in CODED]
-        indicators = encoding.indicators_for(self.lookup.values(), uncoded, encoded.columns, null_category)
-        return prefix_columns(encoding.one_hot(encoded, indicators).drop(*texts), PREFIX, (APPLICANT, TARGET))
+        indicators = encoding.indicators_for(values, uncoded, encoded.columns, null_category, options.max_indicators)
+        columns = [MatrixColumn(PREFIX + name, APPLICANTS, name) for name in numeric_inputs(encoded)]
+        columns += [MatrixColumn(PREFIX + each.name, APPLICANTS, each.column, each.value) for each in indicators]
+        return prefix_columns(encoding.one_hot(encoded, indicators).drop(*texts), PREFIX, (APPLICANT, TARGET)), columns
 
-    def encode(self, applicants: DataFrame) -> DataFrame:
+    def encode(self, applicants: DataFrame, on_zero: OnZero = "null") -> DataFrame:
         """`block` with the text columns still in place. Fails if an input column is missing."""
         require_columns(applicants.columns, [APPLICANT, *self.inputs], "The batch of applicants")
         labels = [name for name in (APPLICANT, TARGET) if name in applicants.columns]
         frame = on_all_cores(applicants.selectExpr(*map(quoted, [*labels, *self.inputs])), APPLICANT)
         frame = encoding.factorize(self.lookup.attach(frame, MEDIANS, APPLICANT), self.lookup, CODED, APPLICANT)
-        return self.fill_gaps(_with_derived_columns(frame, list(self.inputs))).drop(*_DERIVED_FROM_ONLY)
+        return self.fill_gaps(_with_derived_columns(frame, list(self.inputs), on_zero)).drop(*_DERIVED_FROM_ONLY)
 
     def fill_gaps(self, applicants: DataFrame) -> DataFrame:
         """Impute `ext_std` by its fitted mean."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.history import USUAL, HistoryBlock, shares
-from riskloom.functions.arithmetic import as_double, difference, ratio
+from riskloom.features.options import FeatureOptions
+from riskloom.functions.arithmetic import OnZero, as_double, difference, ratio
 from riskloom.functions.periods import age_buckets
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_below, clean
@@ -63,9 +64,9 @@ def measured_months(statements: DataFrame) -> DataFrame:
     )
 
 
-def measured_cards(statements: DataFrame) -> DataFrame:
+def measured_cards(statements: DataFrame, on_zero: OnZero = "null") -> DataFrame:
     """Cleaned card statements with their derived measures."""
-    derived = {name: ratio(*operands) for name, operands in (_CARD_RATES | _CARD_PROPORTIONS).items()}
+    derived = {name: ratio(*operands, on_zero) for name, operands in (_CARD_RATES | _CARD_PROPORTIONS).items()}
     derived["amt_recivable_balance"] = difference("amt_recivable", "amt_receivable_principal")
     return measured_months(clean(statements, CARD_RULES)).withColumns(derived)
 
@@ -79,18 +80,18 @@ def loan_features(spec: Spec = LOAN_SPEC) -> list[Feature]:
     ]
 
 
-def loan_block(sources: Sources) -> HistoryBlock:
+def loan_block(sources: Sources, options: FeatureOptions = FeatureOptions()) -> HistoryBlock:
     statements = sources.read("pos_balance")
-    statuses = encoding.fit_indicators(statements, text_columns(statements), null_category=True)
+    statuses = options.indicators(statements, text_columns(statements), null_category=True)
     rows = encoding.one_hot(measured_months(statements), statuses)
-    return HistoryBlock(statements, rows, SLICING, loan_features({**LOAN_SPEC, **shares(statuses)}))
+    return HistoryBlock(statements, rows, SLICING, loan_features({**LOAN_SPEC, **shares(statuses)}), statuses)
 
 
-def card_block(sources: Sources) -> HistoryBlock:
+def card_block(sources: Sources, options: FeatureOptions = FeatureOptions()) -> HistoryBlock:
     features = [
         *features_of("cc_pivot_{measure}_{statistic}_{slice}", BUCKETS, CARD_SPEC),
         *features_of("cc_total_{measure}_{statistic}", ["total"], CARD_SPEC),
         Feature("cc_count", "total", "months_balance", "size"),
     ]
     statements = sources.read("cc_balance")
-    return HistoryBlock(statements, measured_cards(statements), SLICING, features)
+    return HistoryBlock(statements, measured_cards(statements, options.on_zero), SLICING, features)

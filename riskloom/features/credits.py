@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.history import USUAL, HistoryBlock, shares
-from riskloom.functions.arithmetic import as_double, difference, ratio
+from riskloom.features.options import FeatureOptions
+from riskloom.functions.arithmetic import OnZero, as_double, difference, ratio
 from riskloom.functions.periods import age_buckets, lookbacks
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_below, clean
@@ -103,27 +104,29 @@ def status_rollup(credits: DataFrame, profiles: DataFrame) -> DataFrame:
     return SLICING.wide(attach(credits, CREDIT, [profiles]), features_of("{measure}_{statistic}", ["all"], _ROLLUP))
 
 
-def measured(credits: DataFrame, reports: DataFrame) -> DataFrame:
+def measured(credits: DataFrame, reports: DataFrame, on_zero: OnZero = "null") -> DataFrame:
     """Cleaned credits with the per-credit summary of their reports, derived measures and their type's mean annuity."""
     means = CategoryLookup(encoding.as_figures(encoding.fit_means(credits, ["credit_type"], ["amt_annuity"])))
     rows = attach(clean(credits, RULES), CREDIT, [reports])
     rows = means.attach(rows, {"credit_type_amt_annuity": ("credit_type", "amt_annuity")}, CREDIT)
     differences = {name: difference(*operands) for name, operands in _DIFFERENCES.items()}
-    return rows.withColumns(differences | {name: ratio(*operands) for name, operands in _RATIOS.items()})
+    return rows.withColumns(differences | {name: ratio(*operands, on_zero) for name, operands in _RATIOS.items()})
 
 
-def indicators(credits: DataFrame) -> list[encoding.Indicator]:
-    """Indicators of every text column but the currency, with null as a category."""
-    columns = text_columns(credits, other_than=["credit_currency"])
-    return encoding.fit_indicators(credits, columns, taken=SPEC, null_category=True)
+def categories(credits: DataFrame) -> list[str]:
+    """The columns that get shares, with null as a category: all text but the currency."""
+    return text_columns(credits, other_than=["credit_currency"])
 
 
-def block(sources: Sources) -> HistoryBlock:
+def block(sources: Sources, options: FeatureOptions = FeatureOptions()) -> HistoryBlock:
     credits, monthly = map(sources.read, TABLES)
-    jobs = [lambda: measured(credits, status_profiles(monthly)), lambda: indicators(credits)]
-    rows, categories = concurrently(sources.spark, jobs)
+    jobs = [
+        lambda: measured(credits, status_profiles(monthly), options.on_zero),
+        lambda: options.indicators(credits, categories(credits), taken=SPEC, null_category=True),
+    ]
+    rows, indicators = concurrently(sources.spark, jobs)
     features = [
-        *features_of("bureau_{measure}_{statistic}", ["all"], {**SPEC, **_ROLLUP, **shares(categories)}),
+        *features_of("bureau_{measure}_{statistic}", ["all"], {**SPEC, **_ROLLUP, **shares(indicators)}),
         *features_of("bureau_{slice}_{measure}_{statistic}", _PARTS, SPEC),
     ]
-    return HistoryBlock(credits, encoding.one_hot(rows, categories), SLICING, features)
+    return HistoryBlock(credits, encoding.one_hot(rows, indicators), SLICING, features, indicators)

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from riskloom.features.catalogue import MatrixColumn
 from riskloom.functions.names import feature_names
 from riskloom.operators.encoding import Indicator
 from riskloom.operators.packed import PackedTable
@@ -34,6 +35,16 @@ class HistoryBlock:
     rows: DataFrame
     slicing: Slicing
     features: Sequence[Feature] = ()
+    indicators: Sequence[Indicator] = ()
+
+    def columns(self, block: str) -> list[MatrixColumn]:
+        """What each feature of `packed` stands for."""
+        names = feature_names(feature.name for feature in self.features)
+        categories = {indicator.name: (indicator.column, indicator.value) for indicator in self.indicators}
+        return [
+            MatrixColumn(name, block, *categories.get(measure, (measure, None)), part, statistic)
+            for name, (_, part, measure, statistic) in zip(names, self.features)
+        ]
 
     def restricted_to(self, applicants: DataFrame) -> "HistoryBlock":
         """The block for these applicants only. Its encodings stay those of the whole history."""

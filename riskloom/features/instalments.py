@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.history import USUAL, HistoryBlock, shares
-from riskloom.functions.arithmetic import difference, positive_part, product, ratio
+from riskloom.features.options import FeatureOptions
+from riskloom.functions.arithmetic import OnZero, difference, positive_part, product, ratio
 from riskloom.functions.periods import lookbacks
 from riskloom.operators import encoding
 from riskloom.operators.columns import text_columns
 from riskloom.operators.ordered import first_rows, number_rows
 from riskloom.operators.slices import EVERY_ROW, Feature, Slicing, Spec, features_of
+from riskloom.runtime import checkpoint
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, LOAN, ROW_NO
 
@@ -44,7 +46,7 @@ def _with_age(payments: DataFrame) -> DataFrame:
     return payments.withColumn(_AGE, F.coalesce(-F.col("days_instalment"), F.lit(math.inf)))
 
 
-def measured(payments: DataFrame) -> DataFrame:
+def measured(payments: DataFrame, on_zero: OnZero = "null") -> DataFrame:
     """Add the per-payment measures. `dpd` is the days past due, and `dpd_bool` its positive part, not a flag."""
     days_past_due = difference("days_entry_payment", "days_instalment")
     shortfall = difference("amt_instalment", "amt_payment")
@@ -53,8 +55,8 @@ def measured(payments: DataFrame) -> DataFrame:
             "dpd": days_past_due,
             "dpd_bool": positive_part(days_past_due),
             "payment_diff": shortfall,
-            "payment_perc": ratio("amt_instalment", "amt_payment"),
-            "amt_payment_dpd_perc": ratio("amt_payment", days_past_due),
+            "payment_perc": ratio("amt_instalment", "amt_payment", on_zero),
+            "amt_payment_dpd_perc": ratio("amt_payment", days_past_due, on_zero),
             "payment_diff_dpd_product": product(shortfall, days_past_due) / 30,
         }
     )
@@ -94,8 +96,9 @@ def matrix_features(spec: Spec = SPEC) -> list[Feature]:
     ]
 
 
-def block(sources: Sources) -> HistoryBlock:
+def block(sources: Sources, options: FeatureOptions = FeatureOptions()) -> HistoryBlock:
     payments = sources.read("inst_records")
-    categories = encoding.fit_indicators(payments, text_columns(payments), null_category=True)
-    rows = encoding.one_hot(measured(with_changes(payments)), categories)
-    return HistoryBlock(payments, rows, SLICING, matrix_features({**SPEC, **shares(categories)}))
+    categories = options.indicators(payments, text_columns(payments), null_category=True)
+    # The aggregation reads its rows in several branches, so they are ordered once and kept in the shared folder.
+    rows = encoding.one_hot(measured(checkpoint(with_changes(payments)), options.on_zero), categories)
+    return HistoryBlock(payments, rows, SLICING, matrix_features({**SPEC, **shares(categories)}), categories)

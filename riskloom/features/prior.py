@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.features.applicants import NEVER
 from riskloom.features.history import USUAL, HistoryBlock, shares
-from riskloom.functions.arithmetic import smoothed_ratio
+from riskloom.features.options import FeatureOptions
+from riskloom.functions.arithmetic import OnZero, smoothed_ratio
 from riskloom.functions.periods import lookbacks
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import blank_equal, clean
@@ -59,9 +60,10 @@ SPEC = {
 }
 
 
-def cleaned(prior_apps: DataFrame) -> DataFrame:
+def cleaned(prior_apps: DataFrame, on_zero: OnZero = "null") -> DataFrame:
     """Prior applications with placeholder days blanked and the amount ratios added."""
-    return clean(prior_apps, RULES).withColumns({name: smoothed_ratio(*operands) for name, operands in RATIOS.items()})
+    ratios = {name: smoothed_ratio(*operands, on_zero) for name, operands in RATIOS.items()}
+    return clean(prior_apps, RULES).withColumns(ratios)
 
 
 def with_outcomes(sources: Sources) -> DataFrame:
@@ -76,17 +78,16 @@ def mean_encodings(sources: Sources) -> DataFrame:
     return encoding.fit_means(with_outcomes(sources), ENCODED_CATEGORIES, ENCODED_MEASURES)
 
 
-def measured(sources: Sources) -> DataFrame:
+def measured(sources: Sources, on_zero: OnZero = "null") -> DataFrame:
     """Cleaned prior applications with their mean encodings. Outcomes are joined only to fit those."""
     means = CategoryLookup(encoding.as_figures(mean_encodings(sources)))
-    return cleaned(means.attach(sources.read("prior_apps"), _ENCODINGS, LOAN))
+    return cleaned(means.attach(sources.read("prior_apps"), _ENCODINGS, LOAN), on_zero)
 
 
-def block(sources: Sources) -> HistoryBlock:
+def block(sources: Sources, options: FeatureOptions = FeatureOptions()) -> HistoryBlock:
     raw = sources.read("prior_apps")
-    rows, categories = concurrently(
-        sources.spark, [lambda: measured(sources), lambda: encoding.fit_indicators(raw, text_columns(raw), taken=SPEC)]
-    )
+    jobs = [lambda: measured(sources, options.on_zero), lambda: options.indicators(raw, text_columns(raw), taken=SPEC)]
+    rows, categories = concurrently(sources.spark, jobs)
     template = "{slice}_{measure}_{statistic}"
     features = features_of(template, SLICING.slices, SPEC) + features_of(template, ["prev"], shares(categories))
-    return HistoryBlock(raw, encoding.one_hot(rows, categories), SLICING, features)
+    return HistoryBlock(raw, encoding.one_hot(rows, categories), SLICING, features, categories)

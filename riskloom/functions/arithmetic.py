@@ -15,6 +15,7 @@ from riskloom.functions.names import quoted
 from riskloom.functions.text import parse_double
 
 Operand = Column | str
+OnZero = Literal["null", "inf"]
 
 
 def as_double(operand: Operand) -> Column:
@@ -27,20 +28,23 @@ def nan_to_null(value: Operand) -> Column:
     return F.nanvl(as_double(value), F.lit(None))
 
 
-def ratio(numerator: Operand, denominator: Operand, on_zero: Literal["null", "inf"] = "null") -> Column:
-    """Divide. A zero divisor gives null, or with `on_zero="inf"` the numerator's infinity (0/0 stays null)."""
+def ratio(numerator: Operand, denominator: Operand, on_zero: OnZero = "null") -> Column:
+    """Divide. A zero divisor gives null, or with `on_zero="inf"` the numerator's infinity.
+
+    Zero over zero is null either way, and so is one infinity over another.
+    """
     top, bottom = as_double(numerator), as_double(denominator)
     quotient = F.try_divide(top, bottom)
     if on_zero == "null":
         return quotient
     if on_zero == "inf":
-        return F.when((bottom == 0) & (top != 0), top * math.inf).otherwise(quotient)
+        return F.when((bottom == 0) & (top != 0), top * math.inf).otherwise(nan_to_null(quotient))
     raise ValueError(f"on_zero must be 'null' or 'inf', not {on_zero!r}")
 
 
-def smoothed_ratio(numerator: Operand, denominator: Operand) -> Column:
+def smoothed_ratio(numerator: Operand, denominator: Operand, on_zero: OnZero = "null") -> Column:
     """Divide by the denominator plus one, for counts and amounts that are often zero."""
-    return ratio(numerator, as_double(denominator) + 1)
+    return ratio(numerator, as_double(denominator) + 1, on_zero)
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

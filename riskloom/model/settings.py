@@ -1,6 +1,6 @@
 """Training settings and the three presets."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 SEED = 1024
 FOLD_COUNT = 5
@@ -8,90 +8,55 @@ FOLD_COUNT = 5
 
 @dataclass(frozen=True)
 class Settings:
-    """How one boosted-tree model is trained.
+    """How one boosted-tree model is trained. Every round grows one tree on the gradients that the last one left.
 
     Attributes:
-        learning_rate: The factor on every tree's output.
-        column_share: The share of inputs that each split may choose from.
+        learning_rate: The factor on the output of every tree after the first.
+        column_share: The share of inputs that each split chooses from, drawn anew from all of them.
         row_share: The share of rows that each tree is grown on.
         max_leaves: Trees grow level by level, as deep as this and `max_depth` allow.
-        min_split_gain: A split must lower the regularised loss by more than this.
-        min_leaf_weight: The least sum of p(1-p) that a leaf may hold.
-        l1: Shrinks each leaf's gradient sum towards zero.
-        l2: Is added to each leaf's weight.
+        min_leaf_rows: The fewest rows that a leaf may hold.
         max_bins: The most thresholds considered for an input.
         max_rounds: The most trees.
         patience: Stop after this many trees without a better held-out AUC. None grows all `max_rounds`.
-        trees_per_pass: Trees grown side by side from the same gradients, sharing their passes over the data. 1 is
-            classic boosting. Keep `trees_per_pass * learning_rate` below 1, or a pass overshoots.
-        inputs_per_pass: A table with more inputs than this is screened before every pass, and the trees choose
-            among the most promising and a random draw of the rest.
     """
 
     learning_rate: float
     column_share: float
     row_share: float
     max_leaves: int
-    min_split_gain: float
-    min_leaf_weight: float
-    l1: float
-    l2: float
+    min_leaf_rows: int
     max_depth: int = 8
     max_bins: int = 255
     max_rounds: int = 20_000
     patience: int | None = 200
-    trees_per_pass: int = 25
-    inputs_per_pass: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.trees_per_pass, self.depth, 1 if self.patience is None else self.patience) < 1:
-            raise ValueError("Rounds, patience, trees per pass and depth must be at least 1")
+        if min(self.max_rounds, self.depth, 1 if self.patience is None else self.patience) < 1:
+            raise ValueError("Rounds, patience and depth must be at least 1")
 
     @property
     def depth(self) -> int:
         return min(self.max_depth, self.max_leaves.bit_length() - 1)
 
 
-# Tuned values. 0 is slow and strongly regularised, 1 samples lightly, 2 is a faster 0 with row sampling.
-_CAUTIOUS = Settings(
-    learning_rate=0.01,
-    column_share=0.1256817,
-    row_share=1.0,
-    max_leaves=35,
-    min_split_gain=0.0970906,
-    min_leaf_weight=9.4201232,
-    l1=4.8298835,
-    l2=4.2370984,
-)
+# Tuned values. 0 takes small steps on few columns, 1 samples lightly and has large leaves, 2 is a faster 0.
 PRESETS = (
-    _CAUTIOUS,
-    Settings(
-        learning_rate=0.015,
-        column_share=0.9497036,
-        row_share=0.8715623,
-        max_leaves=35,
-        min_split_gain=0.0222415,
-        min_leaf_weight=39.3259775,
-        l1=0.0415455,
-        l2=0.0735294,
-    ),
-    replace(_CAUTIOUS, learning_rate=0.02, row_share=0.9673965, max_leaves=34),
+    Settings(learning_rate=0.01, column_share=0.1256817, row_share=1.0, max_leaves=35, min_leaf_rows=38),
+    Settings(learning_rate=0.015, column_share=0.9497036, row_share=0.8715623, max_leaves=35, min_leaf_rows=158),
+    Settings(learning_rate=0.02, column_share=0.1256817, row_share=0.9673965, max_leaves=34, min_leaf_rows=38),
 )
 
-# Few, bold steps, and leaves small enough for a trial run: a usable model in two passes, for exploration.
-QUICK = replace(
-    _CAUTIOUS,
-    learning_rate=0.08,
+# Few, bold steps with small trees: a usable model in seconds, for exploration.
+QUICK = Settings(
+    learning_rate=0.3,
     column_share=0.3,
     row_share=0.8,
-    max_leaves=16,
-    min_leaf_weight=2.0,
-    l1=0.0,
+    max_leaves=8,
+    min_leaf_rows=25,
     max_bins=32,
     max_rounds=20,
     patience=None,
-    trees_per_pass=10,
-    inputs_per_pass=100,
 )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import clean_text, feature_names, quoted
-from riskloom.operators.joins import CategoryLookup
+from riskloom.operators.joins import CategoryLookup, join_by_size
 from riskloom.operators.ordered import number_rows, running_totals
 from riskloom.runtime import checkpoint, small_frame
 
@@ -21,8 +21,6 @@ SORTED_CODE, FIRST_SEEN_CODE = "sorted_code", "first_seen_code"
 NULL_CATEGORY = "nan"
 # The code of a null or unseen value.
 NO_CODE = -1
-# Every indicator is a column. Beyond this many a table cannot be planned, so fitting fails instead.
-MAX_INDICATORS = 10_000
 
 
 class Indicator(NamedTuple):
@@ -122,25 +120,36 @@ def as_figures(fitted: DataFrame) -> DataFrame:
 
 
 def fit_indicators(
-    frame: DataFrame, columns: Sequence[str], taken: Iterable[str] = (), null_category: bool = False
+    frame: DataFrame,
+    columns: Sequence[str],
+    taken: Iterable[str] = (),
+    null_category: bool = False,
+    limit: int | None = None,
 ) -> list[Indicator]:
     """The indicators of the values that occur in the frame; see `indicators_for`."""
     if not columns:
         return []
-    return indicators_for(category_values(frame, columns).distinct(), columns, [*frame.columns, *taken], null_category)
+    values = category_values(frame, columns).distinct()
+    return indicators_for(values, columns, [*frame.columns, *taken], null_category, limit)
 
 
 def indicators_for(
-    values: DataFrame, columns: Sequence[str], taken: Iterable[str] = (), null_category: bool = False
+    values: DataFrame,
+    columns: Sequence[str],
+    taken: Iterable[str] = (),
+    null_category: bool = False,
+    limit: int | None = None,
 ) -> list[Indicator]:
     """One indicator `<column>_<value>` per row of `values`, by column and then in code point order.
 
     With `null_category`, each column also gets `<column>_nan` for its nulls, whether or not it has any. Names are
-    cleaned, and distinct from one another and from those `taken`.
+    cleaned, and distinct from one another and from those `taken`. Every value becomes a column, so a caller may set a
+    `limit` beyond which this fails. `set_indicators` makes no columns, and takes any number of values.
     """
-    found = values.where(F.col("column_name").isin(*columns)).select(*CATEGORY).limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(columns)} hold over {MAX_INDICATORS} values; use codes or mean encodings")
+    values = values.where(F.col("column_name").isin(*columns)).select(*CATEGORY)
+    found = values.collect() if limit is None else values.take(limit + 1)
+    if limit is not None and len(found) > limit:
+        raise ValueError(f"{', '.join(columns)} hold over {limit} values; use codes or mean encodings")
     choices = []
     for column in columns:
         texts = sorted(row.value for row in found if row.column_name == column)
@@ -156,6 +165,19 @@ def one_hot(frame: DataFrame, indicators: Iterable[Indicator]) -> DataFrame:
     return frame.select("*", *(indicator.expression().alias(indicator.name) for indicator in indicators))
 
 
+def set_indicators(frame: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """One-hot encoding in sparse form: per `row_id`, the `column_name`, `value` and `position` of each 1.
+
+    Positions count from 0 in the order of `indicators_for`. The vocabulary stays a table, which the rows are joined to.
+    """
+    values = category_values(frame, columns, [row_id])
+    distinct = checkpoint(values.select(*CATEGORY).distinct())
+    ordered = distinct.withColumn("_column", F.array_position(F.lit(list(columns)), F.col("column_name")))
+    numbered = number_rows(ordered, [], ["_column", "value"], "_number")
+    positions = numbered.select(*CATEGORY, (F.col("_number") - 1).cast("int").alias("position"))
+    return join_by_size(values, positions, CATEGORY, "inner", row_id)
+
+
 def name_collisions(raw_names: DataFrame) -> DataFrame:
     """Per distinct `raw_name`: its `clean_name`, and whether that `collides` with another's, ASCII case aside."""
     names = raw_names.select("raw_name").distinct().withColumn("clean_name", clean_text(F.col("raw_name")))

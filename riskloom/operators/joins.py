@@ -22,16 +22,16 @@ def attach(spine: DataFrame, key: str, sides: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_salted(
-    frame: DataFrame, side: DataFrame, on: Sequence[str], how: str, row_id: str, keys_from: DataFrame | None = None
+    frame: DataFrame, side: DataFrame, on: Sequence[str], how: str, row_id: str, salting: Salting | None = None
 ) -> DataFrame:
     """Join a side that is unique on the keys but of any size, although one key may hold most of the frame's rows.
 
-    Only large keys are split, and only their side rows copied. `keys_from` is a cheaper frame with the same keys, in
-    which to look for them. The frame's columns stay first.
+    Only large keys are split, and only their side rows copied. A `salting` that is known already spares
+    sampling the frame for them. The frame's columns stay first.
     """
     # Salts follow from a hash of the keys, which depends on their types.
     side = side.withColumns({key: F.col(quoted(key)).cast(frame.schema[key].dataType) for key in on})
-    salting = Salting(frame if keys_from is None else keys_from, on)
+    salting = salting or Salting(frame, on)
     return _columns_first(frame, salting.split(frame, row_id).join(salting.copy(side), [*on, SALT], how).drop(SALT))
 
 
@@ -95,5 +95,5 @@ class CategoryLookup:
             if self._is_small:
                 result = result.join(F.broadcast(side), column, "left")
             else:
-                result = join_salted(result, side, [column], "left", row_id, keys_from=frame)
+                result = join_salted(result, side, [column], "left", row_id, Salting(frame, [column]))
         return result.selectExpr(*map(quoted, [*frame.columns, *outputs]))

@@ -7,11 +7,11 @@ rows that lack either are left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_by_size
-from riskloom.operators.ordered import running_totals
+from riskloom.operators.ordered import accumulate
 from riskloom.operators.ranking import FOLD
 from riskloom.runtime import checkpoint
 
@@ -30,22 +30,15 @@ def with_pooled_fold(scored: DataFrame) -> DataFrame:
     return scored.withColumn(FOLD, F.explode(F.array(FOLD, F.lit(POOLED))))
 
 
-def _classes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def _thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `pos` and `neg` rows at each distinct score, accumulated, and `step_through`, its place from the top."""
     known = scored.where(f"{SCORE} IS NOT NULL AND {LABEL} IS NOT NULL")
-    return known.selectExpr(*by, f"-double({SCORE}) AS _descent", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
-
-
-def _thresholds(classes: DataFrame, by: Sequence[str], **more_amounts: Column) -> DataFrame:
-    counts = running_totals(classes, by, "_descent", {"pos": F.col("pos"), "neg": F.col("neg"), **more_amounts})
+    classes = known.selectExpr(*by, f"-double({SCORE}) AS _descent", f"{LABEL} AS pos", f"1 - {LABEL} AS neg")
+    steps = checkpoint(classes.groupBy(*by, "_descent").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    counts = accumulate(steps.withColumn("step", F.lit(1)), by, "_descent", ["pos", "neg", "step"])
     return counts.selectExpr("*", "0D - _descent AS threshold")
 
 
-def _numbered_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """With `step_through`, which counts the distinct scores from the top."""
-    steps = _classes(scored, by).groupBy(*by, "_descent").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return _thresholds(checkpoint(steps), by, step=F.lit(1))
-
-
 def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `row_count`, `positives`, `negatives`, `distinct_count`, `auc` and `average_precision`.
 
@@ -53,7 +46,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     precision-recall curve, null without positives.
     """
     return (
-        _thresholds(_classes(scored, by), by)
+        _thresholds(scored, by)
         .groupBy(*by)
         .agg(
             F.expr("sum(pos + neg) AS row_count"),
@@ -76,7 +69,7 @@ def _curve_points(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, every `point` of the curve with its `threshold`, `fpr` and `tpr`, and the curve's `auc`."""
-    thresholds = _numbered_thresholds(scored, by)
+    thresholds = _thresholds(scored, by)
     rates = [F.expr("try_divide(false_alarms, neg_total) AS fpr"), F.expr("try_divide(hits, pos_total) AS tpr")]
     points = _curve_points(thresholds, by).select(*by, "point", "threshold", *rates)
     return join_by_size(points, thresholds.groupBy(*by).agg(F.expr(f"{_AUC} AS auc")), by, "left", "point")
@@ -86,7 +79,7 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     """Per group, every `point` of the curve with its `threshold`, `precision` and `recall`."""
     precision = F.expr("coalesce(try_divide(hits, hits + false_alarms), 1D) AS precision")
     recall = F.expr("try_divide(hits, pos_total) AS recall")
-    points = _curve_points(_numbered_thresholds(scored, by), by)
+    points = _curve_points(_thresholds(scored, by), by)
     return points.select(*by, "point", "threshold", precision, recall)
 
 
@@ -104,7 +97,7 @@ def fold_summary(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def risk_deciles(scored: DataFrame) -> DataFrame:
     """Default rate and captured defaults per `decile` of the mean rank. Ties share a decile, and 10 is riskiest."""
-    ranked = _thresholds(_classes(scored, []), []).selectExpr(
+    ranked = _thresholds(scored, []).selectExpr(
         "*",
         "pos_total + neg_total AS n",
         "2 * (pos_total + neg_total - pos_through - neg_through) + pos + neg + 1 AS twice_rank",

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from riskloom.functions.arrays import literal_array
 from riskloom.operators.skew import SAMPLES_PER_PORTION, is_among, sample_portions
+from riskloom.runtime import checkpoint
 
 _PLACE, _RANGE, _IS_CUT = "_place", "_range", "_is_cut"
 
@@ -106,10 +107,16 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: str, amounts: M
 
     Each amount gives three columns: `<name>` at the value, `<name>_through` up to and including it, and
     `<name>_total` for the group. Ties are added up before the shuffle, so a value that most rows share costs no
-    more than any other. `frame` is read several times, so checkpoint it first if it is costly.
+    more than any other. `frame` is read once: all else comes from these sums, which are kept in the shared folder.
     """
-    ranges = _Ranges(frame, keys, [order])
-    labelled = ranges.label(frame)
+    sums = checkpoint(frame.groupBy(*keys, order).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())))
+    return accumulate(sums, keys, order, list(amounts))
+
+
+def accumulate(sums: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """`running_totals` of a stored table that already has one row per group and value of `order`."""
+    ranges = _Ranges(sums, keys, [order])
+    labelled = ranges.label(sums)
     within, across = ranges.within().orderBy(order), ranges.across()
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -121,11 +128,11 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: str, amounts: M
         carried[f"_{total}"] = amount.over(across.rowsBetween(*everything))
         mended |= {through: F.col(through) + F.zeroifnull(f"_{name}_before"), total: F.coalesce(f"_{total}", total)}
 
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    totals = labelled.groupBy(*keys, _RANGE, order).agg(*sums).withColumns(local)
+    totals = labelled.withColumns(local)
     if ranges.cuts:
-        totals = ranges.carry(totals, ranges.summarise(labelled, sums), carried).withColumns(mended)
-    return totals.drop(*carried, _RANGE)
+        summaries = ranges.summarise(labelled, [F.sum(name).alias(name) for name in amounts])
+        totals = ranges.carry(totals, summaries, carried).withColumns(mended)
+    return totals.drop(*carried, _RANGE, _IS_CUT)
 
 
 def first_rows(

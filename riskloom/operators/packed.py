@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arithmetic import OnZero, ratio
 from riskloom.functions.arrays import gather, literal_array, read_each
 from riskloom.functions.names import quoted
 from riskloom.operators.columns import numeric_columns, require_columns
@@ -47,14 +48,6 @@ class PackedTable:
         cells = (f"get({FEATURES}, {at}) AS {quoted(name)}" for at, name in enumerate(self.names))
         return self.frame.selectExpr(*self.frame.drop(FEATURES).columns, *cells)
 
-    def to_frame(self) -> DataFrame:
-        """A frame that carries the names in its schema, and so can be stored."""
-        return self.frame.withMetadata(FEATURES, {"names": self.names})
-
-    @classmethod
-    def from_frame(cls, frame: DataFrame) -> "PackedTable":
-        return cls(frame.withMetadata(FEATURES, {}), frame.schema[FEATURES].metadata["names"])
-
     def where(self, condition: Column) -> "PackedTable":
         return PackedTable(self.frame.where(condition), self.names)
 
@@ -81,18 +74,19 @@ class PackedTable:
         names = [name for table in (self, *sides) for name in table.names]
         return PackedTable(joined.withColumn(FEATURES, F.concat(FEATURES, *arrays)).drop(*parts), names)
 
-    def ratios(self, ratios: Sequence[Ratio]) -> "PackedTable":
-        """Only the ratios, which are null for a zero divisor."""
-        return self._with(self._quotients(ratios), [ratio.name for ratio in ratios])
+    def ratios(self, ratios: Sequence[Ratio], on_zero: OnZero = "null") -> "PackedTable":
+        """Only the ratios."""
+        return self._with(self._quotients(ratios, on_zero), [each.name for each in ratios])
 
-    def with_ratios(self, ratios: Sequence[Ratio]) -> "PackedTable":
+    def with_ratios(self, ratios: Sequence[Ratio], on_zero: OnZero = "null") -> "PackedTable":
         """The features, then the ratios."""
-        return self._with(F.concat(FEATURES, self._quotients(ratios)), [*self.names, *(r.name for r in ratios)])
+        names = [*self.names, *(each.name for each in ratios)]
+        return self._with(F.concat(FEATURES, self._quotients(ratios, on_zero)), names)
 
-    def _quotients(self, ratios: Sequence[Ratio]) -> Column:
+    def _quotients(self, ratios: Sequence[Ratio], on_zero: OnZero) -> Column:
         pairs = zip(self.places(r.numerator for r in ratios), self.places(r.denominator for r in ratios))
         addresses = literal_array([{"top": a, "bottom": b} for a, b in pairs], "array<struct<top: int, bottom: int>>")
-        return read_each(FEATURES, addresses, lambda features, at: F.try_divide(features[at.top], features[at.bottom]))
+        return read_each(FEATURES, addresses, lambda cells, at: ratio(cells[at.top], cells[at.bottom], on_zero))
 
     def _with(self, features: Column, names: list[str]) -> "PackedTable":
         return PackedTable(self.frame.withColumn(FEATURES, features), names)

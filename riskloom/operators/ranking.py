@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_salted
-from riskloom.operators.ordered import number_rows, running_totals
+from riskloom.operators.ordered import accumulate, number_rows
+from riskloom.operators.skew import Salting
+from riskloom.runtime import checkpoint
 
 PCT_RANK, FOLD = "pct_rank", "fold"
 
@@ -16,10 +18,13 @@ def percentile_rank(frame: DataFrame, row_id: str, score: str, by: Sequence[str]
 
     Rows are ranked within each combination of the non-null `by` columns. A null score has a null rank. Ranks are
     worked out per distinct score and joined back with a salt, so a score that most rows share stays spread out.
+    `frame` is read twice: to count its scores, and for that join.
     """
-    counts = running_totals(frame.where(F.isnotnull(score)), by, score, {"n": F.lit(1)})
-    ranks = counts.selectExpr(*by, score, f"(n_through - (n - 1) / 2) / n_total AS {PCT_RANK}")
-    return join_salted(frame, ranks, [*by, score], "left", row_id)
+    keys = [*by, score]
+    counts = checkpoint(frame.groupBy(*keys).agg(F.count("*").alias("n")))
+    totals = accumulate(counts.where(F.isnotnull(score)), by, score, ["n"])
+    ranks = totals.selectExpr(*keys, f"(n_through - (n - 1) / 2) / n_total AS {PCT_RANK}")
+    return join_salted(frame, ranks, keys, "left", row_id, Salting(counts, keys, counted="n"))
 
 
 def rank_blend(scores: DataFrame, row_id: str, score: str, scorer: str) -> DataFrame:

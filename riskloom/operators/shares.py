@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import literal_array
-from riskloom.operators.encoding import CATEGORY, Indicator, category_values
+from riskloom.operators.encoding import CATEGORY, NULL_CATEGORY, category_values
+from riskloom.operators.joins import join_by_size
+from riskloom.runtime import checkpoint, small_frame
 
 
 def observed_shares(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -16,9 +17,15 @@ def observed_shares(frame: DataFrame, keys: Sequence[str], columns: Sequence[str
     return counts.join(totals, list(keys)).select(*keys, *CATEGORY, F.expr("_rows / _all_rows AS share"))
 
 
-def indicator_shares(frame: DataFrame, key: str, indicators: Sequence[Indicator]) -> DataFrame:
-    """Per entity and `indicator`, named `<column>_<value>` with the raw value: its `share`, which may be 0."""
-    names = literal_array([f"{each.column}_{each.value}" for each in indicators], "array<string>")
-    means = frame.groupBy(key).agg(F.array(*(F.avg(each.expression()) for each in indicators)).alias("_shares"))
-    shares = means.select(key, F.posexplode("_shares").alias("_at", "share"))
-    return shares.select(key, F.get(names, "_at").alias("indicator"), "share")
+def indicator_shares(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per entity and `indicator`, named `<column>_<value>` with the raw value: its `share`, which may be 0.
+
+    Every entity gets all values that the frame holds, and `<column>_nan` for nulls. There may be any number of them.
+    """
+    filled = frame.fillna(NULL_CATEGORY, list(columns))
+    observed = checkpoint(observed_shares(filled, [key], columns))
+    nulls = small_frame(frame.sparkSession, [(c, NULL_CATEGORY) for c in columns], "column_name string, value string")
+    vocabulary = observed.select(*CATEGORY).union(nulls).distinct()
+    wanted = join_by_size(observed.select(key, "column_name").distinct(), vocabulary, ["column_name"], "inner", key)
+    shares = wanted.join(observed, [key, *CATEGORY], "left").fillna(0.0, "share")
+    return shares.select(key, F.concat_ws("_", *CATEGORY).alias("indicator"), "share")

@@ -20,8 +20,8 @@ _MIN_PORTION_ROWS = 500
 _MAX_PORTIONS = 32_768
 
 
-def _portion_count(frame: DataFrame) -> int:
-    return min(_PORTIONS_PER_TASK * parallelism(frame.sparkSession), _MAX_PORTIONS)
+def _portion_rows(frame: DataFrame, row_count: int) -> float:
+    return max(row_count / min(_PORTIONS_PER_TASK * parallelism(frame.sparkSession), _MAX_PORTIONS), _MIN_PORTION_ROWS)
 
 
 def sample_portions(frame: DataFrame) -> list[Row]:
@@ -29,8 +29,7 @@ def sample_portions(frame: DataFrame) -> list[Row]:
     row_count = frame.count()
     if row_count <= _MIN_PORTION_ROWS:
         return []
-    portion = max(row_count / _portion_count(frame), _MIN_PORTION_ROWS)
-    return frame.sample(SAMPLES_PER_PORTION / portion, seed=0).collect()
+    return frame.sample(SAMPLES_PER_PORTION / _portion_rows(frame, row_count), seed=0).collect()
 
 
 def is_among(number: str, values: Iterable[int]) -> Column:
@@ -42,13 +41,19 @@ def is_among(number: str, values: Iterable[int]) -> Column:
 class Salting:
     """How many ways to split each key of a frame: once per portion that it fills, so most keys are not split at all.
 
-    The sample only sets these numbers. Whatever they are, salted joins and aggregates give the same rows.
+    These numbers come from a sample, or from the column `counted` if the frame holds each key's row count already.
+    Whatever they are, salted joins and aggregates give the same rows.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
+    def __init__(self, frame: DataFrame, keys: Sequence[str], counted: str | None = None):
         hashed = f"xxhash64({', '.join(map(quoted, keys))})"
-        sample = Counter(row[0] for row in sample_portions(frame.selectExpr(hashed))).most_common()
-        ways = {key: math.ceil(count / SAMPLES_PER_PORTION) for key, count in sample if count > SAMPLES_PER_PORTION}
+        if counted:
+            portion = _portion_rows(frame, frame.agg(F.sum(counted)).first()[0] or 0)
+            sizes = frame.where(F.col(counted) > portion).selectExpr(hashed, counted).collect()
+        else:
+            portion = SAMPLES_PER_PORTION
+            sizes = Counter(row[0] for row in sample_portions(frame.selectExpr(hashed))).most_common()
+        ways = {key: math.ceil(count / portion) for key, count in sizes if count > portion}
         self.is_large = is_among(hashed, ways)
         self._ways = F.lit(1)
         if ways:

@@ -40,6 +40,8 @@ _AGGREGATES = {
     "last": "max_by({value}, if({value} IS NULL, NULL, {order}))",
 }
 _ZERO_WITHOUT_VALUES = ("size", "count", "nunique", "sum")
+# Infinite values can leave these undefined. They are then null, never NaN.
+_ARITHMETIC = ("sum", "mean", "std", "var")
 
 _SLICE_NO, _LANE, _MEMBERSHIP = "_slice_no", "_lane", "_membership"
 # How many measures of each kind a lane holds. Together their buffers stay below Spark's limit of 100 fields.
@@ -72,6 +74,11 @@ def _figure(measure: str, statistic: str) -> str:
     return quoted(f"{measure}_{statistic}")
 
 
+def _finished(figure: str, statistic: str) -> str:
+    filled = f"coalesce({figure}, 0)" if statistic in _ZERO_WITHOUT_VALUES else figure
+    return f"nanvl({filled}, NULL)" if statistic in _ARITHMETIC else filled
+
+
 def _doubles(terms: Iterable[str]) -> str:
     return f"array({', '.join(f'double({term})' for term in terms)})"
 
@@ -202,6 +209,8 @@ class Slicing:
         formula = self._formula(feature.statistic, value, row=f"if({condition}, 1, NULL)")
         if feature.statistic in _ZERO_WITHOUT_VALUES and not self.keep_empty and condition != EVERY_ROW:
             formula = f"if(count_if({condition}) > 0, {formula}, NULL)"
+        if feature.statistic in _ARITHMETIC:
+            formula = f"nanvl({formula}, NULL)"
         return F.expr(f"{formula} AS {quoted(feature.name)}")
 
     def _formula(self, statistic: str, value: str, row: str = "1") -> str:
@@ -228,8 +237,8 @@ class Slicing:
         if self.keep_empty:
             absent = members.groupBy(self.key).agg(F.expr(f"~bit_or({_MEMBERSHIP}) AS {_MEMBERSHIP}"))
             summary = summary.unionByName(lanes.repeat(self._per_slice(absent)), allowMissingColumns=True)
-        zeros = [ROW_COUNT, *(f"{slot}_{s}" for slot, s in pairs if s in _ZERO_WITHOUT_VALUES)]
-        return summary.withColumns({name: F.zeroifnull(name) for name in zeros})
+        figures = (f"{_finished(_figure(slot, s), s)} AS {_figure(slot, s)}" for slot, s in pairs)
+        return summary.selectExpr(*group, f"zeroifnull({ROW_COUNT}) AS {ROW_COUNT}", *figures)
 
     def _distinct_counts(self, dealt: DataFrame, slots: Sequence[str]) -> DataFrame:
         """Exact distinct counts. A value is shuffled once, by its own hash, however many slices it occurs in."""

@@ -1,6 +1,7 @@
 """The feature build: from the source tables to one wide row per applicant."""
 
-import math
+import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,129 +11,169 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import __version__
-from riskloom.features import applicants, balances, credits, cross_table, instalments, prior, recent_loans
+from riskloom.features import applicants, balances, catalogue, credits, cross_table, instalments, prior, recent_loans
+from riskloom.features.catalogue import MatrixColumn
 from riskloom.features.history import HistoryBlock
-from riskloom.functions.names import not_listed
+from riskloom.features.options import FeatureOptions
 from riskloom.operators import encoding
-from riskloom.operators.columns import LABELLED, SPLIT, UNLABELLED, split_by_label, stack
+from riskloom.operators.columns import LABELLED, SPLIT, UNLABELLED, split_by_label
 from riskloom.operators.joins import CategoryLookup
-from riskloom.operators.packed import PackedTable
+from riskloom.operators.packed import FEATURES, PackedTable
 from riskloom.runtime import checkpoint, concurrently
 from riskloom.sources.catalog import Sources
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, OUTCOME_TABLES, REQUIRED_TABLES, TARGET
 from riskloom.sources.stored import StoredTable, fingerprint
 
+_log = logging.getLogger(__name__)
+
 
 class BlockSource(NamedTuple):
+    block: str
     tables: Sequence[str]
-    define: Callable[[Sources], HistoryBlock]
+    define: Callable[[Sources, FeatureOptions], HistoryBlock]
 
 
 HISTORY_BLOCKS = {
-    "credit_history": BlockSource(credits.TABLES, credits.block),
-    "prior_apps": BlockSource(prior.TABLES, prior.block),
-    "pos_balance": BlockSource(["pos_balance"], balances.loan_block),
-    "inst_records": BlockSource(["inst_records"], instalments.block),
-    "cc_balance": BlockSource(["cc_balance"], balances.card_block),
+    "credit_history": BlockSource(catalogue.CREDITS, credits.TABLES, credits.block),
+    "prior_apps": BlockSource(catalogue.PRIOR_APPLICATIONS, prior.TABLES, prior.block),
+    "pos_balance": BlockSource(catalogue.LOAN_BALANCES, ["pos_balance"], balances.loan_block),
+    "inst_records": BlockSource(catalogue.INSTALMENTS, ["inst_records"], instalments.block),
+    "cc_balance": BlockSource(catalogue.CARDS, ["cc_balance"], balances.card_block),
 }
 # This block joins after the cross-table ratios, and so gets none.
-_RECENT_LOANS = {"recent_loans": BlockSource(["inst_records"], recent_loans.block)}
+_RECENT_LOANS = {"recent_loans": BlockSource(catalogue.RECENT_LOANS, ["inst_records"], recent_loans.block)}
 # On thousands of numeric features, dictionaries double the time to write and save little space.
 _WIDE_PARQUET = {"parquet.enable.dictionary": "false"}
-_MIN_CELLS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The written feature matrix: the id, `target` and float features of every applicant.
+    """The written feature matrix.
 
     Attributes:
-        packed: All applicants, in the form that training reads.
-        labelled: The applicants with a target, a column per feature.
-        unlabelled: The others, with the same columns.
+        table: Every applicant's id, `target`, float features and `split`, as read back.
+        columns: What each of its features stands for.
+        unpruned: The same applicants before the drop list, packed. It is joined from the stored blocks when read.
+        dropped: For each distinct entry of the drop list, the features that it removed. Ignored ones have none.
         version: A fingerprint of the content.
     """
 
-    packed: PackedTable
-    labelled: DataFrame
-    unlabelled: DataFrame
+    table: DataFrame
+    columns: list[MatrixColumn]
+    unpruned: PackedTable
+    dropped: dict[str, list[str]]
     version: str
 
+    @property
+    def labelled(self) -> DataFrame:
+        """The applicants with a target."""
+        return self.table.where(F.col(SPLIT) == LABELLED).drop(SPLIT)
+
+    @property
+    def unlabelled(self) -> DataFrame:
+        """The others, with the same columns."""
+        return self.table.where(F.col(SPLIT) == UNLABELLED).drop(SPLIT)
+
+    @property
+    def packed(self) -> PackedTable:
+        """All applicants, in the form that training reads."""
+        return self.unpruned.select(column.name for column in self.columns)
+
     def select(self, *columns: Column | str) -> DataFrame:
         """Some columns of all applicants, after their id and `split`."""
-        split = split_by_label(TARGET).alias(SPLIT)
-        return stack(table.select(APPLICANT, split, *columns) for table in (self.labelled, self.unlabelled))
+        return self.table.select(APPLICANT, SPLIT, *columns)
 
 
 def build_dataset(
-    sources: Sources, output: str, drop_list: Iterable[str] = (), row_limit: int | None = None
+    sources: Sources,
+    output: str,
+    drop_list: Iterable[str] = (),
+    row_limit: int | None = None,
+    options: FeatureOptions = FeatureOptions(),
 ) -> Dataset:
-    """Write the feature matrix to `<output>/train` and `<output>/test`, by way of `blocks` and `packed`.
+    """Write the blocks to `<output>/blocks`, and from them, in one write, both splits of `<output>/matrix`.
 
     Each table is labelled with a fingerprint of its inputs. A run after a stop, or after one source has changed,
     builds only what is missing or out of date.
 
     Args:
-        drop_list: Columns to leave out. They are removed last, as a dropped column may feed a ratio that stays.
+        drop_list: Features to leave out, by their names or established spellings. They are removed last, as one may
+            feed a ratio that stays. Entries that name nothing are logged.
         row_limit: For a trial run, use only this many rows of each application table. Encodings of the histories
             are still fitted on all their rows.
     """
-    spark, drop_list = sources.spark, sorted(drop_list)
-    tables = REQUIRED_TABLES + OUTCOME_TABLES
+    spark, tables = sources.spark, REQUIRED_TABLES + OUTCOME_TABLES
     versions = dict(zip(tables, concurrently(spark, [partial(sources.refresh, table) for table in tables])))
-    blocks = _block_steps(sources, versions, row_limit)
-    version = fingerprint([step.version for step in blocks], drop_list)
+    steps = _block_steps(sources, versions, row_limit, options)
+    spine, *histories, recent = concurrently(spark, [partial(step.run, spark, output) for step in steps])
 
-    def run(step: _Step) -> PackedTable:
-        table = StoredTable(spark, f"{output}/{step.folder}", **_WIDE_PARQUET)
-        return PackedTable.from_frame(table.reuse_or_build(step.version, lambda: step.build().to_frame()))
+    columns = [column for block in (spine, *histories) for column in block.columns]
+    ratios = cross_table.matrix_ratios(column.name for column in columns if column.value is None)
+    columns += [*(MatrixColumn(each.name, catalogue.CROSS_TABLE, each.numerator) for each in ratios), *recent.columns]
+    joined = spine.table.attach(APPLICANT, [block.table for block in histories]).with_ratios(ratios, options.on_zero)
+    unpruned = joined.attach(APPLICANT, [recent.table]).narrow()
 
-    def assemble() -> PackedTable:
-        spine, *histories, recent = concurrently(spark, [partial(run, step) for step in blocks])
-        joined = spine.attach(APPLICANT, histories)
-        complete = joined.with_ratios(cross_table.matrix_ratios(joined.names)).attach(APPLICANT, [recent])
-        return complete.select(not_listed(complete.names, drop_list)).narrow()
+    dropped = catalogue.resolve(drop_list, columns)
+    if ignored := [entry for entry, names in dropped.items() if not names]:
+        _log.warning("Ignored %d drop list entries that name no feature: %s", len(ignored), ignored)
+    removed = set().union(*dropped.values())
+    kept = [column for column in columns if column.name not in removed]
 
-    packed = run(_Step("packed", version, assemble))
+    def matrix() -> DataFrame:
+        packed = unpruned.select(column.name for column in kept)
+        # The writer needs the rows in order of their split, and they are far cheaper to sort while packed.
+        ordered = packed.frame.withColumn(SPLIT, split_by_label(TARGET)).sortWithinPartitions(SPLIT)
+        return PackedTable(ordered, packed.names).unpack()
 
-    def publish(split: str, belongs: Column) -> DataFrame:
-        table = StoredTable(spark, f"{output}/{split}", **_WIDE_PARQUET)
-        return table.reuse_or_build(version, lambda: _in_large_files(packed.where(belongs)).unpack())
+    version = fingerprint([step.version for step in steps], sorted(removed))
+    table = StoredTable(spark, f"{output}/matrix", partition_by=SPLIT, **_WIDE_PARQUET).reuse_or_build(version, matrix)
+    return Dataset(table, kept, unpruned, dropped, version)
 
-    writes = [partial(publish, LABELLED, F.isnotnull(TARGET)), partial(publish, UNLABELLED, F.isnull(TARGET))]
-    return Dataset(packed, *concurrently(spark, writes), version)
 
-
-def _in_large_files(table: PackedTable) -> PackedTable:
-    """Every task and file has a fixed cost per column, so thinly filled partitions are merged."""
-    files = math.ceil(table.frame.count() * len(table.names) / _MIN_CELLS_PER_FILE)
-    return PackedTable(table.frame.coalesce(max(files, 1)), table.names)
+class _Block(NamedTuple):
+    table: PackedTable
+    columns: list[MatrixColumn]
 
 
 class _Step(NamedTuple):
-    folder: str
+    name: str
     version: str
-    build: Callable[[], PackedTable]
+    build: Callable[[], _Block]
+
+    def run(self, spark: SparkSession, output: str) -> _Block:
+        """The stored block, built first if need be. Its schema carries the description of its features."""
+
+        def described() -> DataFrame:
+            table, columns = self.build()
+            return table.frame.withMetadata(FEATURES, {"columns": json.dumps(columns)})
+
+        table = StoredTable(spark, f"{output}/blocks/{self.name}", **_WIDE_PARQUET)
+        stored = table.reuse_or_build(self.version, described)
+        columns = [MatrixColumn(*fields) for fields in json.loads(stored.schema[FEATURES].metadata["columns"])]
+        return _Block(PackedTable(stored.withMetadata(FEATURES, {}), [column.name for column in columns]), columns)
 
 
-def _block_steps(sources: Sources, versions: Mapping[str, object], row_limit: int | None) -> list[_Step]:
+def _block_steps(
+    sources: Sources, versions: Mapping[str, object], row_limit: int | None, options: FeatureOptions
+) -> list[_Step]:
     """The applicant block, the five history blocks and the recent-loan block."""
     population = applicants.cleaned(sources, row_limit=row_limit)
     if row_limit is not None:
         population = checkpoint(population)
 
-    def applicant_block() -> PackedTable:
-        block = applicants.ApplicantEncoders.fit(population).matrix_block(population)
-        return PackedTable.pack(block, (APPLICANT, TARGET))
+    def applicant_block() -> _Block:
+        block, columns = applicants.ApplicantEncoders.fit(population).described_block(population, options)
+        return _Block(PackedTable.pack(block, (APPLICANT, TARGET)).select(column.name for column in columns), columns)
 
-    def history_block(source: BlockSource) -> PackedTable:
-        block = source.define(sources)
-        return (block if row_limit is None else block.restricted_to(population)).packed()
+    def history_block(source: BlockSource) -> _Block:
+        block = source.define(sources, options)
+        rows = block if row_limit is None else block.restricted_to(population)
+        return _Block(rows.packed(), block.columns(source.block))
 
-    def step(name: str, tables: Sequence[str], build: Callable[[], PackedTable]) -> _Step:
+    def step(name: str, tables: Sequence[str], build: Callable[[], _Block]) -> _Step:
         read = [*tables, *(() if row_limit is None else APPLICATION_TABLES)]
-        return _Step(f"blocks/{name}", fingerprint(__version__, row_limit, [versions[table] for table in read]), build)
+        return _Step(name, fingerprint(__version__, row_limit, options, [versions[table] for table in read]), build)
 
     histories = HISTORY_BLOCKS | _RECENT_LOANS
     return [
@@ -151,7 +192,8 @@ def cross_table_block(sources: Sources) -> DataFrame:
         return cross_table.own_values(lookup.attach(population, applicants.MEDIANS, APPLICANT))
 
     def family_members(table: str) -> PackedTable:
-        return HISTORY_BLOCKS[table].define(sources).packed(cross_table.in_a_family)
+        block = HISTORY_BLOCKS[table].define(sources, FeatureOptions(category_shares=False))
+        return block.packed(cross_table.in_a_family)
 
     jobs = [own_values, *(partial(family_members, table) for table in ("credit_history", "prior_apps", "cc_balance"))]
     spine, *histories = concurrently(sources.spark, jobs)
@@ -160,9 +202,11 @@ def cross_table_block(sources: Sources) -> DataFrame:
 
 
 def write_drop_list(spark: SparkSession, path: str, names: Iterable[str]) -> None:
-    """Write matrix column names to a new text file, one per line."""
-    Location(spark, path).write_text("".join(f"{name}\n" for name in names))
+    """Write matrix column names to a new text file, one per line. A name with a line break becomes a JSON string."""
+    lines = (name if name.isprintable() and not name.startswith('"') else json.dumps(name) for name in names)
+    Location(spark, path).write_text("".join(f"{line}\n" for line in lines))
 
 
 def read_drop_list(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in Location(spark, path).read_text().splitlines() if name]
+    lines = Location(spark, path).read_text().splitlines()
+    return [json.loads(line) if line.startswith('"') else line for line in lines if line]

@@ -30,7 +30,9 @@ _REPAYMENT_FEATURES = [
 ]
 
 
-def load_csv_sources(spark: SparkSession, folder: str, output: str, multiline: bool = False) -> dict[str, DataFrame]:
+def load_csv_sources(
+    spark: SparkSession, folder: str, output: str, multiline: bool | None = None
+) -> dict[str, DataFrame]:
     """Replace each typed table `<output>/<table>` by its source in `folder`, and return the tables as read back.
 
     Outcome tables are loaded if present. All headers are checked before anything is written. `output` can then
@@ -82,15 +84,10 @@ def merge_credit_delivery(initial: DataFrame, lines: DataFrame, folder: str, del
     spark = lines.sparkSession
     table = StoredTable(spark, f"{folder}/credits", key=[CREDIT])
     start = initial.select(*CREDIT_COLUMNS, F.lit("kept").alias("origin"))
-    stored, records = concurrently(
-        spark,
-        [
-            lambda: table.read() if table.exists() else table.replace(start),
-            lambda: CreditInbox(spark, folder).ingest(lines, delivery),
-        ],
-    )
+    jobs = [lambda: CreditInbox(spark, folder).ingest(lines, delivery), lambda: table.exists() or table.replace(start)]
+    records, _ = concurrently(spark, jobs)
     winners = first_rows(records, [CREDIT], [F.desc(ROW_NO)], 1, "_place")
-    known = stored.select(CREDIT, F.lit("updated").alias("origin"))
+    known = table.read(near=records).select(CREDIT, F.lit("updated").alias("origin"))
     changes = winners.join(known, CREDIT, "left").fillna({"origin": "inserted"})
     table.upsert(changes.select(*CREDIT_COLUMNS, "origin"), delivery)
     return table.read()
@@ -100,16 +97,17 @@ def refresh_repayment_features(payments: DataFrame, folder: str, delivery: str)
     """Add payments to `<folder>/payments`, bring `<folder>/features` up to date, and return the features.
 
     Only applicants with a new payment are recomputed, from all their stored payments, since a late one may fall
-    anywhere in their order. `delivery` names the one that last changed a row. A `row_no` is stored only once.
+    anywhere in their order. `delivery` names the one that last changed a row. A payment is stored only once.
     """
     spark = payments.sparkSession
-    ledger = StoredTable(spark, f"{folder}/payments")
+    ledger = StoredTable(spark, f"{folder}/payments", bucket_by=APPLICANT)
     features = StoredTable(spark, f"{folder}/features", key=[APPLICANT])
     if not features.has(delivery):
+        payments = payments.withColumn("delivery", F.lit(delivery))
         if ledger.exists():
-            unseen = payments.join(ledger.read().select(ROW_NO), ROW_NO, "left_anti")
-            touched = ledger.append(unseen, delivery).select(APPLICANT)
-            history = rows_with_keys(ledger.read(), touched, APPLICANT, ROW_NO)
+            ledger.append(payments.join(ledger.read(near=payments), [APPLICANT, ROW_NO], "left_anti"), delivery)
+            nearby = ledger.read(near=payments)
+            history = rows_with_keys(nearby, nearby.where(F.col("delivery") == delivery), APPLICANT, ROW_NO)
         else:
             history = ledger.append(payments, delivery)
         changed = instalments.summary(history, _REPAYMENT_FEATURES).withColumn("delivery", F.lit(delivery))

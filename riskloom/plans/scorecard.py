@@ -31,8 +31,8 @@ class Scorecard:
         population = applicants.cleaned(sources, ["train_main"])
         encoders = ApplicantEncoders.fit(population)
         encoders.save(f"{folder}/encoders")
-        with TrainingSet(encoders.matrix_block(population), fold_count, seed) as data:
-            return cls(encoders, FoldModels.train(data, preset, folder=f"{folder}/models"))
+        data = TrainingSet(encoders.matrix_block(population), fold_count, seed)
+        return cls(encoders, FoldModels.train(data, preset, folder=f"{folder}/models"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scorecard":

@@ -1,7 +1,8 @@
 """Ready-made queries: functions of a session and a source folder that return a DataFrame.
 
-A query that writes does so in a new folder under `spark.checkpoint.dir`. To choose where results go, call the job
-behind it. Where SQL can state a query's result, `sql/<query>.sql` does, in DuckDB's dialect, and tests compare the two.
+A query that writes does so in a new folder under `spark.checkpoint.dir`. To choose where results go, give it an
+`output` if it takes one, or call the job behind it. Where SQL can state a query's result, `sql/<query>.sql` does, in
+DuckDB's dialect, and tests compare the two.
 """
 
 from collections.abc import Callable
@@ -33,6 +34,7 @@ def expected_sql() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in statements}
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Store a result as a new table in the shared folder, and return it as read back."""
-    return StoredTable(frame.sparkSession, scratch_path(frame.sparkSession, name)).replace(frame)
+def written(frame: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Store a result as `<output>/<name>`, or as a new table in the shared folder, and return it as read back."""
+    spark = frame.sparkSession
+    return StoredTable(spark, f"{output}/{name}" if output else scratch_path(spark, name)).replace(frame)

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from riskloom.features import applicants, balances, credits, prior
 from riskloom.features.applicants import ApplicantEncoders
-from riskloom.functions.arrays import literal_array
-from riskloom.functions.names import quoted
 from riskloom.operators import encoding
 from riskloom.operators.columns import prefix_columns, stack, text_columns
 from riskloom.operators.shares import indicator_shares, observed_shares
@@ -17,7 +15,7 @@ from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, SCHEMAS
 
 
-def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def category_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every text value with its count and both codes, so that training and scoring share one schema."""
     sources, order = Sources(spark, folder), (applicants.TABLE_NO, "row_id")
     frames = {"applicants": applicants.cleaned(sources).withColumnRenamed(APPLICANT, "row_id")}
@@ -28,27 +26,24 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
         encoding.category_values(frame, text_columns(frame), order).withColumn("source_name", F.lit(name))
         for name, frame in frames.items()
     )
-    return written(encoding.vocabulary(values, order, keys=("source_name", "column_name")), "vocabulary")
+    return written(encoding.vocabulary(values, order, keys=("source_name", "column_name")), "vocabulary", output)
 
 
-def one_hot_applicants(spark: SparkSession, folder: str) -> DataFrame:
+def one_hot_applicants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store one 0/1 column per value of the applicants' uncoded categories, and list the indicators that are set."""
     population = applicants.cleaned(Sources(spark, folder))
     columns = text_columns(population, other_than=applicants.CODED)
     indicators = encoding.fit_indicators(population, columns)
     wide = encoding.one_hot(population.select(APPLICANT, *columns), indicators).drop(*columns)
-    stored = written(prefix_columns(wide, applicants.PREFIX, other_than=[APPLICANT]), "applicant_indicators")
-
-    flags = F.expr(f"CAST(array({', '.join(map(quoted, stored.columns[1:]))}) AS array<int>)")
-    names = literal_array([f"{applicants.PREFIX}{each.column}_{each.value}" for each in indicators], "array<string>")
-    are_set = stored.select(APPLICANT, F.posexplode(flags).alias("position", "flag")).where("flag = 1")
-    return are_set.select(APPLICANT, "position", F.get(names, "position").alias("indicator"))
+    written(prefix_columns(wide, applicants.PREFIX, other_than=[APPLICANT]), "applicant_indicators", output)
+    name = F.concat(F.lit(applicants.PREFIX), F.concat_ws("_", *encoding.CATEGORY)).alias("indicator")
+    return encoding.set_indicators(population, columns, APPLICANT).select(APPLICANT, "position", name)
 
 
 def credit_category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each applicant's outside credits in every state and type, missing being a category."""
     history = Sources(spark, folder).read("credit_history")
-    return indicator_shares(history, APPLICANT, credits.indicators(history))
+    return indicator_shares(history, APPLICANT, credits.categories(history))
 
 
 def prior_category_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,15 +60,16 @@ def pos_status_shares(spark: SparkSession, folder: str) -> DataFrame:
     return shares.selectExpr(APPLICANT, f"{SLICE} AS bucket", "value AS status", "share")
 
 
-def group_median_encodings(spark: SparkSession, folder: str) -> DataFrame:
+def group_median_encodings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the exact median income, credit and annuity of every applicant segment."""
     population = applicants.cleaned(Sources(spark, folder))
-    return written(encoding.fit_medians(population, applicants.SEGMENTS, applicants.MEDIAN_MEASURES), "medians")
+    medians = encoding.fit_medians(population, applicants.SEGMENTS, applicants.MEDIAN_MEASURES)
+    return written(medians, "medians", output)
 
 
-def group_mean_encodings(spark: SparkSession, folder: str) -> DataFrame:
+def group_mean_encodings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the mean amounts and loan outcomes of every prior-application category."""
-    return written(prior.mean_encodings(Sources(spark, folder)), "means")
+    return written(prior.mean_encodings(Sources(spark, folder)), "means", output)
 
 
 def encode_new_applicants(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
+from riskloom.functions.names import quoted
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import Location
 from riskloom.sources.schemas import OUTCOME_TABLES, SCHEMAS, schema_for
@@ -13,6 +14,8 @@ from riskloom.sources.stored import StoredTable
 _OUTCOME_FILES = {"inst_outcomes": "INS_TARGET.csv", "cc_outcomes": "CC_TARGET.csv", "pos_outcomes": "P0S_TARGET.csv"}
 # A stream works off a backlog in batches of this size, so that a stop loses little.
 _BATCH_BYTES = 256 << 30
+# A file that lacks a column reads as nulls there, unless the column has a default. This one gives the file away.
+_ABSENT = -2_147_480_917
 
 
 class Sources:
@@ -22,7 +25,7 @@ class Sources:
     Keyword arguments give single tables a path of their own, as in `Sources(spark, folder, test_main=path)`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool = False, **paths: str):
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool | None = None, **paths: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
         self._multiline = multiline
@@ -33,7 +36,7 @@ class Sources:
         return self._locate(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table with lower-case names and its declared types. Undeclared columns are kept.
+        """The table with lower-case names, its declared types and null for NaN. Undeclared columns are kept.
 
         A missing table or column is an error, except that an absent outcome table reads as empty.
         """
@@ -42,19 +45,23 @@ class Sources:
         return self._frames[table]
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of its files, present and future."""
+        """A Parquet table as a stream of its files, present and future. A file that lacks a column fails it."""
         location = self._require(table)
         if location.path.endswith(".csv") or StoredTable(self.spark, location.path).exists():
             raise ValueError(f"Only plain Parquet files can be streamed, not {location.path}")
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**limit)
+        if not location.is_folder() or location.glob("[^_.]*"):
+            _conform(self.spark.read.parquet(location.path), SCHEMAS[table], location.path)
+        fields = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _absent(f)}) for f in SCHEMAS[table]]
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-        return reader.parquet(location.path if location.is_folder() else f"{location.path[:-1]}[{location.path[-1]}]")
+        path = location.path if location.is_folder() else f"{location.path[:-1]}[{location.path[-1]}]"
+        rows = self.spark.readStream.schema(StructType(fields)).options(**limit).parquet(path)
+        return _conform(rows.selectExpr(*map(_unless_absent, fields)), SCHEMAS[table], path)
 
     def refresh(self, table: str) -> tuple | None:
         """Open and check the table anew, and return a value that changes whenever its content does."""
         location = self._locate(table)
-        version = location and (location.path, *location.version())
+        version = location and (location.path, location.version())
         self._frames[table] = self._load(table)
         return version
 
@@ -84,10 +91,24 @@ class Sources:
         return _conform(stored.read() if is_stored else self.spark.read.parquet(path), schema, path)
 
 
+def _absent(field: StructField) -> str:
+    return f"CAST({_ABSENT} AS {field.dataType.simpleString()})"
+
+
+def _unless_absent(field: StructField) -> str:
+    failure = f"raise_error(_metadata.file_path || ' lacks the column {field.name}')"
+    return f"if({field.name} = {_absent(field)}, {failure}, {field.name}) AS {field.name}"
+
+
 def _conform(frame: DataFrame, schema: StructType, path: str) -> DataFrame:
-    names = [name.lower() for name in frame.columns]
-    if names != frame.columns:
-        frame = frame.toDF(*names)
-    schema = schema_for(names, schema, path)
-    casts = {f.name: F.col(f.name).cast(f.dataType) for f in schema if frame.schema[f.name].dataType != f.dataType}
-    return frame.withColumns(casts) if casts else frame
+    declared = {field.name: field.dataType for field in schema_for([c.lower() for c in frame.columns], schema, path)}
+
+    def conformed(field: StructField) -> str:
+        name, value = field.name.lower(), quoted(field.name)
+        if isinstance(field.dataType, FloatType | DoubleType):
+            value = f"nanvl({value}, CAST(NULL AS {field.dataType.simpleString()}))"
+        if declared.get(name, field.dataType) != field.dataType:
+            value = f"CAST({value} AS {declared[name].simpleString()})"
+        return f"{value} AS {quoted(name)}"
+
+    return frame.selectExpr(*map(conformed, frame.schema))

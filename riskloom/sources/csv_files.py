@@ -22,15 +22,18 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.toDF(*(name.upper() for name in frame.columns)).write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
     """Read a CSV file or folder, matching its header to `schema` by name, in any order and case.
 
     Missing-value tokens become null, and a number that cannot be read fails the job. Columns beyond the schema
     are kept: as doubles if all their values are numbers, otherwise as text. If the schema has `row_no` and the
     header does not, lines are numbered in file order.
 
-    `multiline` allows line breaks inside quotes, at the price of reading each file in a single task.
+    `multiline` allows line breaks inside quotes, at the price of reading each file in a single task. By default a
+    scan for lines with an unpaired quote finds out whether that is needed.
     """
+    if multiline is None:
+        multiline = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
     header = [name.lower() for name in raw.columns]
     schema = schema_for([*header, ROW_NO], schema, path)

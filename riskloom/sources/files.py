@@ -1,13 +1,9 @@
 """Paths on whichever file system the session reaches: local, HDFS or an object store."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from riskloom.runtime import scratch_path
-
 
 class Location:
     """A file or folder. PySpark has no file API of its own, so this goes through Hadoop's."""
@@ -18,16 +14,6 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    @contextmanager
-    def temporary(cls, spark: SparkSession) -> Iterator["Location"]:
-        """A new, uniquely named path in the shared folder, removed again when the block ends."""
-        location = cls(spark, scratch_path(spark, "temporary"))
-        try:
-            yield location
-        finally:
-            location._file_system.delete(location._hadoop_path, True)
-
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -43,11 +29,14 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def version(self) -> tuple[int, int, int]:
-        """Size, file count and modification time: these change when the content is replaced or added to."""
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        return content.getLength(), content.getFileCount(), modified
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def version(self) -> int | None:
+        """A hash of every file's path, length and modification time, which changes when any of them is edited."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

@@ -1,18 +1,22 @@
 """Parquet tables that jobs can replace, add to and upsert into, and be stopped at any moment while they do.
 
-Every write goes to a new numbered subfolder, which counts once its marker file is there. Nothing is overwritten or
-deleted, so readers see the table from before a write or from after it, and an interrupted write is simply ignored.
-A table has one writer at a time.
+Every write goes to a new subfolder, and counts once a numbered marker file lists it among the table's parts. Nothing is
+overwritten or deleted, so readers see the table from before a write or from after it, and an interrupted write is
+simply ignored. A table has one writer at a time.
+
+A batch costs by its own size, not by the table's age: no folder of earlier writes is listed, a table never has more
+than `MAX_PARTS` parts, and a read can be limited to the hash buckets that the batch touches.
 """
 
 import hashlib
 import json
 import logging
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,18 +24,28 @@ from riskloom.sources.files import Location
 
 _log = logging.getLogger(__name__)
 
-_MARKER = "_schema.json"
-_WHOLE, _CHANGES = "whole", "changes"
-_WRITE_NAME = re.compile(rf"(\d{{8}})-({_WHOLE}|{_CHANGES})(?:-([\w.-]+))?", re.ASCII)
-# Upserts are merged when read. After this many, the merged table is written out again.
-_UPSERTS_PER_COMPACTION = 16
+MAX_PARTS = 8
+
+_LABEL = re.compile(r"\w[\w.-]*", re.ASCII)
+_BUCKET = "_bucket"
+# A part has a power of two of buckets, enough for this many bytes each.
+_BUCKET_BYTES = 32 << 20
+_MAX_BUCKETS = 1 << 16
 
 
-class _Write(NamedTuple):
+class _Part(NamedTuple):
     folder: str
-    number: int
-    kind: str
-    label: str | None
+    size: int
+    buckets: int
+
+
+class _State(NamedTuple):
+    """What the marker of a write holds: its number and label, and the table's schema and parts, the oldest first."""
+
+    number: int = 0
+    label: str | None = None
+    schema: dict | None = None
+    parts: Sequence[_Part] = ()
 
 
 def fingerprint(*inputs: object) -> str:
@@ -39,109 +53,173 @@ def fingerprint(*inputs: object) -> str:
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
 
 
+def _checked(label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A label may hold ASCII letters, digits, '_', '.' and '-' only: {label!r}")
+    return label
+
+
 class StoredTable:
     """The table in the folder `path`. With a `key` it takes upserts, without one appends.
 
+    Large parts are laid out in hash buckets of the column `bucket_by`, by default the first of the key, whose value a
+    key must never change. `partition_by` instead gives a table that is only ever replaced a subfolder per value.
     `options` go to the Parquet writer.
 
     A write may carry a label, such as a delivery's name or a batch number. Appending or upserting under a label
     that the table already has does nothing, which is what makes replays harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), **options: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        bucket_by: str | None = None,
+        partition_by: str | None = None,
+        **options: str,
+    ):
         self._spark = spark
         self._location = Location(spark, path)
         self._key = list(key)
+        self._bucket_by = bucket_by or next(iter(key), None)
+        self._partition_by = partition_by
         self._write_options = options
+        self._last_seen = _State()
 
     def exists(self) -> bool:
-        return bool(self._finished())
+        return self._state().number > 0
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has ever finished."""
-        return any(write.label == label for write in self._finished())
+        """Whether a write with this label has ever finished, even if its folder has been cleared since."""
+        return self._receipt(label).exists() or self._state().label == label
 
     def is_current(self, label: str) -> bool:
         """Whether the table holds exactly what was written under this label."""
-        return [write.label for write in self._live()] == [label]
+        state = self._state()
+        return state.label == label and len(state.parts) == 1
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of its last finished write.
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished write."""
-        live = self._live()
-        if not live:
+        With `near`, only the buckets of that frame's `bucket_by` values: all rows that have them, and some others.
+        """
+        state = self._state()
+        if not state.number:
             raise FileNotFoundError(f"No finished table at {self._location.path}")
-        if len(live) == 1 or not self._key:
-            return self._scan(live)
-        changes = self._latest_per_key(live[1:])
-        return self._scan(live[:1]).join(changes, self._key, "left_anti").select(changes.columns).union(changes)
+        buckets, finest = None, max(part.buckets for part in state.parts)
+        if near is not None and finest > 1:
+            buckets = [row[0] for row in near.select(self._bucket(finest)).distinct().collect()]
+        return self._merged(state.parts, StructType.fromJson(state.schema), buckets)
 
     def replace(self, frame: DataFrame, label: str | None = None) -> DataFrame:
         """Make `frame` the whole table, and return it as read back."""
-        return self._write(frame, _WHOLE, label)
+        return self._write(frame, label, kept=())
 
     def reuse_or_build(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if it is current under `label`; otherwise replace it by what `build` returns."""
         return self.read() if self.is_current(label) else self.replace(build(), label)
 
     def append(self, frame: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows, and return them as read back."""
+        """Add rows, and return them as read back. A replay returns them as given."""
         if self._key:
             raise ValueError("A table with a key takes upserts")
-        return self._write_once(frame, label)
+        return self._add(frame, label)
 
     def upsert(self, frame: DataFrame, label: str | None = None) -> DataFrame:
-        """Replace or add one whole row per key, and return those rows as read back. Only they are written."""
+        """Replace or add one whole row per key, and return those rows as `append` does. Only they are written."""
         if not self._key:
             raise ValueError("A table without a key takes appends")
-        written = self._write_once(frame, label)
-        if len(self._live()) > _UPSERTS_PER_COMPACTION:
-            self.replace(self.read())
-        return written
+        return self._add(frame, label)
 
     def superseded(self) -> list[str]:
         """Subfolders that no new reader needs, for a retention job to clear once old readers are done."""
-        first_live = min((write.number for write in self._live()), default=0)
-        return [self._path(write) for write in self._writes("*") if write.number < first_live]
-
-    def _path(self, write: _Write) -> str:
-        return f"{self._location.path}/{write.folder}"
-
-    def _writes(self, pattern: str) -> list[_Write]:
-        names = (_WRITE_NAME.fullmatch(path.split("/")[0]) for path in self._location.glob(pattern))
-        return [_Write(name[0], int(name[1]), name[2], name[3]) for name in names if name]
-
-    def _finished(self) -> list[_Write]:
-        return self._writes(f"*/{_MARKER}")
-
-    def _live(self) -> list[_Write]:
-        """The last whole write and the changes since."""
-        finished = self._finished()
-        return finished[max((at for at, write in enumerate(finished) if write.kind == _WHOLE), default=0) :]
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        marker = self._location / f"{writes[-1].folder}/{_MARKER}"
-        schema = StructType.fromJson(json.loads(marker.read_text()))
-        return self._spark.read.schema(schema).parquet(*map(self._path, writes))
-
-    def _latest_per_key(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = self._scan(writes)
-        if len(writes) == 1:
-            return rows
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_file"))
-        versions = rows.withColumn("_file", F.col("_metadata.file_path"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_file", "_age")
-
-    def _write_once(self, frame: DataFrame, label: str | None) -> DataFrame:
-        earlier = [write for write in self._finished() if write.label == label] if label else []
-        return self._scan(earlier) if earlier else self._write(frame, _CHANGES, label)
-
-    def _write(self, frame: DataFrame, kind: str, label: str | None) -> DataFrame:
-        number = max((write.number for write in self._writes("*")), default=0) + 1
-        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
-        if not _WRITE_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold ASCII letters, digits, '_', '.' and '-' only: {label!r}")
-        folder = self._location / name
-        frame.write.options(**self._write_options).parquet(folder.path)
-        (folder / _MARKER).write_text(frame.schema.json())
-        _log.info("Wrote %s", folder.path)
-        return self._spark.read.schema(frame.schema).parquet(folder.path)
+        state = self._state()
+        unused = set(self._location.glob("[0-9]*-rows-*")) - {part.folder for part in state.parts}
+        return [f"{self._location.path}/{folder}" for folder in sorted(unused) if int(folder[:8]) <= state.number]
+
+    def _marker(self, number: int) -> Location:
+        return self._location / f"{number:08d}.json"
+
+    def _receipt(self, label: str) -> Location:
+        """The file that remembers a label once a later marker has replaced the one that carries it."""
+        return self._location / f"labels/{_checked(label)}"
+
+    def _state(self) -> _State:
+        """The last marker. They are numbered without gaps, so steps that double and then halve find it."""
+        number, step = self._last_seen.number, 1
+        while self._marker(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._marker(number + step).exists()
+        if number > self._last_seen.number:
+            state = _State(**json.loads(self._marker(number).read_text()))
+            self._last_seen = state._replace(parts=[_Part(*part) for part in state.parts])
+        return self._last_seen
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._bucket_by).cast("string")), F.lit(buckets)).alias(_BUCKET)
+
+    def _scan(self, parts: Sequence[_Part], schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = []
+        for part in parts:
+            folder = self._location / part.folder
+            if buckets is None or part.buckets == 1:
+                paths.append(folder.path)
+            else:
+                wanted = {f"{_BUCKET}={bucket % part.buckets}" for bucket in buckets}
+                paths += [f"{folder.path}/{name}" for name in wanted if (folder / name).exists()]
+        return self._spark.read.load(paths, "parquet", schema, recursiveFileLookup=not self._partition_by)
+
+    def _merged(self, parts: Sequence[_Part], schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the parts; with a key, only the newest of each."""
+        if len(parts) == 1 or not self._key:
+            return self._scan(parts, schema, buckets)
+        changes = self._scan(parts[1:], schema, buckets)
+        if len(parts) > 2:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_file")))
+            versions = changes.withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age)
+            changes = versions.where("_age = 1").drop("_file", "_age")
+        return changes.unionByName(self._scan(parts[:1], schema, buckets).join(changes, self._key, "left_anti"))
+
+    def _add(self, frame: DataFrame, label: str | None) -> DataFrame:
+        if label and self.has(label):
+            return frame
+        parts = self._state().parts
+        if len(parts) >= MAX_PARTS:
+            self._compact()
+        return self._write(frame, label, self._state().parts, expected_size=parts[-1].size if len(parts) > 1 else 0)
+
+    def _compact(self) -> None:
+        """Merge the newest parts. An older one joins them only when they have grown to half its size."""
+        state = self._state()
+        parts, first = state.parts, len(state.parts) - 2
+        while first and parts[first - 1].size <= 2 * sum(part.size for part in parts[first:]):
+            first -= 1
+        merged = self._merged(parts[first:], StructType.fromJson(state.schema))
+        self._write(merged, None, parts[:first], expected_size=sum(part.size for part in parts[first:]))
+
+    def _write(self, frame: DataFrame, label: str | None, kept: Sequence[_Part], expected_size: int = 0) -> DataFrame:
+        """Write a part after the `kept` ones. If it turns out to be large against expectation, it is then bucketed."""
+        last, label = self._state(), label and _checked(label)
+        if last.label and not self._receipt(last.label).exists():
+            self._receipt(last.label).write_text(str(last.number))
+        part = self._new_part(frame, last.number + 1, expected_size)
+        if part.buckets == 1 < self._bucket_count(part.size):
+            part = self._new_part(self._scan([part], frame.schema), last.number + 1, part.size)
+        state = _State(last.number + 1, label, frame.schema.jsonValue(), [*kept, part])
+        self._marker(state.number).write_text(json.dumps(state._asdict()))
+        self._last_seen = state
+        _log.info("Wrote %s/%s", self._location.path, part.folder)
+        return self._scan([part], frame.schema)
+
+    def _bucket_count(self, size: int) -> int:
+        return min(1 << (size // _BUCKET_BYTES).bit_length(), _MAX_BUCKETS) if self._bucket_by else 1
+
+    def _new_part(self, frame: DataFrame, number: int, expected_size: int) -> _Part:
+        name, buckets = f"{number:08d}-rows-{uuid.uuid4().hex[:8]}", self._bucket_count(expected_size)
+        folder, partition_by = self._location / name, self._partition_by
+        if buckets > 1:
+            frame, partition_by = frame.select("*", self._bucket(buckets)).hint("rebalance", _BUCKET), _BUCKET
+        frame.write.options(**self._write_options).parquet(folder.path, partitionBy=partition_by)
+        return _Part(name, folder.size(), buckets)

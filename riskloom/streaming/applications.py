@@ -72,8 +72,8 @@ def scoring(applications: DataFrame, sources: Sources, folder: str, preset: int
     """
     spark, model_folder = sources.spark, f"{folder}/models"
     if not FoldModels.are_stored(spark, model_folder):
-        with TrainingSet(numeric_applications(sources)) as data:
-            FoldModels.train(data, preset, folder=model_folder)
+        data = TrainingSet(numeric_applications(sources))
+        FoldModels.train(data, preset, folder=model_folder)
     scores = FoldModels.load(spark, model_folder).predict(clean(applications, [applicants.KNOWN_GENDER]))
     table = StoredTable(spark, f"{folder}/scores")
     return StreamJob(scores, folder, table, table.append)

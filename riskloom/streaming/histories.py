@@ -62,7 +62,7 @@ def last_payments(payments: DataFrame, folder: str) -> StreamJob:
     def merge(batch: DataFrame, label: str) -> None:
         candidates = batch
         if table.exists():
-            stored = table.read().join(batch.select(APPLICANT).distinct(), APPLICANT, "left_semi")
+            stored = table.read(near=batch).join(batch.select(APPLICANT).distinct(), APPLICANT, "left_semi")
             candidates = batch.unionByName(stored.select(APPLICANT, F.inline(KEPT_PAYMENTS)))
         changed = (
             instalments.measured(instalments.latest(candidates))
@@ -84,7 +84,7 @@ def credit_status(reports: DataFrame, credits: DataFrame, folder: str) -> Stream
     `credits` gives each credit its applicant. Reports on unknown credits are left out.
     """
     spark = reports.sparkSession
-    per_credit = StoredTable(spark, f"{folder}/credits", key=[CREDIT])
+    per_credit = StoredTable(spark, f"{folder}/credits", key=[CREDIT], bucket_by=APPLICANT)
     per_applicant = StoredTable(spark, f"{folder}/features", key=[APPLICANT])
     age = F.abs("months_balance")
     totals = reports.groupBy(CREDIT).agg(
@@ -97,7 +97,7 @@ def credit_status(reports: DataFrame, credits: DataFrame, folder: str) -> Stream
     def roll_up(changed: DataFrame, _: str) -> None:
         owned = per_credit.upsert(checkpoint(changed).join(credits.select(CREDIT, APPLICANT), CREDIT))
         per_applicant.upsert(
-            rows_with_keys(per_credit.read(), owned, APPLICANT, CREDIT)
+            rows_with_keys(per_credit.read(near=owned), owned, APPLICANT, CREDIT)
             .groupBy(APPLICANT)
             .agg(
                 F.count("*").alias("credit_count"),

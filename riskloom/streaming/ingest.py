@@ -26,7 +26,7 @@ def credit_lines(lines: DataFrame, folder: str) -> StreamJob:
             items = judged.withColumns(entries).select("file_name", *entries)
             if accounts.exists():
                 files = judged.select("file_name").distinct()
-                items = items.unionByName(accounts.read().join(files, "file_name", "left_semi"))
+                items = items.unionByName(accounts.read(near=files).join(files, "file_name", "left_semi"))
             accounts.upsert(items.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries)), label)
 
     return StreamJob(lines, folder, accounts, take_in)

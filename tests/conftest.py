@@ -29,6 +29,26 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of all that is checkpointed during a test, which a result's own plan no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return plans
+
+
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    """Realistic tables with over 10,000 labelled applicants, enough to judge a model by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Realistic tables of some 1,600 applicants."""

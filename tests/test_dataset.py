@@ -18,14 +18,15 @@ from tests.comparison import pairwise_auc, run_sql
 from tests.stops import stopped_before
 
 DROPPED = "refused_amt_credit_max"
+SPLITS = ("split=train", "split=test")
 
 
 def written(folder: Path) -> set[Path]:
-    return {path for name in ("_schema.json", "fold-*", "submission_*") for path in folder.rglob(name)}
+    return {path for name in ("0*.json", "fold-*", "submission_*") for path in folder.rglob(name)}
 
 
-def read_table(folder: Path) -> pd.DataFrame:
-    return pd.read_parquet(max(folder.glob("*/_schema.json")).parent)
+def read_table(folder: Path, part: str = "") -> pd.DataFrame:
+    return pd.read_parquet(max(folder.glob(f"*-rows-*/{part}")))
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def output(job):
 
 @pytest.fixture(scope="module")
 def matrix(output):
-    return pd.concat([read_table(output / "train"), read_table(output / "test")]).set_index(APPLICANT).sort_index()
+    return pd.concat(read_table(output / "matrix", split) for split in SPLITS).set_index(APPLICANT).sort_index()
 
 
 @pytest.fixture(scope="module")
@@ -68,11 +69,12 @@ def test_nothing_finished_is_done_twice(job, output):
 
 
 def test_both_matrices_have_one_schema_of_floats(output):
-    train, test = (pq.ParquetDataset(max(output.glob(f"{split}/*"))).schema for split in ("train", "test"))
+    train, test = (pq.read_schema(max(output.glob(f"matrix/*/{split}/*.parquet"))) for split in SPLITS)
     assert train.equals(test)
     assert train.names[:2] == [APPLICANT, "target"] and set(map(str, train.types[2:])) == {"float"}
     assert len({name.lower() for name in train.names}) == len(train.names)
-    assert read_table(output / "train").target.notna().all() and read_table(output / "test").target.isna().all()
+    train, test = (read_table(output / "matrix", split) for split in SPLITS)
+    assert train.target.notna().all() and test.target.isna().all()
 
 
 def test_block_widths(matrix, stated):
@@ -152,6 +154,8 @@ def test_ranking_and_reports(output, matrix):
         by_fold = read_table(run / report).groupby("fold").auc.first()
         assert list(by_fold.index) == [0, 1, 2, 3] and by_fold[0] == pytest.approx(auc)
     assert len(read_table(run / "top_features")) == 50 * 3
+    summary = read_table(run / "metric_summary").set_index("metric").loc["auc"]
+    assert (summary.pooled, summary.fold_std) == pytest.approx((auc, by_fold[1:].std(ddof=0)))
 
 
 def test_a_changed_source_rebuilds_only_its_block(spark, job, output):
@@ -160,5 +164,5 @@ def test_a_changed_source_rebuilds_only_its_block(spark, job, output):
     cards.write_text(cards.read_text().splitlines()[0] + "\n")
     before = written(output)
     dataset = build_dataset(sources, output)
-    assert {path.parts[-3] for path in written(output) - before} == {"cc_balance", "packed", "train", "test"}
+    assert {path.parts[-2] for path in written(output) - before} == {"cc_balance", "matrix"}
     assert dataset.select("cc_count").dropna().count() == 0

@@ -1,6 +1,6 @@
 """Training is judged by held-out accuracy on a planted signal, and by figures that can be worked out by hand."""
 
-import math
+import re
 from copy import copy
 from dataclasses import replace
 from unittest.mock import Mock
@@ -15,6 +15,7 @@ from riskloom.model.ensemble import FoldModels
 from riskloom.model.evaluation import run_trial, top_features
 from riskloom.model.examples import TrainingSet
 from riskloom.model.settings import PRESETS, QUICK, settings_for
+from riskloom.operators.packed import PackedTable
 from riskloom.runtime import small_frame
 from tests.comparison import pairwise_auc, rows
 from tests.stops import stopped_before
@@ -23,6 +24,11 @@ SIGNALS = ["level", "gap_ x_"]
 NOISE = [f"noise_{number}" for number in range(30)]
 
 
+def splits(model):
+    """The conditions in each of a model's trees."""
+    return [re.findall(r"If .*", tree.toDebugString) for tree in model.trees.trees]
+
+
 @pytest.fixture(scope="module")
 def table():
     """Risk rises with `level`, and is higher where another column is missing. The rest says nothing."""
@@ -49,8 +55,7 @@ def frame(spark, table):
 
 @pytest.fixture(scope="module")
 def data(frame):
-    with TrainingSet(frame, fold_count=3) as training_set:
-        yield training_set
+    return TrainingSet(frame, fold_count=3)
 
 
 @pytest.fixture(scope="module")
@@ -72,34 +77,41 @@ def test_a_planted_signal_is_found(data, trial):
 
 def test_shuffled_targets_cannot_be_predicted(spark, table):
     shuffled = table.assign(target=np.random.default_rng(12).permutation(table.target))
-    with TrainingSet(spark.createDataFrame(pa.Table.from_pandas(shuffled)), fold_count=3) as data:
-        assert run_trial(data, replace(QUICK, inputs_per_pass=6)).auc == pytest.approx(0.5, abs=0.035)
+    data = TrainingSet(spark.createDataFrame(pa.Table.from_pandas(shuffled)), fold_count=3)
+    assert run_trial(data, QUICK).auc == pytest.approx(0.5, abs=0.035)
+
+
+def test_held_out_labels_do_not_reach_the_trees(data):
+    flipped, settings = copy(data), replace(QUICK, max_rounds=3)
+    flipped.rows = data.rows.selectExpr("sk_id_curr", "fold", "features", "if(fold = 2, 1 - target, target) AS target")
+    for fold in (1, 2):
+        before, after = (splits(boosting.boost(each, settings, fold, NOISE)) for each in (data, flipped))
+        assert (before == after) == (fold == 2)
 
 
-def test_held_out_labels_reach_neither_screening_nor_trees(data):
-    flipped = copy(data)
-    flipped.folds = data.folds.selectExpr("sk_id_curr", "fold", "if(fold = 2, 1 - target, target) AS target")
-    settings = replace(QUICK, inputs_per_pass=6)
-    before, after = (dict(boosting.boost(each, settings, [1, 2], NOISE)) for each in (data, flipped))
-    assert before[2] == after[2]
-    assert before[1] != after[1]
+def test_every_fold_finds_a_u_shaped_signal_among_a_thousand_columns(spark):
+    random = np.random.default_rng(5)
+    values = random.normal(size=(1500, 1000))
+    target = (random.logistic(size=1500) < 3 * values[:, 777] ** 2 - 3).astype("int32")
+    frame = spark.createDataFrame(pa.table({"sk_id_curr": range(1500), "target": target, "features": list(values)}))
+    data = TrainingSet(PackedTable(frame, [f"x{at}" for at in range(1000)]), fold_count=3)
+    trial = run_trial(data, replace(QUICK, max_rounds=12))
+    by_fold = [model.split_counts() for model in trial.models.models]
+    assert [max(counts, key=counts.get) for counts in by_fold] == ["x777"] * 3
+    assert trial.auc > 0.85
 
 
-def test_screening_keeps_the_signal(data):
-    assert run_trial(data, replace(QUICK, inputs_per_pass=4, column_share=0.75)).auc > 0.83
+def test_every_round_fits_what_the_rounds_before_have_left(data):
+    settings = replace(QUICK, max_rounds=4)
+    timid, bold = (splits(boosting.boost(data, replace(settings, learning_rate=rate), 1)) for rate in (0.01, 0.5))
+    assert timid[:2] == bold[:2]
+    assert timid[2] != bold[2] and timid[3] != bold[3]
 
 
-def test_one_round_is_a_regularised_newton_step(data, table):
-    settings = replace(PRESETS[0], max_rounds=1, patience=None, max_leaves=2, column_share=1.0)
-    ((_, model),) = boosting.boost(data, settings, [1], ["level"])
-    (tree,) = model.trees
-    train = table[table.sk_id_curr.isin(data.folds.where("fold != 1").toPandas().sk_id_curr)]
-    chance = (train.target.sum() + 0.5) / (len(train) + 1)
-    assert model.base_margin == pytest.approx(math.log(chance / (1 - chance)))
-    for goes_right, leaf in train.groupby(train.level > tree.threshold[0]).target:
-        gradient, weight = (leaf - chance).sum(), len(leaf) * chance * (1 - chance)
-        step = (gradient - math.copysign(settings.l1, gradient)) / (weight + settings.l2)
-        assert tree.value[1 + goes_right] == pytest.approx(settings.learning_rate * step)
+def test_a_model_does_not_depend_on_the_cores_or_on_how_its_input_is_split(spark, data, frame, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+    scattered, settings = TrainingSet(frame.repartition(13), fold_count=3), replace(QUICK, max_rounds=3)
+    assert splits(boosting.boost(scattered, settings, 1)) == splits(boosting.boost(data, settings, 1))
 
 
 @pytest.mark.parametrize(
@@ -115,26 +127,31 @@ def test_patience_counts_from_the_first_best_round(curve, expected):
     assert boosting.stopping_rounds(curve, patience=3) == expected
 
 
-def test_a_stopped_model_is_the_one_of_its_best_round(data, frame):
-    settings = replace(QUICK, learning_rate=0.2, trees_per_pass=4, patience=3, max_rounds=200)
-    ((_, model),) = boosting.boost(data, settings, [2])
-    assert len(model.trees) == np.argmax(model.valid_auc) + 1 == len(model.valid_auc) - 3
+def test_a_stopped_model_is_the_one_of_its_best_round(data, frame, monkeypatch):
+    monkeypatch.setattr(boosting, "_FIRST_FIT_PATIENCES", 1)
+    model = boosting.boost(data, replace(QUICK, learning_rate=0.1, column_share=1, patience=2, max_rounds=200), 2)
+    assert len(model.valid_auc) > 4, "the first two fits must have been too short"
+    assert model.rounds == np.argmax(model.valid_auc) + 1 == len(model.valid_auc) - 2
     held_out = FoldModels([model]).predict(frame).join(data.folds.where("fold = 2"), "sk_id_curr").toPandas()
     assert pairwise_auc(held_out.target, held_out.prediction) == pytest.approx(max(model.valid_auc))
 
 
-def test_training_takes_up_after_the_last_pass_and_ends_the_same(spark, data, trial, tmp_path, monkeypatch):
-    with stopped_before("rounds-11-20"):
-        FoldModels.train(data, QUICK, folder=tmp_path)
-    fits = Mock(wraps=boosting.grow_trees)
-    monkeypatch.setattr(boosting, "grow_trees", fits)
+def test_training_takes_up_after_the_finished_folds_and_ends_the_same(spark, data, trial, tmp_path, monkeypatch):
     with stopped_before("fold-2"):
         FoldModels.train(data, QUICK, folder=tmp_path)
     assert not FoldModels.are_stored(spark, tmp_path)
+    fits = Mock(wraps=boosting.boost)
+    monkeypatch.setattr("riskloom.model.ensemble.boost", fits)
     resumed = FoldModels.train(data, QUICK, folder=tmp_path)
-    assert len(fits.mock_calls) == len(data.fold_numbers)
-    assert resumed == FoldModels.load(spark, tmp_path)
-    assert resumed.mean_importance() == trial.models.mean_importance()
+    assert [call.args[2] for call in fits.mock_calls] == [2]
+    for models in (resumed, FoldModels.load(spark, tmp_path)):
+        assert models.mean_importance() == trial.models.mean_importance()
+
+
+def test_out_of_fold_rows_are_scored_in_the_jvm_by_their_own_model_only(data, trial, stored_plans):
+    trial.models.out_of_fold(data)
+    [plan] = stored_plans
+    assert "Python" not in plan and plan.count("Project [") == 1 and plan.count("THEN UDF") == 3
 
 
 def test_ranking_blends_the_percentile_ranks_of_the_folds(frame, trial):

@@ -1,4 +1,7 @@
-"""The training queries on realistic tables, against the outside score as a yardstick."""
+"""The training queries on over 10,000 applicants, against the outside score as a yardstick.
+
+Those that train on whole blocks take minutes at that size: they use the small tables, and the large with `-m slow`.
+"""
 
 from pathlib import Path
 
@@ -10,94 +13,153 @@ from riskloom.features import applicants
 from riskloom.model.settings import QUICK
 from riskloom.plans.dataset import read_drop_list
 from riskloom.plans.scorecard import Scorecard
-from riskloom.queries import models
+from riskloom.queries import datasets, models, streams
 from riskloom.runtime import shared_folder
 from riskloom.sources.catalog import Sources
 from tests.comparison import assert_same_rows, pairwise_auc
 
 
-@pytest.fixture(scope="module")
-def population(sample_folder):
-    tables = [pd.read_parquet(f"{sample_folder}/{name}.parquet") for name in ("train_main", "test_main")]
+def applicants_in(folder):
+    tables = [pd.read_parquet(f"{folder}/{name}.parquet") for name in ("train_main", "test_main")]
     return pd.concat(tables).query("code_gender != 'XNA'").set_index("sk_id_curr").sort_index()
 
 
+@pytest.fixture(scope="module")
+def population(large_folder):
+    return applicants_in(large_folder)
+
+
+@pytest.fixture(params=["sample_folder", pytest.param("large_folder", marks=pytest.mark.slow)])
+def wide(request):
+    """A folder, its applicants, and the AUC to compare with. Some 120 defaults give far less to learn from."""
+    folder = request.getfixturevalue(request.param)
+    rows = applicants_in(folder)
+    return folder, rows, pairwise_auc(rows.target, rows.ext_source_2) - (0.06 if len(rows) < 10_000 else 0)
+
+
 @pytest.fixture(scope="module")
 def yardstick(population):
     return pairwise_auc(population.target, population.ext_source_2)
 
 
-def test_cross_validate(spark, sample_folder, population, yardstick):
-    result = models.cross_validate(spark, sample_folder).toPandas().set_index("sk_id_curr").sort_index()
+def test_cross_validate(spark, large_folder, population, yardstick):
+    result = models.cross_validate(spark, large_folder).toPandas().set_index("sk_id_curr").sort_index()
     assert result.target.to_dict() == population.target.dropna().to_dict()
     assert result.prediction.between(0, 1).all()
-    assert pairwise_auc(result.target, result.prediction) > yardstick - 0.06
+    assert pairwise_auc(result.target, result.prediction) >= yardstick - 0.02
 
 
-def test_importance_report(spark, sample_folder):
-    report = models.importance_report(spark, sample_folder).toPandas()
+def test_importance_report(spark, large_folder):
+    report = models.importance_report(spark, large_folder).toPandas()
     assert sorted(zip(report.position, report.fold)) == [(p, fold) for p in range(1, 51) for fold in range(1, 6)]
     np.testing.assert_allclose(report.mean_importance, report.groupby("feature").importance.transform("mean"))
     assert "ext_" in report.sort_values("position").feature.iloc[0]
 
 
-def test_early_stopped_fit(spark, sample_folder):
-    curve = models.early_stopped_fit(spark, sample_folder).toPandas().set_index("round_no").sort_index()
+def test_early_stopped_fit(spark, large_folder, yardstick):
+    curve = models.early_stopped_fit(spark, large_folder).toPandas().set_index("round_no").sort_index()
     best = curve.valid_auc.idxmax()
     assert list(curve.index[curve.is_best]) == [best]
     assert list(curve.index) == list(range(1, min(curve.max_rounds[1], best + curve.patience[1]) + 1))
+    assert curve.valid_auc.max() >= yardstick - 0.05
 
 
-def test_fold_importance(spark, sample_folder):
-    counts = models.fold_importance(spark, sample_folder).toPandas()
+def test_fold_importance(spark, large_folder):
+    counts = models.fold_importance(spark, large_folder).toPandas()
     assert len(counts) == 53 * 5
     assert (counts.groupby("fold").importance.transform("sum") == counts.fold_splits).all()
 
 
-def test_fold_model_blend(spark, sample_folder, population):
-    result = models.fold_model_blend(spark, sample_folder).toPandas()
+def test_fold_model_blend(spark, large_folder, population):
+    result = models.fold_model_blend(spark, large_folder).toPandas()
     unlabelled = population[population.target.isna()]
     assert sorted(result.sk_id_curr) == sorted([*unlabelled.index] * 5)
     np.testing.assert_allclose(result.blend, result.groupby("sk_id_curr").pct_rank.transform("mean"))
     assert result.groupby("sk_id_curr").blend.first().corr(unlabelled.ext_source_2) > 0.3
 
 
-def test_preset_comparison(spark, sample_folder, yardstick):
-    result = models.preset_comparison(spark, sample_folder).toPandas().set_index("preset").sort_index()
+def test_preset_comparison(spark, large_folder, yardstick):
+    result = models.preset_comparison(spark, large_folder).toPandas().set_index("preset").sort_index()
     assert list(result.index[result.is_best]) == [result.auc.idxmax()]
-    assert result.auc.max() > yardstick - 0.06
+    assert result.auc.max() > yardstick - 0.06 and result.auc.min() >= yardstick - 0.1
 
 
-def test_block_ablation(spark, sample_folder, population):
-    result = models.block_ablation(spark, sample_folder).toPandas().set_index("block")
+def test_block_ablation(spark, wide):
+    folder, population, yardstick = wide
+    result = models.block_ablation(spark, folder).toPandas().set_index("block")
     labelled = population.target.dropna().index
     np.testing.assert_allclose(result.gain, result.auc - result.auc["application"])
     assert tuple(result.loc["application", ["row_count", "covered", "feature_count"]]) == (*[len(labelled)] * 2, 53)
+    widths = {"credit_history": 570, "prior_apps": 924, "pos_balance": 162, "inst_records": 308, "cc_balance": 834}
     for block, row in result.drop("application").iterrows():
-        assert row.covered == labelled.isin(pd.read_parquet(f"{sample_folder}/{block}.parquet").sk_id_curr).sum()
-        assert row.feature_count >= 63
+        assert row.covered == labelled.isin(pd.read_parquet(f"{folder}/{block}.parquet").sk_id_curr).sum()
+        assert row.feature_count >= 53 + widths[block]
+    assert result.auc.min() >= yardstick - 0.05
+
+
+def test_risk_scoring_run_and_its_report(spark, wide, monkeypatch, tmp_path):
+    folder, population, yardstick = wide
+    # With the same output folder, the second query takes up the first one's models.
+    monkeypatch.setattr(datasets, "scratch_path", lambda *_: str(tmp_path))
+    ranking = datasets.risk_scoring_run(spark, folder).toPandas().set_index("sk_id_curr").target.sort_index()
+    assert list(ranking.index) == list(population.index[population.target.isna()])
+    assert ranking.mean() == pytest.approx((len(ranking) + 1) / (2 * len(ranking)))
+    assert ranking.corr(population.ext_source_2) > 0.3
+
+    report = datasets.risk_model_report(spark, folder).toPandas()
+    assert report.set_index("sk_id_curr").target.to_dict() == population.target.dropna().to_dict()
+    assert report.groupby(["target", "fold"]).size().groupby("target").agg(np.ptp).max() <= 1
+    assert report.pooled_auc.min() >= yardstick
+
+    def average_precision(labels, scores):
+        return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+    for name, metric in {"auc": pairwise_auc, "ap": average_precision}.items():
+        by_fold = {fold: metric(rows.target, rows.prediction) for fold, rows in report.groupby("fold")}
+        np.testing.assert_allclose(report[f"fold_{name}"], report.fold.map(by_fold))
+        np.testing.assert_allclose(report[f"pooled_{name}"], metric(report.target, report.prediction))
+        np.testing.assert_allclose(report[f"{name}_std"], np.std(list(by_fold.values())))
+
+
+@pytest.mark.slow
+def test_matrix_feature_pruning(spark, wide):
+    folder, population, yardstick = wide
+    report = datasets.matrix_feature_pruning(spark, folder).toPandas()
+    assert len(report) > 3555 and set(report.row_count) == {population.target.count()}
+    for step in (1, 2, 3):
+        remaining = report.dropna(subset=f"importance_{step}").sort_values([f"importance_{step}", "feature"])
+        assert list(remaining.dropped_in_round == step) == [True] * 200 + [False] * (len(report) - 200 * step)
+        assert report[f"auc_{step}"].min() >= yardstick - 0.02
 
 
-def test_pruning_removes_the_least_used_and_writes_matrix_names(spark, sample_folder):
-    report = models.iterative_feature_pruning(spark, sample_folder).toPandas()
+def test_pruning_removes_the_least_used_and_writes_matrix_names(spark, large_folder, yardstick):
+    report = models.iterative_feature_pruning(spark, large_folder).toPandas()
     for step in (1, 2, 3):
         remaining = report.dropna(subset=f"importance_{step}").sort_values([f"importance_{step}", "feature"])
         assert list(remaining.dropped_in_round == step) == [True] * 10 + [False] * (53 - 10 * step)
+        assert report[f"auc_{step}"].min() >= yardstick - 0.05
     (path,) = Path(shared_folder(spark)).glob("pruning-*/drop_list.txt")
     dropped = report.dropna(subset="dropped_in_round").feature
     assert sorted(read_drop_list(spark, path)) == sorted(map(applicants.matrix_name, dropped))
 
 
-def test_saved_model_scoring(spark, sample_folder):
-    result = models.saved_model_scoring(spark, sample_folder).toPandas()
+def test_saved_model_scoring(spark, large_folder, population):
+    result = models.saved_model_scoring(spark, large_folder).toPandas()
     assert list(result.prediction) == list(result.prediction_before)
     np.testing.assert_allclose(result.pct_rank, result.prediction.rank(pct=True))
+    assert result.set_index("sk_id_curr").prediction.corr(population.ext_source_2) > 0.3
+
+
+def test_stream_applicant_scoring(spark, large_folder, population):
+    result = streams.stream_applicant_scoring(spark, large_folder).toPandas().set_index("sk_id_curr")
+    assert result.eval("0 <= prediction_min <= prediction <= prediction_max <= 1").all()
+    assert result.index.is_unique and result.prediction.corr(population.ext_source_2) > 0.3
 
 
-def test_a_stored_scorecard_scores_each_row_on_its_own(spark, awkward_folder, sample_folder, tmp_path):
+def test_a_stored_scorecard_scores_each_row_on_its_own(spark, awkward_folder, large_folder, tmp_path):
     Scorecard.train(Sources(spark, awkward_folder), tmp_path, QUICK, fold_count=2)
     scorecard = Scorecard.load(spark, tmp_path)
-    unseen = Sources(spark, sample_folder).read("test_main")
+    unseen = Sources(spark, large_folder).read("test_main")
     some = "sk_id_curr % 9 = 0"
     alone, among_all = scorecard.predict(unseen.where(some)), scorecard.rank(unseen).where(some).drop("pct_rank")
     assert_same_rows(alone.toArrow(), among_all.toArrow())

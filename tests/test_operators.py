@@ -8,6 +8,7 @@ import pytest
 from riskloom.operators import cleaning, encoding, joins
 from riskloom.operators.packed import PackedTable, Ratio
 from riskloom.operators.rowwise import Family, with_row_statistics
+from riskloom.operators.shares import indicator_shares
 from riskloom.runtime import small_frame
 from tests.comparison import rows
 
@@ -66,10 +67,18 @@ def test_indicators_with_and_without_a_null_category(spark):
     assert rows(with_nulls.select("id", "c_nan")) == [(0, 0), (1, 0), (2, 1), (3, 1)]
 
 
-def test_too_many_indicators_fail_rather_than_being_cut_off(spark):
-    frame = spark.range(encoding.MAX_INDICATORS + 1).selectExpr("string(id) AS c")
+def test_indicators_beyond_the_caller_s_limit_fail_rather_than_being_cut_off(spark):
+    frame = spark.range(10_001).selectExpr("string(id) AS c")
+    assert len(encoding.fit_indicators(frame, ["c"])) == 10_001
     with pytest.raises(ValueError, match="use codes or mean encodings"):
-        encoding.fit_indicators(frame, ["c"])
+        encoding.fit_indicators(frame, ["c"], limit=10_000)
+
+
+def test_shares_and_set_indicators_take_any_number_of_values(spark):
+    frame = spark.range(12_000).selectExpr("id", "id % 2 AS owner", "lpad(string(id), 5) AS c")
+    assert rows(encoding.set_indicators(frame, ["c"], "id").select("id", "position")) == [(n, n) for n in range(12_000)]
+    expected = {(owner, f"c_{n:5}", (n % 2 == owner) / 6000) for owner in (0, 1) for n in range(12_000)}
+    assert set(rows(indicator_shares(frame, "owner", ["c"]))) == expected | {(0, "c_nan", 0), (1, "c_nan", 0)}
 
 
 @BOTH_JOINS
@@ -86,7 +95,7 @@ def test_packed_tables_join_divide_and_unpack(spark):
     spine = small_frame(spark, [(1, "text", 2), (2, "text", 0), (big, "text", 4)], "id bigint, t string, `a.b` int")
     side = small_frame(spark, [(1, 0.1), (2, 5.0), (9, 1.0)], "id bigint, c double")
     joined = PackedTable.pack(spine, ["id"]).attach("id", [PackedTable.pack(side, ["id"])])
-    table = PackedTable.from_frame(joined.with_ratios([Ratio("r", "c", "a.b")]).to_frame()).select(["r", "a.b"])
+    table = joined.with_ratios([Ratio("r", "c", "a.b")]).select(["r", "a.b"])
     assert table.narrow().unpack().dtypes == [("id", "bigint"), ("r", "float"), ("a.b", "float")]
     assert rows(table.unpack()) == [(1, 0.05, 2), (2, None, 0), (big, None, 4)]
     with pytest.raises(ValueError, match="lacks the columns c"):

@@ -2,20 +2,25 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from riskloom.features import balances
+from riskloom.operators.encoding import fit_medians
+from riskloom.operators.metrics import ranking_metrics
+from riskloom.operators.ranking import percentile_rank
 from riskloom.queries import all_queries
 from riskloom.sources.catalog import Sources
+from tests import tables
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan(spark, sample_folder, capsys):
+def plan(spark, sample_folder, capsys, stored_plans):
     def explain(name):
         QUERIES[name](spark, sample_folder).explain("formatted")
-        return capsys.readouterr().out
+        return "\n".join([*stored_plans, capsys.readouterr().out])
 
     return explain
 
@@ -39,8 +44,53 @@ def test_scans_are_pruned_and_filtered(plan):
     assert "IsNotNull(target)" in explained
 
 
-def test_a_block_shuffles_the_rows_of_ordinary_applicants_once(spark, sample_folder, capsys):
-    balances.card_block(Sources(spark, sample_folder)).packed().frame.explain()
-    ordinary, very_large, _ = capsys.readouterr().out.split("FileScan")
+@pytest.fixture
+def card_plan(spark, tmp_path, capsys):
+    """The parts of the card block's plan above each scan, for 6,000 statements with the given owners."""
+
+    def explain(owners):
+        statements = tables.awkward()["cc_balance"].take(np.arange(6000) % 600)
+        statements = statements.set_column(0, "row_no", [np.arange(6000)]).set_column(1, "sk_id_curr", [owners])
+        balances.card_block(Sources(spark, tables.write({"cc_balance": statements}, tmp_path))).packed().frame.explain()
+        return capsys.readouterr().out.split("FileScan")[:-1]
+
+    return explain
+
+
+def test_a_block_shuffles_the_rows_of_ordinary_applicants_once(card_plan):
+    ordinary, very_large = card_plan(np.maximum(np.arange(6000), 4000))
     assert ordinary.count("Exchange") == 1
     assert very_large.rindex("partial_") > very_large.rindex("Exchange")
+
+
+def test_a_block_without_a_large_applicant_scans_and_shuffles_once(card_plan):
+    [ordinary] = card_plan(np.arange(6000) // 3)
+    assert ordinary.count("Exchange") == 1
+
+
+def test_payments_are_ordered_once(spark, sample_folder, stored_plans, capsys):
+    QUERIES["instalment_features"](spark, sample_folder).explain()
+    assert not re.search("FileScan|Window", capsys.readouterr().out)
+    [ordering] = stored_plans
+    assert ordering.count("row_number()") == 1 and ordering.count("FileScan") == 2
+
+
+@pytest.mark.parametrize(
+    ("operator", "reads"),
+    [
+        (lambda frame: percentile_rank(frame, "id", "score"), 2),
+        (lambda frame: fit_medians(frame, ["kind"], ["score"]), 1),
+        (ranking_metrics, 1),
+    ],
+)
+def test_exact_ranks_medians_and_metrics_read_their_input_at_most_twice(spark, operator, reads):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    frame = spark.range(6000).selectExpr("id", "greatest(id, 2000D) AS score", "id % 2 AS label", "'a' AS kind")
+    operator(frame.mapInArrow(counting, frame.schema)).collect()
+    assert rows_read.value == reads * 6000

@@ -1,8 +1,12 @@
 """Source folders, CSV files, stored tables and the shared folder."""
 
+import math
+import os
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,10 +14,12 @@ from pyspark.sql.types import StructType
 
 from riskloom import runtime
 from riskloom.runtime import small_frame
-from riskloom.sources import score_file
+from riskloom.sources import score_file, stored
 from riskloom.sources.catalog import Sources
 from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.files import Location
 from riskloom.sources.stored import StoredTable
+from tests import tables
 from tests.comparison import rows
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
@@ -25,6 +31,7 @@ def test_csv_round_trip(spark, tmp_path):
     frame = small_frame(spark, values, "id bigint, x double, text string")
     write_csv(frame, f"{tmp_path}/t.csv")
     assert rows(read_csv(spark, f"{tmp_path}/t.csv", frame.schema, multiline=True)) == sorted(values)
+    assert rows(read_csv(spark, f"{tmp_path}/t.csv", frame.schema)) == sorted(values)
 
 
 def test_csv_tokens_extra_columns_and_whole_numbers(spark, tmp_path):
@@ -77,17 +84,61 @@ def test_an_interrupted_write_leaves_the_old_table(spark, tmp_path):
     assert table.is_current("first") and table.read().count() == 3
     assert table.reuse_or_build("second", lambda: spark.range(5)).count() == 5
     assert table.reuse_or_build("second", pytest.fail).count() == 5
-    assert [Path(path).name for path in table.superseded()][0] == "00000001-whole-first"
+    assert Path(table.superseded()[0]).name.startswith("00000001-")
 
 
-def test_upserts_survive_compaction_and_replays(spark, tmp_path):
+def test_upserts_survive_compaction_clean_up_and_replays(spark, tmp_path):
     table, expected = StoredTable(spark, tmp_path, key=["id"]), {}
     for batch in range(20):
         expected[batch % 7] = batch
         table.upsert(small_frame(spark, [(batch, batch % 7)], "batch int, id int"), f"batch-{batch}")
-    table.upsert(small_frame(spark, [(1, 1)], "batch int, id int"), "batch-1")
+    assert len(table.superseded()) > 12
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    table = StoredTable(spark, tmp_path, key=["id"])
+    for batch in range(20):
+        table.upsert(small_frame(spark, [(-1, batch % 7)], "batch int, id int"), f"batch-{batch}")
     assert rows(table.read(), "id") == [(batch, key) for key, batch in expected.items()]
-    assert len(table.superseded()) == 17
+
+
+def test_a_late_batch_lists_and_reads_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "glob", pytest.fail)
+    table, folders_read = StoredTable(spark, tmp_path), []
+    for batch in range(100):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+        folders_read.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert max(folders_read[20:]) <= max(folders_read[:20]) == stored.MAX_PARTS
+    assert rows(table.read()) == list(zip(range(100)))
+
+
+def test_a_batch_reads_only_its_buckets_and_leaves_a_large_part_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_BUCKET_BYTES", 20_000)
+    table = StoredTable(spark, tmp_path, key=["id"])
+    base = set(table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS x")).inputFiles())
+    for batch in range(10):
+        table.upsert(small_frame(spark, [(7, batch)], "id long, x long"))
+    nearby = table.read(near=spark.range(7, 8))
+    assert rows(nearby.where("id = 7")) == [(7, 9)]
+    assert len(base & set(nearby.inputFiles())) == 1 and len(base) >= 8
+    assert base <= set(table.read().inputFiles()) and table.read().count() == 20_000
+
+
+def test_an_edit_of_the_same_length_changes_a_source_s_version(spark, tmp_path):
+    part = tmp_path / "cc_outcomes.csv" / "part.csv"
+    part.parent.mkdir()
+    part.write_text("SK_ID_PREV,SK_DPD_DIFF\n7,1\n")
+    sources = Sources(spark, tmp_path)
+    before = sources.refresh("cc_outcomes")
+    assert sources.refresh("cc_outcomes") == before
+    part.write_text("SK_ID_PREV,SK_DPD_DIFF\n7,2\n")
+    os.utime(part, (0, part.stat().st_mtime + 2))
+    assert sources.refresh("cc_outcomes") != before
+
+
+def test_nan_in_parquet_is_missing(spark, tmp_path):
+    marks = pa.table({"sk_id_prev": [1, 2], "sk_dpd_diff": [math.nan, 1.5], "more": pa.array([2, math.nan], "f4")})
+    sources = Sources(spark, tables.write({"cc_outcomes": marks}, tmp_path))
+    assert rows(sources.read("cc_outcomes")) == [(1, None, 2), (2, 1.5, None)]
 
 
 def test_a_label_cannot_name_another_path(spark, tmp_path):

@@ -81,3 +81,18 @@ def test_streamed_scores_equal_batch_scores_and_models_are_trained_once(
     assert_same_rows(scores.toArrow(), FoldModels.load(spark, f"{tmp_path}/output/models").predict(batch).toArrow())
     in_order = "0 < prediction_min AND prediction_min <= prediction AND prediction <= prediction_max"
     assert scores.where(f"{in_order} AND prediction_max < 1").count() == batch.count()
+
+
+def test_a_file_without_a_column_fails_the_stream_whenever_it_arrives(spark, tmp_path):
+    payments, inbox = tables.awkward()["inst_records"], tmp_path / "inbox"
+    sources = Sources(spark, tables.write({"inst_records": payments.drop_columns("amt_payment")}, tmp_path))
+    with pytest.raises(ValueError, match="lacks the columns amt_payment"):
+        sources.stream("inst_records")
+
+    sources = Sources(spark, tmp_path, inst_records=tables.write({"first": payments}, inbox))
+    job = histories.repayment_features(sources.stream("inst_records"), f"{tmp_path}/output")
+    published = job.catch_up().toArrow()
+    tables.write({"second": payments.drop_columns("amt_payment")}, inbox)
+    with pytest.raises(Exception, match="second.parquet lacks the column amt_payment"):
+        job.catch_up()
+    assert_same_rows(job.table.read().toArrow(), published)
