@@ -41,7 +41,7 @@ def test_the_same_article_comes_out_of_many_layouts(spark):
         f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{LINKS}<p>Made by us, all rights reserved</div>",
         f"<body>{LINKS}{ARTICLE}{LINKS}<div><span><b>Imprint</b></span></div>",
         f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Weather: fine</table>",
-        f'<form><div class="page has-sidebar"><div>{ARTICLE}</div><div class="sidebar">Weather: fine</div></div></form>',
+        f'<form><div class="page has-sidebar"><div>{ARTICLE}</div><div class="sidebar">Weather</div></div></form>',
         f"<title>x</title><style>p{{}}</style><script>s='</p>'</script><div hidden>{CHATTER}</div><!-- x -->{ARTICLE}",
         f'<div class="part">{first}</div><div class="ad">Buy now</div><div class="part"><p>Yes.</p>{second}</div>',
         ARTICLE.replace("</h1>", "</h1><div>").replace("</p>", ""),

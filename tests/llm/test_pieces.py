@@ -1,7 +1,6 @@
 import random
 import struct
 
-import pytest
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm import queries
