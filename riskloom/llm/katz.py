@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import doc_id, releasing_shuffles, spread, text
 from riskloom.llm.hashing import chain
-from riskloom.llm.ngram_tables import Partitioning, contexts_of, grams_of, places_in, suffixes_of, summed
-from riskloom.llm.parcels import FAN_OUT, PARCELS, Exchange, Inbox, gathered, inboxes, parcel, unpacked
+from riskloom.llm.ngram_tables import Partitioning, contexts_of, grams_of, places_in, suffixes_of
+from riskloom.llm.parcels import FAN_OUT, PARCELS, Exchange, Inbox, gathered, inboxes, parcel, summed, unpacked
 from riskloom.llm.texts import hashes_of, in_portions
 from riskloom.runtime import checkpoint
 

@@ -7,13 +7,13 @@ Spark counts every n-gram of every text. Two rules, the same at every size, boun
 - An n-gram is stored if it has at least `min_gram_share` of the counts of its order. The mass of the others goes to
   their context's interpolation weight, so probabilities still sum to one. An order has at most `1 / min_gram_share`.
 
-By default, n-grams seen once are not stored either. The model judges the texts that it was counted on, and a garbled
-text would otherwise predict itself.
+The model judges the texts that it was counted on, so none may predict itself. N-grams seen once are by default not
+stored, and copies of a text, exact or near, share the weight of one.
 
 Each order is stored as sorted arrays of 64-bit hashes beside their values, and looked up by binary search.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.frames import releasing_shuffles
 from riskloom.llm.hashing import chain
-from riskloom.llm.parcels import gathered
+from riskloom.llm.parcels import gathered, summed
 from riskloom.llm.texts import Words, in_portions, is_any_of, is_between, is_letter, sums_between
 from riskloom.runtime import checkpoint
 
@@ -48,13 +49,15 @@ _BYTE_CLASSES = np.select(
 _CLASSES = 6
 _LENGTH_CLASSES = 4
 _FIRST_WORD = 1 + _CLASSES * _CLASSES * _LENGTH_CLASSES
-_COUNTED_AT_ONCE = 4 << 20
-_COUNTS = "key long, count long"
+_COUNTED_BYTES = 64 << 20
+_COPY_WINDOW = 5
+_COPY_SIGNATURES = 6
+_MIN_COPY_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
 class SortedHashArray:
-    """A map from packed n-grams to numbers."""
+    """A map from 64-bit keys, such as packed n-grams, to numbers."""
 
     hashes: np.ndarray
     values: np.ndarray
@@ -76,7 +79,7 @@ class SortedHashArray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers for tokens: the boundary of a text, the shapes, then the frequent words by their sorted hashes."""
+    """Numbers for tokens: the boundary of a text, the shapes, then the frequent words in the order of `word_hashes`."""
 
     word_hashes: np.ndarray
 
@@ -140,12 +143,12 @@ def fit_kneser_ney(
     if order < 1 or order * (_FIRST_WORD + int(1 / min_word_share)).bit_length() > 63:
         raise ValueError("An n-gram of this order and vocabulary does not fit into a long")
     texts = texts.select("text")
-    word_counts = _counted(texts, lambda words: words.hashes().view(np.int64))
-    least = min_word_share * (word_counts.agg(F.sum("count")).first()[0] or 0)
-    frequent = word_counts.where(F.col("count") >= least).select("key").toArrow()
-    vocabulary = Vocabulary(np.sort(frequent["key"].to_numpy().view(np.uint64)))
+    signatures = _counted(texts, _signatures)
+    copies = SortedHashArray.of(*_frequent(signatures, max(_MIN_COPY_SHARE * _total(signatures), 2)))
+    words = _counted(texts, partial(_weighted, copies, None, order))
+    vocabulary = Vocabulary(_frequent(words, min_word_share * _total(words))[0].view(np.uint64))
 
-    counts = _counted(texts, lambda words: vocabulary.grams(words, words.hashes(), order))
+    counts = _counted(texts, partial(_weighted, copies, vocabulary, order))
     levels = []
     for length in range(order, 0, -1):
         levels.append(_level(counts, vocabulary.bits, min_gram_share, min_count))
@@ -169,16 +172,44 @@ def _hashed(keys: np.ndarray) -> np.ndarray:
     return chain(np.zeros(len(keys), np.uint64), keys.astype(np.uint64))
 
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """How often each key occurs in the texts. Tasks count millions at a time before anything is shuffled."""
-    partial_counts = texts.mapInArrow(partial(_count_keys, keys_of=keys_of), _COUNTS)
-    return checkpoint(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
+def _signatures(words: Words) -> pa.Table:
+    """Some min-hashes of every text. Copies have all in common, and near copies most."""
+    keys = words.min_hashes(words.hashes(), _COPY_WINDOW, _COPY_SIGNATURES)[1].ravel().view(np.int64)
+    return pa.table({"key": keys, "weight": np.ones(len(keys))})
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:
-    keys = (pa.table({"key": keys_of(Words(batch["text"]))}) for batch in in_portions(batches))
-    for table in gathered(keys, 8 * _COUNTED_AT_ONCE):
-        yield pa.record_batch(list(np.unique(table["key"].to_numpy(), return_counts=True)), ["key", "count"])
+def _weighted(copies: SortedHashArray, vocabulary: Vocabulary | None, order: int, words: Words) -> pa.Table:
+    """The words or, given a vocabulary, the n-grams. A text weighs 1/n if two of its signatures occur n times."""
+    hashes, weights = words.hashes(), np.ones(len(words.counts))
+    texts, signatures = words.min_hashes(hashes, _COPY_WINDOW, _COPY_SIGNATURES)
+    weights[texts] /= np.sort(copies.get(signatures.ravel(), 1).reshape(signatures.shape))[:, -2]
+    if vocabulary is None:
+        return pa.table({"key": hashes.view(np.int64), "weight": np.repeat(weights, words.counts)})
+    return pa.table({"key": vocabulary.grams(words, hashes, order), "weight": np.repeat(weights, words.counts + 1)})
+
+
+def _counted(texts: DataFrame, weighted_keys: Callable[[Words], pa.Table]) -> DataFrame:
+    """Each `key` with its weights added up to a whole `count`. Tasks add millions before anything is shuffled."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (weighted_keys(Words(batch["text"])) for batch in in_portions(batches))
+        for table in gathered(tables, _COUNTED_BYTES):
+            yield from summed([table], "key")[0].to_batches()
+
+    sums = texts.mapInArrow(partial_sums, "key long, weight double").groupBy("key")
+    # Sums of exactly a half are common. A little slack rounds them alike in whatever order they were added.
+    counts = sums.agg(F.floor(F.sum("weight") + 0.500001).alias("count")).where("count > 0")
+    with releasing_shuffles(texts.sparkSession):
+        return checkpoint(counts)
+
+
+def _total(counts: DataFrame) -> int:
+    return counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+
+
+def _frequent(counts: DataFrame, least: float) -> list[np.ndarray]:
+    """The sorted keys with at least this count, and their counts."""
+    return [column.to_numpy() for column in counts.where(F.col("count") >= least).toArrow().sort_by("key").columns]
 
 
 def _continuations(counts: DataFrame, length: int, bits: int) -> DataFrame:
@@ -195,13 +226,10 @@ def _continuations(counts: DataFrame, length: int, bits: int) -> DataFrame:
 def _level(counts: DataFrame, bits: int, min_share: float, min_count: int) -> tuple[SortedHashArray, SortedHashArray]:
     count = F.col("count")
     total, *seen = counts.agg(F.sum(count), *(F.count_if(count == times) for times in range(1, 5))).first()
-    is_stored = count >= max(min_share * (total or 0), min_count)
+    least = max(min_share * (total or 0), min_count)
     contexts = counts.groupBy(F.shiftright("key", bits).alias("key")).agg(F.sum(count).alias("count"))
     # A context has at least the count of each of its n-grams, so the same bar keeps all contexts that are needed.
-    (gram_keys, gram_counts), (context_keys, context_counts) = (
-        (column.to_numpy() for column in table.where(is_stored).toArrow().sort_by("key").columns)
-        for table in (counts, contexts)
-    )
+    (gram_keys, gram_counts), (context_keys, context_counts) = _frequent(counts, least), _frequent(contexts, least)
     context = np.searchsorted(context_keys, gram_keys >> bits)
     shares = (gram_counts - np.array(discounts(*seen))[np.minimum(gram_counts, 3) - 1]) / context_counts[context]
     weights = 1 - np.bincount(context, shares, len(context_keys))

@@ -3,7 +3,6 @@
 An n-gram is its words, each followed by a space. The start and the end of a text are the empty word.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -11,11 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from riskloom.llm.hashing import xxh64
-from riskloom.llm.parcels import Exchange, gathered
+from riskloom.llm.parcels import Exchange
 from riskloom.llm.texts import SPACE, Words, byte_strings, hashes_of, portions, utf8
 
-_SUMMED_AT_ONCE = 48 << 20
-
 
 def grams_of(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     """The n-gram that ends at each word, with A-Z lowered, and at each text's end; and how many each text has."""
@@ -40,17 +37,6 @@ def suffixes_of(grams: pa.Array, order: int) -> pa.Array:
     return _cut_after(grams, order, 1).take(np.arange(1, 2 * len(grams), 2))
 
 
-def summed(tables: Iterable[pa.Table], key: str) -> list[pa.Table]:
-    """One table with the sums of all other columns per key, or none without input. It is added up as it arrives."""
-    totals = []
-    for table in gathered(tables, _SUMMED_AT_ONCE):
-        amounts = [name for name in table.column_names if name != key]
-        sums = pa.concat_tables([*totals, table]).group_by(key, use_threads=False)
-        sums = sums.aggregate([(name, "sum") for name in amounts]).rename_columns([key, *amounts])
-        totals = [sums.select(table.column_names).combine_chunks()]
-    return totals
-
-
 def places_in(known: pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
     """Where each wanted string is among the known ones, or -1."""
     return pc.index_in(wanted, known).fill_null(-1).to_numpy()

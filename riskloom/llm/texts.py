@@ -1,6 +1,7 @@
 """A task's batch of texts as flat byte arrays, so that no Python loop runs per word."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -109,17 +110,23 @@ class Words:
     def hashes(self) -> np.ndarray:
         return xxh64(self.data, self.bounds[:-1], self.bounds[1:] - 1)
 
-    def window_starts(self, width: int) -> np.ndarray:
-        """The words at which `width` words of one text begin."""
-        return np.flatnonzero(np.arange(len(self)) + width <= np.repeat(self.first[1:], self.counts))
+    def windows(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words at which `width` words of one text begin, and the hashes of those windows."""
+        starts = np.flatnonzero(np.arange(len(self)) + width <= np.repeat(self.first[1:], self.counts))
+        return starts, reduce(chain, (np.roll(hashes, -step) for step in range(width)))[starts]
+
+    def min_hashes(self, hashes: np.ndarray, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The texts that have a window, and for each a row of its least window hashes under `count` orders."""
+        starts, windows = self.windows(hashes, width)
+        texts = np.flatnonzero(self.counts >= width)
+        first = np.searchsorted(starts, self.first[texts])
+        factors = chain(np.arange(count, dtype=np.uint64), np.uint64(1)) | np.uint64(1)
+        return texts, np.stack([np.minimum.reduceat(windows * factor, first) for factor in factors], axis=1)
 
     def in_repeated_windows(self, hashes: np.ndarray, width: int) -> np.ndarray:
         """Which words lie in a window of `width` words that occurs twice in their text, going by 64-bit hashes."""
-        starts = self.window_starts(width)
-        windows = self.owners().astype(np.uint64)
-        for step in range(width):
-            windows = chain(windows, np.roll(hashes, -step))
-        windows = windows[starts]
+        starts, windows = self.windows(hashes, width)
+        windows = chain(self.owners()[starts].astype(np.uint64), windows)
         ordered = np.sort(windows)
         repeated = pc.is_in(windows, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
         covered = np.zeros(len(self), bool)
