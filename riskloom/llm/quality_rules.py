@@ -40,7 +40,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    band: tuple[float, float] = (4.0, 5.0)
+    band: tuple[float, float] = (5.0, 6.0)
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     settled_tokens: int = 200
     min_deviation: float = 0.1
