@@ -7,6 +7,7 @@ most of their text is the article, and the short lines at its edges, which smoot
 """
 
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ SIGMA = 1.0
 _ARTICLE_SHARE = 2 / 3
 _CONTAINERS = frozenset("article body center div form html main section td".split())
 _PAGE = ("html", "body")
+# A name with a date, or a link to reply, has fewer characters per tag than this.
+_BYLINE_RATIO = 20
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text", sigma: float = SIGMA) -> DataFrame:
@@ -57,8 +60,9 @@ def content_threshold(ratios: np.ndarray) -> float:
 
 def _page_text(html: str, kernel: np.ndarray) -> str:
     lines, elements = parse_lines(html)
-    chars = np.array([len(line.text) - line.link_chars for line in lines])
+    chars = np.array([len(line.text) - line.link_chars for line in lines], int)
     is_furniture = _furniture(lines, elements, chars)
+    is_furniture |= _threads(lines, elements, chars * ~is_furniture)
     chars[is_furniture] = 0
     if not chars.any():
         return ""
@@ -88,6 +92,26 @@ def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) ->
     return is_furniture
 
 
+def _threads(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
+    """Which lines lie in comments that nothing declares as such: a run of like boxes with bylines, below other text."""
+    in_thread = np.zeros(len(lines), bool)
+    alike = defaultdict(list)
+    for element in elements:
+        if element.tag in ("article", "div", "li") and element.end > element.start:
+            alike[element.parent, element.tag, element.classes].append(element)
+
+    def has_byline(box: Element) -> bool:
+        edges = lines[box.start], lines[box.end - 1]
+        return box.end - box.start > 1 and edges[0].element.tag not in HEADINGS and any(map(_is_byline, edges))
+
+    for (parent, _, _), boxes in alike.items():
+        if len(boxes) > 1 and all(map(has_byline, boxes)):
+            start, end = boxes[0].start, boxes[-1].end
+            if 2 * len(boxes) * chars[:start].sum() > chars[start:end].sum():
+                in_thread[parent.start if start == parent.start + 1 else start : end] = True
+    return in_thread
+
+
 def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray) -> range:
     """The lines of the article, given the characters that each line has in a content region."""
     before = [0, *np.cumsum(dense_chars).tolist()]
@@ -98,6 +122,13 @@ def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray
         for element in elements
         if element.tag in _CONTAINERS and before[element.end] - before[element.start] > _ARTICLE_SHARE * before[-1]
     ]
+    # An element with the title and with more text of its own than any other need not hold most of the page's.
+    own_chars = Counter()
+    for line, count in zip(lines, dense_chars.tolist()):
+        own_chars[_container(line)] += count
+    [(fullest, _)] = own_chars.most_common(1)
+    if any(line.element.tag == "h1" for line in lines[fullest.start : fullest.end]) and fullest not in holders:
+        holders = [*(holder for holder in holders if holder.tag == "article" and fullest.in_article), fullest]
     if declared := [element for element in holders if element.is_article]:
         return _with_title(lines, declared[-1].start, declared[-1].end)
 
@@ -133,5 +164,16 @@ def _continues(line: Line, neighbour: Line) -> bool:
     return line.element.tag == "p" and line.element.parent is neighbour.element.parent and not _is_link(line)
 
 
+def _container(line: Line) -> Element:
+    element = line.element
+    while element.tag not in _CONTAINERS:
+        element = element.parent
+    return element
+
+
+def _is_byline(line: Line) -> bool:
+    return line.tags > 1 and len(line.text) < _BYLINE_RATIO * line.tags and not line.text.endswith((".", "!", "?"))
+
+
 def _is_link(line: Line) -> bool:
     return 2 * line.link_chars > len(line.text) and line.element.tag not in HEADINGS

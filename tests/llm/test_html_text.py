@@ -14,6 +14,8 @@ BLOCKS = ["A title", corpus.prose(1, 70), "Yes.", corpus.prose(2, 90), corpus.pr
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{at}">Section {at}</a></li>' for at in range(6)) + "</ul>"
 CHATTER = f"<p>{corpus.prose(4, 300)}</p>"
+THREAD = "".join(f"<div><div><b>Reader {at}</b> on <i>1 May</i></div>{CHATTER}</div>" for at in range(3))
+TEASERS = "".join(f'<div class="box{at}"><p>{corpus.prose(at, 90)}</p></div>' for at in range(5, 9))
 
 
 def extracted(spark, pages):
@@ -44,6 +46,8 @@ def test_the_same_article_comes_out_of_many_layouts(spark):
         f'<form><div class="page has-sidebar"><div>{ARTICLE}</div><div class="sidebar">Weather</div></div></form>',
         f"<title>x</title><style>p{{}}</style><script>s='</p>'</script><div hidden>{CHATTER}</div><!-- x -->{ARTICLE}",
         f'<div class="part">{first}</div><div class="ad">Buy now</div><div class="part"><p>Yes.</p>{second}</div>',
+        f"<div><div>{ARTICLE}</div><section><h3>What readers say</h3>{THREAD}</section></div>",
+        f"<main><div>{ARTICLE}</div>{TEASERS}</main>",
         ARTICLE.replace("</h1>", "</h1><div>").replace("</p>", ""),
     ]
     assert extracted(spark, pages) == ["\n".join(BLOCKS)] * len(pages)
