@@ -60,7 +60,9 @@ def remove_repeats(
     texts = spread(documents.select(identity(), text()))
     flat = texts.select("identity.*", "text")
     job = _SuffixSort.sampled(flat, min_bytes, bucket_bytes, fan_out)
-    in_buckets = job.buckets.receive(flat.mapInArrow(job.deal_out, PARCELS), job.sort_bucket, PARCELS)
+    # Which of two equal segments travels depends on the order of the rows, so a retried task must see the same one.
+    segments = flat.sortWithinPartitions(*_DOCUMENT).mapInArrow(job.deal_out, PARCELS)
+    in_buckets = job.buckets.receive(segments, job.sort_bucket, PARCELS)
     spans = job.results.receive(in_buckets, _across_boundaries, "doc_id long, text_hash long, start int, end int")
     by_document = spans.groupBy(F.struct(*_DOCUMENT).alias("identity"))
     with releasing_shuffles(documents.sparkSession):
