@@ -1,19 +1,13 @@
-"""SentencePiece encoding and decoding, by a Viterbi search that shares the work on common prefixes.
+"""SentencePiece encoding and decoding, with the ids that the model itself gives.
 
-A task cuts its texts into marked words, those that begin with the model's mark for a space, and sorts the distinct
-ones. That order is a depth-first walk of their trie. The forward column of the lattice at a node depends only on the
-path to it, so a word takes over the columns of the prefix that it shares with the word before, and adds the rest.
-
-In a unigram model a path scores the sum of its pieces. A BPE model ranks merges instead. Its segmentation is the one
-path on which every two neighbouring pieces would be merged into just themselves (Berglund and van der Merwe, 2023), so
-there a step scores zero between such pieces and minus infinity between others. Both give the model's own ids.
+A task cuts its texts into marked words, those that begin with the model's mark for a space. It sorts the distinct
+ones, segments them by a shared-prefix Viterbi search, and puts each text's ids together from those of its words. The
+SentencePiece library only reads the model file and normalises texts.
 """
 
 import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,6 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.frames import spread, text
+from riskloom.llm.lattice import SharedPrefixViterbi
 from riskloom.llm.texts import SPACE, byte_strings, portions, utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -33,8 +28,6 @@ MAX_MODEL_BYTES = 64 << 20
 _MARK = "▁"
 # The more text is encoded at once, the more of its words are repeats and the longer the prefixes that the rest share.
 _PORTION_BYTES = 20 << 20
-_REMEMBERED_PAIRS = 1 << 18
-_UNKNOWN_PENALTY = 10.0
 _PASSED_ON = 1 << 20
 
 
@@ -95,7 +88,7 @@ class _Codec:
 
     def __init__(self, proto: bytes):
         self._processor = model = SentencePieceProcessor(model_proto=proto)
-        self._ids, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
+        self._ids, self._byte_ids, scores, surfaces = {}, {}, {}, []
         every = list(range(model.get_piece_size()))
         facts = model.id_to_piece, model.get_score, model.is_byte, model.is_control, model.is_unknown, model.is_unused
         for at, piece, score, is_byte, *is_special in zip(every, *(fact(every) for fact in facts)):
@@ -106,17 +99,15 @@ class _Codec:
                 surfaces.append(model.decode([at]).encode())
             else:
                 piece = piece.replace(_MARK, " ")
-                self._ids[piece], self._scores[piece] = at, score
+                self._ids[piece], scores[piece] = at, score
                 surfaces.append(piece.encode())
         if any(" " in piece.lstrip(" ") for piece in self._ids):
             raise ValueError("Models with pieces that reach across words are not supported")
         self._surfaces = pa.array(surfaces, pa.binary())
         self._adds_mark = model.normalize("a").startswith(_MARK)
-        self._endings = {piece[at:] for piece in self._ids for at in range(len(piece))}
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        is_bpe = all(score.is_integer() for score in self._scores.values())
-        self._best_step = self._merge_step if is_bpe else self._unigram_step
-        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        # A BPE model's scores are ranks, and a unigram model's log-probabilities.
+        is_bpe = all(score.is_integer() for score in scores.values())
+        self._search = SharedPrefixViterbi(scores, self._ids_of, is_bpe)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of the texts, a few rows at a time."""
@@ -125,10 +116,16 @@ class _Codec:
         sizes = [len(part) for part in words]
         words = pc.dictionary_encode(pa.concat_arrays(words))
         order = pc.sort_indices(words.dictionary)
-        ids = self._walk(words.dictionary.take(order)).take(np.argsort(order.to_numpy()))
+        distinct = words.dictionary.take(order)
+        walked = self._search.walk(word for rows in portions(distinct) for word in distinct[rows].to_numpy(False))
+        ids = pa.ListArray.from_arrays(*walked).take(np.argsort(order.to_numpy()))
         for rows, first, indices in zip(parts, firsts, np.split(words.indices.to_numpy(), np.cumsum(sizes))):
             by_word = ids.take(indices)
-            yield rows, pa.ListArray.from_arrays(by_word.offsets.take(first), by_word.values)
+            offsets, flat = by_word.offsets.to_numpy()[first], by_word.values.to_numpy()
+            # Without byte fallback, a run of unknown characters is one unknown piece.
+            unknown = np.flatnonzero(flat == self._processor.unk_id())
+            again = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+            yield rows, pa.ListArray.from_arrays(offsets - np.searchsorted(again, offsets), np.delete(flat, again))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
@@ -149,62 +146,7 @@ class _Codec:
         bounds = np.flatnonzero(begins)
         return np.searchsorted(bounds, offsets), byte_strings(data, bounds).view(pa.string())
 
-    def _walk(self, words: pa.Array) -> pa.ListArray:
-        """The ids of sorted words. `columns[n]` holds the last piece and score of the best path over n characters."""
-        ids, ends = array("i"), array("i", [0])
-        columns, previous = [("", 0.0)], ""
-        for start in range(0, len(words), 1 << 16):
-            for word in words[start : start + (1 << 16)].to_pylist():
-                shared = 0
-                for mine, theirs in zip(word, previous):
-                    if mine != theirs:
-                        break
-                    shared += 1
-                del columns[shared + 1 :]
-                for end in range(shared + 1, len(word) + 1):
-                    columns.append(self._best_step(word, end, columns))
-                ids.extend(self._best_path(columns))
-                ends.append(len(ids))
-                previous = word
-        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-
-    def _best_path(self, columns: list[tuple[str, float]]) -> list[int]:
-        backwards, end = [], len(columns) - 1
-        while end:
-            piece = columns[end][0]
-            end -= len(piece)
-            if piece in self._ids:
-                backwards.append(self._ids[piece])
-            elif self._byte_ids:
-                backwards.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            elif backwards[-1:] != [self._processor.unk_id()]:
-                backwards.append(self._processor.unk_id())
-        return backwards[::-1]
-
-    def _unigram_step(self, word: str, end: int, columns: list[tuple[str, float]]) -> tuple[str, float]:
-        best = word[end - 1], columns[end - 1][1] + self._scores.get(word[end - 1], self._unknown_score)
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if piece in self._scores and (score := columns[start][1] + self._scores[piece]) >= best[1]:
-                best = piece, score
-        return best
-
-    def _merge_step(self, word: str, end: int, columns: list[tuple[str, float]]) -> tuple[str, float]:
-        """Exactly one step is possible, so if no longer piece fits, the last character does."""
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if piece in self._scores and self._stay_apart(columns[start][0], piece):
-                return piece, 0.0
-        return word[end - 1], 0.0
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether the model's merges turn the characters of two pieces into those two. `left` may be empty."""
-        parts, scores = list(left + right), self._scores
-        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+    def _ids_of(self, piece: str) -> list[int]:
+        if piece in self._ids:
+            return [self._ids[piece]]
+        return [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._processor.unk_id()]
