@@ -49,11 +49,11 @@ PRESETS = (
 
 # Few, bold steps with small trees: a usable model in seconds, for exploration.
 QUICK = Settings(
-    learning_rate=0.3,
-    column_share=0.3,
-    row_share=0.8,
+    learning_rate=0.2,
+    column_share=0.2,
+    row_share=0.6,
     max_leaves=8,
-    min_leaf_rows=25,
+    min_leaf_rows=100,
     max_bins=32,
     max_rounds=20,
     patience=None,

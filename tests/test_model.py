@@ -70,6 +70,7 @@ def test_a_planted_signal_is_found(data, trial):
     assert trial.auc == pytest.approx(pairwise_auc(predictions.target, predictions.prediction))
     assert trial.auc_std == pytest.approx(np.std(by_fold))
     assert trial.auc > 0.83
+    assert predictions.prediction.mean() == pytest.approx(predictions.target.mean(), abs=0.01)
     importance = trial.models.mean_importance()
     assert set(sorted(importance, key=importance.get)[-2:]) == set(SIGNALS)
     assert importance["constant"] == importance["absent"] == 0
@@ -151,7 +152,7 @@ def test_training_takes_up_after_the_finished_folds_and_ends_the_same(spark, dat
 def test_out_of_fold_rows_are_scored_in_the_jvm_by_their_own_model_only(data, trial, stored_plans):
     trial.models.out_of_fold(data)
     [plan] = stored_plans
-    assert "Python" not in plan and plan.count("Project [") == 1 and plan.count("THEN UDF") == 3
+    assert "Python" not in plan and plan.count("Project [") == 1 and len(re.findall("THEN [^U]*UDF", plan)) == 3
 
 
 def test_ranking_blends_the_percentile_ranks_of_the_folds(frame, trial):
