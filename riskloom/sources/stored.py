@@ -169,7 +169,8 @@ class StoredTable:
             else:
                 wanted = {f"{_BUCKET}={bucket % part.buckets}" for bucket in buckets}
                 paths += [f"{folder.path}/{name}" for name in wanted if (folder / name).exists()]
-        return self._spark.read.load(paths, "parquet", schema, recursiveFileLookup=not self._partition_by)
+        is_bucketed = any(part.buckets > 1 for part in parts)
+        return self._spark.read.load(paths, "parquet", schema, recursiveFileLookup=is_bucketed)
 
     def _merged(self, parts: Sequence[_Part], schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
         """The rows of the parts; with a key, only the newest of each."""
