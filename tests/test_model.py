@@ -147,6 +147,7 @@ def test_training_takes_up_after_the_finished_folds_and_ends_the_same(spark, dat
     assert [call.args[2] for call in fits.mock_calls] == [2]
     for models in (resumed, FoldModels.load(spark, tmp_path)):
         assert models.mean_importance() == trial.models.mean_importance()
+        assert [model.offset for model in models.models] == pytest.approx([own.offset for own in trial.models.models])
 
 
 def test_out_of_fold_rows_are_scored_in_the_jvm_by_their_own_model_only(data, trial, stored_plans):
