@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import identity, per_text, spread, text
@@ -26,7 +26,6 @@ _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 5
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD = 0.6745
-_MEDIAN_STEP = 0.001
 
 
 @dataclass(frozen=True)
@@ -106,15 +105,11 @@ def _verdicts(documents: DataFrame, rules: Rules, model: KneserNeyModel | None)
 def _with_median(measured: DataFrame, value: Column, name: str, rules: Rules) -> DataFrame:
     """Add the median of a value over the rows of the same language that pass the basic rules.
 
-    Values are counted in small steps first. They are logarithms, so a language has some thousands of steps however
-    many rows it has.
+    Spark's median counts each distinct value, in the map tasks first. These are logarithms rounded to three places,
+    so a language has some thousands of them however many rows it has.
     """
-    step = F.round(value / _MEDIAN_STEP).alias("step")
-    counts = measured.where("NOT base_failed").groupBy("language", step).count()
-    language = Window.partitionBy("language")
-    totals = {"through": F.sum("count").over(language.orderBy("step")), "total": F.sum("count").over(language)}
-    upper_half = counts.withColumns(totals).where(f"2 * through >= total AND total >= {rules.min_documents}")
-    medians = upper_half.groupBy("language").agg((F.min("step") * _MEDIAN_STEP).alias(name))
+    by_language = measured.where("NOT base_failed").groupBy("language")
+    medians = by_language.agg(F.when(F.count("*") >= rules.min_documents, F.median(F.round(value, 3))).alias(name))
     return join_by_size(measured, medians, ["language"], "left", "identity")
 
 
