@@ -3,6 +3,7 @@
 import pytest
 
 from riskloom.queries import all_queries, expected_sql
+from riskloom.sources.stored import StoredTable
 from tests.comparison import assert_matches_sql
 
 QUERIES, SQL = all_queries(), expected_sql()
@@ -29,3 +30,12 @@ def test_query_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize("name", NEED_NO_ROWS)
 def test_query_on_empty_tables(spark, empty_folder, name):
     assert_matches_sql(QUERIES[name](spark, empty_folder), SQL[name], empty_folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("category_vocabulary", "vocabulary"), ("group_median_encodings", "medians"), ("group_mean_encodings", "means")],
+)
+def test_encodings_are_stored_where_the_caller_wants_them(spark, awkward_folder, tmp_path, name, table):
+    QUERIES[name](spark, awkward_folder, output=str(tmp_path))
+    assert_matches_sql(StoredTable(spark, tmp_path / table).read(), SQL[name], awkward_folder)
