@@ -19,6 +19,8 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
+CONTAINERS = frozenset("article body center div form html main section td".split())
+PAGE = ("html", "body")
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCKS - {"br"},
@@ -40,13 +42,17 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Classes that give an element's topic or its surroundings, and so say nothing of what it is.
+_DESCRIBING = ("category-", "has-", "no-", "tag-", "topic-", "with-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element, which holds the lines from `start` up to `end`."""
+    """A block element, which holds the lines from `start` up to `end`. `around` is the nearest container above it."""
 
     tag: str
     classes: str
@@ -56,6 +62,11 @@ class Element:
     is_article: bool = False
     in_article: bool = False
     is_furniture: bool = False
+    around: "Element | None" = None
+
+    @property
+    def container(self) -> "Element":
+        return self if self.tag in CONTAINERS else self.around
 
 
 @dataclass
@@ -70,6 +81,8 @@ class Line:
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines of a page, and its block elements in the order in which they start, the page itself first."""
+    # Python refuses to read a number of thousands of digits. Eight are already beyond the last code point.
+    html = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
     parser = _LineParser()
     for start in range(0, len(html), _FEED_CHARS):
         parser.feed(html[start : start + _FEED_CHARS])
@@ -77,6 +90,12 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     return parser.lines, parser.elements
 
 
+def _name_words(classes: str, element_id: str) -> frozenset[str]:
+    """The words by which a page says what an element is."""
+    names = [name for name in classes.split() if not name.startswith(_DESCRIBING)]
+    return frozenset(map(str.lower, _NAME_WORD.findall(" ".join([*names, element_id]))))
+
+
 class _LineParser(HTMLParser):
     """Keeps a stack of open tags instead of a tree. Stray end tags are ignored, and missing ones are implied."""
 
@@ -103,9 +122,12 @@ class _LineParser(HTMLParser):
         hides, names = tag in _UNSEEN, frozenset()
         if attrs:
             values = {name: value or "" for name, value in attrs}
+            # An anchor that only marks a place is no link, and is often left open.
+            if tag == "a" and "href" not in values and ("name" in values or "id" in values):
+                return
             role, classes = values.get("role", ""), values.get("class", "")
-            if classes or "id" in values:
-                names = frozenset(map(str.lower, _NAME_WORD.findall(f"{classes} {values.get('id', '')}")))
+            if tag in _BLOCKS and tag not in PAGE:
+                names = _name_words(classes, values.get("id", ""))
             hides = hides or "hidden" in values or "style" in values and bool(_HIDING_STYLE.search(values["style"]))
         self._open.append((tag, hides))
         self._open_tags[tag] += 1
@@ -143,12 +165,12 @@ class _LineParser(HTMLParser):
             self._block.end, self._block = len(self.lines), self._block.parent
 
     def _start_block(self, tag: str, role: str, classes: str, names: frozenset[str]) -> None:
-        block = Element(tag, classes, self._block, len(self.lines))
+        block = Element(tag, classes, self._block, len(self.lines), around=self._block.container)
         block.is_article = tag in ("article", "main") or role in ("article", "main")
-        block.in_article = block.is_article or self._block.in_article
+        block.in_article = block.is_article or self._block.in_article or not names.isdisjoint(_ARTICLE_WORDS)
         # Inside an article, a header holds its title.
-        is_page_header = (tag == "header" or "header" in names) and not block.in_article
-        is_named = tag not in ("html", "body") and not names.isdisjoint(_FURNITURE_WORDS)
+        is_page_header = (tag == "header" or "header" in names) and ("site" in names or not block.in_article)
+        is_named = not names.isdisjoint(_FURNITURE_WORDS)
         block.is_furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or is_page_header or is_named
         self.elements.append(block)
         self._block = block

@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import per_text, spread
-from riskloom.llm.html_lines import HEADINGS, Element, Line, parse_lines
+from riskloom.llm.html_lines import CONTAINERS, HEADINGS, PAGE, Element, Line, parse_lines
 
 SIGMA = 1.0
 
 _ARTICLE_SHARE = 2 / 3
-_CONTAINERS = frozenset("article body center div form html main section td".split())
-_PAGE = ("html", "body")
 # A name with a date, or a link to reply, has fewer characters per tag than this.
 _BYLINE_RATIO = 20
 
@@ -95,7 +93,7 @@ def _furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) ->
 def _threads(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
     """Which lines lie in comments that nothing declares as such: a run of like boxes with bylines, below other text."""
     in_thread = np.zeros(len(lines), bool)
-    alike = defaultdict(list)
+    before, alike = [0, *np.cumsum(chars).tolist()], defaultdict(list)
     for element in elements:
         if element.tag in ("article", "div", "li") and element.end > element.start:
             alike[element.parent, element.tag, element.classes].append(element)
@@ -107,7 +105,7 @@ def _threads(lines: list[Line], elements: list[Element], chars: np.ndarray) -> n
     for (parent, _, _), boxes in alike.items():
         if len(boxes) > 1 and all(map(has_byline, boxes)):
             start, end = boxes[0].start, boxes[-1].end
-            if 2 * len(boxes) * chars[:start].sum() > chars[start:end].sum():
+            if 2 * len(boxes) * before[start] > before[end] - before[start]:
                 in_thread[parent.start if start == parent.start + 1 else start : end] = True
     return in_thread
 
@@ -120,12 +118,12 @@ def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray
     holders = [
         element
         for element in elements
-        if element.tag in _CONTAINERS and before[element.end] - before[element.start] > _ARTICLE_SHARE * before[-1]
+        if element.tag in CONTAINERS and before[element.end] - before[element.start] > _ARTICLE_SHARE * before[-1]
     ]
     # An element with the title and with more text of its own than any other need not hold most of the page's.
     own_chars = Counter()
     for line, count in zip(lines, dense_chars.tolist()):
-        own_chars[_container(line)] += count
+        own_chars[line.element.container] += count
     [(fullest, _)] = own_chars.most_common(1)
     if any(line.element.tag == "h1" for line in lines[fullest.start : fullest.end]) and fullest not in holders:
         holders = [*(holder for holder in holders if holder.tag == "article" and fullest.in_article), fullest]
@@ -133,7 +131,7 @@ def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray
         return _with_title(lines, declared[-1].start, declared[-1].end)
 
     holder = holders[-1]
-    if holder.tag in _PAGE:
+    if holder.tag in PAGE:
         dense = np.flatnonzero(dense_chars)
         start, end = dense[0], dense[-1] + 1
         while start > 0 and _continues(lines[start - 1], lines[start]):
@@ -164,13 +162,6 @@ def _continues(line: Line, neighbour: Line) -> bool:
     return line.element.tag == "p" and line.element.parent is neighbour.element.parent and not _is_link(line)
 
 
-def _container(line: Line) -> Element:
-    element = line.element
-    while element.tag not in _CONTAINERS:
-        element = element.parent
-    return element
-
-
 def _is_byline(line: Line) -> bool:
     return line.tags > 1 and len(line.text) < _BYLINE_RATIO * line.tags and not line.text.endswith((".", "!", "?"))
 

@@ -1,6 +1,7 @@
 """The pages here, with their comments and notices, are made up for the tests."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -49,6 +50,11 @@ def test_the_same_article_comes_out_of_many_layouts(spark):
         f"<div><div>{ARTICLE}</div><section><h3>What readers say</h3>{THREAD}</section></div>",
         f"<main><div>{ARTICLE}</div>{TEASERS}</main>",
         ARTICLE.replace("</h1>", "</h1><div>").replace("</p>", ""),
+        f'<a name="top">{ARTICLE}',
+        f'<article class="post category-social tag-cookies">{ARTICLE.replace("h1", "h2")}</article>',
+        f'<div class="post">{ARTICLE.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")}</div>',
+        f'<body class="single-post"><header><h1>Site</h1></header>{ARTICLE}',
+        f'<main><header class="site-header"><h1>Site</h1></header>{ARTICLE}</main>',
     ]
     assert extracted(spark, pages) == ["\n".join(BLOCKS)] * len(pages)
 
@@ -66,11 +72,28 @@ def test_empty_broken_repeated_and_very_large_pages(spark):
         "just text": "just text",
         "</div></p><![odd]><p>one<p class>two</b></body><script>never closed": "one\ntwo",
         "<div>" * 20_000 + "deep": "deep",
+        "<blockquote>never closed" * 50_000: "\n".join(["never closed"] * 50_000),
+        f"<p title='&#{'9' * 5000};'>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};": "\ufffd A \ufffd",
         "<p>many words here</p>" * 60_000: "\n".join(["many words here"] * 60_000),
     }
     assert extracted(spark, [*pages, "just text"]) == [*pages.values(), "just text"]
 
 
+def test_tag_soup_gives_trimmed_blocks_in_page_order(spark):
+    draw = random.Random(0)
+    tags = "a article aside b body br div form h1 header li main p script section svg table td ul".split()
+    attributes = ["", " class=post", " class=ad", " id=comments", " hidden", " href=x", " role=main", "/"]
+
+    def page():
+        markup = (draw.choice([f"<{tag}{draw.choice(attributes)}>", f"</{tag}>"]) for tag in draw.choices(tags, k=40))
+        return "".join(tag + f" {at} " * draw.choice([0, 1, 30]) for at, tag in enumerate(markup))
+
+    texts = list(filter(None, extracted(spark, [page() for _ in range(3000)])))
+    assert len(texts) > 2000
+    for text in texts:
+        assert re.fullmatch(r"\d+([ \n]\d+)*", text) and text.split() == sorted(text.split(), key=int)
+
+
 def test_threshold_parts_two_clusters_but_not_one():
     assert 0.6 < content_threshold(np.array([0, 0.2, 0.6, 0, 5, 6, 4.5, 0.1])) < 4.5
     assert content_threshold(np.array([5, 6, 4.5])) < 4.5
