@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import doc_id, first_row_by, text
-from riskloom.runtime import checkpoint, small_frame
+from riskloom.runtime import checkpoint, parallelism
 
 COUNTERS = 4096
 # At some 150 bytes a winner, this bounds the broadcast at 15 MB.
 MAX_COUNTERS = 100_000
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_MERGE_LANES = 64
-_GROUP = "text_sha256 string, keep_id long, keep_chars int, group_size long"
 
 
 def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -54,26 +52,24 @@ def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:
     """
     if not 1 <= counters <= MAX_COUNTERS:
         raise ValueError(f"counters must be from 1 to {MAX_COUNTERS}")
-    spark = digests.sparkSession
-    proposed = small_frame(spark, ((digest,) for digest in _misra_gries(digests, counters)), "text_sha256 string")
-    counted = _groups(digests.join(F.broadcast(proposed), "text_sha256", "left_semi"))
-    verified = counted.where(F.col("group_size") > max(digests.count() // counters, 1))
-    return small_frame(spark, verified.collect(), _GROUP)
+    counted = _groups(digests.join(F.broadcast(_misra_gries(digests, counters)), "text_sha256", "left_semi"))
+    return checkpoint(counted.where(F.col("group_size") > max(digests.count() // counters, 1)))
 
 
-def _misra_gries(digests: DataFrame, counters: int) -> list[str]:
-    """The digests left in a Misra-Gries summary with `counters` counters.
+def _misra_gries(digests: DataFrame, counters: int) -> DataFrame:
+    """The digests left in a Misra-Gries summary with `counters` counters, and so at most that many.
 
     `approx_top_k` keeps Misra-Gries counters in every map task. It decrements by the median counter rather than the
     least, and so is given four times as many. The tasks' summaries are merged in lanes, so that no task gets them all,
     and the lanes' by the usual rule: add the counters, subtract the first that does not fit, keep the positive ones.
     """
     summary = F.expr(f"approx_top_k(text_sha256, {counters}, {4 * counters})")
-    lanes = digests.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane").agg(summary.alias("top"))
+    lane = F.spark_partition_id() % parallelism(digests.sparkSession)
+    lanes = digests.withColumn("lane", lane).groupBy("lane").agg(summary.alias("top"))
     merged = lanes.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("counter"))
-    largest = merged.orderBy(F.desc("counter"), "item").take(counters + 1)
-    decrement = largest[counters].counter if len(largest) > counters else 0
-    return [row.item for row in largest if row.counter > decrement]
+    largest = checkpoint(merged.orderBy(F.desc("counter"), "item").limit(counters + 1))
+    decrement = largest.agg(F.when(F.count("*") > counters, F.min("counter")).otherwise(0)).scalar()
+    return largest.where(F.col("counter") > decrement).select(F.col("item").alias("text_sha256"))
 
 
 def _digest_columns() -> list[Column]:

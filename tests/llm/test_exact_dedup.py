@@ -16,6 +16,16 @@ def test_query_matches_its_sql_without_running_python(spark, corpus_folder, caps
     assert not any(node in capsys.readouterr().out for node in ("Python", "Arrow", "Pandas"))
 
 
+@pytest.mark.parametrize(("operator", "rows"), [(exact_duplicates, 10), (drop_exact_duplicates, 2)])
+def test_no_digest_leaves_spark_at_any_step(spark, monkeypatch, stored_plans, operator, rows):
+    documents = corpus.documents(spark, ["a"] * 9 + ["b"])
+    for method in ("collect", "toArrow", "toPandas", "toLocalIterator", "rdd"):
+        monkeypatch.setattr(type(documents), method, None)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    assert operator(documents, counters=2).count() == rows
+    assert not any(node in plan for plan in stored_plans for node in ("Python", "Arrow", "Pandas"))
+
+
 def test_frequent_digests_are_found_with_exact_counts_and_winners(spark):
     digest = F.expr("CASE WHEN id % 3 = 1 THEN 'third' WHEN id % 10 = 2 THEN 'tenth' ELSE string(id) END")
     digests = spark.range(30_000).select("id", F.lit(5), digest).toDF("doc_id", "n_chars", "text_sha256")
