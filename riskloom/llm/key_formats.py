@@ -13,10 +13,18 @@ _CONSTRUCTED = 0x20
 # The DER prefixes of the object ids of PKCS #5 and PKCS #12 password-based encryption.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _MAX_NESTING = 16
+_MIN_DER_KEY_BYTES = 48
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _OPENSSH_KEY_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 
+# OpenPGP (RFC 9580): the tag of a secret key packet, key versions, and the ids of the public-key algorithms.
+_PGP_SECRET_KEY = 5
+_PGP_VERSIONS = (4, 5, 6)
+_PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+# The fixed fields, and a public and a secret part of 32 bytes each.
+_PGP_MIN_KEY_BYTES = 71
+
 # The signature lengths, in bytes, of the JSON Web Signature algorithms (RFC 7518, RFC 8037).
 _RSA_SIZES = range(128, 1025)
 _SIGNATURE_BYTES = {
@@ -43,11 +51,18 @@ def from_base64(encoded: str) -> bytes:
 def private_key_format(data: bytes) -> str | None:
     """The encoding of the private key that fills `data` exactly, if one does."""
     try:
-        return _openssh_format(data) if data.startswith(_OPENSSH_MAGIC) else _der_format(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_format(data)
+        return _der_format(data) if data[0] == _SEQUENCE else _openpgp_format(data)
     except (ValueError, IndexError):
         return None
 
 
+def is_encrypted_key(initial_vector: bytes, data: bytes) -> bool:
+    """Whether the body of a key encrypted in its armour (RFC 1421) is whole cipher blocks, and enough of them."""
+    return len(data) >= _MIN_DER_KEY_BYTES and len(data) % len(initial_vector) == 0
+
+
 def is_signed_token(header: bytes, payload: bytes, signature: bytes) -> bool:
     """Whether the header is a JSON object that names an algorithm whose signatures have this length."""
     try:
@@ -59,9 +74,7 @@ def is_signed_token(header: bytes, payload: bytes, signature: bytes) -> bool:
 
 
 def _der_format(data: bytes) -> str | None:
-    [(tag, fields)] = _der_elements(data, _MAX_NESTING)
-    if tag != _SEQUENCE:
-        return None
+    [(_, fields)] = _der_elements(data, _MAX_NESTING)
     tags, first = [tag for tag, _ in fields], fields[0][1]
     has_version = tags[0] == _INTEGER and first in (b"\0", b"\1")
     if has_version and tags[:9] == [_INTEGER] * 9:
@@ -95,6 +108,36 @@ def _der_elements(data: bytes, nesting: int) -> list[tuple[int, bytes | list]]:
     return elements
 
 
+def _openpgp_format(data: bytes) -> str | None:
+    """A secret key packet comes first. User ids, signatures and subkeys may follow, and must fill the rest."""
+    tag, start, end = _openpgp_packet(data, 0)
+    key = data[start:end]
+    if tag != _PGP_SECRET_KEY or len(key) < _PGP_MIN_KEY_BYTES:
+        return None
+    while end < len(data):
+        _, _, end = _openpgp_packet(data, end)
+    return "openpgp" if end == len(data) and key[0] in _PGP_VERSIONS and key[5] in _PGP_ALGORITHMS else None
+
+
+def _openpgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of the packet that begins here, in the legacy or the current format, and where its body lies."""
+    header, first = data[at], data[at + 1]
+    if header < 0x80:
+        raise ValueError("Not a packet")
+    if header < 0xC0:
+        start = at + 1 + (1 << (header & 3))
+        return header >> 2 & 0x0F, start, start + int.from_bytes(data[at + 1 : start])
+    if first < 192:
+        start, length = at + 2, first
+    elif first < 224:
+        start, length = at + 3, (first - 192) * 256 + data[at + 2] + 192
+    elif first == 255:
+        start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+    else:
+        raise ValueError("The packets of a key have no partial lengths")
+    return header & 0x3F, start, start + length
+
+
 def _openssh_format(data: bytes) -> str | None:
     """After the magic come the cipher, two key derivation fields, a count of 1, the public and the private part."""
     rest = data.removeprefix(_OPENSSH_MAGIC)

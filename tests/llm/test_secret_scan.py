@@ -42,7 +42,9 @@ def token(header, signature_bytes):
 
 P, Q = 3**160 + 2, 7**90 + 4
 ED25519 = der(0x30, der(6, b"\x2b\x65\x70"))
+PGP_KEY = b"\4" + bytes(4) + b"\x1b" + bytes(range(250))
 KEYS = {
+    "openpgp": b"\x95" + len(PGP_KEY).to_bytes(2) + PGP_KEY,
     "pkcs1": integers(0, P * Q, 65537, P + Q, P, Q, 5, 7, 11),
     "pkcs8": der(0x30, der(2, b"\0"), ED25519, der(4, der(4, bytes(range(32))))),
     "sec1": der(0x30, der(2, b"\1"), der(4, bytes(range(32))), der(0xA0, der(6, b"\x2b\x81\x04\x00\x0a"))),
@@ -101,6 +103,24 @@ def test_keys_are_found_in_every_wrapping(spark):
     assert confirmed(spark, texts) == [[("private_key", secret)] for secret in secrets]
 
 
+def test_a_key_ring_needs_a_secret_key_and_packets_that_fill_it(spark):
+    user, secret_headers = b"\xcd\6nobody", [b"\x95\1\0", b"\xc5\xc0\x40", b"\xc5\xff\0\0\1\0"]
+    rings = [header + PGP_KEY + user for header in [*secret_headers, b"\x99\1\0"]] + [KEYS["openpgp"] + user[:-1]]
+    bodies = [textwrap.fill(base64.b64encode(ring).decode(), 64) for ring in rings]
+    armour = "-----BEGIN PGP PRIVATE KEY BLOCK-----\nComment: none\n\n{}\n=AAAA\n-----END PGP PRIVATE KEY BLOCK-----"
+    found = confirmed(spark, list(map(armour.format, bodies)))
+    assert found == [[("private_key", body)] for body in bodies[:3]] + [[], []]
+
+
+def test_a_key_encrypted_in_its_armour_needs_whole_cipher_blocks(spark):
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0F' * 16}\n"
+    whole, cut, stub = (
+        f"-----BEGIN EC PRIVATE KEY-----\n{headers}\n{body.decode()}-----END EC PRIVATE KEY-----"
+        for body in (base64.encodebytes(bytes(range(length))) for length in (128, 120, 16))
+    )
+    assert confirmed(spark, [f"key: {whole}.", cut, stub]) == [[("private_key", whole)], [], []]
+
+
 def test_tokens_need_a_header_that_fits_their_signature(spark):
     good = token({"alg": "HS256", "typ": "JWT"}, 32)
     bad = [token({"alg": "HS256"}, 33), *(token(head, 32) for head in ({"alg": "none"}, {"alg": [1]}, ["alg"] * 3))]
