@@ -6,6 +6,7 @@ rows that lack either are left out.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,32 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def auc_intervals(scored: DataFrame, by: Sequence[str] = (), level: float = 0.95) -> DataFrame:
+    """Per group: `positives`, `negatives`, `auc`, its `std_error`, and the interval from `auc_low` to `auc_high`.
+
+    The error is DeLong's: each class adds the variance of its rows' shares of rightly ordered pairs, over its size.
+    Those shares follow from the running counts, so no pair is formed. It takes two rows of each class, or is null.
+    """
+    sums = _thresholds(scored, by).groupBy(*by).agg(
+        F.expr("sum(pos) AS positives"),
+        F.expr("sum(neg) AS negatives"),
+        F.expr(f"{_AUC} AS auc"),
+        F.expr("sum(pos * pow(try_divide(neg_total - neg_through + neg / 2, neg_total), 2)) AS _positives_squared"),
+        F.expr("sum(neg * pow(try_divide(pos_through - pos / 2, pos_total), 2)) AS _negatives_squared"),
+    )
+    classes, auc = ("positives", "negatives"), F.col("auc")
+    spreads = {size: F.greatest(F.try_divide(f"_{size}_squared", size) - auc * auc, F.lit(0.0)) for size in classes}
+    error = F.sqrt(sum(F.try_divide(spread, F.col(size) - 1) for size, spread in spreads.items()))
+    margin = NormalDist().inv_cdf((1 + level) / 2) * error
+    figures = {
+        "std_error": error,
+        "auc_low": F.greatest(auc - margin, F.lit(0.0)),
+        "auc_high": F.least(auc + margin, F.lit(1.0)),
+    }
+    known = (F.when(F.least(*classes) > 1, figure).alias(name) for name, figure in figures.items())
+    return sums.select(*by, *classes, "auc", *known)
+
+
 def _curve_points(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     """The confusion counts at every `point`. Point 0, where nothing is flagged yet, comes out of the first step."""
     here = "struct(step_through AS point, threshold, pos_through AS hits, neg_through AS false_alarms)"
