@@ -6,10 +6,16 @@ ids, languages and sources are values like any other. Repeated rows are copies,
 An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import __version__
 from riskloom.llm import exact_dedup, mixing, quality_rules, queries, simhash
+from riskloom.llm.pieces import PieceModel
 from riskloom.runtime import scratch_path
+from riskloom.sources.files import Location
+from riskloom.sources.stored import StoredTable, fingerprint
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +52,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written to the shared folder and read from there."""
-    folder, docs = scratch_path(spark, "corpus"), queries.read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each is written as Parquet to `<output>/<name>` and read from there.
+
+    `output` is by default a new path in the shared folder. Given the same one after a stop, the run keeps the stages
+    that had finished, unless the documents or the tokenizer have changed since.
+    """
+    folder, docs = output or scratch_path(spark, "corpus"), queries.read_table(spark, sf_dir)
+    version = fingerprint(__version__, Location(spark, f"{sf_dir}/documents.parquet").version(), PieceModel.load())
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table, version = StoredTable(spark, f"{folder}/{name}", compression="zstd"), fingerprint(version, name)
+        docs = table.reuse_or_build(version, partial(stage, spark, docs, sf_dir))
     return docs

@@ -140,6 +140,18 @@ class KatzModel:
         tokens = spread(documents.select(doc_id(), text())).mapInArrow(partial(_send_tokens, top), PARCELS)
         return top.exchange.receive(self._evaluate(tokens, top.order), _document_totals, _SCORES)
 
+    def perplexity(self, documents: DataFrame) -> DataFrame:
+        """`score` with a `perplexity` per token, by which texts of any length can be ranked.
+
+        The unknown word stands for all unseen words together, which would make garbled text look likely. So here each
+        unknown token gets only one unseen word's part of that mass. Their number is Chao's estimate, from how many
+        words were seen once and twice.
+        """
+        once, twice = self.counts(1).agg(*(F.count_if(F.col("count") == times) for times in (1, 2))).first()
+        unseen_words = 1 + once * (once - 1) / (2 * (twice + 1))
+        spelled_out = F.col("score") - (F.col("n_tokens") - F.col("n_known")) * math.log10(unseen_words)
+        return self.score(documents).withColumn("perplexity", F.pow(10.0, -spelled_out / F.col("n_tokens")))
+
     def _evaluate(self, tokens: DataFrame, order: int) -> DataFrame:
         if order == 0:
             return tokens

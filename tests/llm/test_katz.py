@@ -83,6 +83,13 @@ def test_trigrams_with_hot_words_and_relayed_parcels_are_normalised(spark):
         assert sum(plain.probability(context, word) for word in [*plain.after[()], "unseen"]) == pytest.approx(1)
 
 
+def test_perplexity_ranks_garbled_text_behind_held_out_prose(spark):
+    model = KatzModel.fit(corpus.documents(spark, [corpus.prose(seed, 200) for seed in range(50)]))
+    texts = [corpus.prose(50, 300), corpus.prose(51, 300, "zq xj qq vz wx jq kx zz qv xx")]
+    clean, garbled = model.perplexity(corpus.documents(spark, texts)).orderBy("doc_id").collect()
+    assert garbled.n_known == 1 and garbled.perplexity > 10 * clean.perplexity
+
+
 def test_no_training_rows_shared_ids_and_null_ids(spark):
     model = KatzModel.fit(corpus.documents(spark, []))
     rows = corpus.by_id(model.score(corpus.documents(spark, ["a b", "a b", None], doc_id=[1, 1, None])))

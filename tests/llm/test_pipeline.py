@@ -26,6 +26,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept[4] == kept[3] and all(row.round_trip for row in docs.collect())
 
 
+def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, folder):
+        calls.append(docs.first().text)
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.selectExpr("text || '+' AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder, output = corpus.write(tmp_path, documents=corpus.table(["a"])), str(tmp_path / "out")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    assert corpus_pipeline.run(spark, folder, output).collect() == [("a++",)]
+    corpus.write(tmp_path, documents=corpus.table(["new"]))
+    assert corpus_pipeline.run(spark, folder, output).collect() == [("new++",)]
+    assert calls == ["a", "a+", "a+", "new", "new+"]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -33,6 +33,12 @@ def test_orderings_use_no_single_partition_cross_join_or_python(plan, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan(name))
 
 
+@pytest.mark.parametrize("name", ["arrears_roll_rates", "arrears_curves"])
+def test_arrears_reports_read_each_balance_table_once_and_join_nothing(plan, name):
+    explained = plan(name)
+    assert explained.count("ReadSchema") == 2 and not re.search("Join|SinglePartition", explained)
+
+
 @pytest.mark.parametrize("name", ["clean_prior_applications", "prune_and_narrow", "approx_percentile_rank"])
 def test_row_wise_queries_do_not_shuffle(plan, name):
     assert "Exchange" not in plan(name)
