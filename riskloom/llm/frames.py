@@ -25,6 +25,11 @@ def identity() -> Column:
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("identity")
 
 
+def variant(row: Column) -> Column:
+    """What tells rows with the same text apart: a hash of all other fields of the struct `row`."""
+    return F.xxhash64(F.to_json(row.dropFields("text")))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal out the rows ahead of costly per-row work, but only if they have too few splits to fill the cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -52,8 +57,7 @@ def first_row_by(wrapped: DataFrame, key: str, *order: Column | str) -> DataFram
 
     Ties are settled by the other fields of the struct `row`, which makes the choice the same in every run.
     """
-    others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, others))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, variant(F.col("row"))))
     return wrapped.withColumn("place", place).where("place = 1").drop("place")
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import first_row_by, identity, per_text, spread, text
+from riskloom.llm.frames import first_row_by, identity, per_text, spread, text, variant
 from riskloom.llm.texts import Words
 from riskloom.operators.ordered import number_rows
 from riskloom.runtime import checkpoint
@@ -29,7 +29,10 @@ _TOLERANCE = 1e-6
 _MAX_STEPS = 100
 # Per-source tables have a number for the source and a few figures, so this many take under 32 MB.
 _BROADCAST_SOURCES = 200_000
-_MIXED = "identity struct<doc_id: long, text_hash: long>, source_no long, size long, rate double, copies int"
+_COPIES_AT_ONCE = 1 << 16
+_MIXED = (
+    "identity struct<doc_id: long, text_hash: long>, variant long, source_no long, size long, rate double, copies int"
+)
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -54,28 +57,34 @@ def mixing_plan(
     without words have size 0, and one copy unless their source is left out. Repeated rows each count and are each
     rounded. An empty table gives no rows.
     """
-    plan = _plan(documents, weights, max_copies, lane_documents)
+    plan = _plan(documents, F.lit(0).cast("long"), weights, max_copies, lane_documents)
     return plan.select("identity.doc_id", "origin.source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix(
     documents: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, lane_documents: int = LANE_DOCUMENTS
 ) -> DataFrame:
-    """The mixed corpus: each row as often as `mixing_plan` says, with its id and all columns unchanged."""
-    plan = _plan(documents, weights, max_copies, lane_documents)
-    # Rows that agree in id, text and source cannot be told apart, so one of them stands for all their copies.
-    copies = plan.groupBy(F.struct("identity", "origin").alias("key")).agg(F.sum("copies").alias("copies"))
-    wrapped = documents.select(F.struct("*").alias("row"), F.struct(identity(), _origin()).alias("key"))
+    """The mixed corpus: each row as often as `mixing_plan` says, with its id and all columns unchanged.
+
+    Rows that differ in any column stay apart, even if they share their id and text.
+    """
+    others = variant(F.struct("*"))
+    plan = _plan(documents, others, weights, max_copies, lane_documents)
+    # Of rows that are equal throughout, one stands for all. Their copies may be too many for one array.
+    copies = plan.groupBy(F.struct("identity", "variant").alias("key")).agg(F.sum("copies").alias("copies"))
+    wrapped = documents.select(F.struct("*").alias("row"), F.struct(identity(), others.alias("variant")).alias("key"))
     taken = first_row_by(wrapped, "key").join(copies.where("copies > 0"), "key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    runs = taken.select("row", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))).alias("owed"))
+    return runs.select("row", F.explode(F.sequence(F.lit(1), F.least("owed", F.lit(_COPIES_AT_ONCE))))).select("row.*")
 
 
-def _plan(documents: DataFrame, weights: DataFrame, max_copies: int, lane_documents: int) -> DataFrame:
+def _plan(documents: DataFrame, others: Column, weights: DataFrame, max_copies: int, lane_documents: int) -> DataFrame:
+    """Each row's copies. `others` comes along as `variant`, and orders the rows that share their id and text."""
     if max_copies < 2:
         raise ValueError("max_copies must be at least 2, or no source could grow")
     size = per_text(lambda texts: pa.array(Words(texts).counts), "long")
-    texts = spread(documents.select(identity(), _origin(), text()))
-    rows = checkpoint(texts.select("identity", "origin", size("text").alias("size")))
+    texts = spread(documents.select(identity(), others.alias("variant"), _origin(), text()))
+    rows = checkpoint(texts.select("identity", "variant", "origin", size("text").alias("size")))
     sources = _with_targets(rows, weights, max_copies)
     measured = sources.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("origin.source")))).first()
     is_small = measured[0] + measured[1] / 100 <= _BROADCAST_SOURCES
@@ -87,8 +96,8 @@ def _plan(documents: DataFrame, weights: DataFrame, max_copies: int, lane_docume
     rated = rows.join(per_source(tilts), "source_no").withColumn("rate", _rate(max_copies))
 
     lane = F.pmod(F.xxhash64("identity"), F.ceil(F.col("documents") / lane_documents)).alias("lane")
-    lanes = rated.select("identity", "source_no", "size", "rate", lane).repartition("source_no", "lane")
-    ordered = lanes.sortWithinPartitions("source_no", "lane", F.desc("size"), F.xxhash64("identity"))
+    lanes = rated.select("identity", "variant", "source_no", "size", "rate", lane).repartition("source_no", "lane")
+    ordered = lanes.sortWithinPartitions("source_no", "lane", F.desc("size"), F.xxhash64("identity"), "variant")
     rounded = ordered.mapInArrow(partial(_round, max_copies=max_copies), _MIXED)
     return rounded.join(per_source(sources.select("source_no", "origin", "source_size", "target")), "source_no")
 

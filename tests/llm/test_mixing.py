@@ -75,3 +75,10 @@ def test_repeated_rows_null_ids_and_sources_without_words_or_weight(spark):
     documents = corpus.documents(spark, texts, doc_id=[1, 1, 1, 1, None, 2, 3], source=sources)
     weights = small_frame(spark, [("x", 1.0), (None, 1.0), ("blank", 1.0)], "source string, weight double")
     assert Counter(row.doc_id for row in mix(documents, weights).collect()) == {1: 12, None: 3, 2: 1}
+
+
+def test_rows_that_differ_only_in_another_column_stay_apart_however_often_they_repeat(spark):
+    langs = ["en"] * 70_000 + ["de", "de", None]
+    documents = corpus.documents(spark, ["a b"] * len(langs), doc_id=[None] * len(langs), lang=langs)
+    weights = small_frame(spark, [("web", 1.0)], "source string, weight double")
+    assert dict(mix(documents, weights).groupBy("lang").count().collect()) == Counter(langs)
