@@ -30,7 +30,7 @@ _SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Blocks and boosting passes repeat the same stages, which can then share their compiled code.
+    # Blocks and boosting steps repeat the same stages, which can then share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every expression makes wide plans slow to build.
@@ -56,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="riskloom-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

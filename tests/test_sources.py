@@ -170,9 +170,10 @@ def session_without_shared_folder(master):
     return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
-        runtime.shared_folder(session_without_shared_folder("yarn"))
+        runtime.shared_folder(session_without_shared_folder(master))
 
 
 def test_a_local_session_gets_a_folder_of_its_own():
