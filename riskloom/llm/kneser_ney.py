@@ -1,37 +1,37 @@
-"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) that is small enough to broadcast.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of all words and n-grams. Nothing is pruned.
 
-Spark counts every n-gram of every text. Two rules, the same at every size, bound what is kept of the counts:
+The texts are cut into blocks, and each order is partitioned by the 64-bit hashes of its n-grams. From the highest order
+down, every block sends its counts to the shards of its n-grams. A shard adds them up in a sorted hash array, and sends
+the sums back to the blocks that asked. A block names an n-gram once, so frequent ones do not overload their shard.
 
-- A word is a token of its own if it has at least `min_word_share` of all words. Any other is the token of its shape:
-  how it begins and ends, and how long it is. So there are at most `1 / min_word_share` words.
-- An n-gram is stored if it has at least `min_gram_share` of the counts of its order. The mass of the others goes to
-  their context's interpolation weight, so probabilities still sum to one. An order has at most `1 / min_gram_share`.
+The model judges the texts that it was counted on, so none may predict itself. Each token is scored with its own
+occurrence left out of the counts, at the same discounts. Copies of a text, exact or near, share the weight of one.
 
-The model judges the texts that it was counted on, so none may predict itself. N-grams seen once are by default not
-stored, and copies of a text, exact or near, share the weight of one.
-
-Each order is stored as sorted arrays of 64-bit hashes beside their values, and looked up by binary search.
+What the unigram discounts free belongs to the words never seen. A second model divides it by their shapes: how a word
+begins and ends, and how long it is. That one has all trigrams of the 145 shapes, which fit into every task.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import releasing_shuffles
 from riskloom.llm.hashing import chain
-from riskloom.llm.parcels import gathered, summed
+from riskloom.llm.parcels import FAN_OUT, PARCELS, Exchange, Inbox, gathered, parcel, summed, unpacked
 from riskloom.llm.texts import Words, in_portions, is_any_of, is_between, is_letter, sums_between
 from riskloom.runtime import checkpoint
 
 ORDER = 3
-MIN_WORD_SHARE = 2e-4
-MIN_GRAM_SHARE = 1e-6
+SHARD_BYTES = 12 << 20
 
 BOUNDARY = 0
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -48,113 +48,94 @@ _BYTE_CLASSES = np.select(
 )
 _CLASSES = 6
 _LENGTH_CLASSES = 4
-_FIRST_WORD = 1 + _CLASSES * _CLASSES * _LENGTH_CLASSES
-_COUNTED_BYTES = 64 << 20
+SHAPES = 1 + _CLASSES * _CLASSES * _LENGTH_CLASSES
 _COPY_WINDOW = 5
 _COPY_SIGNATURES = 6
-_MIN_COPY_SHARE = 1e-6
+_BLOCKS_PER_SHARD = 3
+# The sums of the highest order have the kind `_SUMS`, and each lower order's the next one.
+_ROWS, _ASKED, _SEEN, _SHAPES, _COPIES, _WEIGHTS, _SUMS = range(7)
 
 
 @dataclass(frozen=True)
 class SortedHashArray:
-    """A map from 64-bit keys, such as packed n-grams, to numbers."""
+    """A map from 64-bit hashes to named numbers, looked up by binary search."""
 
     hashes: np.ndarray
-    values: np.ndarray
+    values: dict[str, np.ndarray]
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> "SortedHashArray":
-        hashes = _hashed(keys)
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order])
-
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(keys), default)
-        distinct = pc.dictionary_encode(keys)
-        wanted = _hashed(distinct.dictionary.to_numpy())
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == wanted, self.values[at], default)[distinct.indices.to_numpy()]
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers for tokens: the boundary of a text, the shapes, then the frequent words in the order of `word_hashes`."""
+    def of_sums(cls, hashes: np.ndarray, amounts: pa.Table) -> "SortedHashArray":
+        """The sum of each column per hash, and the `first` row that has the hash."""
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        sums = {name: np.bincount(which, amounts[name].to_numpy()) for name in amounts.column_names}
+        return cls(distinct, {"first": first, **sums})
 
-    word_hashes: np.ndarray
+    def get(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
+        """The numbers of hashes that are all in the array."""
+        at = np.searchsorted(self.hashes, hashes)
+        return {name: values[at] for name, values in self.values.items()}
 
-    @property
-    def size(self) -> int:
-        return _FIRST_WORD + len(self.word_hashes)
 
-    @property
-    def bits(self) -> int:
-        return self.size.bit_length()
+class Scored(NamedTuple):
+    """Some rows with their words, and two natural logarithms for each, in which a text's end counts as a token.
 
-    def grams(self, words: Words, hashes: np.ndarray, order: int) -> np.ndarray:
-        """The n-gram that ends at each word and at each text's end, packed into a long, the last token lowest."""
-        begins, ends = _BYTE_CLASSES[words.data[words.bounds[:-1]]], _BYTE_CLASSES[words.data[words.bounds[1:] - 2]]
-        lengths = np.minimum((np.diff(words.bounds) - 2) // 4, _LENGTH_CLASSES - 1)
-        shapes = 1 + (begins * _CLASSES + ends) * _LENGTH_CLASSES + lengths
-        frequent = pc.index_in(hashes, pa.array(self.word_hashes)).fill_null(-1).to_numpy()
+    The shape perplexity goes by the plain frequencies of shapes. It is high where words are cast in an unusual mould,
+    as in lists and decorated keywords, however well they predict one another.
+    """
 
-        # Each text is followed by enough boundaries to end it and to be the context of the next one's first word.
-        gap = max(order - 1, 1)
-        stream = np.full(len(words) + gap * len(words.counts), BOUNDARY, np.int64)
-        is_predicted = np.zeros(len(stream), bool)
-        places = np.arange(len(words)) + gap * words.owners()
-        stream[places] = np.where(frequent >= 0, _FIRST_WORD + frequent, shapes)
-        is_predicted[places] = is_predicted[words.first[1:] + gap * np.arange(len(words.counts))] = True
-        return reduce(np.bitwise_or, (np.roll(stream, back) << self.bits * back for back in range(order)))[is_predicted]
+    rows: pa.Table
+    words: Words
+    hashes: np.ndarray
+    log_perplexity: np.ndarray
+    log_shape_perplexity: np.ndarray
 
 
-@dataclass(frozen=True)
-class KneserNeyModel:
-    """For each order from 1: the discounted shares of its n-grams, and the interpolation weights of their contexts."""
-
-    vocabulary: Vocabulary
-    shares: tuple[SortedHashArray, ...]
-    weights: tuple[SortedHashArray, ...]
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of the last token of each packed n-gram, given the others."""
-        bits = self.vocabulary.bits
-        probability = np.full(len(grams), 1 / self.vocabulary.size)
-        for length, (shares, weights) in enumerate(zip(self.shares, self.weights), 1):
-            ending = grams & ((1 << bits * length) - 1)
-            probability = shares.get(ending, 0.0) + weights.get(ending >> bits, 1.0) * probability
-        return probability
-
-    def log_perplexities(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each text's perplexity, its end counting as a token."""
-        distinct = pc.dictionary_encode(self.vocabulary.grams(words, hashes, len(self.shares)))
-        logs = np.log(self.probabilities(distinct.dictionary.to_numpy()))[distinct.indices.to_numpy()]
-        return -sums_between(logs, words.first + np.arange(len(words.first))) / (words.counts + 1)
-
-
-def fit_kneser_ney(
+def map_scored(
     texts: DataFrame,
+    function: Callable[[Scored], pa.Table],
+    schema: str,
+    training: DataFrame | None = None,
     order: int = ORDER,
-    min_word_share: float = MIN_WORD_SHARE,
-    min_gram_share: float = MIN_GRAM_SHARE,
-    min_count: int = 2,
-) -> KneserNeyModel:
-    """Count the column `text`. Without any text, the model is uniform."""
-    if order < 1 or order * (_FIRST_WORD + int(1 / min_word_share)).bit_length() > 63:
-        raise ValueError("An n-gram of this order and vocabulary does not fit into a long")
-    texts = texts.select("text")
-    signatures = _counted(texts, _signatures)
-    copies = SortedHashArray.of(*_frequent(signatures, max(_MIN_COPY_SHARE * _total(signatures), 2)))
-    words = _counted(texts, partial(_weighted, copies, None, order))
-    vocabulary = Vocabulary(_frequent(words, min_word_share * _total(words))[0].view(np.uint64))
-
-    counts = _counted(texts, partial(_weighted, copies, vocabulary, order))
-    levels = []
-    for length in range(order, 0, -1):
-        levels.append(_level(counts, vocabulary.bits, min_gram_share, min_count))
-        if length > 1:
-            counts = _continuations(counts, length - 1, vocabulary.bits)
-    return KneserNeyModel(vocabulary, *zip(*reversed(levels)))
+    shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Score the column `text`, and return the rows of `schema` that `function` makes of each block of scores.
+
+    The model is counted on the `text` of `training`, by default on these texts. Without any text, all shapes are
+    equally likely. `shard_bytes`, the text behind one shard, never changes the scores.
+    """
+    if order < 1:
+        raise ValueError("A model has an order of at least 1")
+    spark = texts.sparkSession
+    cut = partial(_cut, shard_bytes // _BLOCKS_PER_SHARD)
+    blocks = cut(texts, is_counted=training is None, is_scored=True)
+    if training is not None:
+        blocks = blocks.union(cut(training.select("text"), is_counted=True, is_scored=False))
+
+    with releasing_shuffles(spark):
+        blocks = checkpoint(blocks)
+        extent = blocks.agg(F.max("task") + 1, F.max("address") + 1, F.sum("size")).first()
+        tasks, per_task, size = (figure or 1 for figure in extent)
+        blocks = blocks.select((F.col("address") * tasks + F.col("task")).alias("address"), "kind", "payload")
+        homes = Exchange(tasks * per_task, fan_out)
+        shards = Exchange(max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism), fan_out)
+
+        def answered(ask: Callable[[Inbox], dict[str, np.ndarray]], kind: int, *known: DataFrame) -> DataFrame:
+            asked = _at_blocks(homes, blocks, known, partial(_send, shards, ask), PARCELS)
+            return checkpoint(shards.receive(asked, partial(_answer, homes, kind), PARCELS))
+
+        copies = _of_kind(answered(_signatures, _COPIES), _COPIES)
+        weighed = checkpoint(_at_blocks(homes, blocks, [copies], partial(_weigh, homes), PARCELS))
+        shapes = _shape_levels(unpacked(weighed, _SHAPES, "key long, weight double"))
+        known, taken = [_of_kind(weighed, _WEIGHTS)], []
+        for kind, length in enumerate(range(order, 0, -1), _SUMS):
+            ask = partial(_continuations, order, length, taken[-1]) if taken else partial(_occurrences, order)
+            sums = answered(ask, kind, known[-1])
+            seen, total = _counts_of_counts(sums)
+            known.append(_of_kind(sums, kind))
+            taken.append(_taken(seen))
+    freed = seen @ taken[-1].take(range(len(seen)), mode="clip")
+    return _at_blocks(homes, blocks, known[1:], partial(_score, function, shapes, taken, total, freed), schema)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -167,70 +148,249 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [estimate if 0 < estimate < r else r / 2 for r, estimate in enumerate(estimates, 1)]
 
 
-def _hashed(keys: np.ndarray) -> np.ndarray:
-    """A bijection on 64 bits, so that different n-grams never collide."""
-    return chain(np.zeros(len(keys), np.uint64), keys.astype(np.uint64))
+def shapes_of(words: Words) -> np.ndarray:
+    """The number of each word's shape, from 1."""
+    begins, ends = _BYTE_CLASSES[words.data[words.bounds[:-1]]], _BYTE_CLASSES[words.data[words.bounds[1:] - 2]]
+    lengths = np.minimum((np.diff(words.bounds) - 2) // 4, _LENGTH_CLASSES - 1)
+    return 1 + (begins * _CLASSES + ends) * _LENGTH_CLASSES + lengths
+
+
+class _Level(NamedTuple):
+    """Counts of one order, the `total` of their contexts, what is `freed` there, and what is `taken` off a count."""
+
+    counts: np.ndarray
+    total: np.ndarray
+    freed: np.ndarray
+    taken: np.ndarray
+
+
+class _Block:
+    """A block's texts as one stream. Each is followed by enough boundaries to end it and to start the next one."""
+
+    def __init__(self, inbox: Inbox, order: int = ORDER):
+        [rows] = inbox.read(_ROWS)
+        self.is_counted, self.is_scored = rows["_counted"][0].as_py(), rows["_scored"][0].as_py()
+        self.rows = rows.drop_columns(["_counted", "_scored"])
+        self.words = Words(rows["text"].combine_chunks())
+        self.hashes = self.words.hashes()
+        gap = max(order - 1, 2)
+        self.starts = self.words.first + gap * np.arange(len(rows) + 1)
+        self._places = np.arange(len(self.words)) + gap * self.words.owners()
+        self.is_word = self._stream(np.ones(len(self.words), bool))
+        self.is_token = self.is_word.copy()
+        self.is_token[self.starts[1:] - gap] = True
+
+    def signatures(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts that have min-hashes, the distinct ones, and which each text has. Near copies share most."""
+        texts, signatures = self.words.min_hashes(self.hashes, _COPY_WINDOW, _COPY_SIGNATURES)
+        keys, which = np.unique(signatures.ravel(), return_inverse=True)
+        # Least hashes crowd near zero, so they are hashed again to spread over the shards.
+        keys, moved = np.unique(chain(keys, np.uint64(1)), return_inverse=True)
+        return texts, keys, moved[which].reshape(signatures.shape)
+
+    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the distinct n-grams, and which of them ends at each place."""
+        stream = self._stream(self.hashes)
+        return np.unique(reduce(chain, (np.roll(stream, back) for back in range(length))), return_inverse=True)
 
+    def shape_trigrams(self) -> np.ndarray:
+        stream = self._stream(shapes_of(self.words))
+        return sum(np.roll(stream, back) * SHAPES**back for back in range(3))
 
-def _signatures(words: Words) -> pa.Table:
-    """Some min-hashes of every text. Copies have all in common, and near copies most."""
-    keys = words.min_hashes(words.hashes(), _COPY_WINDOW, _COPY_SIGNATURES)[1].ravel().view(np.int64)
-    return pa.table({"key": keys, "weight": np.ones(len(keys))})
+    def per_token(self, weights: np.ndarray) -> np.ndarray:
+        return np.repeat(weights, np.diff(self.starts)) * self.is_token
 
+    def log_perplexities(self, probabilities: np.ndarray) -> np.ndarray:
+        return -sums_between(np.log(np.where(self.is_token, probabilities, 1)), self.starts) / (self.words.counts + 1)
 
-def _weighted(copies: SortedHashArray, vocabulary: Vocabulary | None, order: int, words: Words) -> pa.Table:
-    """The words or, given a vocabulary, the n-grams. A text weighs 1/n if two of its signatures occur n times."""
-    hashes, weights = words.hashes(), np.ones(len(words.counts))
-    texts, signatures = words.min_hashes(hashes, _COPY_WINDOW, _COPY_SIGNATURES)
-    weights[texts] /= np.sort(copies.get(signatures.ravel(), 1).reshape(signatures.shape))[:, -2]
-    if vocabulary is None:
-        return pa.table({"key": hashes.view(np.int64), "weight": np.repeat(weights, words.counts)})
-    return pa.table({"key": vocabulary.grams(words, hashes, order), "weight": np.repeat(weights, words.counts + 1)})
+    def _stream(self, values: np.ndarray) -> np.ndarray:
+        stream = np.full(self.starts[-1], BOUNDARY, values.dtype)
+        stream[self._places] = values
+        return stream
 
 
-def _counted(texts: DataFrame, weighted_keys: Callable[[Words], pa.Table]) -> DataFrame:
-    """Each `key` with its weights added up to a whole `count`. Tasks add millions before anything is shuffled."""
+def _cut(block_bytes: int, texts: DataFrame, is_counted: bool, is_scored: bool) -> DataFrame:
+    """A parcel for each block of rows, numbered within its `task`, with the `size` of its texts."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = (weighted_keys(Words(batch["text"])) for batch in in_portions(batches))
-        for table in gathered(tables, _COUNTED_BYTES):
-            yield from summed([table], "key")[0].to_batches()
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (pa.table(batch) for batch in in_portions(batches, block_bytes // 8 + 1))
+        task = pa.array([TaskContext.get().partitionId()], pa.int32())
+        for number, rows in enumerate(gathered(tables, block_bytes)):
+            rows = rows.append_column("_counted", pa.repeat(is_counted, len(rows)))
+            rows = rows.append_column("_scored", pa.repeat(is_scored, len(rows)))
+            size = pa.array([rows["text"].nbytes])
+            yield parcel(number, rows, _ROWS).append_column("task", task).append_column("size", size)
 
-    sums = texts.mapInArrow(partial_sums, "key long, weight double").groupBy("key")
-    # Sums of exactly a half are common. A little slack rounds them alike in whatever order they were added.
-    counts = sums.agg(F.floor(F.sum("weight") + 0.500001).alias("count")).where("count > 0")
-    with releasing_shuffles(texts.sparkSession):
-        return checkpoint(counts)
+    return texts.mapInArrow(blocks, f"{PARCELS}, task int, size long")
 
 
-def _total(counts: DataFrame) -> int:
-    return counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+def _of_kind(parcels: DataFrame, kind: int) -> DataFrame:
+    return parcels.where(F.col("kind") == kind)
 
 
-def _frequent(counts: DataFrame, least: float) -> list[np.ndarray]:
-    """The sorted keys with at least this count, and their counts."""
-    return [column.to_numpy() for column in counts.where(F.col("count") >= least).toArrow().sort_by("key").columns]
+def _at_blocks(homes: Exchange, blocks: DataFrame, sent: Sequence[DataFrame], work: Callable, schema: str) -> DataFrame:
+    return homes.receive(reduce(DataFrame.union, sent or [blocks.limit(0)]), work, schema, blocks)
 
 
-def _continuations(counts: DataFrame, length: int, bits: int) -> DataFrame:
-    """The counts of the next lower order: how many different tokens each of its n-grams follows.
+def _send(shards: Exchange, ask: Callable[[Inbox], dict[str, np.ndarray]], inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    asked = ask(inbox)
+    block = np.full(len(asked["key"]), inbox.shard, np.int32)
+    if len(block):
+        yield shards.pack(pa.table({"block": block, **asked}), shards.shard_of(asked["key"]), _ASKED)
+
+
+def _answer(homes: Exchange, kind: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """Give each block the sums of its keys. One block is the `first` for a key, and counts it in the order below."""
+    asked = pa.concat_tables(inbox.read(_ASKED))
+    keys, blocks = asked["key"].to_numpy(), asked["block"].to_numpy()
+    table = SortedHashArray.of_sums(keys, asked.drop_columns(["key", "block"]))
+    del asked
+    counts = table.values["count"] = _whole(table.values["count"])
+    times = np.minimum(counts, 5)
+    seen = {"times": range(6), "grams": np.bincount(times, None, 6), "total": np.bincount(times, counts, 6)}
+    yield parcel(inbox.shard, pa.table(seen), _SEEN)
+    sums = table.get(keys)
+    sums |= {"first": sums["first"] == np.arange(len(keys)), "shard": np.full(len(keys), inbox.shard, np.int32)}
+    del table, keys, counts, times
+    yield homes.pack(pa.table(sums), blocks, kind)
+
+
+def _sums(inbox: Inbox, kind: int) -> dict[str, np.ndarray]:
+    """The answers to a block, in the order of its sorted keys: shards are ranges of hashes, and answer as asked."""
+    table = pa.concat_tables(inbox.read(kind))
+    order = np.argsort(table["shard"].to_numpy(), kind="stable")
+    return {name: table[name].to_numpy()[order] for name in table.column_names if name != "shard"}
+
+
+def _whole(weights: np.ndarray) -> np.ndarray:
+    """Sums of exactly a half are common. A little slack rounds them alike in whatever order they were added."""
+    return (weights + 0.500001).astype(np.int64)
+
+
+def _signatures(inbox: Inbox) -> dict[str, np.ndarray]:
+    block = _Block(inbox)
+    _, keys, which = block.signatures()
+    return {"key": keys, "count": block.is_counted * np.bincount(which.ravel())}
+
+
+def _weigh(homes: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """The weights of the texts and of their shapes. A text weighs 1/n if two of its signatures occur n times."""
+    block = _Block(inbox)
+    (texts, _, which), weights = block.signatures(), np.full(len(block.rows), float(block.is_counted))
+    if block.is_counted and len(texts):
+        weights[texts] /= np.sort(_sums(inbox, _COPIES)["count"][which])[:, -2]
+    yield homes.pack(pa.table({"weight": weights}), np.full(len(weights), inbox.shard), _WEIGHTS)
+    shapes = pa.table({"key": block.shape_trigrams(), "weight": block.per_token(weights)})
+    yield parcel(inbox.shard, summed([shapes], "key")[0], _SHAPES)
+
+
+def _occurrences(order: int, inbox: Inbox) -> dict[str, np.ndarray]:
+    block = _Block(inbox, order)
+    [weights], (keys, which) = inbox.read(_WEIGHTS), block.grams(order)
+    return {"key": keys, "count": np.bincount(which, block.per_token(weights["weight"].to_numpy()))}
+
+
+def _continuations(order: int, length: int, taken: np.ndarray, inbox: Inbox) -> dict[str, np.ndarray]:
+    """For the n-grams of a lower order: how many different tokens each follows, and its sums as a context.
 
     Nothing but padding comes before the start of a text, so n-grams that begin there keep their plain counts.
     """
-    ending = F.col("key").bitwiseAND((1 << bits * length) - 1)
-    at_start = F.lit(length > 1) & (F.shiftright(ending, bits * (length - 1)) == BOUNDARY)
-    shortened = counts.select(ending.alias("key"), F.when(at_start, F.col("count")).otherwise(1).alias("count"))
-    return checkpoint(shortened.groupBy("key").agg(F.sum("count").alias("count")))
-
-
-def _level(counts: DataFrame, bits: int, min_share: float, min_count: int) -> tuple[SortedHashArray, SortedHashArray]:
-    count = F.col("count")
-    total, *seen = counts.agg(F.sum(count), *(F.count_if(count == times) for times in range(1, 5))).first()
-    least = max(min_share * (total or 0), min_count)
-    contexts = counts.groupBy(F.shiftright("key", bits).alias("key")).agg(F.sum(count).alias("count"))
-    # A context has at least the count of each of its n-grams, so the same bar keeps all contexts that are needed.
-    (gram_keys, gram_counts), (context_keys, context_counts) = _frequent(counts, least), _frequent(contexts, least)
-    context = np.searchsorted(context_keys, gram_keys >> bits)
-    shares = (gram_counts - np.array(discounts(*seen))[np.minimum(gram_counts, 3) - 1]) / context_counts[context]
-    weights = 1 - np.bincount(context, shares, len(context_keys))
-    return SortedHashArray.of(gram_keys, shares), SortedHashArray.of(context_keys, weights)
+    block = _Block(inbox, order)
+    above = _sums(inbox, _SUMS + order - length - 1)
+    ends = np.empty(len(above["count"]), np.int64)
+    ends[block.grams(length + 1)[1]] = np.arange(len(block.is_word))
+    is_own = above["first"] & (above["count"] > 0)
+    ends, counts = ends[is_own], above["count"][is_own]
+    at_start = (length > 1) & ~block.is_word[ends - length + 1]
+    keys, which = block.grams(length)
+    amounts = {
+        "count": (ends, np.where(at_start, counts, 1)),
+        "total": (ends - 1, counts),
+        "freed": (ends - 1, taken.take(counts, mode="clip")),
+    }
+    sums = {name: np.bincount(which[at], amount, len(keys)).astype(float) for name, (at, amount) in amounts.items()}
+    return {"key": keys, **sums}
+
+
+def _counts_of_counts(sums: DataFrame) -> tuple[np.ndarray, float]:
+    """How many n-grams have a count of 0 to 4 and of more, and the total of all counts."""
+    rows = unpacked(sums, _SEEN, "times long, grams long, total double").groupBy("times").sum("grams", "total")
+    times, grams, totals = (column.to_numpy() for column in rows.toArrow().columns)
+    return np.bincount(times, grams, 6), totals.sum()
+
+
+def _taken(seen: np.ndarray) -> np.ndarray:
+    return np.array([0.0, *discounts(*seen[1:5])])
+
+
+def _shape_levels(weights: DataFrame) -> list[_Level]:
+    """The trigrams, bigrams and unigrams of shapes, each at the place that has its shapes as digits."""
+    keys, sums = (column.to_numpy() for column in weights.groupBy("key").sum("weight").toArrow().columns)
+    trigrams = _whole(np.bincount(keys, sums, SHAPES**3)).reshape(SHAPES, SHAPES, SHAPES)
+    bigrams = np.count_nonzero(trigrams, axis=0)
+    bigrams[BOUNDARY] = trigrams[:, BOUNDARY].sum(axis=0)
+    levels = []
+    for counts in trigrams.reshape(-1, SHAPES), bigrams, np.count_nonzero(bigrams, axis=0, keepdims=True):
+        taken = _taken(np.bincount(np.minimum(counts.ravel(), 5), None, 6))
+        narrow = counts.ravel().astype(np.min_scalar_type(counts.max()))
+        levels.append(_Level(narrow, counts.sum(axis=1), taken.take(counts, mode="clip").sum(axis=1), taken))
+    return levels
+
+
+def _interpolated(
+    levels: Iterator[_Level], at_start: Sequence[np.ndarray], is_counted: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the highest order down, each token's discounted share and the weight of the order below.
+
+    A token that `is_counted` is left out. That changes the order below only if it was its n-gram's one occurrence, or
+    if the shorter n-gram is `at_start` of a text.
+    """
+    is_own = is_counted
+    for (counts, total, freed, taken), is_plain in zip(levels, [*at_start, False, False]):
+        is_own = is_own & (counts > 0)
+        others, total = counts - is_own, total - is_own
+        discount = taken.take(others, mode="clip")
+        freed = freed - taken.take(counts, mode="clip") + discount
+        yield (others - discount) / np.maximum(total, 1), np.where(total > 0, freed / np.maximum(total, 1), 1)
+        is_own = is_own & ((others == 0) | is_plain)
+
+
+def _shape_probabilities(block: _Block, shapes: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of the shape at each place, after the two before it, and by its frequency with one added."""
+    distinct = pc.dictionary_encode(block.shape_trigrams())
+    keys, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+
+    def level(counts: np.ndarray, total: np.ndarray, freed: np.ndarray, taken: np.ndarray) -> _Level:
+        at = keys % len(counts)
+        return _Level(counts[at].astype(np.int64), total[at // SHAPES], freed[at // SHAPES], taken)
+
+    probability, left, at_start = 0, 1, [keys // SHAPES % SHAPES == BOUNDARY]
+    for share, weight in _interpolated((level(*table) for table in shapes), at_start, block.is_counted):
+        probability, left = probability + left * share, left * weight
+    frequencies = shapes[0].counts.reshape(-1, SHAPES).sum(axis=0) + 1
+    return (probability + left / SHAPES)[which], (frequencies / frequencies.sum())[keys % SHAPES][which]
+
+
+def _score(
+    function: Callable, shapes: list[_Level], taken: list[np.ndarray], total: float, freed: float, inbox: Inbox
+) -> list[pa.RecordBatch]:
+    order = len(taken)
+    block = _Block(inbox, order)
+    if not block.is_scored:
+        return []
+
+    def levels() -> Iterator[_Level]:
+        counts = _sums(inbox, _SUMS)["count"][block.grams(order)[1]]
+        for step in range(1, order):
+            sums, which = _sums(inbox, _SUMS + step), block.grams(order - step)[1]
+            yield _Level(counts, *(np.roll(sums[name][which], 1) for name in ("total", "freed")), taken[step - 1])
+            counts = sums["count"][which]
+        yield _Level(counts, total, freed, taken[-1])
+
+    probability, left, at_start = 0, 1, [~np.roll(block.is_word, back) for back in range(order - 2, 0, -1)]
+    for share, weight in _interpolated(levels(), at_start, block.is_counted):
+        probability, left = probability + left * share, left * weight
+    in_context, alone = _shape_probabilities(block, shapes)
+    probability += left * in_context * ((share == 0) | ~block.is_word)
+    logs = block.log_perplexities(probability), block.log_perplexities(alone)
+    return function(Scored(block.rows, block.words, block.hashes, *logs)).to_batches()

@@ -3,24 +3,27 @@
 Lists, templates and stuffed keywords are far more predictable than prose, and garbled text far less. A language's band
 is centred on the median log perplexity of all its documents, and reaches a number of robust standard deviations to
 each side. A short text's perplexity is a mean over few tokens, so its band is wider.
+
+A list of rare words can be as hard to predict as prose. Its mould shows in the shapes of its words, so their
+perplexity has a band of the same kind.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import identity, per_text, spread, text
-from riskloom.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
-from riskloom.llm.texts import Words, counts_between, is_any_of, line_counts
+from riskloom.llm.frames import identity, spread, text
+from riskloom.llm.kneser_ney import Scored, map_scored
+from riskloom.llm.texts import counts_between, is_any_of, line_counts
 from riskloom.operators.joins import join_by_size
 from riskloom.runtime import checkpoint
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BANDED = ("perplexity", "shape_perplexity")
 
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 5
@@ -46,24 +49,25 @@ class Rules:
     min_documents: int = 20
 
 
-def apply_rules(documents: DataFrame, rules: Rules = Rules(), model: KneserNeyModel | None = None) -> DataFrame:
+def apply_rules(documents: DataFrame, rules: Rules = Rules(), training: DataFrame | None = None) -> DataFrame:
     """One row per row of `documents`, which also have a `lang`, with its `doc_id`, its counts and the verdict.
 
     The counts are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word that
     equal an earlier one) and `n_repeat_words` (words in five-word windows that occur twice). `base_failed` marks too
     few words or too many repeated. `kept` needs, besides, `perplexity` to lie from `min_perplexity` to
-    `max_perplexity`, which are null without a band. The `model` is by default fitted on these documents.
+    `max_perplexity`, and `shape_perplexity` likewise. The limits are null without a band. The model is counted on the
+    documents in `training`, by default on these.
 
     A null language is a language of its own. A null or empty text has no words, and fails. Repeated rows each count
     and get the same verdict. An empty table gives no rows.
     """
-    figures = "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"
-    return _verdicts(documents, rules, model).select("identity.doc_id", *COUNTS, *figures)
+    figures = "base_failed", "kept", *(f"{limit}{name}" for name in BANDED for limit in ("", "min_", "max_"))
+    return _verdicts(documents, rules, training).select("identity.doc_id", *COUNTS, *figures)
 
 
-def drop_rejected(documents: DataFrame, rules: Rules = Rules(), model: KneserNeyModel | None = None) -> DataFrame:
+def drop_rejected(documents: DataFrame, rules: Rules = Rules(), training: DataFrame | None = None) -> DataFrame:
     """The rows that `apply_rules` keeps, with their columns unchanged."""
-    rejected = _verdicts(documents, rules, model).where("NOT kept").select("identity", "language")
+    rejected = _verdicts(documents, rules, training).where("NOT kept").select("identity", "language")
     wrapped = documents.select(F.struct("*").alias("row"), identity(), _language())
     return wrapped.join(rejected, rejected.columns, "left_anti").select("row.*")
 
@@ -73,33 +77,38 @@ def _language() -> Column:
     return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
-def _verdicts(documents: DataFrame, rules: Rules, model: KneserNeyModel | None) -> DataFrame:
+def _verdicts(documents: DataFrame, rules: Rules, training: DataFrame | None) -> DataFrame:
     widths = F.lit(list(map(float, rules.band)))
     for lang, band in rules.bands.items():
         widths = F.when(F.col("lang") == lang, F.lit(list(map(float, band)))).otherwise(widths)
     texts = spread(documents.select(identity(), _language(), widths.alias("widths"), text()))
-    model = model or fit_kneser_ney(texts)
-    returns = f"struct<{', '.join(f'{name}: long' for name in COUNTS)}, log_perplexity: double>"
-    # Spark broadcasts the function with the model in it.
-    measure = per_text(partial(_measure, model=model), returns)
-    measured = texts.withColumn("text", measure("text")).select("identity", "language", "widths", "text.*")
-    words, value = F.col("n_words"), F.col("log_perplexity")
+    carried = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
+    schema = ", ".join([*carried, *(f"{name} long" for name in COUNTS), *(f"{name} double" for name in BANDED)])
+    measured = map_scored(texts, _measure, schema, None if training is None else spread(training.select(text())))
+    words = F.col("n_words")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    measured = checkpoint(measured.withColumn("base_failed", failed))
+    verdicts = checkpoint(measured.withColumns({"base_failed": failed, "kept": ~failed}))
+    for name in BANDED:
+        verdicts = _with_band(verdicts, name, rules)
+    return verdicts
+
 
-    widening = F.sqrt(rules.settled_tokens / F.least(words + 1, F.lit(rules.settled_tokens)))
+def _with_band(measured: DataFrame, name: str, rules: Rules) -> DataFrame:
+    """Turn the logarithm in the column `name` into its figure, add its limits, and clear `kept` outside them."""
+    value = F.col(name)
+    widening = F.sqrt(rules.settled_tokens / F.least(F.col("n_words") + 1, F.lit(rules.settled_tokens)))
     centred = _with_median(measured, value, "centre", rules)
     banded = _with_median(centred, F.abs(value - F.col("centre")) / widening, "deviation", rules)
     deviation = F.greatest(F.col("deviation") / _MAD, F.lit(rules.min_deviation)) * widening
     low, high = F.col("centre") - F.col("widths")[0] * deviation, F.col("centre") + F.col("widths")[1] * deviation
     return banded.withColumns(
         {
-            "kept": ~F.col("base_failed") & F.nvl(value.between(low, high), F.lit(True)),
-            "perplexity": F.exp(value),
-            "min_perplexity": F.exp(low),
-            "max_perplexity": F.exp(high),
+            "kept": F.col("kept") & F.nvl(value.between(low, high), F.lit(True)),
+            name: F.exp(value),
+            f"min_{name}": F.exp(low),
+            f"max_{name}": F.exp(high),
         }
-    )
+    ).select(*measured.columns, f"min_{name}", f"max_{name}")
 
 
 def _with_median(measured: DataFrame, value: Column, name: str, rules: Rules) -> DataFrame:
@@ -113,16 +122,15 @@ def _with_median(measured: DataFrame, value: Column, name: str, rules: Rules) ->
     return join_by_size(measured, medians, ["language"], "left", "identity")
 
 
-def _measure(texts: pa.Array, model: KneserNeyModel) -> pa.Array:
-    words = Words(texts)
-    hashes = words.hashes()
+def _measure(scored: Scored) -> pa.Table:
+    rows, words, hashes, *logarithms = scored
     continuation_bytes = counts_between(words.data & 0xC0 == 0x80, words.offsets)
     figures = [
         words.counts,
         np.diff(words.offsets) - words.counts - continuation_bytes,
         counts_between(is_any_of(words.data, _SYMBOLS), words.offsets),
-        line_counts(texts)[1],
+        line_counts(rows["text"])[1],
         counts_between(words.in_repeated_windows(hashes, _REPEAT_WINDOW), words.first),
-        model.log_perplexities(words, hashes),
     ]
-    return pa.StructArray.from_arrays(figures, [*COUNTS, "log_perplexity"])
+    carried = rows.drop_columns("text")
+    return pa.table([*carried.columns, *figures, *logarithms], [*carried.column_names, *COUNTS, *BANDED])

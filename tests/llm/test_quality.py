@@ -1,13 +1,14 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.kneser_ney import discounts, fit_kneser_ney
+from riskloom.llm.kneser_ney import SHAPES, discounts, map_scored, shapes_of
 from riskloom.llm.quality_classifier import Gaussian, QualityModel, with_statistics
 from riskloom.llm.quality_rules import Rules, apply_rules, drop_rejected
 from riskloom.llm.texts import Words
@@ -60,41 +61,91 @@ def test_discounts_follow_the_formula_or_fall_back():
     assert discounts(3, 0, 0, 0) == [0.5, 1.0, 1.5]
 
 
-def test_kneser_ney_equals_the_textbook_model(spark):
-    texts = [corpus.prose(seed, 80) for seed in range(30)] + ["", "lo"]
-    model = fit_kneser_ney(corpus.documents(spark, texts), min_word_share=0.002, min_count=1)
-    size, bits = model.vocabulary.size, model.vocabulary.bits
+def log_scores(spark, texts, training=None, **options):
+    def figures(scored):
+        return pa.table([scored.rows["doc_id"], *scored[-2:]], ["doc_id", "words", "shapes"])
+
+    documents, training = corpus.documents(spark, texts), training and corpus.documents(spark, training)
+    rows = map_scored(documents, figures, "doc_id long, words double, shapes double", training, **options)
+    return np.array(sorted(rows.collect()))[:, 1:]
+
 
-    def trigrams(text):
-        words = Words(pa.array([text]))
-        padded = [0, 0, *model.vocabulary.grams(words, words.hashes(), 1).tolist()]
-        return list(zip(padded, padded[1:], padded[2:]))
+def trigrams(text):
+    """For each token, the trigram of words and that of shapes."""
+    streams = [[0, 0, *tokens, 0] for tokens in (corpus.words(text), shapes_of(Words(pa.array([text]))).tolist())]
+    return list(zip(*(zip(padded, padded[1:], padded[2:]) for padded in streams)))
 
-    tables = {3: Counter(gram for text in texts for gram in trigrams(text)), 2: Counter(), 1: Counter()}
+
+def count_tables(counts):
+    tables = {3: counts, 2: Counter(), 1: Counter()}
     for order in (3, 2):
         for gram, count in tables[order].items():
             tables[order - 1][gram[1:]] += count if order == 3 and gram[1] == 0 else 1
+    return tables
+
+
+def textbook(grams, left_out):
+    whole, tables = count_tables(Counter(grams)), count_tables(Counter(grams) - Counter([left_out]))
 
-    def probability(gram):
+    @cache
+    def sums(context):
+        table = tables[len(context) + 1]
+        taken = [0, *discounts(*(list(whole[len(context) + 1].values()).count(times) for times in range(1, 5)))]
+        others = [count for other, count in table.items() if other[:-1] == context]
+        return taken, sum(others), sum(taken[min(count, 3)] for count in others)
+
+    def probability(gram, base):
         if not gram:
-            return 1 / size
-        table = tables[len(gram)]
-        taken = [0, *discounts(*(list(table.values()).count(times) for times in range(1, 5)))]
-        others = [count for other, count in table.items() if other[:-1] == gram[:-1]]
-        freed = sum(taken[min(count, 3)] for count in others)
-        below = probability(gram[1:])
-        return (table[gram] - taken[min(table[gram], 3)] + freed * below) / sum(others) if others else below
-
-    unseen = [corpus.prose(99, 40), "", "### lo"]
-    words = Words(pa.array(unseen))
-    expected = [-np.mean(np.log(list(map(probability, trigrams(text))))) for text in unseen]
-    assert model.log_perplexities(words, words.hashes()) == pytest.approx(expected)
-
-    pruned = fit_kneser_ney(corpus.documents(spark, texts), min_word_share=0.002, min_gram_share=0.002)
-    assert all(0 < len(order.hashes) <= 500 for order in pruned.shares)
-    for first, second, _ in trigrams(texts[0])[:20]:
-        every_word = (first << 2 * bits | second << bits) + np.arange(size)
-        assert [own.probabilities(every_word).sum() for own in (model, pruned)] == pytest.approx([1, 1])
+            return base
+        (taken, total, freed), count, below = sums(gram[:-1]), tables[len(gram)][gram], probability(gram[1:], base)
+        return (count - taken[min(count, 3)] + freed * below) / total if total else below
+
+    return probability
+
+
+def textbook_scores(counted, left_out=(None, None)):
+    """A function that gives a token's probability, and the frequency of its shape."""
+    frequencies = Counter([*range(SHAPES), *(shapes[-1] for _, shapes in counted)])
+    of_words, of_shapes = map(textbook, zip(*counted), left_out)
+    known = {words[-1] for words, _ in Counter(counted) - Counter([left_out])} - {0}
+
+    def scores(words, shapes):
+        shape, alone = of_shapes(shapes, 1 / SHAPES), frequencies[shapes[-1]] / frequencies.total()
+        return of_words(words, 0 if words[-1] in known else shape), alone
+
+    return scores
+
+
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 1500, "fan_out": 5}])
+def test_kneser_ney_equals_the_textbook_model(spark, options):
+    texts = [corpus.prose(seed, 80) for seed in range(30)] + ["", "lo"]
+    counted = [token for text in texts for token in trigrams(text)]
+    scores, unseen = textbook_scores(counted), [corpus.prose(99, 40), "", "### lo", texts[0]]
+    expected = [-np.log([scores(*token) for token in trigrams(text)]).mean(axis=0) for text in unseen]
+    assert log_scores(spark, unseen, texts + texts[:3], **options) == pytest.approx(np.array(expected))
+
+    every_word = {(words[-1], shapes[-1]) for words, shapes in counted} | {(None, at) for at in range(1, SHAPES)}
+    for words, shapes in trigrams(texts[0])[:20]:
+        total = sum(scores((*words[:2], word), (*shapes[:2], shape))[0] for word, shape in every_word)
+        assert total == pytest.approx(1)
+
+
+def test_each_counted_token_is_scored_by_a_model_without_it(spark):
+    texts = [corpus.prose(seed, 30) for seed in range(6)] + ["", "", "lo", "lo mi", "lo mi ne lo mi ne"]
+    counted = [token for text in texts for token in trigrams(text)]
+
+    def left_out(token):
+        return textbook_scores(counted, token)(*token)
+
+    expected = [-np.log(list(map(left_out, trigrams(text)))).mean(axis=0) for text in texts]
+    assert log_scores(spark, texts) == pytest.approx(np.array(expected))
+
+
+def test_rare_words_of_one_shape_are_told_apart(spark):
+    # A made-up phrase that occurs once among 50,000 words of another language.
+    training = corpus.documents(spark, [corpus.prose(0, 50_000), "wug dax fep zib"])
+    rows = corpus.by_id(apply_rules(corpus.documents(spark, ["wug dax fep zib", "zib fep dax wug"]), training=training))
+    assert 100 * rows[0].perplexity < rows[1].perplexity
 
 
 def test_classifier_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark, corpus_folder, texts, tmp_path):
