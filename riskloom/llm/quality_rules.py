@@ -37,7 +37,8 @@ class Rules:
 
     `band` gives the standard deviations allowed below and above the median, and `bands` other ones for some languages.
     The band stops narrowing at `settled_tokens`, and a standard deviation is at least `min_deviation` there. A
-    language with fewer than `min_documents` that pass the basic rules has no band.
+    language with fewer than `min_documents` that pass the basic rules makes up the shortfall with the median and the
+    deviation of all languages together.
     """
 
     min_words: int = 10
@@ -55,8 +56,8 @@ def apply_rules(documents: DataFrame, rules: Rules = Rules(), training: DataFram
     The counts are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word that
     equal an earlier one) and `n_repeat_words` (words in five-word windows that occur twice). `base_failed` marks too
     few words or too many repeated. `kept` needs, besides, `perplexity` to lie from `min_perplexity` to
-    `max_perplexity`, and `shape_perplexity` likewise. The limits are null without a band. The model is counted on the
-    documents in `training`, by default on these.
+    `max_perplexity`, and `shape_perplexity` likewise. The limits are null only if all rows are `base_failed`. The
+    model is counted on the documents in `training`, by default on these.
 
     A null language is a language of its own. A null or empty text has no words, and fails. Repeated rows each count
     and get the same verdict. An empty table gives no rows.
@@ -98,12 +99,12 @@ def _with_band(measured: DataFrame, name: str, rules: Rules) -> DataFrame:
     value = F.col(name)
     widening = F.sqrt(rules.settled_tokens / F.least(F.col("n_words") + 1, F.lit(rules.settled_tokens)))
     centred = _with_median(measured, value, "centre", rules)
-    banded = _with_median(centred, F.abs(value - F.col("centre")) / widening, "deviation", rules)
+    banded = _with_median(centred, F.abs(value - F.col("own_centre")) / widening, "deviation", rules)
     deviation = F.greatest(F.col("deviation") / _MAD, F.lit(rules.min_deviation)) * widening
     low, high = F.col("centre") - F.col("widths")[0] * deviation, F.col("centre") + F.col("widths")[1] * deviation
     return banded.withColumns(
         {
-            "kept": F.col("kept") & F.nvl(value.between(low, high), F.lit(True)),
+            "kept": F.col("kept") & value.between(low, high),
             name: F.exp(value),
             f"min_{name}": F.exp(low),
             f"max_{name}": F.exp(high),
@@ -112,14 +113,19 @@ def _with_band(measured: DataFrame, name: str, rules: Rules) -> DataFrame:
 
 
 def _with_median(measured: DataFrame, value: Column, name: str, rules: Rules) -> DataFrame:
-    """Add the median of a value over the rows of the same language that pass the basic rules.
+    """Add `own_<name>`, the median of a value over the rows of the same language that pass the basic rules.
+
+    `name` is that median moved towards the one of all languages, by the share of `min_documents` that is missing.
 
     Spark's median counts each distinct value, in the map tasks first. These are logarithms rounded to three places,
     so a language has some thousands of them however many rows it has.
     """
-    by_language = measured.where("NOT base_failed").groupBy("language")
-    medians = by_language.agg(F.when(F.count("*") >= rules.min_documents, F.median(F.round(value, 3))).alias(name))
-    return join_by_size(measured, medians, ["language"], "left", "identity")
+    passed, median = measured.where("NOT base_failed"), F.median(F.round(value, 3))
+    pooled = F.lit(passed.agg(median).first()[0]).cast("double")
+    trust = F.count("*") / F.greatest(F.count("*"), F.lit(rules.min_documents))
+    shrunk = trust * median + (1 - trust) * pooled
+    medians = passed.groupBy("language").agg(median.alias(f"own_{name}"), shrunk.alias(name))
+    return join_by_size(measured, medians, ["language"], "left", "identity").withColumn(name, F.coalesce(name, pooled))
 
 
 def _measure(scored: Scored) -> pa.Table:

@@ -56,6 +56,17 @@ def test_each_language_has_its_own_band_on_both_sides(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([0, *range(101), *range(102, 133)])
 
 
+def test_small_languages_get_a_band_too(spark):
+    # Made-up junk: a price list, and keywords decorated with symbols.
+    prices = " ".join(f"{number} |" for number in range(100_000, 100_150))
+    spam = " ".join(f"{word}###" for word in corpus.prose(60, 300).split())
+    texts = [*(corpus.prose(seed, 300) for seed in range(56)), spam, prices, "short"]
+    languages = ["en"] * 40 + ["fr"] + ["es"] * 16 + ["de", "it"]
+    rows = corpus.by_id(apply_rules(corpus.documents(spark, texts, lang=languages)))
+    assert [at for at in sorted(rows) if not rows[at].kept] == [56, 57, 58]
+    assert all(row.min_perplexity < row.max_perplexity for row in rows.values())
+
+
 def test_discounts_follow_the_formula_or_fall_back():
     assert discounts(100, 50, 30, 20) == pytest.approx([0.5, 1.1, 3 - 4 / 3])
     assert discounts(3, 0, 0, 0) == [0.5, 1.0, 1.5]
