@@ -4,10 +4,13 @@ Each line of a page gets the ratio of its text to its tags. Link text, and the t
 menu, advert, comment or the like, does not count as text. The ratios are smoothed with a Gaussian kernel and split
 into two clusters by a threshold. The runs of lines in the upper cluster are the content regions. The element that holds
 most of their text is the article, and the short lines at its edges, which smoothing wears away, are taken back in.
+Unless the markup declares that element to be the whole article, the regions around it are kept too, but for teasers.
 """
 
 import math
+import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,9 @@ SIGMA = 1.0
 _ARTICLE_SHARE = 2 / 3
 # A name with a date, or a link to reply, has fewer characters per tag than this.
 _BYLINE_RATIO = 20
+# Outside a declared article, a box with fewer characters than this is a label, such as an imprint.
+_LABEL_CHARS = 80
+_NUMBER = re.compile(r"\d+")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text", sigma: float = SIGMA) -> DataFrame:
@@ -110,7 +116,7 @@ def _threads(lines: list[Line], elements: list[Element], chars: np.ndarray) -> n
     return in_thread
 
 
-def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray) -> range:
+def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray) -> Sequence[int]:
     """The lines of the article, given the characters that each line has in a content region."""
     before = [0, *np.cumsum(dense_chars).tolist()]
     if not before[-1]:
@@ -147,7 +153,53 @@ def _article(lines: list[Line], elements: list[Element], dense_chars: np.ndarray
         and (element is holder or holder.classes or holder.tag == "section" or holder.end - holder.start == 1)
         and before[element.end] > before[element.start]
     ]
-    return _with_title(lines, parts[0].start, parts[-1].end)
+    return sorted({*_with_title(lines, parts[0].start, parts[-1].end), *_around(lines, elements, dense_chars, holder)})
+
+
+def _around(lines: list[Line], elements: list[Element], dense_chars: np.ndarray, holder: Element) -> list[int]:
+    """The lines of the regions beside `holder` and its ancestors, within the declared article if there is one."""
+    scope, path = holder, {holder}
+    while scope.parent and not scope.is_article:
+        path.add(scope := scope.parent)
+    is_teaser = _teasers(lines, [element for element in elements if element not in path], scope.tag == "article")
+    chars = dense_chars * ~is_teaser
+    before, least = [0, *np.cumsum(chars).tolist()], 1 if scope.is_article else _LABEL_CHARS
+    kept = [at for at in range(scope.start, scope.end) if lines[at].element in path and chars[at] >= least]
+    for box in elements:
+        if box.parent in path and box not in path:
+            is_running_text = box.tag in ("p", "section") and box.parent.tag not in PAGE
+            if before[box.end] - before[box.start] >= (1 if is_running_text else least):
+                kept += _with_title(lines, box.start, box.end)
+    return [at for at in kept if not is_teaser[at]]
+
+
+def _teasers(lines: list[Line], boxes: list[Element], in_article: bool) -> np.ndarray:
+    """Which lines lie in teasers, or in a box that has only those, links and headings.
+
+    A teaser is another article, or a box with one paragraph that has a link line or is in a run of numbered slots.
+    """
+    is_teaser = np.zeros(len(lines), bool)
+    if in_article:
+        return is_teaser
+    is_link = np.array([2 * line.link_chars > len(line.text) for line in lines])
+    is_prose = ~is_link & [line.element.tag not in HEADINGS and not _is_byline(line) for line in lines]
+    links, paragraphs = ([0, *np.cumsum(flags).tolist()] for flags in (is_link, is_prose))
+    boxes, slots = [box for box in boxes if box.tag in CONTAINERS or box.tag == "li"], defaultdict(list)
+    for box in boxes:
+        is_brief = paragraphs[box.end] - paragraphs[box.start] == 1
+        if box.tag == "article" or is_brief and links[box.end] > links[box.start]:
+            is_teaser[box.start : box.end] = True
+        elif is_brief and box.tag != "section" and _NUMBER.search(box.classes):
+            slots[box.parent, box.tag, _NUMBER.sub("", box.classes)].append(box)
+    for run in slots.values():
+        if len({box.classes for box in run}) > 2:
+            for box in run:
+                is_teaser[box.start : box.end] = True
+    teased, left = ([0, *np.cumsum(flags).tolist()] for flags in (is_teaser | is_link, is_prose & ~is_teaser))
+    for box in boxes:
+        if teased[box.end] > teased[box.start] and left[box.end] == left[box.start]:
+            is_teaser[box.start : box.end] = True
+    return is_teaser
 
 
 def _with_title(lines: list[Line], start: int, end: int) -> range:

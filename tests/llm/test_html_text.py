@@ -59,6 +59,22 @@ def test_the_same_article_comes_out_of_many_layouts(spark):
     assert extracted(spark, pages) == ["\n".join(BLOCKS)] * len(pages)
 
 
+def test_an_article_in_differently_named_parts_is_whole_and_has_no_teasers(spark):
+    intro, body, end = (corpus.prose(seed, 100)[:size].strip() for seed, size in enumerate((400, 300, 300)))
+    sections = (
+        f"<section class=intro><h1>A title</h1>{intro}</section>"
+        f"<section class=body>{body}</section><section class=end>{end}</section>"
+    )
+    teaser = f"<div><h3><a href=/next>Another story</a></h3><p>{corpus.prose(9, 30)}</p></div>"
+    pages = [
+        f"<main>{sections}</main>",
+        f"<main>{sections}<div><h2>More to read</h2>{teaser}{teaser}</div></main>",
+        f"<div>{sections.replace('section', 'div')}</div>{teaser}<div>Made by us, all rights reserved.</div>",
+        f"<main><div><div><h1>A title</h1><p>{intro}</p></div></div><div class=body>{body}</div>{end}</main>",
+    ]
+    assert extracted(spark, pages) == ["\n".join(["A title", intro, body, end])] * len(pages)
+
+
 def test_references_white_space_and_inline_markup(spark):
     page = "<article><p>a &amp;amp;\n\tb&nbsp;&#x1F600; un<i>broken</i> <a href=x>link</a></p><p> c<br>d </p></article>"
     assert extracted(spark, [page]) == ["a &amp; b 😀 unbroken link\nc\nd"]
