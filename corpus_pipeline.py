@@ -6,7 +6,7 @@ ids, languages and sources are values like any other. Repeated rows are copies,
 An empty table stays empty.
 """
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from riskloom.llm import exact_dedup, mixing, quality_rules, queries, simhash
 from riskloom.llm.pieces import PieceModel
 from riskloom.runtime import scratch_path
 from riskloom.sources.files import Location
-from riskloom.sources.stored import StoredTable, fingerprint
+from riskloom.sources.stored import fingerprint
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,14 +53,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written as Parquet to `<output>/<name>` and read from there.
+    """Apply the stages to the table `documents`. Each is written as Parquet to a new subfolder of `<output>/<name>`.
 
     `output` is by default a new path in the shared folder. Given the same one after a stop, the run keeps the stages
-    that had finished, unless the documents or the tokenizer have changed since.
+    that have Spark's `_SUCCESS` file, unless the documents or the tokenizer have changed since.
     """
     folder, docs = output or scratch_path(spark, "corpus"), queries.read_table(spark, sf_dir)
     version = fingerprint(__version__, Location(spark, f"{sf_dir}/documents.parquet").version(), PieceModel.load())
     for name, stage in STAGES:
-        table, version = StoredTable(spark, f"{folder}/{name}", compression="zstd"), fingerprint(version, name)
-        docs = table.reuse_or_build(version, partial(stage, spark, docs, sf_dir))
+        attempts, version = Location(spark, f"{folder}/{name}"), fingerprint(version, name)
+        if finished := attempts.glob(f"{version}-*/_SUCCESS"):
+            path = f"{attempts.path}/{finished[0].removesuffix('/_SUCCESS')}"
+        else:
+            path = f"{attempts.path}/{version}-{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs

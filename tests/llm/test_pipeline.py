@@ -45,6 +45,13 @@ def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path
     assert calls == ["a", "a+", "a+", "new", "new+"]
 
 
+def test_a_stage_is_stored_as_plain_parquet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, folder: docs.select("text"))])
+    corpus_pipeline.run(spark, corpus.write(tmp_path, documents=corpus.table(["a"])), str(tmp_path / "out"))
+    [written] = (tmp_path / "out/only").iterdir()
+    assert spark.read.parquet(str(written)).collect() == [("a",)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
