@@ -75,7 +75,7 @@ def test_query_equals_the_plain_patterns(spark, texts, tmp_path):
     rows = corpus.by_id(queries.secret_findings(spark, corpus.write(tmp_path, documents=corpus.table(every))))
     for at, text in enumerate(every):
         spans = sorted(
-            (found.start(group), place, found.end(group), kind)
+            (found.start(), place, found.end(), kind)
             for place, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
             for found in re.finditer(pattern, text or "")
             if len(found[group]) >= least
@@ -85,6 +85,11 @@ def test_query_equals_the_plain_patterns(spark, texts, tmp_path):
         assert rows[at] == (at, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    rows = corpus.by_id(scan_secrets(corpus.documents(spark, [f"😀 Token = '{'0a' * 8}'", "password = eleven_char"])))
+    assert [rows[at].secrets for at in range(2)] == [[("assign", 2, 27), ("hex", 11, 27)], []]
+
+
 @pytest.mark.parametrize("name", KEYS)
 def test_a_key_is_recognised_only_when_whole(name):
     key = KEYS[name]
