@@ -185,3 +185,7 @@ def test_presets_by_number():
     assert all(2**preset.depth <= preset.max_leaves for preset in PRESETS)
     with pytest.raises(ValueError, match="numbered 0 to 2"):
         settings_for(3)
+
+
+def test_training_rows_do_not_take_the_number_of_shuffle_partitions(data):
+    assert data.rows.rdd.getNumPartitions() == 2
