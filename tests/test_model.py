@@ -189,3 +189,11 @@ def test_presets_by_number():
 
 def test_training_rows_do_not_take_the_number_of_shuffle_partitions(data):
     assert data.rows.rdd.getNumPartitions() == 2
+
+
+def test_an_ablation_trial_reads_only_its_own_columns(data, table, monkeypatch):
+    trials = Mock(return_value=Mock(auc=0.5))
+    monkeypatch.setattr(selection, "run_trial", trials)
+    selection.ablate(data, {"base": ["level", "noise_3"]}, QUICK)
+    stored = trials.call_args.args[0].rows.toPandas().sort_values("sk_id_curr")
+    np.testing.assert_array_equal(np.stack(stored.features), table[["level", "noise_3"]].astype("float32"))
