@@ -1,6 +1,8 @@
 """Training is judged by held-out accuracy on a planted signal, and by figures that can be worked out by hand."""
 
 import re
+import threading
+import time
 from copy import copy
 from dataclasses import replace
 from unittest.mock import Mock
@@ -10,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from riskloom.model import boosting, selection
+from riskloom.model import boosting, examples, selection
 from riskloom.model.ensemble import FoldModels
 from riskloom.model.evaluation import run_trial, top_features
 from riskloom.model.examples import TrainingSet
@@ -191,6 +193,17 @@ def test_training_rows_do_not_take_the_number_of_shuffle_partitions(data):
     assert data.rows.rdd.getNumPartitions() == 2
 
 
+def test_folds_that_fill_the_cores_are_fitted_one_after_another(data, monkeypatch):
+    def fitting_thread(*_):
+        time.sleep(0.1)
+        return threading.get_ident()
+
+    monkeypatch.setattr("riskloom.model.ensemble.boost", fitting_thread)
+    assert len(set(FoldModels.train(data, QUICK).models)) > 1
+    monkeypatch.setattr(examples, "_PARTITION_CELLS", 1)
+    assert len(set(FoldModels.train(data, QUICK).models)) == 1
+
+
 def test_an_ablation_trial_reads_only_its_own_columns(data, table, monkeypatch):
     trials = Mock(return_value=Mock(auc=0.5))
     monkeypatch.setattr(selection, "run_trial", trials)
