@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from riskloom.features.history import HistoryBlock
 from riskloom.operators.slices import EVERY_ROW, Slicing, features_of
 from riskloom.runtime import small_frame
 from tests.comparison import rows
@@ -80,3 +81,15 @@ def test_a_slice_without_values_differs_from_one_without_rows(spark):
 def test_first_needs_an_order(frame):
     with pytest.raises(ValueError, match="order column"):
         replace(SLICING, order=None).summarise(frame, {"m0": ("first",)})
+
+
+def block_tasks(spark, entities, rows_each, statistics):
+    measures = (f"double(id) AS {name}" for name in MEASURES)
+    history = spark.range(entities * rows_each).selectExpr("id", f"id % {entities} AS entity", "0 AS day", *measures)
+    return HistoryBlock(history, history, SLICING).long(MEASURES, statistics).rdd.getNumPartitions()
+
+
+def test_more_entities_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.runtime._MAX_TASK_BYTES", 1 << 18)
+    few, many = (block_tasks(spark, entities, 1, ["max"]) for entities in (1000, 4000))
+    assert many >= 3 * few
