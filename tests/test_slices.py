@@ -93,3 +93,9 @@ def test_more_entities_make_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("riskloom.runtime._MAX_TASK_BYTES", 1 << 18)
     few, many = (block_tasks(spark, entities, 1, ["max"]) for entities in (1000, 4000))
     assert many >= 3 * few
+
+
+def test_longer_histories_make_more_tasks_where_values_are_counted_as_distinct(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.runtime._MAX_TASK_BYTES", 1 << 20)
+    short, long = (block_tasks(spark, 300, rows_each, ["nunique"]) for rows_each in (10, 50))
+    assert long >= 3 * short
