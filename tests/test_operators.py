@@ -100,3 +100,13 @@ def test_packed_tables_join_divide_and_unpack(spark):
     assert rows(table.unpack()) == [(1, 0.05, 2), (2, None, 0), (big, None, 4)]
     with pytest.raises(ValueError, match="lacks the columns c"):
         table.select(["c"])
+
+
+def test_wider_packed_tables_are_joined_in_more_tasks(spark, monkeypatch):
+    def tasks(width):
+        frame = spark.range(100).selectExpr("id", f"array_repeat(0D, {width}) AS features")
+        spine, side = (PackedTable(frame, [f"{name}{at}" for at in range(width)]) for name in "ab")
+        return spine.attach("id", [side]).frame.rdd.getNumPartitions()
+
+    monkeypatch.setattr("riskloom.runtime._MAX_TASK_BYTES", 16_000)
+    assert (tasks(30), tasks(120)) == (3, 12)
