@@ -8,6 +8,7 @@ import pytest
 from riskloom.features import balances
 from riskloom.operators.encoding import fit_medians
 from riskloom.operators.metrics import ranking_metrics
+from riskloom.operators.packed import PackedTable, Ratio
 from riskloom.operators.ranking import percentile_rank
 from riskloom.queries import all_queries
 from riskloom.sources.catalog import Sources
@@ -74,6 +75,17 @@ def test_a_block_without_a_large_applicant_scans_and_shuffles_once(card_plan):
     assert ordinary.count("Exchange") == 1
 
 
+def test_successive_packed_joins_shuffle_each_table_once(spark, capsys):
+    def packed(name):
+        return PackedTable.pack(spark.range(50).selectExpr("id", f"id + 1 AS {name}"), ["id"])
+
+    rated = packed("a").attach("id", [packed("b")], tasks=3).with_ratios([Ratio("a_to_b", "a", "b")])
+    joined = rated.attach("id", [packed("c")], tasks=3).frame
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    assert joined.rdd.getNumPartitions() == 3
+
+
 def test_payments_are_ordered_once(spark, sample_folder, stored_plans, capsys):
     QUERIES["instalment_features"](spark, sample_folder).explain()
     assert not re.search("FileScan|Window", capsys.readouterr().out)
