@@ -210,3 +210,11 @@ def test_an_ablation_trial_reads_only_its_own_columns(data, table, monkeypatch):
     selection.ablate(data, {"base": ["level", "noise_3"]}, QUICK)
     stored = trials.call_args.args[0].rows.toPandas().sort_values("sk_id_curr")
     np.testing.assert_array_equal(np.stack(stored.features), table[["level", "noise_3"]].astype("float32"))
+
+
+def test_a_learning_curve_adds_up_its_trees_without_a_join_or_a_sort(data, trial, stored_plans):
+    model = trial.models.models[0]
+    curve = boosting._learning_curve(model.trees, data.rows)
+    assert not re.search("Join|Window|Sort", "".join(stored_plans))
+    scored = model.predict(data.rows, "prediction").select("target", "prediction").toPandas()
+    assert len(curve) == model.rounds and curve[-1] == pytest.approx(pairwise_auc(scored.target, scored.prediction))
