@@ -181,3 +181,11 @@ def test_a_local_session_gets_a_folder_of_its_own():
     folder = runtime.shared_folder(session)
     assert Path(folder).is_dir()
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_large_partition_is_written_as_bounded_csv_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.csv_files._FIELDS_PER_PART", 50)
+    frame = spark.range(0, 100, 1, 1).selectExpr("id", "concat('two', char(10 + id % 2 * 3), 'lines') AS text")
+    write_csv(frame, f"{tmp_path}/t.csv")
+    assert len(list(tmp_path.glob("t.csv/part-*"))) == 4
+    assert rows(read_csv(spark, f"{tmp_path}/t.csv", frame.schema)) == rows(frame)
