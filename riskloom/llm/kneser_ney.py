@@ -129,7 +129,7 @@ def map_scored(
         shapes = _shape_levels(unpacked(weighed, _SHAPES, "key long, weight double"))
         known, taken = [_of_kind(weighed, _WEIGHTS)], []
         for kind, length in enumerate(range(order, 0, -1), _SUMS):
-            ask = partial(_continuations, order, length, taken[-1]) if taken else partial(_occurrences, order)
+            ask = partial(_continuations, order, length) if taken else partial(_occurrences, order)
             sums = answered(ask, kind, known[-1])
             seen, total = _counts_of_counts(sums)
             known.append(_of_kind(sums, kind))
@@ -290,10 +290,13 @@ def _occurrences(order: int, inbox: Inbox) -> dict[str, np.ndarray]:
     return {"key": keys, "count": np.bincount(which, block.per_token(weights["weight"].to_numpy()))}
 
 
-def _continuations(order: int, length: int, taken: np.ndarray, inbox: Inbox) -> dict[str, np.ndarray]:
+def _continuations(order: int, length: int, inbox: Inbox) -> dict[str, np.ndarray]:
     """For the n-grams of a lower order: how many different tokens each follows, and its sums as a context.
 
     Nothing but padding comes before the start of a text, so n-grams that begin there keep their plain counts.
+
+    The sums are small whole numbers, which take few bits. About as many different tokens come after an n-gram as
+    before it, so only their `surplus` is sent, with those that come `twice` and `thrice` at least, and the `rest`.
     """
     block = _Block(inbox, order)
     above = _sums(inbox, _SUMS + order - length - 1)
@@ -303,13 +306,18 @@ def _continuations(order: int, length: int, taken: np.ndarray, inbox: Inbox) ->
     ends, counts = ends[is_own], above["count"][is_own]
     at_start = (length > 1) & ~block.is_word[ends - length + 1]
     keys, which = block.grams(length)
-    amounts = {
-        "count": (ends, np.where(at_start, counts, 1)),
-        "total": (ends - 1, counts),
-        "freed": (ends - 1, taken.take(counts, mode="clip")),
-    }
-    sums = {name: np.bincount(which[at], amount, len(keys)).astype(float) for name, (at, amount) in amounts.items()}
-    return {"key": keys, **sums}
+    contexts = which[ends - 1]
+    before = np.bincount(which[ends], np.where(at_start, counts, 1), len(keys)).astype(float)
+    amounts = {"twice": counts > 1, "thrice": counts > 2, "rest": np.maximum(counts - 3, 0)}
+    sums = {name: np.bincount(contexts, amount, len(keys)).astype(float) for name, amount in amounts.items()}
+    return {"key": keys, "count": before, "surplus": np.bincount(contexts, None, len(keys)) - before, **sums}
+
+
+def _as_context(sums: dict[str, np.ndarray], taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the sums of `_continuations`: the total count after each n-gram, and what the discounts free of it."""
+    once, twice, thrice = sums["count"] + sums["surplus"], sums["twice"], sums["thrice"]
+    freed = taken[1] * (once - twice) + taken[2] * (twice - thrice) + taken[3] * thrice
+    return once + twice + thrice + sums["rest"], freed
 
 
 def _counts_of_counts(sums: DataFrame) -> tuple[np.ndarray, float]:
@@ -383,7 +391,8 @@ def _score(
         counts = _sums(inbox, _SUMS)["count"][block.grams(order)[1]]
         for step in range(1, order):
             sums, which = _sums(inbox, _SUMS + step), block.grams(order - step)[1]
-            yield _Level(counts, *(np.roll(sums[name][which], 1) for name in ("total", "freed")), taken[step - 1])
+            context = (np.roll(figure[which], 1) for figure in _as_context(sums, taken[step - 1]))
+            yield _Level(counts, *context, taken[step - 1])
             counts = sums["count"][which]
         yield _Level(counts, total, freed, taken[-1])
 

@@ -15,6 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -29,21 +30,29 @@ _SUMMED_AT_ONCE = 48 << 20
 
 
 def encode(table: pa.Table) -> bytes:
-    """Records as compact bytes. Ids, counts and other numbers repeat, so they go into dictionaries."""
-    strings = [field.name for field in table.schema if pa.types.is_binary(field.type)]
+    """Records as compact bytes. Ids, counts and other numbers repeat, so they go into dictionaries.
+
+    Distinct hashes would only grow there. Where they ascend, their differences are stored, which are shorter.
+    """
+    encodings = {field.name: "DELTA_LENGTH_BYTE_ARRAY" for field in table.schema if pa.types.is_binary(field.type)}
+    encodings |= {name: "DELTA_BINARY_PACKED" for name in table.column_names if _are_ascending_hashes(table[name])}
     sink = pa.BufferOutputStream()
     pq.write_table(
         table,
         sink,
         compression="zstd",
-        use_dictionary=[name for name in table.column_names if name not in strings],
-        column_encoding=dict.fromkeys(strings, "DELTA_LENGTH_BYTE_ARRAY"),
+        use_dictionary=[name for name in table.column_names if name not in encodings],
+        column_encoding=encodings,
         write_statistics=False,
         store_schema=False,
     )
     return sink.getvalue().to_pybytes()
 
 
+def _are_ascending_hashes(column: pa.ChunkedArray) -> bool:
+    return pa.types.is_uint64(column.type) and bool(pc.all(pc.less(column[:-1], column[1:])).as_py())
+
+
 def decode(payload: pa.Buffer) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(payload)).read(use_threads=False)
 
