@@ -189,8 +189,11 @@ def test_presets_by_number():
         settings_for(3)
 
 
-def test_training_rows_do_not_take_the_number_of_shuffle_partitions(data):
-    assert data.rows.rdd.getNumPartitions() == 2
+def test_training_rows_do_not_take_the_number_of_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    data = TrainingSet(session.range(200).selectExpr("id AS sk_id_curr", "id % 2 AS target", "id / 3 AS level"))
+    assert data.rows.rdd.getNumPartitions() == 8
 
 
 def test_folds_that_fill_the_cores_are_fitted_one_after_another(data, monkeypatch):
