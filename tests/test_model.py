@@ -221,3 +221,14 @@ def test_a_learning_curve_adds_up_its_trees_without_a_join_or_a_sort(data, trial
     assert not re.search("Join|Window|Sort", "".join(stored_plans))
     scored = model.predict(data.rows, "prediction").select("target", "prediction").toPandas()
     assert len(curve) == model.rounds and curve[-1] == pytest.approx(pairwise_auc(scored.target, scored.prediction))
+
+
+@pytest.mark.parametrize(("cells", "partitions"), [(16_000_000, 1), (35_000, 3)])
+def test_presets_side_by_side_take_only_the_tasks_that_their_rows_need(data, monkeypatch, cells, partitions):
+    trials = Mock(return_value=Mock(auc=0.5, auc_std=0.0))
+    monkeypatch.setattr(selection, "run_trial", trials)
+    monkeypatch.setattr(examples, "_PARTITION_CELLS", cells)
+    selection.compare_presets(data)
+    [shared] = {call.args[0] for call in trials.call_args_list}
+    assert shared.rows.rdd.getNumPartitions() == partitions
+    assert sorted(shared.rows.collect()) == sorted(data.rows.collect())
