@@ -52,6 +52,9 @@ SHAPES = 1 + _CLASSES * _CLASSES * _LENGTH_CLASSES
 _COPY_WINDOW = 5
 _COPY_SIGNATURES = 6
 _BLOCKS_PER_SHARD = 3
+# Interpolation holds some thirty numbers for each token, and an answer a dozen for each key. Both are made in parts.
+_TOKENS_AT_ONCE = 1 << 15
+_ANSWER_PARTS = 8
 # The sums of the highest order have the kind `_SUMS`, and each lower order's the next one.
 _ROWS, _ASKED, _SEEN, _SHAPES, _COPIES, _WEIGHTS, _SUMS = range(7)
 
@@ -122,7 +125,7 @@ def map_scored(
 
         def answered(ask: Callable[[Inbox], dict[str, np.ndarray]], kind: int, *known: DataFrame) -> DataFrame:
             asked = _at_blocks(homes, blocks, known, partial(_send, shards, ask), PARCELS)
-            return checkpoint(shards.receive(asked, partial(_answer, homes, kind), PARCELS))
+            return checkpoint(shards.receive(asked, partial(_releasing, partial(_answer, homes, kind)), PARCELS))
 
         copies = _of_kind(answered(_signatures, _COPIES), _COPIES)
         weighed = checkpoint(_at_blocks(homes, blocks, [copies], partial(_weigh, homes), PARCELS))
@@ -229,7 +232,13 @@ def _of_kind(parcels: DataFrame, kind: int) -> DataFrame:
 
 
 def _at_blocks(homes: Exchange, blocks: DataFrame, sent: Sequence[DataFrame], work: Callable, schema: str) -> DataFrame:
-    return homes.receive(reduce(DataFrame.union, sent or [blocks.limit(0)]), work, schema, blocks)
+    return homes.receive(reduce(DataFrame.union, sent or [blocks.limit(0)]), partial(_releasing, work), schema, blocks)
+
+
+def _releasing(work: Callable, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, and NumPy cannot use the memory that Arrow keeps for later. So that is given back."""
+    yield from work(inbox)
+    pa.default_memory_pool().release_unused()
 
 
 def _send(shards: Exchange, ask: Callable[[Inbox], dict[str, np.ndarray]], inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -245,14 +254,17 @@ def _answer(homes: Exchange, kind: int, inbox: Inbox) -> Iterator[pa.RecordBatch
     keys, blocks = asked["key"].to_numpy(), asked["block"].to_numpy()
     table = SortedHashArray.of_sums(keys, asked.drop_columns(["key", "block"]))
     del asked
+    pa.default_memory_pool().release_unused()
     counts = table.values["count"] = _whole(table.values["count"])
     times = np.minimum(counts, 5)
     seen = {"times": range(6), "grams": np.bincount(times, None, 6), "total": np.bincount(times, counts, 6)}
     yield parcel(inbox.shard, pa.table(seen), _SEEN)
-    sums = table.get(keys)
-    sums |= {"first": sums["first"] == np.arange(len(keys)), "shard": np.full(len(keys), inbox.shard, np.int32)}
-    del table, keys, counts, times
-    yield homes.pack(pa.table(sums), blocks, kind)
+    parts = blocks // math.ceil(homes.shards / _ANSWER_PARTS)
+    for part in np.unique(parts):
+        rows = np.flatnonzero(parts == part)
+        sums = table.get(keys[rows])
+        sums |= {"first": sums["first"] == rows, "shard": np.full(len(rows), inbox.shard, np.int32)}
+        yield homes.pack(pa.table(sums), blocks[rows], kind)
 
 
 def _sums(inbox: Inbox, kind: int) -> dict[str, np.ndarray]:
@@ -379,6 +391,43 @@ def _shape_probabilities(block: _Block, shapes: list[_Level]) -> tuple[np.ndarra
     return (probability + left / SHAPES)[which], (frequencies / frequencies.sum())[keys % SHAPES][which]
 
 
+def _stream_levels(
+    block: _Block, inbox: Inbox, taken: list[np.ndarray], total: float, freed: float
+) -> Callable[[np.ndarray], Iterator[_Level]]:
+    """A function that gives the levels at some places of the block's stream, from the highest order down."""
+    order = len(taken)
+    which = [block.grams(order - step)[1].astype(np.int32) for step in range(order)]
+    counts, contexts = [_sums(inbox, _SUMS)["count"]], []
+    for step in range(1, order):
+        sums = _sums(inbox, _SUMS + step)
+        counts.append(sums["count"])
+        contexts.append(_as_context(sums, taken[step - 1]))
+    pa.default_memory_pool().release_unused()
+
+    def levels(places: np.ndarray) -> Iterator[_Level]:
+        for step, context in enumerate(contexts):
+            before = which[step + 1][places - 1]
+            yield _Level(counts[step][which[step][places]], *(figure[before] for figure in context), taken[step])
+        yield _Level(counts[-1][which[-1][places]], total, freed, taken[-1])
+
+    return levels
+
+
+def _log_perplexities(
+    block: _Block, order: int, shapes: list[_Level], levels: Callable[[np.ndarray], Iterator[_Level]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two logarithms of `Scored`."""
+    in_context, alone = _shape_probabilities(block, shapes)
+    probabilities = np.empty(len(block.is_word))
+    for start in range(0, len(probabilities), _TOKENS_AT_ONCE):
+        places = np.arange(start, min(start + _TOKENS_AT_ONCE, len(probabilities)))
+        probability, left, at_start = 0, 1, [~block.is_word[places - back] for back in range(order - 2, 0, -1)]
+        for share, weight in _interpolated(levels(places), at_start, block.is_counted):
+            probability, left = probability + left * share, left * weight
+        probabilities[places] = probability + left * in_context[places] * ((share == 0) | ~block.is_word[places])
+    return block.log_perplexities(probabilities), block.log_perplexities(alone)
+
+
 def _score(
     function: Callable, shapes: list[_Level], taken: list[np.ndarray], total: float, freed: float, inbox: Inbox
 ) -> list[pa.RecordBatch]:
@@ -386,20 +435,5 @@ def _score(
     block = _Block(inbox, order)
     if not block.is_scored:
         return []
-
-    def levels() -> Iterator[_Level]:
-        counts = _sums(inbox, _SUMS)["count"][block.grams(order)[1]]
-        for step in range(1, order):
-            sums, which = _sums(inbox, _SUMS + step), block.grams(order - step)[1]
-            context = (np.roll(figure[which], 1) for figure in _as_context(sums, taken[step - 1]))
-            yield _Level(counts, *context, taken[step - 1])
-            counts = sums["count"][which]
-        yield _Level(counts, total, freed, taken[-1])
-
-    probability, left, at_start = 0, 1, [~np.roll(block.is_word, back) for back in range(order - 2, 0, -1)]
-    for share, weight in _interpolated(levels(), at_start, block.is_counted):
-        probability, left = probability + left * share, left * weight
-    in_context, alone = _shape_probabilities(block, shapes)
-    probability += left * in_context * ((share == 0) | ~block.is_word)
-    logs = block.log_perplexities(probability), block.log_perplexities(alone)
+    logs = _log_perplexities(block, order, shapes, _stream_levels(block, inbox, taken, total, freed))
     return function(Scored(block.rows, block.words, block.hashes, *logs)).to_batches()

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -7,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import queries
+from riskloom.llm import kneser_ney, queries
 from riskloom.llm.kneser_ney import SHAPES, discounts, map_scored, shapes_of
+from riskloom.llm.parcels import Inbox, encode
 from riskloom.llm.quality_classifier import Gaussian, QualityModel, with_statistics
 from riskloom.llm.quality_rules import Rules, apply_rules, drop_rejected
 from riskloom.llm.texts import Words
@@ -152,6 +154,31 @@ def test_each_counted_token_is_scored_by_a_model_without_it(spark):
     assert log_scores(spark, texts) == pytest.approx(np.array(expected))
 
 
+def test_a_long_block_is_scored_in_parts_with_little_memory(monkeypatch):
+    texts = pa.table({"text": [corpus.prose(0, 1000)] * 300, "_counted": [True] * 300, "_scored": [True] * 300})
+
+    def inbox(*answers):
+        tables = [(kneser_ney._ROWS, texts), *enumerate(answers, kneser_ney._SUMS)]
+        return Inbox(0, iter([(0, kind, pa.py_buffer(encode(table))) for kind, table in tables]))
+
+    # Made-up sums, one row for each distinct n-gram.
+    sizes = [len(kneser_ney._Block(inbox()).grams(length)[0]) for length in (3, 2, 1)]
+    names = "count", "shard", "surplus", "twice", "thrice", "rest"
+    answers = [pa.table([np.arange(size) % 5 + 1, *np.ones((5, size), int)], names) for size in sizes]
+    taken = np.array([0, 0.5, 1, 1.5])
+    shapes = [kneser_ney._Level(np.ones(SHAPES, int), np.array([SHAPES]), np.array([SHAPES / 2]), taken)]
+
+    def scores():
+        return kneser_ney._score(lambda s: pa.table({"log": s[3]}), shapes, [taken] * 3, 9e3, 9, inbox(*answers))
+
+    tracemalloc.start()
+    in_parts, peak = scores(), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 110 * 300_000
+    monkeypatch.setattr(kneser_ney, "_TOKENS_AT_ONCE", 1 << 30)
+    assert scores() == in_parts
+
+
 def test_rare_words_of_one_shape_are_told_apart(spark):
     # A made-up phrase that occurs once among 50,000 words of another language.
     training = corpus.documents(spark, [corpus.prose(0, 50_000), "wug dax fep zib"])
