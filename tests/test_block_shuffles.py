@@ -29,9 +29,11 @@ def small_histories(spark, folder, name, **columns):
     ],
 )
 def test_only_source_columns_are_shuffled(spark, tmp_path, capsys, define, table):
-    define(small_histories(spark, tmp_path, table)).packed(buckets=2).frame.explain()
+    sources = small_histories(spark, tmp_path, table)
+    define(sources).packed(buckets=2).frame.explain()
     _, shuffled = capsys.readouterr().out.split("Exchange")
-    assert "FileScan" in shuffled and not re.search(" AS |Join|Window", shuffled)
+    assert "FileScan" in shuffled and not re.search("Join|Window", shuffled)
+    assert set(re.findall(r"(\w+)#\d", shuffled)) <= set(sources.read(table).columns)
 
 
 @pytest.mark.parametrize("define", [instalments.block, recent_loans.block])
