@@ -42,6 +42,30 @@ def chain(prefixes: np.ndarray, items: np.ndarray) -> np.ndarray:
     return _avalanche(_rotate(prefixes, 27) * _P1 + items)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, the first place of each, and which of them is at each place, as in `np.unique`.
+
+    NumPy sorts values much faster than it finds their order, so each hash carries its place in its lowest bits. The
+    few that differ only there are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = np.arange(len(hashes), dtype=np.uint64)
+    order |= hashes & ~low
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        moved = np.argsort(hashes, kind="stable")
+        hashes, order = hashes.take(moved), order.take(moved)
+    is_first = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=is_first[1:])
+    which = np.empty(len(hashes), np.int32)
+    which[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    starts = np.flatnonzero(is_first)
+    return hashes.take(starts), order.take(starts), which
+
+
 def _of_one_length(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     state = np.full(len(starts), _P5 + np.uint64(SEED + length))
     for at in range(0, length - 7, 8):

@@ -4,6 +4,10 @@ The texts are cut into blocks, and each order is partitioned by the 64-bit hashe
 down, every block sends its counts to the shards of its n-grams. A shard adds them up in a sorted hash array, and sends
 the sums back to the blocks that asked. A block names an n-gram once, so frequent ones do not overload their shard.
 
+The n-grams take more room than their texts, so no shuffle of a large corpus is made at once. Blocks ask in waves, for
+one range of hashes at a time, and stay where they are stored. Then, in waves of blocks, they meet their answers and are
+stored anew with what the next order needs. Each wave's shuffle and old blocks are removed before the next one starts.
+
 The model judges the texts that it was counted on, so none may predict itself. Each token is scored with its own
 occurrence left out of the counts, at the same discounts. Copies of a text, exact or near, share the weight of one.
 
@@ -13,8 +17,10 @@ begins and ends, and how long it is. That one has all trigrams of the 145 shapes
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +31,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import releasing_shuffles
-from riskloom.llm.hashing import chain
-from riskloom.llm.parcels import FAN_OUT, PARCELS, Exchange, Inbox, gathered, parcel, summed, unpacked
-from riskloom.llm.texts import Words, in_portions, is_any_of, is_between, is_letter, sums_between
+from riskloom.llm.hashing import chain, distinct
+from riskloom.llm.parcels import (
+    BUNDLES,
+    FAN_OUT,
+    PARCELS,
+    Exchange,
+    Inbox,
+    bundle,
+    decode,
+    gathered,
+    inboxes,
+    parcel,
+    summed,
+    unpacked,
+)
+from riskloom.llm.texts import CodedTexts, Words, in_portions, is_any_of, is_between, is_letter, sums_between
+from riskloom.llm.waves import ALL_HASHES, PARTS, WorkTables, hash_ranges
 from riskloom.runtime import checkpoint
 
 ORDER = 3
@@ -52,31 +72,37 @@ SHAPES = 1 + _CLASSES * _CLASSES * _LENGTH_CLASSES
 _COPY_WINDOW = 5
 _COPY_SIGNATURES = 6
 _BLOCKS_PER_SHARD = 3
+# A corpus gets a wave for every so many shards, up to one for each of its stored parts.
+_SHARDS_PER_WAVE = 8
+# A third of an order's n-grams take less room than the stored texts. More waves would only read those more often.
+_ASKING_WAVES = 3
+# Word hashes are well mixed already, so an n-gram's hash is their polynomial in an odd number.
+_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 # Interpolation holds some thirty numbers for each token, and an answer a dozen for each key. Both are made in parts.
 _TOKENS_AT_ONCE = 1 << 15
 _ANSWER_PARTS = 8
 # The sums of the highest order have the kind `_SUMS`, and each lower order's the next one.
-_ROWS, _ASKED, _SEEN, _SHAPES, _COPIES, _WEIGHTS, _SUMS = range(7)
+_ROWS, _VOCABULARY, _CODES, _SIGNATURES, _ASKED, _SEEN, _SHAPES, _COPIES, _WEIGHTS, _OWNED, _SUMS = range(11)
+_CUT = f"{BUNDLES}, task long, size long, tokens long, pieces long, signatures long"
 
 
 @dataclass(frozen=True)
 class SortedHashArray:
-    """A map from 64-bit hashes to named numbers, looked up by binary search."""
+    """Ascending 64-bit hashes, with named numbers for each."""
 
     hashes: np.ndarray
     values: dict[str, np.ndarray]
 
     @classmethod
-    def of_sums(cls, hashes: np.ndarray, amounts: pa.Table) -> "SortedHashArray":
-        """The sum of each column per hash, and the `first` row that has the hash."""
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        sums = {name: np.bincount(which, amounts[name].to_numpy()) for name in amounts.column_names}
-        return cls(distinct, {"first": first, **sums})
+    def of_sums(cls, hashes: np.ndarray, amounts: pa.Table) -> tuple["SortedHashArray", np.ndarray]:
+        """The whole sum of each column per hash and the `first` row that has the hash, and each row's place there."""
+        hashes, first, which = distinct(hashes)
+        which = which.astype(np.intp)
+        sums = {name: _whole(np.bincount(which, amounts[name].to_numpy())) for name in amounts.column_names}
+        return cls(hashes, {"first": first, **{name: _narrow(values) for name, values in sums.items()}}), which
 
-    def get(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
-        """The numbers of hashes that are all in the array."""
-        at = np.searchsorted(self.hashes, hashes)
-        return {name: values[at] for name, values in self.values.items()}
+    def at(self, places: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: values.take(places) for name, values in self.values.items()}
 
 
 class Scored(NamedTuple):
@@ -115,30 +141,21 @@ def map_scored(
     if training is not None:
         blocks = blocks.union(cut(training.select("text"), is_counted=True, is_scored=False))
 
-    with releasing_shuffles(spark):
-        blocks = checkpoint(blocks)
-        extent = blocks.agg(F.max("task") + 1, F.max("address") + 1, F.sum("size")).first()
-        tasks, per_task, size = (figure or 1 for figure in extent)
-        blocks = blocks.select((F.col("address") * tasks + F.col("task")).alias("address"), "kind", "payload")
-        homes = Exchange(tasks * per_task, fan_out)
-        shards = Exchange(max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism), fan_out)
-
-        def answered(ask: Callable[[Inbox], dict[str, np.ndarray]], kind: int, *known: DataFrame) -> DataFrame:
-            asked = _at_blocks(homes, blocks, known, partial(_send, shards, ask), PARCELS)
-            return checkpoint(shards.receive(asked, partial(_releasing, partial(_answer, homes, kind)), PARCELS))
-
-        copies = _of_kind(answered(_signatures, _COPIES), _COPIES)
-        weighed = checkpoint(_at_blocks(homes, blocks, [copies], partial(_weigh, homes), PARCELS))
-        shapes = _shape_levels(unpacked(weighed, _SHAPES, "key long, weight double"))
-        known, taken = [_of_kind(weighed, _WEIGHTS)], []
+    with releasing_shuffles(spark), closing(WorkTables(spark)) as tables:
+        corpus = _Corpus(tables, blocks, shard_bytes, fan_out)
+        corpus.ask(_signatures, _COPIES, corpus.extent.signatures)
+        corpus.update(_weigh, _COPIES)
+        shapes, taken = _shape_levels(unpacked(corpus.blocks(), _SHAPES, "key long, weight double")), []
         for kind, length in enumerate(range(order, 0, -1), _SUMS):
             ask = partial(_continuations, order, length) if taken else partial(_occurrences, order)
-            sums = answered(ask, kind, known[-1])
-            seen, total = _counts_of_counts(sums)
-            known.append(_of_kind(sums, kind))
+            keys = corpus.extent.tokens if length > 1 else corpus.extent.pieces
+            seen, total = _counts_of_counts(corpus.ask(ask, kind, keys))
             taken.append(_taken(seen))
-    freed = seen @ taken[-1].take(range(len(seen)), mode="clip")
-    return _at_blocks(homes, blocks, known[1:], partial(_score, function, shapes, taken, total, freed), schema)
+            if length > 1:
+                corpus.update(partial(_own, order, length), kind)
+        freed = seen @ taken[-1].take(range(len(seen)), mode="clip")
+        score = partial(_score, function, shapes, taken, total, freed)
+        return reduce(DataFrame.union, map(checkpoint, corpus.consume(score, range(_SUMS, _SUMS + order), schema)))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -170,69 +187,164 @@ class _Level(NamedTuple):
 class _Block:
     """A block's texts as one stream. Each is followed by enough boundaries to end it and to start the next one."""
 
-    def __init__(self, inbox: Inbox, order: int = ORDER):
-        [rows] = inbox.read(_ROWS)
+    def __init__(self, source: Inbox | pa.Table, order: int = ORDER):
+        if isinstance(source, Inbox):
+            self.parcels = [sent for kind in (_ROWS, _VOCABULARY, _CODES) for sent in source.unopened(kind)]
+            rows, *coded = (decode(sent["payload"][0].as_buffer()) for sent in self.parcels)
+        else:
+            rows, coded = source, []
         self.is_counted, self.is_scored = rows["_counted"][0].as_py(), rows["_scored"][0].as_py()
-        self.rows = rows.drop_columns(["_counted", "_scored"])
-        self.words = Words(rows["text"].combine_chunks())
-        self.hashes = self.words.hashes()
+        if coded:
+            vocabulary, codes = coded[0]["piece"].combine_chunks(), coded[1]["code"].to_numpy()
+            self.texts = CodedTexts(vocabulary, codes, rows["_pieces"].to_numpy(), rows["text"].combine_chunks())
+        else:
+            self.texts = CodedTexts.of(rows["text"].combine_chunks())
+            rows = _with_text(rows, self.texts.leading).append_column("_pieces", pa.array(self.texts.counts))
+        self._rows, self.hashes = rows, self.texts.hashes()
         gap = max(order - 1, 2)
-        self.starts = self.words.first + gap * np.arange(len(rows) + 1)
-        self._places = np.arange(len(self.words)) + gap * self.words.owners()
-        self.is_word = self._stream(np.ones(len(self.words), bool))
+        self.starts = np.concatenate([[0], np.cumsum(self.texts.counts + gap)])
+        self.is_word = np.ones(self.starts[-1], bool)
+        self.is_word[np.add.outer(self.starts[1:], np.arange(-gap, 0))] = False
         self.is_token = self.is_word.copy()
         self.is_token[self.starts[1:] - gap] = True
 
-    def signatures(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts that have min-hashes, the distinct ones, and which each text has. Near copies share most."""
+    @cached_property
+    def rows(self) -> pa.Table:
+        return _with_text(self._rows, self.texts.decoded()).drop_columns(["_counted", "_scored", "_pieces"])
+
+    @cached_property
+    def words(self) -> Words:
+        return Words(self.rows["text"].combine_chunks())
+
+    def packed(self, address: int) -> list[pa.RecordBatch]:
+        """The block with its texts coded. The rows keep only the white space that leads each."""
+        return [
+            parcel(address, self._rows, _ROWS),
+            parcel(address, pa.table({"piece": self.texts.vocabulary}), _VOCABULARY, bytewise=True),
+            parcel(address, pa.table({"code": self.texts.codes}), _CODES, bytewise=True),
+        ]
+
+    def signatures(self) -> pa.Table:
+        """A row for each min-hash of the texts that have them. Near copies share most."""
         texts, signatures = self.words.min_hashes(self.hashes, _COPY_WINDOW, _COPY_SIGNATURES)
-        keys, which = np.unique(signatures.ravel(), return_inverse=True)
         # Least hashes crowd near zero, so they are hashed again to spread over the shards.
-        keys, moved = np.unique(chain(keys, np.uint64(1)), return_inverse=True)
-        return texts, keys, moved[which].reshape(signatures.shape)
-
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the distinct n-grams, and which of them ends at each place."""
-        stream = self._stream(self.hashes)
-        return np.unique(reduce(chain, (np.roll(stream, back) for back in range(length))), return_inverse=True)
+        return pa.table({"text": np.repeat(texts, _COPY_SIGNATURES), "key": chain(signatures.ravel(), np.uint64(1))})
+
+    def gram_hashes(self, length: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each place."""
+        keys = stream = self._stream(self.hashes)
+        for _ in range(1, length):
+            keys = np.roll(keys, 1)
+            keys *= _GRAM_BASE
+            keys += stream
+        return keys
+
+    def grams(self, length: int, among: range = ALL_HASHES) -> tuple[np.ndarray, np.ndarray, np.ndarray | slice]:
+        """The sorted hashes of the distinct n-grams in a range, which of them ends at each place, and those places."""
+        keys, places = self.gram_hashes(length), slice(None)
+        if among != ALL_HASHES:
+            places = np.flatnonzero((keys >= among[0]) & (keys <= among[-1]))
+        keys, _, which = distinct(keys[places])
+        return keys, which, places
 
     def shape_trigrams(self) -> np.ndarray:
-        stream = self._stream(shapes_of(self.words))
+        stream = self._stream(shapes_of(Words(self.texts.vocabulary)).take(self.texts.codes))
         return sum(np.roll(stream, back) * SHAPES**back for back in range(3))
 
     def per_token(self, weights: np.ndarray) -> np.ndarray:
         return np.repeat(weights, np.diff(self.starts)) * self.is_token
 
     def log_perplexities(self, probabilities: np.ndarray) -> np.ndarray:
-        return -sums_between(np.log(np.where(self.is_token, probabilities, 1)), self.starts) / (self.words.counts + 1)
+        return -sums_between(np.log(np.where(self.is_token, probabilities, 1)), self.starts) / (self.texts.counts + 1)
 
     def _stream(self, values: np.ndarray) -> np.ndarray:
         stream = np.full(self.starts[-1], BOUNDARY, values.dtype)
-        stream[self._places] = values
+        stream[self.is_word] = values
         return stream
 
 
+class _Corpus:
+    """The stored blocks, and the answers that the shards have given them."""
+
+    def __init__(self, tables: WorkTables, cut: DataFrame, shard_bytes: int, fan_out: int):
+        self._tables, self._name, self._fan_out = tables, "cut", fan_out
+        self._cores = cut.sparkSession.sparkContext.defaultParallelism
+        tables.append(self._name, cut, by="address + task")
+        figures = {name: F.sum(name) for name in ("size", "tokens", "pieces", "signatures")}
+        figures |= {"tasks": F.max("task") + 1, "per_task": F.max("address") + 1}
+        at_least_one = (F.greatest(figure, F.lit(1)).alias(name) for name, figure in figures.items())
+        self.extent = tables.read(self._name, _CUT).agg(*at_least_one).first()
+        # With this step between the blocks of a task, an address has its block's part as its remainder.
+        self._step = math.ceil((self.extent.tasks - 1) / PARTS) * PARTS + 1
+        self._homes = Exchange(self._step * self.extent.per_task, fan_out, bytewise=True)
+        self._shards = math.ceil(self.extent.size / shard_bytes)
+        self._waves = min(math.ceil(self._shards / _SHARDS_PER_WAVE), PARTS)
+
+    def blocks(self, parts: Sequence[int] = range(PARTS)) -> DataFrame:
+        """The parcels of the blocks. Those of one block follow each other."""
+        is_cut, address = self._name == "cut", F.col("address")
+        if is_cut:
+            address = (address * self._step + F.col("task")).cast("int").alias("address")
+        return self._tables.read(self._name, _CUT if is_cut else BUNDLES, parts).select(address, F.inline("parcels"))
+
+    def ask(self, ask: Callable, kind: int, keys: int) -> DataFrame:
+        """Have the shards add up what the blocks `ask`, about `keys` in all, and store the answers as `kind`."""
+        share = keys / self.extent.tokens
+        waves = min(math.ceil(self._waves * share), _ASKING_WAVES)
+        per_wave = max(math.ceil(self._shards * share / waves), self._cores)
+        shards = Exchange(waves * per_wave, self._fan_out, bytewise=True)
+        blocks, answer = self.blocks(), partial(_releasing, partial(_answer, self._homes, kind))
+        for among in hash_ranges(waves):
+            asked = blocks.mapInArrow(partial(_send, shards, partial(ask, among)), PARCELS)
+            self._tables.append(f"answers-{kind}", shards.receive(asked, answer, f"{PARCELS}, part int"), by="part")
+        return self._tables.read(f"answers-{kind}", PARCELS)
+
+    def update(self, work: Callable[[Inbox], Iterator[pa.RecordBatch]], kind: int) -> None:
+        """Replace each block by the bundle that `work` makes of it and its answers of `kind`."""
+        for bundles in self.consume(work, [kind], BUNDLES):
+            self._tables.append(f"blocks-{kind}", bundles)
+        self._name = f"blocks-{kind}"
+
+    def consume(self, work: Callable, kinds: Sequence[int], schema: str) -> Iterator[DataFrame]:
+        """Wave by wave, what `work` makes of the blocks and their answers. Store each: its blocks go with the next."""
+        for wave in range(self._waves):
+            parts = range(wave, PARTS, self._waves)
+            answers = (_of_kind(self._tables.read(f"answers-{kind}", PARCELS, parts), kind) for kind in kinds)
+            sent = reduce(DataFrame.union, answers).coalesce(max(self._shards // self._waves, self._cores))
+            yield self._homes.receive(sent, partial(_releasing, work), schema, self.blocks(parts))
+            self._tables.release(self._name, parts)
+
+
 def _cut(block_bytes: int, texts: DataFrame, is_counted: bool, is_scored: bool) -> DataFrame:
-    """A parcel for each block of rows, numbered within its `task`, with the `size` of its texts."""
+    """A bundle for each block of rows, numbered within its `task`, with the `size` of its texts and what they hold."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = (pa.table(batch) for batch in in_portions(batches, block_bytes // 8 + 1))
-        task = pa.array([TaskContext.get().partitionId()], pa.int32())
         for number, rows in enumerate(gathered(tables, block_bytes)):
             rows = rows.append_column("_counted", pa.repeat(is_counted, len(rows)))
-            rows = rows.append_column("_scored", pa.repeat(is_scored, len(rows)))
-            size = pa.array([rows["text"].nbytes])
-            yield parcel(number, rows, _ROWS).append_column("task", task).append_column("size", size)
+            block = _Block(rows.append_column("_scored", pa.repeat(is_scored, len(rows))))
+            signatures = block.signatures()
+            stored = bundle(*block.packed(number), parcel(number, signatures, _SIGNATURES, bytewise=True))
+            figures = {
+                "task": TaskContext.get().partitionId(),
+                "size": rows["text"].nbytes,
+                "tokens": len(block.is_word),
+                "pieces": len(block.texts.vocabulary),
+                "signatures": len(signatures),
+            }
+            for name, figure in figures.items():
+                stored = stored.append_column(name, pa.array([figure]))
+            yield stored
 
-    return texts.mapInArrow(blocks, f"{PARCELS}, task int, size long")
+    return texts.mapInArrow(blocks, _CUT)
 
 
-def _of_kind(parcels: DataFrame, kind: int) -> DataFrame:
-    return parcels.where(F.col("kind") == kind)
+def _with_text(rows: pa.Table, texts: pa.Array) -> pa.Table:
+    return rows.set_column(rows.column_names.index("text"), "text", texts)
 
 
-def _at_blocks(homes: Exchange, blocks: DataFrame, sent: Sequence[DataFrame], work: Callable, schema: str) -> DataFrame:
-    return homes.receive(reduce(DataFrame.union, sent or [blocks.limit(0)]), partial(_releasing, work), schema, blocks)
+def _of_kind(parcels: DataFrame, kind: int) -> DataFrame:
+    return parcels.where(F.col("kind") == kind)
 
 
 def _releasing(work: Callable, inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -241,68 +353,113 @@ def _releasing(work: Callable, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
-def _send(shards: Exchange, ask: Callable[[Inbox], dict[str, np.ndarray]], inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    asked = ask(inbox)
-    block = np.full(len(asked["key"]), inbox.shard, np.int32)
-    if len(block):
-        yield shards.pack(pa.table({"block": block, **asked}), shards.shard_of(asked["key"]), _ASKED)
+def _send(
+    shards: Exchange, ask: Callable[[Inbox], dict[str, np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for inbox in inboxes(batches):
+        asked = ask(inbox)
+        block = np.full(len(asked["key"]), inbox.shard, np.int32)
+        if len(block):
+            yield shards.pack(pa.table({"block": block, **asked}), shards.shard_of(asked["key"]), _ASKED)
+    pa.default_memory_pool().release_unused()
 
 
 def _answer(homes: Exchange, kind: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Give each block the sums of its keys. One block is the `first` for a key, and counts it in the order below."""
-    asked = pa.concat_tables(inbox.read(_ASKED))
-    keys, blocks = asked["key"].to_numpy(), asked["block"].to_numpy()
-    table = SortedHashArray.of_sums(keys, asked.drop_columns(["key", "block"]))
+    asked = _in_order(inbox.read(_ASKED), "block")
+    blocks = asked["block"].to_numpy()
+    table, which = SortedHashArray.of_sums(asked["key"].to_numpy(), asked.drop_columns(["key", "block"]))
     del asked
     pa.default_memory_pool().release_unused()
-    counts = table.values["count"] = _whole(table.values["count"])
+    counts = table.values["count"]
     times = np.minimum(counts, 5)
     seen = {"times": range(6), "grams": np.bincount(times, None, 6), "total": np.bincount(times, counts, 6)}
-    yield parcel(inbox.shard, pa.table(seen), _SEEN)
-    parts = blocks // math.ceil(homes.shards / _ANSWER_PARTS)
+    yield _in_part(parcel(inbox.shard, pa.table(seen), _SEEN), inbox.shard % PARTS)
+    cuts = np.unique(np.searchsorted(blocks, blocks[:: math.ceil(len(blocks) / _ANSWER_PARTS)]))
+    for start, end in pairwise([*cuts, len(blocks)]):
+        sums = table.at(which[start:end])
+        sums |= {"first": sums["first"] == np.arange(start, end), "shard": np.full(end - start, inbox.shard, np.int32)}
+        yield from _packed_by_part(homes, pa.table(sums), blocks[start:end], kind)
+
+
+def _packed_by_part(homes: Exchange, sums: pa.Table, blocks: np.ndarray, kind: int) -> Iterator[pa.RecordBatch]:
+    """Parcels with the `part` of their blocks. A relayed one serves many blocks, which must be in the same wave."""
+    if homes.shards <= homes.fan_out:
+        parcels = homes.pack(sums, blocks, kind)
+        yield _in_part(parcels, parcels["address"].to_numpy() % PARTS)
+        return
+    parts = blocks % PARTS
     for part in np.unique(parts):
-        rows = np.flatnonzero(parts == part)
-        sums = table.get(keys[rows])
-        sums |= {"first": sums["first"] == rows, "shard": np.full(len(rows), inbox.shard, np.int32)}
-        yield homes.pack(pa.table(sums), blocks[rows], kind)
+        yield _in_part(homes.pack(sums.filter(parts == part), blocks[parts == part], kind), part)
+
+
+def _in_part(parcels: pa.RecordBatch, part: int | np.ndarray) -> pa.RecordBatch:
+    return parcels.append_column("part", pa.array(np.full(len(parcels), part, np.int32)))
 
 
 def _sums(inbox: Inbox, kind: int) -> dict[str, np.ndarray]:
     """The answers to a block, in the order of its sorted keys: shards are ranges of hashes, and answer as asked."""
-    table = pa.concat_tables(inbox.read(kind))
-    order = np.argsort(table["shard"].to_numpy(), kind="stable")
-    return {name: table[name].to_numpy()[order] for name in table.column_names if name != "shard"}
+    table = _in_order(inbox.read(kind), "shard")
+    return {name: table[name].to_numpy() for name in table.column_names if name != "shard"}
+
+
+def _in_order(tables: Iterator[pa.Table], sender: str) -> pa.Table:
+    """The records by their `sender`, and otherwise as sent. Only relayed parcels mix senders and need a real sort."""
+    ordered = sorted(tables, key=lambda sent: sent[sender][0].as_py())
+    table = pa.concat_tables(ordered, promote_options="permissive")
+    senders = table[sender].to_numpy()
+    return table.take(np.argsort(senders, kind="stable")) if (senders[1:] < senders[:-1]).any() else table
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in 32 bits if they fit, which are quicker to pack."""
+    return numbers.astype(np.int32 if max(numbers.max(initial=0), -numbers.min(initial=0)) < 1 << 31 else np.int64)
 
 
 def _whole(weights: np.ndarray) -> np.ndarray:
     """Sums of exactly a half are common. A little slack rounds them alike in whatever order they were added."""
-    return (weights + 0.500001).astype(np.int64)
+    return np.floor(weights + 0.500001).astype(np.int64)
 
 
-def _signatures(inbox: Inbox) -> dict[str, np.ndarray]:
-    block = _Block(inbox)
-    _, keys, which = block.signatures()
-    return {"key": keys, "count": block.is_counted * np.bincount(which.ravel())}
+def _signatures(among: range, inbox: Inbox) -> dict[str, np.ndarray]:
+    [rows], [signatures] = inbox.read(_ROWS), inbox.read(_SIGNATURES)
+    keys = signatures["key"].to_numpy()
+    keys, counts = np.unique(keys[(keys >= among[0]) & (keys <= among[-1])], return_counts=True)
+    return {"key": keys, "count": rows["_counted"][0].as_py() * counts}
 
 
-def _weigh(homes: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """The weights of the texts and of their shapes. A text weighs 1/n if two of its signatures occur n times."""
+def _weigh(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """The block with the weights of its texts and shapes. A text weighs 1/n if two of its signatures occur n times."""
     block = _Block(inbox)
-    (texts, _, which), weights = block.signatures(), np.full(len(block.rows), float(block.is_counted))
-    if block.is_counted and len(texts):
-        weights[texts] /= np.sort(_sums(inbox, _COPIES)["count"][which])[:, -2]
-    yield homes.pack(pa.table({"weight": weights}), np.full(len(weights), inbox.shard), _WEIGHTS)
+    [signatures], weights = inbox.read(_SIGNATURES), np.full(len(block.texts.counts), float(block.is_counted))
+    if block.is_counted and len(signatures):
+        copies = _sums(inbox, _COPIES)["count"][distinct(signatures["key"].to_numpy())[2]]
+        texts = signatures["text"].to_numpy()[::_COPY_SIGNATURES]
+        weights[texts] /= np.sort(copies.reshape(-1, _COPY_SIGNATURES))[:, -2]
     shapes = pa.table({"key": block.shape_trigrams(), "weight": block.per_token(weights)})
-    yield parcel(inbox.shard, summed([shapes], "key")[0], _SHAPES)
+    yield bundle(
+        *block.parcels,
+        parcel(inbox.shard, summed([shapes], "key")[0], _SHAPES),
+        parcel(inbox.shard, pa.table({"weight": weights}), _WEIGHTS),
+    )
+
+
+def _occurrences(order: int, among: range, inbox: Inbox) -> dict[str, np.ndarray]:
+    block = _Block(inbox, order)
+    [weights], (keys, which, places) = inbox.read(_WEIGHTS), block.grams(order, among)
+    return {"key": keys, "count": np.bincount(which, block.per_token(weights["weight"].to_numpy())[places])}
 
 
-def _occurrences(order: int, inbox: Inbox) -> dict[str, np.ndarray]:
+def _own(order: int, length: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """The block with the counts of the n-grams that it is the `first` for, each at one of the places where it ends."""
     block = _Block(inbox, order)
-    [weights], (keys, which) = inbox.read(_WEIGHTS), block.grams(order)
-    return {"key": keys, "count": np.bincount(which, block.per_token(weights["weight"].to_numpy()))}
+    sums, ends = _sums(inbox, _SUMS + order - length), distinct(block.gram_hashes(length))[1]
+    owned = np.zeros(len(block.is_word), sums["count"].dtype)
+    owned[ends] = sums["count"] * sums["first"]
+    yield bundle(*block.parcels, parcel(inbox.shard, pa.table({"count": owned}), _OWNED, bytewise=True))
 
 
-def _continuations(order: int, length: int, inbox: Inbox) -> dict[str, np.ndarray]:
+def _continuations(order: int, length: int, among: range, inbox: Inbox) -> dict[str, np.ndarray]:
     """For the n-grams of a lower order: how many different tokens each follows, and its sums as a context.
 
     Nothing but padding comes before the start of a text, so n-grams that begin there keep their plain counts.
@@ -311,23 +468,24 @@ def _continuations(order: int, length: int, inbox: Inbox) -> dict[str, np.ndarra
     before it, so only their `surplus` is sent, with those that come `twice` and `thrice` at least, and the `rest`.
     """
     block = _Block(inbox, order)
-    above = _sums(inbox, _SUMS + order - length - 1)
-    ends = np.empty(len(above["count"]), np.int64)
-    ends[block.grams(length + 1)[1]] = np.arange(len(block.is_word))
-    is_own = above["first"] & (above["count"] > 0)
-    ends, counts = ends[is_own], above["count"][is_own]
-    at_start = (length > 1) & ~block.is_word[ends - length + 1]
-    keys, which = block.grams(length)
-    contexts = which[ends - 1]
-    before = np.bincount(which[ends], np.where(at_start, counts, 1), len(keys)).astype(float)
-    amounts = {"twice": counts > 1, "thrice": counts > 2, "rest": np.maximum(counts - 3, 0)}
-    sums = {name: np.bincount(contexts, amount, len(keys)).astype(float) for name, amount in amounts.items()}
-    return {"key": keys, "count": before, "surplus": np.bincount(contexts, None, len(keys)) - before, **sums}
+    [above], (keys, which, places) = inbox.read(_OWNED), block.grams(length, among)
+    ending, next_up = above["count"].to_numpy()[places], np.roll(above["count"].to_numpy(), -1)[places]
+    at_start = (length > 1) & ~np.roll(block.is_word, length - 1)[places]
+    before = np.where(at_start, ending, ending > 0)
+    amounts = {
+        "count": before,
+        "surplus": (next_up > 0) - before,
+        "twice": next_up > 1,
+        "thrice": next_up > 2,
+        "rest": np.maximum(next_up - 3, 0),
+    }
+    which = which.astype(np.intp)
+    return {"key": keys, **{name: _narrow(np.bincount(which, amount)) for name, amount in amounts.items()}}
 
 
 def _as_context(sums: dict[str, np.ndarray], taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From the sums of `_continuations`: the total count after each n-gram, and what the discounts free of it."""
-    once, twice, thrice = sums["count"] + sums["surplus"], sums["twice"], sums["thrice"]
+    once, twice, thrice = sums["count"].astype(np.int64) + sums["surplus"], sums["twice"], sums["thrice"]
     freed = taken[1] * (once - twice) + taken[2] * (twice - thrice) + taken[3] * thrice
     return once + twice + thrice + sums["rest"], freed
 
@@ -377,8 +535,8 @@ def _interpolated(
 
 def _shape_probabilities(block: _Block, shapes: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
     """The probability of the shape at each place, after the two before it, and by its frequency with one added."""
-    distinct = pc.dictionary_encode(block.shape_trigrams())
-    keys, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+    coded = pc.dictionary_encode(block.shape_trigrams())
+    keys, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
     def level(counts: np.ndarray, total: np.ndarray, freed: np.ndarray, taken: np.ndarray) -> _Level:
         at = keys % len(counts)
@@ -396,7 +554,7 @@ def _stream_levels(
 ) -> Callable[[np.ndarray], Iterator[_Level]]:
     """A function that gives the levels at some places of the block's stream, from the highest order down."""
     order = len(taken)
-    which = [block.grams(order - step)[1].astype(np.int32) for step in range(order)]
+    which = [block.grams(order - step)[1] for step in range(order)]
     counts, contexts = [_sums(inbox, _SUMS)["count"]], []
     for step in range(1, order):
         sums = _sums(inbox, _SUMS + step)

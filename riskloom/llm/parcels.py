@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 FAN_OUT = 512
 PARCELS = "address int, kind tinyint, payload binary"
+BUNDLES = "address int, parcels array<struct<kind: tinyint, payload: binary>>"
 
 _ARROW_PARCELS = pa.schema({"address": pa.int32(), "kind": pa.int8(), "payload": pa.binary()})
 _SHARD = "_shard"
@@ -29,12 +30,19 @@ _RELAY_BYTES = 32 << 20
 _SUMMED_AT_ONCE = 48 << 20
 
 
-def encode(table: pa.Table) -> bytes:
+def encode(table: pa.Table, bytewise: bool = False) -> bytes:
     """Records as compact bytes. Ids, counts and other numbers repeat, so they go into dictionaries.
 
     Distinct hashes would only grow there. Where they ascend, their differences are stored, which are shorter.
+
+    `bytewise` suits whole numbers that are mostly small, and sorted byte strings, all without nulls. It stores the
+    numbers' lowest bytes together, then the next ones, and of a string only what it does not share with the one before.
     """
     encodings = {field.name: "DELTA_LENGTH_BYTE_ARRAY" for field in table.schema if pa.types.is_binary(field.type)}
+    if bytewise:
+        table = pa.table(table.columns, pa.schema(field.with_nullable(False) for field in table.schema))
+        encodings = dict.fromkeys(encodings, "DELTA_BYTE_ARRAY")
+        encodings |= {field.name: "BYTE_STREAM_SPLIT" for field in table.schema if pa.types.is_integer(field.type)}
     encodings |= {name: "DELTA_BINARY_PACKED" for name in table.column_names if _are_ascending_hashes(table[name])}
     sink = pa.BufferOutputStream()
     pq.write_table(
@@ -57,9 +65,16 @@ def decode(payload: pa.Buffer) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(payload)).read(use_threads=False)
 
 
-def parcel(address: int, table: pa.Table, kind: int = 0) -> pa.RecordBatch:
+def parcel(address: int, table: pa.Table, kind: int = 0, bytewise: bool = False) -> pa.RecordBatch:
     """All of `table` as one parcel."""
-    return pa.record_batch([[address], [kind], [encode(table)]], _ARROW_PARCELS)
+    return pa.record_batch([[address], [kind], [encode(table, bytewise)]], _ARROW_PARCELS)
+
+
+def bundle(*parcels: pa.RecordBatch) -> pa.RecordBatch:
+    """Parcels of one address as one row of `BUNDLES`, which keeps them together however a file is split."""
+    rows = pa.concat_batches(parcels)
+    contents = pa.ListArray.from_arrays([0, len(rows)], rows.drop_columns("address").to_struct_array())
+    return pa.record_batch({"address": rows["address"][:1], "parcels": contents})
 
 
 def gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
@@ -69,10 +84,10 @@ def gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
         held.append(table)
         held_bytes += table.nbytes
         if held_bytes >= size:
-            table, held, held_bytes = pa.concat_tables(held).combine_chunks(), [], 0
+            table, held, held_bytes = pa.concat_tables(held, promote_options="permissive").combine_chunks(), [], 0
             yield table
     if held:
-        yield pa.concat_tables(held).combine_chunks()
+        yield pa.concat_tables(held, promote_options="permissive").combine_chunks()
 
 
 def summed(tables: Iterable[pa.Table], key: str) -> list[pa.Table]:
@@ -95,10 +110,18 @@ class Inbox:
         self._next = next(parcels, None)
 
     def read(self, kind: int = 0) -> Iterator[pa.Table]:
+        return map(decode, self._payloads(kind))
+
+    def unopened(self, kind: int) -> Iterator[pa.RecordBatch]:
+        """The parcels themselves, which can be passed on as they are."""
+        for payload in self._payloads(kind):
+            yield pa.record_batch([[self.shard], [kind], [payload.to_pybytes()]], _ARROW_PARCELS)
+
+    def _payloads(self, kind: int) -> Iterator[pa.Buffer]:
         while self._next is not None and self._next[1] <= kind:
             (_, found, payload), self._next = self._next, next(self._parcels, None)
             if found == kind:
-                yield decode(payload)
+                yield payload
 
 
 def inboxes(batches: Iterable[pa.RecordBatch]) -> Iterator[Inbox]:
@@ -126,6 +149,7 @@ class Exchange:
 
     shards: int
     fan_out: int = FAN_OUT
+    bytewise: bool = False
 
     def __post_init__(self):
         if self.shards < 1 or not 2 <= self.fan_out <= 1 << 16:
@@ -161,10 +185,12 @@ class Exchange:
     def _pack(self, table: pa.Table, shards: np.ndarray, kind: int, span: int) -> pa.RecordBatch:
         if span > 1:
             table = table.append_column(_SHARD, pa.array(shards, pa.int32()))
-        order = np.argsort((shards // span % self.fan_out).astype(np.uint16), kind="stable")
-        table, ranges = table.take(order), shards[order] // span
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        payloads = [encode(table[start:end]) for start, end in zip(starts, [*starts[1:], len(table)])]
+        if (shards[1:] < shards[:-1]).any():
+            order = np.argsort((shards // span % self.fan_out).astype(np.uint16), kind="stable")
+            table, shards = table.take(order), shards[order]
+        ranges = shards // span
+        starts = np.flatnonzero(np.concatenate([[len(ranges) > 0], ranges[1:] != ranges[:-1]]))
+        payloads = [encode(table[start:end], self.bytewise) for start, end in zip(starts, [*starts[1:], len(table)])]
         # Any address in the range will do. Going by the task's number spreads the load and is the same on a retry.
         lowest = ranges[starts] * span
         addresses = lowest + TaskContext.get().partitionId() % np.minimum(span, self.shards - lowest)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,45 @@ class Words:
         return covered
 
 
+class CodedTexts(NamedTuple):
+    """Texts as a dictionary of pieces, without loss. That compresses well, and a piece is hashed once, not at each use.
+
+    A piece is a word with the white space after it. `codes` are the places of all pieces in `vocabulary`, where the
+    most frequent come first. Each text has `counts` pieces after its `leading` white space, which is null if it is.
+    """
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    counts: np.ndarray
+    leading: pa.Array
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "CodedTexts":
+        data, offsets = utf8(pc.ascii_ltrim_whitespace(texts))
+        is_space = (data == SPACE) | is_between(data, "\t", "\r")
+        is_bound = np.empty(len(data) + 1, bool)
+        np.greater(is_space[:-1], is_space[1:], out=is_bound[1:-1])
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        pieces = byte_strings(data, bounds).dictionary_encode()
+        uses = pa.table({"uses": np.bincount(pieces.indices.to_numpy()), "piece": pieces.dictionary})
+        order = pc.sort_indices(uses, [("uses", "descending"), ("piece", "ascending")]).to_numpy()
+        ranks = np.empty(len(order), np.int32)
+        ranks[order] = np.arange(len(order))
+        codes, counts = ranks.take(pieces.indices.to_numpy()), np.diff(np.searchsorted(bounds, offsets))
+        leading = pc.struct_field(pc.extract_regex(texts, r"^(?P<space>[\x20\x09-\x0D]*)"), "space")
+        return cls(pieces.dictionary.take(order), codes, counts, leading)
+
+    def decoded(self) -> pa.Array:
+        data, bounds = utf8(self.vocabulary.take(self.codes))
+        rest = byte_strings(data, bounds[np.concatenate([[0], np.cumsum(self.counts)])])
+        return pc.binary_join_element_wise(self.leading.cast(pa.binary()), rest, b"").view(pa.string())
+
+    def hashes(self) -> np.ndarray:
+        """The hash of each word."""
+        return hashes_of(pc.ascii_rtrim_whitespace(self.vocabulary.view(pa.string()))).take(self.codes)
+
+
 def line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text, its lines that hold a word, and how many of those equal an earlier one."""
     counts = np.zeros((2, len(texts)), np.int64)
